@@ -1,0 +1,10 @@
+SELECT
+    pulocationid,
+    period,
+    count(*) AS n_trips,
+    quantile_disc(trip_dur_second, 0.5) AS p50,
+    quantile_disc(trip_dur_second, 0.9) AS p90,
+    quantile_disc(trip_dur_second, 0.99) AS p99
+FROM (SELECT *, unnest([pu_date[:7], 'all']) AS period FROM ${clean})
+WHERE pulocationid IS NOT NULL
+GROUP BY ALL
