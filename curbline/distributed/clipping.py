@@ -17,7 +17,7 @@ from curbline.distributed.running import magnitude_band
 from curbline.distributed.scratch import checkpoint
 from curbline.functions.sql import computed, named
 
-_CELLS_PER_E_FOLD = 8192
+_CELLS_PER_E_FOLD = 65_536
 _STATE = "n_kept bigint, mean double, stddev double, low double, high double, settled boolean"
 
 

@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from curbline.distributed.kernels import shortest_from
-from curbline.distributed.lookups import MAX_BROADCAST_ROWS
 from curbline.distributed.scratch import checkpoint
 from curbline.functions.sql import double, named
 
+MAX_SMALL_EDGES = 1_000_000
 _STEPS_PER_CHECKPOINT = 5
 
 
@@ -23,7 +23,7 @@ def page_rank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-12,
-    max_small_edges: int = MAX_BROADCAST_ROWS,
+    max_small_edges: int = MAX_SMALL_EDGES,
 ) -> DataFrame:
     """The long-run share of visits, ``score``, of each ``node`` under a random walk.
 
@@ -46,7 +46,7 @@ def page_rank(
     return _walk_joins(moves, n_steps)
 
 
-def shortest_paths(edges: DataFrame, max_small_edges: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def shortest_paths(edges: DataFrame, max_small_edges: int = MAX_SMALL_EDGES) -> DataFrame:
     """The least total ``weight`` from each ``source`` to every other ``target`` it can reach."""
     edges = checkpoint(edges.selectExpr("source", "target", "double(weight) AS weight"))
     if edges.count() <= max_small_edges:

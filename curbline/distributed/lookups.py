@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from curbline.distributed.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_VALUES = 4_000_000
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -23,14 +23,20 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     return F.broadcast(table) if int(str(size)) <= max_bytes else table
 
 
-def computed_lookup(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a table of narrow rows now, and mark it for broadcast if it turns out short.
+def computed_lookup(
+    table: DataFrame, values_per_row: int | None = None, max_values: int = MAX_BROADCAST_VALUES
+) -> DataFrame:
+    """Compute a table now, and mark it for broadcast if it turns out to hold few values.
 
     Left to itself, Spark learns the size of an aggregate only after it has begun to shuffle the
     large side of the join.
+
+    Args:
+        values_per_row: The width of a row that holds lists; otherwise its number of columns.
     """
     settled = checkpoint(table)
-    return F.broadcast(settled) if settled.count() <= max_rows else settled
+    n_values = settled.count() * (values_per_row or len(table.columns))
+    return F.broadcast(settled) if n_values <= max_values else settled
 
 
 def equal_or_both_null(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:

@@ -32,3 +32,10 @@ def checkpoint(table: DataFrame) -> DataFrame:
     """Compute a table once and cut its lineage, for results that are read several times."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
+
+
+def spill(table: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, which is much faster to read back when large."""
+    folder = new_folder(table.sparkSession, "spill")
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)

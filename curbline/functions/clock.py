@@ -62,9 +62,24 @@ def whole_minutes(seconds: str) -> str:
     return f"double(({seconds}) div 30 - ({seconds}) div 60)"
 
 
+def day_of(time: str) -> str:
+    """The date. Like :func:`hour_of`, this is arithmetic where Spark would build a zoned time."""
+    return f"date_from_unix_date(int({time_slot(to_seconds(time), DAY_SECONDS)}))"
+
+
+def hour_of(time: str) -> str:
+    """The hour, from 0 to 23."""
+    return f"int(pmod({to_seconds(time)}, {DAY_SECONDS}) div 3600)"
+
+
+def minute_of(time: str) -> str:
+    """The minute, from 0 to 59."""
+    return f"int(pmod({to_seconds(time)}, 3600) div 60)"
+
+
 def date_label(time: str) -> str:
     """The date as ``yyyy-MM-dd``."""
-    return f"string(date({time}))"
+    return f"string({day_of(time)})"
 
 
 def month_label(year: str, month: str) -> str:
@@ -74,7 +89,7 @@ def month_label(year: str, month: str) -> str:
 
 def weekday_label(time: str) -> str:
     """The weekday as ``Mon`` to ``Sun``."""
-    return f"get({string_array(WEEKDAYS)}, weekday({time}))"
+    return f"get({string_array(WEEKDAYS)}, weekday({day_of(time)}))"
 
 
 def each_day(first: date, last: date) -> str:

@@ -8,23 +8,25 @@ from curbline.functions.sql import string
 
 _INTEGER = r"-?[0-9]++"
 _NUMBER = r"-?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
+# A cast would read a number of more digits as infinity.
+_FINITE = r"(?!-?0*+[0-9]{309})"
 _TIMESTAMP = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 _FORMS = {"int": _INTEGER, "bigint": _INTEGER, "double": _NUMBER, "timestamp_ntz": _TIMESTAMP}
 
 
 def has_form(field: str, data_type: str) -> str:
     """True if the whole field is written like a value of the type, whether or not it fits."""
-    pattern = rf"\A{_FORMS[data_type]}\z"
-    return f"({field} RLIKE {string(pattern)})"
+    return _matches(field, _FORMS[data_type])
 
 
 def read_field(field: str, data_type: str) -> str:
     """The field as a value of the type; null if it is empty, malformed or out of range."""
     if data_type == "string":
         return f"nullif({field}, '')"
-    value = f"try_cast({field} AS {data_type})"
-    readable = has_form(field, data_type)
-    if data_type == "double":
-        # Only a number of more than 308 digits can overflow, which the cast reports as infinity.
-        readable += f" AND (octet_length({field}) <= 308 OR abs({value}) < double('inf'))"
-    return f"if({readable}, {value}, NULL)"
+    form = _FINITE + _NUMBER if data_type == "double" else _FORMS[data_type]
+    return f"if({_matches(field, form)}, try_cast({field} AS {data_type}), NULL)"
+
+
+def _matches(field: str, form: str) -> str:
+    whole_field = rf"\A{form}\z"
+    return f"({field} RLIKE {string(whole_field)})"

@@ -29,6 +29,26 @@ def trip_minutes(trips: DataFrame) -> str:
     return clock.whole_minutes(trip_seconds(trips))
 
 
+def calendar_parts(trips: DataFrame) -> dict[str, str]:
+    """Year, month, hour and minute of the pickup (``pu_``) and drop-off (``do_``), by name."""
+    parts = {}
+    for end, time in zip(("pu", "do"), trip_times(trips)):
+        parts[f"{end}_year"] = f"year({clock.day_of(time)})"
+        parts[f"{end}_month"] = f"month({clock.day_of(time)})"
+        parts[f"{end}_hour"] = clock.hour_of(time)
+        parts[f"{end}_minute"] = clock.minute_of(time)
+    return parts
+
+
+def date_labels(trips: DataFrame) -> dict[str, str]:
+    """Date and weekday of the pickup and drop-off as text, by name."""
+    labels = {}
+    for end, time in zip(("pu", "do"), trip_times(trips)):
+        labels[f"{end}_date"] = clock.date_label(time)
+        labels[f"{end}_day"] = clock.weekday_label(time)
+    return labels
+
+
 def speed(minutes: str) -> str:
     """Average miles per hour; null for a trip of zero minutes."""
     return f"try_divide(trip_distance, {minutes} / 60)"

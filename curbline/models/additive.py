@@ -12,20 +12,24 @@ from pyspark.sql import DataFrame
 
 from curbline.distributed.lookups import computed_lookup
 from curbline.distributed.scratch import checkpoint
-from curbline.functions.sql import computed, double, named
+from curbline.functions.sql import as_rows, computed, double, named
 
 
 @dataclass(frozen=True)
 class Formula:
-    """What to predict from what, as SQL expressions. Factors may be null and of any cardinality."""
+    """What to predict from what, in SQL. A factor is an expression or a list of several.
+
+    ``default`` is the prediction if there is nothing to learn from.
+    """
 
     target: str
     factors: Sequence[str]
     trend: str = "0D"
+    default: float = 0.0
 
     def levels(self) -> dict[str, str]:
-        """A join key for each factor; inside a struct, null is a level like any other."""
-        return {f"_level_{n}": f"struct({factor} AS v)" for n, factor in enumerate(self.factors)}
+        """A join key for each factor. Hashed, null is a level like any other."""
+        return {f"_level_{n}": f"xxhash64({factor})" for n, factor in enumerate(self.factors)}
 
 
 @dataclass(frozen=True)
@@ -37,38 +41,6 @@ class AdditiveModel:
     slope: float
     effects: Sequence[DataFrame]
 
-    @classmethod
-    def fit(
-        cls, rows: DataFrame, formula: Formula, default: float = 0.0, prior_rows: float = 5.0
-    ) -> "AdditiveModel":
-        """Fit in one pass over the rows, skipping those without a target or trend.
-
-        Args:
-            default: What to predict if there is nothing to learn from.
-            prior_rows: The number of rows at which a level gets half of its own mean residual.
-        """
-        levels = formula.levels()
-        cells = checkpoint(
-            rows.select(*named(x=formula.trend, y=formula.target, **levels))
-            .dropna(subset=["x", "y"])
-            .groupBy(*levels)
-            .agg(*named(n="count(*)", x="sum(x)", y="sum(y)", xx="sum(x * x)", xy="sum(x * y)"))
-        )
-        intercept, slope = _fit_line(cells, default)
-        residuals = cells.selectExpr(
-            *levels, "n", f"y - n * {double(intercept)} - x * {double(slope)} AS residual"
-        )
-        effects = []
-        for level in levels:
-            shrunk = named(_effect=f"sum(residual) / (sum(n) + {double(prior_rows)})")
-            effects.append(computed_lookup(residuals.groupBy(level).agg(*shrunk)))
-            residuals = (
-                residuals.join(effects[-1], level)
-                .withColumns(computed(residual="residual - n * _effect"))
-                .drop("_effect")
-            )
-        return cls(formula, intercept, slope, effects)
-
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction as a column. Levels that were never seen have no effect."""
         levels = self.formula.levels()
@@ -83,6 +55,49 @@ class AdditiveModel:
         return rows
 
 
+def fit_models(
+    rows: DataFrame, formulas: Sequence[Formula], prior_rows: float = 5.0
+) -> list[AdditiveModel]:
+    """Fit any number of formulas in one pass, each on the rows that have its target and trend.
+
+    Args:
+        prior_rows: The number of rows at which a level gets half of its own mean residual.
+    """
+    no_levels = {level: "0L" for formula in formulas for level in formula.levels()}
+    observations = as_rows(
+        {"formula": number, "x": formula.trend, "y": formula.target} | no_levels | formula.levels()
+        for number, formula in enumerate(formulas)
+    )
+    cells = checkpoint(
+        rows.selectExpr(observations)
+        .dropna(subset=["x", "y"])
+        .groupBy("formula", *no_levels)
+        .agg(*named(n="count(*)", x="sum(x)", y="sum(y)", xx="sum(x * x)", xy="sum(x * y)"))
+    )
+    return [
+        _fit_to_cells(cells.where(f"formula = {number}"), formula, prior_rows)
+        for number, formula in enumerate(formulas)
+    ]
+
+
+def _fit_to_cells(cells: DataFrame, formula: Formula, prior_rows: float) -> AdditiveModel:
+    """Fit to the sums of the rows of each combination of levels."""
+    intercept, slope = _fit_line(cells, formula.default)
+    residuals = cells.withColumns(
+        computed(residual=f"y - n * {double(intercept)} - x * {double(slope)}")
+    )
+    shrunk_mean = named(_effect=f"sum(residual) / (sum(n) + {double(prior_rows)})")
+    effects = []
+    for level in formula.levels():
+        effects.append(computed_lookup(residuals.groupBy(level).agg(*shrunk_mean)))
+        residuals = (
+            residuals.join(effects[-1], level)
+            .withColumns(computed(residual="residual - n * _effect"))
+            .drop("_effect")
+        )
+    return AdditiveModel(formula, intercept, slope, effects)
+
+
 def _fit_line(cells: DataFrame, default: float) -> tuple[float, float]:
     """Least-squares intercept and slope; the line is flat if the trend does not vary."""
     n, x, y, xx, xy = cells.groupBy().sum("n", "x", "y", "xx", "xy").first()

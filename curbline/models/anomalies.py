@@ -4,19 +4,20 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from curbline.distributed import quantiles
 from curbline.distributed.running import rank_within
-from curbline.distributed.scratch import checkpoint
+from curbline.distributed.scratch import spill
 from curbline.functions.sql import computed, double, named, string
-from curbline.models.additive import AdditiveModel, Formula
+from curbline.models.additive import Formula, fit_models
 from curbline.models.duration import DURATION
 
 _MILES_BAND = "floor(2 * log2(trip_distance))"
 
 # Each aspect of a trip, in logarithms, and what normally explains it.
 ASPECTS = {
-    "distance": Formula("ln(trip_distance)", ["struct(pulocationid, dolocationid)"]),
+    "distance": Formula("ln(trip_distance)", ["pulocationid, dolocationid"]),
     "duration": replace(DURATION, factors=DURATION.factors[:1]),
-    "fare": Formula("ln(fare_amount)", [f"struct(ratecodeid, {_MILES_BAND})"], "ln(trip_distance)"),
+    "fare": Formula("ln(fare_amount)", [f"ratecodeid, {_MILES_BAND}"], "ln(trip_distance)"),
     "total": Formula("ln(1 + total_amount)", ["payment"], "ln(1 + fare_amount)"),
 }
 
@@ -34,16 +35,13 @@ def trip_anomaly_scores(clean: DataFrame, threshold: float = 5.0) -> DataFrame:
     ``anomaly_rank`` from 1, oddest first. Needs ``trip_id``, ``ratecodeid``, ``trip_dur_second``.
     """
     trips = clean
-    for aspect, formula in ASPECTS.items():
-        trips = AdditiveModel.fit(clean, formula, prior_rows=1).predict(trips, f"usual_{aspect}")
-    residuals = checkpoint(
+    for aspect, model in zip(ASPECTS, fit_models(clean, list(ASPECTS.values()), prior_rows=1)):
+        trips = model.predict(trips, f"usual_{aspect}")
+    residuals = spill(
         trips.selectExpr("trip_id", *(f"{f.target} - usual_{a} AS {a}" for a, f in ASPECTS.items()))
     )
-    typical = residuals.selectExpr(*(f"percentile_approx(abs({a}), 0.9) AS {a}" for a in ASPECTS))
-    deviations = {
-        f"z_{a}": f"coalesce({a}, 0) / {double(max((size or 0) / _NORMAL_90, _MIN_SPREAD))}"
-        for a, size in typical.first().asDict().items()
-    }
+    spreads = _spreads(residuals)
+    deviations = {f"z_{a}": f"coalesce({a}, 0) / {double(spreads[a])}" for a in ASPECTS}
     sizes = ", ".join(f"struct(abs(z_{a}) AS size, {string(a)} AS aspect)" for a in ASPECTS)
     scored = residuals.select("trip_id", *named(**deviations)).withColumns(
         computed(
@@ -55,3 +53,11 @@ def trip_anomaly_scores(clean: DataFrame, threshold: float = 5.0) -> DataFrame:
     odd = scored.where(is_odd).withColumns(computed(_order="-anomaly_score"))
     ranked = rank_within(odd, [], ["_order", "trip_id"], "anomaly_rank").drop("_order")
     return ranked.unionByName(scored.where(f"NOT {is_odd}"), allowMissingColumns=True)
+
+
+def _spreads(residuals: DataFrame) -> dict[str, float]:
+    """Each aspect's deviation, judged by its ordinary nine tenths so that outliers cannot hide."""
+    sizes = {aspect: f"rint(abs({aspect}) * 1000) / 1000" for aspect in ASPECTS}
+    counts = quantiles.histograms(residuals, [], sizes, "aspect")
+    typical = dict(quantiles.quantiles(counts, ["aspect"], size=0.9).drop("n_values").collect())
+    return {aspect: max(typical.get(aspect, 0) / _NORMAL_90, _MIN_SPREAD) for aspect in ASPECTS}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from curbline.functions import clock
 from curbline.functions.sql import all_of, computed
-from curbline.models.additive import AdditiveModel, Formula
+from curbline.models.additive import Formula, fit_models
 from curbline.schemas import PICKUP
 
 # In logarithms, traffic scales a ride's time, and very long records have little pull on the fit.
@@ -15,8 +15,8 @@ DURATION = Formula(
     target="ln(trip_dur_second)",
     trend="ln(trip_distance)",
     factors=("pu_hour + if(pu_day IN ('Sat', 'Sun'), 24, 0)", "pulocationid", "dolocationid"),
+    default=math.log(600),
 )
-_DEFAULT_SECONDS = 600
 
 
 def predict_trip_duration(clean: DataFrame, split: date = date(2020, 11, 1)) -> DataFrame:
@@ -27,7 +27,7 @@ def predict_trip_duration(clean: DataFrame, split: date = date(2020, 11, 1)) ->
     """
     earlier = f"{PICKUP} < TIMESTAMP_NTZ '{split.isoformat()}'"
     training = clean.where(all_of(earlier, "doubtful = 0"))
-    model = AdditiveModel.fit(training, DURATION, default=math.log(_DEFAULT_SECONDS))
+    (model,) = fit_models(training, [DURATION])
     seconds = f"greatest(1, least(exp(log_seconds), {clock.DAY_SECONDS}))"
     return (
         model.predict(clean.where(f"NOT {earlier}"), "log_seconds")

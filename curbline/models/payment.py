@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from curbline.functions import clock
 from curbline.functions.sql import computed, first_match
-from curbline.models.additive import AdditiveModel, Formula
+from curbline.models.additive import Formula, fit_models
 from curbline.operators.decoding import add_label
 from curbline.schemas import CHARGE_COLUMNS
 
@@ -25,7 +25,8 @@ _FARE_BAND = "floor(2 * log2(1 + abs(fare_amount)))"
 
 CARD_PAYMENT = Formula(
     target="double(paid_by_card)",
-    factors=(_TIP_EVIDENCE, f"struct({_TIP_EVIDENCE}, {_FARE_BAND})"),
+    factors=(_TIP_EVIDENCE, f"{_TIP_EVIDENCE}, {_FARE_BAND}"),
+    default=0.5,
 )
 
 
@@ -40,7 +41,7 @@ def impute_payment_type(
     label = "CASE payment WHEN 'Credit card' THEN true WHEN 'Cash' THEN false END"
     trips = add_label(raw, payment_codes, "payment").withColumns(computed(paid_by_card=label))
     earlier = f"file_month < {clock.date_literal(split)}"
-    model = AdditiveModel.fit(trips.where(earlier), CARD_PAYMENT, default=0.5)
+    (model,) = fit_models(trips.where(earlier), [CARD_PAYMENT])
     wanted = trips.where(f"payment_type IS NULL OR (paid_by_card IS NOT NULL AND NOT {earlier})")
     return model.predict(wanted, "p_card").withColumns(
         computed(p_card="greatest(0, least(p_card, 1))")

@@ -26,12 +26,7 @@ def enriched_trips(raw: DataFrame, codes: CodeLists, rules: Rules = Rules()) ->
     return (
         add_labels(passing, codes, "inner")
         .transform(features.repair_negative_amounts)
-        .transform(features.add_calendar_parts)
-        .transform(features.add_date_labels)
-        .transform(features.add_duration_seconds)
-        .transform(features.add_duration_minutes)
-        .transform(features.add_avg_velocity)
-        .transform(features.flag_doubtful, rules.min_mph, rules.max_mph)
+        .transform(features.add_all_features, rules)
     )
 
 
@@ -68,9 +63,9 @@ def basic_trip_features(raw: DataFrame, year: int = Rules.year) -> DataFrame:
     """The trips that began in the year, uncleaned, with pickup calendar parts and duration."""
     trips = keep_pickup_year(features.parse_timestamps(raw, rename=False), year)
     derived = computed(
-        month=f"month({PICKUP})",
+        month=f"month({clock.day_of(PICKUP)})",
         pu_day=clock.weekday_label(PICKUP),
-        pu_time=f"hour({PICKUP})",
+        pu_time=clock.hour_of(PICKUP),
         trip_time_min=measures.trip_minutes(trips),
     )
     return features.project_stage(trips.withColumns(derived), "basic")

@@ -26,7 +26,8 @@ from curbline.schemas import SOURCE_COLUMNS, SOURCE_TYPES
 _IS_HEADER = "line_no = 1"
 _IS_DATA = "line_no > 1 AND trim(line_text) <> ''"
 _SOURCE_NAMES = string_array(SOURCE_COLUMNS)
-_MAX_BROADCAST_FILES = 100_000
+# A file name and a position for each source column take about as much room as so many numbers.
+_LAYOUT_WIDTH = 40
 
 # What a trimmed `field` is counted as: the first kind whose test it meets.
 _FIELD_KINDS = {
@@ -165,7 +166,7 @@ def _source_fields(lines: DataFrame, pattern: str) -> DataFrame:
     texts = (f"trim(get(fields, positions[{n}])) AS {c}" for n, c in enumerate(SOURCE_COLUMNS))
     return (
         lines.where(all_of(_IS_DATA, name_matches(pattern)))
-        .join(computed_lookup(layouts, _MAX_BROADCAST_FILES), "file_name")
+        .join(computed_lookup(layouts, _LAYOUT_WIDTH), "file_name")
         .selectExpr("*", f"{fields} AS fields")
         .selectExpr(*lines.columns, "n_names", "size(fields) AS n_fields", *texts)
     )
@@ -178,7 +179,7 @@ def _count_field_kinds(lines: DataFrame, headers: DataFrame) -> DataFrame:
     kind = first_match((test, str(n)) for n, test in enumerate(_FIELD_KINDS.values()))
     return (
         lines.where(_IS_DATA)
-        .join(computed_lookup(widths, _MAX_BROADCAST_FILES), "file_name")
+        .join(computed_lookup(widths, _LAYOUT_WIDTH), "file_name")
         .selectExpr("file_name", "n_names", f"{fields} AS fields")
         .selectExpr("*", "explode(sequence(0, n_names - 1)) AS position")
         .withColumns(computed(field="coalesce(trim(get(fields, position)), '')"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from curbline.distributed.lookups import computed_lookup
+from curbline.distributed.repeats import rows_with_company
 from curbline.distributed.running import rank_within
 from curbline.distributed.scratch import checkpoint
 from curbline.functions.sql import computed, named
@@ -28,7 +29,8 @@ def dedupe_trips(raw: DataFrame) -> DataFrame:
 
 def doubled_trip_groups(raw: DataFrame) -> DataFrame:
     """Rides recorded more than once with equal times, zones and distance, and their fares."""
-    per_fare = raw.groupBy(*RIDE_COLUMNS, "fare_amount").agg(
+    candidates = rows_with_company(raw, f"xxhash64({', '.join(RIDE_COLUMNS)})")
+    per_fare = candidates.groupBy(*RIDE_COLUMNS, "fare_amount").agg(
         *named(first="min(trip_id)", n="count(*)", n_vendorless="count_if(vendorid IS NULL)")
     )
     figures = {
@@ -53,24 +55,25 @@ def match_reversals(raw: DataFrame) -> DataFrame:
     and total. Among rows that match, the k-th reversal takes the k-th charge by ``trip_id``.
     A reversal that is left over is more likely a sign error.
     """
-    ride = f"struct({', '.join(RIDE_COLUMNS)}, vendorid, abs(fare_amount), abs(total_amount))"
-    records = raw.selectExpr(f"{ride} AS ride", "trip_id", "fare_amount", "total_amount")
-    # Hashes only narrow down the charges that need ranking; pairing compares the values.
-    fingerprinted = records.withColumns(computed(fingerprint="xxhash64(ride)"))
+    ride = f"{', '.join(RIDE_COLUMNS)}, vendorid, abs(fare_amount), abs(total_amount)"
+    # The hash narrows down the charges and speeds up sorting; pairing compares the values too.
+    fingerprinted = raw.withColumns(computed(fingerprint=f"xxhash64({ride})"))
     reversed_rides = fingerprinted.where("fare_amount < 0 AND total_amount < 0")
+    match = ["fingerprint", "ride"]
     candidates = (
         fingerprinted.where("signum(fare_amount) * signum(total_amount) = 1")
         .join(computed_lookup(reversed_rides.select("fingerprint").distinct()), "fingerprint")
-        .selectExpr("ride", "total_amount < 0 AS is_reversal", "trip_id", "total_amount")
+        .withColumns(computed(ride=f"struct({ride})", is_reversal="total_amount < 0"))
+        .select(*match, "is_reversal", "trip_id", "total_amount")
     )
     ranked = checkpoint(
-        rank_within(checkpoint(candidates), ["ride", "is_reversal"], ["trip_id"], "turn")
+        rank_within(checkpoint(candidates), [*match, "is_reversal"], ["trip_id"], "turn")
     )
     charges = ranked.where("NOT is_reversal").selectExpr(
-        "ride", "turn", "trip_id AS charge_trip_id"
+        *match, "turn", "trip_id AS charge_trip_id"
     )
     return (
         ranked.where("is_reversal")
-        .join(charges, ["ride", "turn"], "left")
+        .join(charges, [*match, "turn"], "left")
         .select("trip_id", "charge_trip_id", "total_amount")
     )

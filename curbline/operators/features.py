@@ -30,25 +30,12 @@ def repair_negative_amounts(
 
 def add_calendar_parts(trips: DataFrame) -> DataFrame:
     """Add year, month, hour and minute of the pickup (``pu_``) and drop-off (``do_``)."""
-    parts = {
-        f"{end}_{part}": f"{part}({time})"
-        for end, time in zip(("pu", "do"), measures.trip_times(trips))
-        for part in ("year", "month", "hour", "minute")
-    }
-    return trips.withColumns(computed(**parts))
+    return trips.withColumns(computed(**measures.calendar_parts(trips)))
 
 
 def add_date_labels(trips: DataFrame) -> DataFrame:
     """Add ``pu_date`` and ``do_date`` as text, and the weekdays ``pu_day`` and ``do_day``."""
-    pickup, dropoff = measures.trip_times(trips)
-    return trips.withColumns(
-        computed(
-            pu_date=clock.date_label(pickup),
-            pu_day=clock.weekday_label(pickup),
-            do_date=clock.date_label(dropoff),
-            do_day=clock.weekday_label(dropoff),
-        )
-    )
+    return trips.withColumns(computed(**measures.date_labels(trips)))
 
 
 def add_duration_seconds(trips: DataFrame, time_zone: str | None = None) -> DataFrame:
@@ -81,6 +68,21 @@ def flag_doubtful(
     return trips.withColumns(computed(doubtful=measures.doubtful_flag(mph, low, high)))
 
 
+def add_all_features(trips: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Add the calendar, duration and speed columns that the table lacks, in one projection."""
+    minutes = measures.trip_minutes(trips)
+    columns = {
+        **measures.calendar_parts(trips),
+        **measures.date_labels(trips),
+        "trip_dur_second": measures.trip_seconds(trips),
+        "trip_dur_minute": minutes,
+        "avg_velocity": measures.speed(minutes),
+        "doubtful": measures.doubtful_flag(measures.speed(minutes), rules.min_mph, rules.max_mph),
+    }
+    present = set(trips.columns)
+    return trips.selectExpr("*", *(f"{v} AS {k}" for k, v in columns.items() if k not in present))
+
+
 def project_stage(trips: DataFrame, stage: str, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns, then those of a stage: fare, features, clean or basic."""
     if stage not in STAGE_COLUMNS:

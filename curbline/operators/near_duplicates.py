@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame
 
 from curbline.distributed.components import connected_components
 from curbline.distributed.lookups import computed_lookup
-from curbline.distributed.scratch import checkpoint
+from curbline.distributed.repeats import rows_with_company
+from curbline.distributed.scratch import checkpoint, spill
 from curbline.functions import clock
 from curbline.functions.sql import as_rows, computed, named
 from curbline.operators.duplicates import RIDE_COLUMNS
 from curbline.schemas import DROPOFF, PICKUP, ROUTE
 
 _KIND = ("no_vendor", "vendorid", *ROUTE, "trip_distance")
-_POINT = (*_KIND, "x", "y")
-_CELL = (*_KIND, "i", "j")
+_CELL = ("i", "j", *_KIND)
 
 
 def near_duplicate_clusters(raw: DataFrame, tolerance: int = 60) -> DataFrame:
@@ -27,21 +27,9 @@ def near_duplicate_clusters(raw: DataFrame, tolerance: int = 60) -> DataFrame:
     their drop-offs are at most ``tolerance`` seconds apart. A cluster is what chains of links
     connect; its id is its lowest ``trip_id``. Records on their own are left out.
     """
-    records = raw.dropna(subset=list(RIDE_COLUMNS)).selectExpr(
-        "trip_id",
-        "vendorid IS NULL AS no_vendor",
-        "coalesce(vendorid, 0) AS vendorid",
-        *ROUTE,
-        "trip_distance",
-        f"{clock.to_seconds(PICKUP)} AS x",
-        f"{clock.to_seconds(DROPOFF)} AS y",
-    )
     side = tolerance + 1
-    points = checkpoint(
-        _points_with_company(records, tolerance).withColumns(
-            computed(i=clock.time_slot("x", side), j=clock.time_slot("y", side))
-        )
-    )
+    in_cell = computed(i=clock.time_slot("x", side), j=clock.time_slot("y", side))
+    points = spill(_candidates(_points(raw), tolerance).withColumns(in_cell))
     cells = checkpoint(_summarise_cells(points))
     components = connected_components(_cell_links(cells, tolerance))
     labelled = checkpoint(
@@ -50,40 +38,45 @@ def near_duplicate_clusters(raw: DataFrame, tolerance: int = 60) -> DataFrame:
         )
     )
     sizes = labelled.groupBy("cluster_id").agg(*named(cluster_size="sum(n)"))
-    clustered = (
-        labelled.join(sizes.where("cluster_size > 1"), "cluster_id")
+    return (
+        labelled.join(computed_lookup(sizes.where("cluster_size > 1")), "cluster_id")
         .join(points, list(_CELL))
-        .select(*_POINT, "cluster_id", "cluster_size")
+        .select("trip_id", "cluster_id", "cluster_size")
     )
-    return records.join(computed_lookup(clustered), list(_POINT)).select(
-        "trip_id", "cluster_id", "cluster_size"
+
+
+def _points(raw: DataFrame) -> DataFrame:
+    """The records that can be linked, with no nulls left to get in the way of equi-joins."""
+    return raw.dropna(subset=list(RIDE_COLUMNS)).selectExpr(
+        "trip_id",
+        "vendorid IS NULL AS no_vendor",
+        "coalesce(vendorid, 0) AS vendorid",
+        *ROUTE,
+        "trip_distance",
+        f"{clock.to_seconds(PICKUP)} AS x",
+        f"{clock.to_seconds(DROPOFF)} AS y",
     )
 
 
-def _points_with_company(records: DataFrame, tolerance: int) -> DataFrame:
-    """The distinct points, less the great majority that plainly have no other record near them.
+def _candidates(points: DataFrame, tolerance: int) -> DataFrame:
+    """Leave out the great majority of points, which are alone of their kind for a good while.
 
-    Pickups are compared a day at a time, so those close to midnight are kept in any case.
+    Time is cut into long slots. A point near a slot's edge also counts in the slot beyond it.
     """
-    day = clock.DAY_SECONDS
-    in_order = f"OVER (PARTITION BY {', '.join(_KIND)}, {clock.time_slot('x', day)} ORDER BY x)"
-    nearest = (
-        f"least(x - lag(x) {in_order}, lead(x) {in_order} - x, pmod(x, {day}), pmod(-x, {day}))"
-    )
-    return (
-        records.groupBy(*_POINT)
-        .agg(*named(first_id="min(trip_id)", n="count(*)"))
-        .withColumns(computed(nearest=nearest))
-        .where(f"n > 1 OR nearest <= {tolerance:d}")
-        .drop("nearest")
+    own, before, after = (
+        clock.time_slot(f"x + {shift:d}", 20 * (tolerance + 1))
+        for shift in (0, -tolerance, tolerance)
     )
+    kind = ", ".join(_KIND)
+    beyond = [f"if({slot} = {own}, NULL, xxhash64({kind}, {slot}))" for slot in (before, after)]
+    return rows_with_company(points, f"xxhash64({kind}, {own})", beyond)
 
 
 def _summarise_cells(points: DataFrame) -> DataFrame:
     """Per cell: its lowest id as ``node``, its rows, and each pickup second's drop-off span."""
     return (
         points.groupBy(*_CELL, "x")
-        .agg(*named(first_id="min(first_id)", n="sum(n)", low="min(y)", high="max(y)"))
+        .agg(*named(first_id="min(trip_id)", n="count(*)", low="min(y)", high="max(y)"))
         .groupBy(*_CELL)
         .agg(*named(node="min(first_id)", n="sum(n)", spans="collect_list(struct(x, low, high))"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from curbline.distributed.sampling import sample_at_most
 from curbline.functions import clock, money
 from curbline.functions.sql import as_rows, computed, named, string
+from curbline.operators.combining import fill_in
 from curbline.settings import DateRange, Selection
 
 HOUR_COLUMNS = tuple(f"h{hour:02d}" for hour in range(24))
@@ -41,7 +42,8 @@ def slice_pickup_dates(clean: DataFrame, dates: DateRange = DateRange()) -> Data
 
 def pickups_by_day_hour(clean: DataFrame) -> DataFrame:
     """``pu_count`` for each weekday and hour that has pickups, sorted by both."""
-    return _count_by(clean, ["pu_day", "pu_hour"], "pu_count").orderBy("pu_day", "pu_hour")
+    keys = ["pu_day", "pu_hour"]
+    return _summarise(clean, keys, pu_count="count(*)").orderBy(*keys)
 
 
 def pivot_day_hour(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -52,9 +54,14 @@ def pivot_day_hour(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def order_weekdays(matrix: DataFrame) -> DataFrame:
     """Exactly seven rows, Monday first, with ``day_index``; an absent day is a row of nulls."""
+    week = matrix.sparkSession.sql(f"SELECT {EACH_WEEKDAY}")
     cells = [name for name in matrix.columns if name != "pu_day"]
-    week = matrix.sparkSession.sql(f"SELECT {EACH_WEEKDAY}").join(matrix, "pu_day", "left")
-    return week.selectExpr("day_index", "pu_day", *cells).orderBy("day_index")
+    return (
+        fill_in(week, [matrix], ["pu_day"])
+        .selectExpr("day_index", "pu_day", *cells)
+        .where("day_index IS NOT NULL")
+        .orderBy("day_index")
+    )
 
 
 def monthly_income(clean: DataFrame, by_year: bool = False) -> DataFrame:
@@ -63,21 +70,19 @@ def monthly_income(clean: DataFrame, by_year: bool = False) -> DataFrame:
     Unless ``by_year`` is set, rides begun on the last New Year's Eve count in this December.
     """
     months = _month_columns(by_year)
-    figures = named(
-        num_orders=money.count_priced("total_amount"), income=money.sum_dollars("total_amount")
-    )
-    return clean.dropna(subset=months).groupBy(*months).agg(*figures).orderBy(*months)
+    n_priced, income = money.count_priced("total_amount"), money.sum_dollars("total_amount")
+    return _summarise(clean, months, num_orders=n_priced, income=income).orderBy(*months)
 
 
 def monthly_orders(clean: DataFrame, by_year: bool = False) -> DataFrame:
     """Per pickup month, the number of trips (``order_per_month``), priced or not."""
     months = _month_columns(by_year)
-    return _count_by(clean, months, "order_per_month").orderBy(*months)
+    return _summarise(clean, months, order_per_month="count(*)").orderBy(*months)
 
 
 def payment_counts(clean: DataFrame, selection: Selection = Selection()) -> DataFrame:
     """The ``count`` of selected trips per payment label, whatever the payment control says."""
-    return _count_by(slice_any_payment(clean, selection), ["payment"], "count")
+    return _summarise(slice_any_payment(clean, selection), ["payment"], count="count(*)")
 
 
 def sort_payment_counts(counts: DataFrame) -> DataFrame:
@@ -141,6 +146,10 @@ def _month_columns(by_year: bool) -> list[str]:
     return ["pu_year", "pu_month"] if by_year else ["pu_month"]
 
 
-def _count_by(trips: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Count the trips per key, leaving out those that have no place on the panel's axes."""
-    return trips.dropna(subset=keys).groupBy(*keys).agg(*named(**{name: "count(*)"}))
+def _summarise(trips: DataFrame, keys: list[str], **figures: str) -> DataFrame:
+    """The figures per key, leaving out trips that have no place on the panel's axes.
+
+    Those are dropped as a group, because a filter on the trips would work out the keys twice.
+    """
+    groups = trips.groupBy(*keys).agg(*named(**figures, placed=f"count({', '.join(keys)})"))
+    return groups.where("placed > 0").drop("placed")

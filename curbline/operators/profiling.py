@@ -1,7 +1,6 @@
 """First looks at a table: its shape, summary statistics, nulls, codes and frequent values."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
@@ -19,6 +18,7 @@ from curbline.functions.sql import (
     string,
     string_array,
 )
+from curbline.operators.combining import fill_in, stack
 from curbline.schemas import SOURCE_COLUMNS
 from curbline.settings import Rules
 from curbline.sources.codes import CODE_COLUMNS
@@ -46,7 +46,7 @@ def schema_report(stages: Mapping[str, DataFrame]) -> DataFrame:
         )
         return table_shape(table).selectExpr(f"{string(stage)} AS stage", columns, "*")
 
-    return _stack([describe(stage, table) for stage, table in stages.items()])
+    return stack([describe(stage, table) for stage, table in stages.items()])
 
 
 def summary_stats(table: DataFrame, exact: bool = True) -> DataFrame:
@@ -72,7 +72,7 @@ def summary_stats(table: DataFrame, exact: bool = True) -> DataFrame:
     if others:
         extremes = {"min_text": "string(min({}))", "max_text": "string(max({}))"}
         parts.append(_per_column(table, others, {"n_values": "count({})", **extremes}))
-    return _fill_in(blanks, parts, ["column_name"])
+    return fill_in(blanks, parts, ["column_name"])
 
 
 def stage_summaries(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -103,7 +103,7 @@ def stage_summaries(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
         for measure in values
     )
     summaries = quantiles.describe(counts, ["stage", "measure"], interpolate=False)
-    return _fill_in(raw.sparkSession.sql(f"SELECT {every_row}"), [summaries], ["stage", "measure"])
+    return fill_in(raw.sparkSession.sql(f"SELECT {every_row}"), [summaries], ["stage", "measure"])
 
 
 def null_profile(trips: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def code_domain_profile(trips: DataFrame, code_lists: Mapping[str, DataFrame]) -
     ``code_lists`` holds any of the lists ``vendor``, ``rate``, ``payment`` and ``trip``.
     """
     columns = [CODE_COLUMNS[name] for name in code_lists]
-    labels = _stack(
+    labels = stack(
         [
             codes.selectExpr(f"{string(column)} AS column_name", "id AS code", f"{name} AS label")
             for column, (name, codes) in zip(columns, code_lists.items())
@@ -215,14 +215,3 @@ def _per_column(
         for n, column in enumerate(columns)
     )
     return table.groupBy(*keys).agg(*named(**aggregates)).selectExpr(*keys, rows)
-
-
-def _fill_in(blanks: DataFrame, parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """One row per row of ``blanks``, with the figures of the part that has a row for its key."""
-    rows = _stack([blanks, *parts])
-    figures = {name: f"max({name})" for name in rows.columns if name not in keys}
-    return rows.groupBy(*keys).agg(*named(**figures))
-
-
-def _stack(tables: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

@@ -7,7 +7,7 @@ Each selection is answered once from those sums, and the answers are joined back
 
 from pyspark.sql import DataFrame
 
-from curbline.distributed.lookups import MAX_BROADCAST_ROWS, computed_lookup
+from curbline.distributed.lookups import computed_lookup
 from curbline.distributed.scratch import checkpoint
 from curbline.functions import clock, money
 from curbline.functions.sql import computed, evaluated_once, first_match, named
@@ -45,7 +45,7 @@ def request_heatmaps(clean: DataFrame, requests: DataFrame) -> DataFrame:
     answers = panels.pivot_day_hour(_selected_sums(requests, sums), ["selection"])
     return (
         requests.selectExpr("request_id", "selection", panels.EACH_WEEKDAY)
-        .join(computed_lookup(answers, max_rows=100_000), ["selection", "pu_day"], "left")
+        .join(computed_lookup(answers), ["selection", "pu_day"], "left")
         .selectExpr("request_id", "day_index", "pu_day", *panels.HOUR_COLUMNS)
     )
 
@@ -64,9 +64,7 @@ def request_date_ranges(
     daily = _selected_sums(requests, panels.slice_pickup_dates(sums, allowed)).selectExpr(
         "selection", f"datediff(date(pu_date), {origin}) AS day", "n", "cents"
     )
-    totals = computed_lookup(
-        _totals_before_each_day(daily, final_day), MAX_BROADCAST_ROWS // (final_day + 2)
-    )
+    totals = computed_lookup(_totals_before_each_day(daily, final_day), 3 * (final_day + 2))
 
     outside = f"least(first_day, last_day) < 0 OR greatest(first_day, last_day) > {final_day}"
     too_short = f"last_day - first_day < {allowed.min_days:d}"

@@ -51,21 +51,22 @@ def route_duration_outliers(clean: DataFrame, min_trips: int = 10, fence: float
     )
 
 
-def duration_percentiles(clean: DataFrame) -> DataFrame:
+def approx_duration_percentiles(clean: DataFrame, accuracy: int = 1000) -> DataFrame:
     """The 50th, 90th and 99th percentile of seconds per pickup zone, by month and for ``all``.
 
-    Needs ``trip_dur_second``. Each percentile is the duration of a real trip. Whole seconds repeat
-    so much that a histogram does the work of a sketch, and it has no rank error.
+    Needs ``trip_dur_second``. Each percentile is the duration of a real trip whose rank is off by
+    about ``1 / accuracy`` of the group at most. Only fixed-size sketches are shuffled.
     """
-    keys = ["pulocationid", "period"]
-    periods = f"explode(array({clock.month_label('pu_year', 'pu_month')}, 'all'))"
-    counts = (
-        clean.dropna(subset="pulocationid")
-        .transform(quantiles.histogram, ["pulocationid", "pu_year", "pu_month"], "trip_dur_second")
-        .selectExpr("*", f"{periods} AS period")
-        .groupBy(*keys, "value")
-        .agg(*named(n="sum(n)"))
+    percentiles = f"percentile_approx(trip_dur_second, array(0.5, 0.9, 0.99), {accuracy:d})"
+    month = clock.month_label("year_month div 100", "year_month % 100")
+    return (
+        clean.where("pulocationid IS NOT NULL")
+        .selectExpr("*", "explode(array(pu_year * 100 + pu_month, NULL)) AS year_month")
+        .groupBy("pulocationid", "year_month")
+        .agg(*named(n_trips="count(*)", p=percentiles))
+        .select(
+            "pulocationid",
+            *named(period=f"if(year_month IS NULL, 'all', {month})", n_trips="n_trips"),
+            *named(p50="p[0]", p90="p[1]", p99="p[2]"),
+        )
     )
-    percentiles = {f"p{p}": quantiles.observed_quantile(p / 100) for p in (50, 90, 99)}
-    figures = named(n_trips="sum(n)", **percentiles)
-    return quantiles.cumulate(counts, keys).groupBy(*keys).agg(*figures)

@@ -23,8 +23,8 @@ def zone_area_layer(
     shapes: DataFrame, projection: Projection = LambertConformalConic()
 ) -> DataFrame:
     """The map layer: each shape's ids, its stored area and its outline in degrees."""
-    layer = shapes.select("objectid", "locationid", "shape_area", "geometry")
-    return reproject_zones(layer, projection)
+    ids = [name for name in ("objectid", "locationid") if name in shapes.columns]
+    return reproject_zones(shapes.select(*ids, "shape_area", "geometry"), projection)
 
 
 def zone_traffic(trips: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from curbline.distributed.concurrency import map_concurrently
 from curbline.functions import money
 from curbline.functions.sql import named
 from curbline.operators import csv_lines
@@ -34,12 +35,14 @@ def backfill_years(
         raise ValueError("name at least one year")
     spark = lines.sparkSession
     ledger = Ledger(spark, f"{output_dir}/_ledger")
-    for year in dict.fromkeys(years):
-        if ledger.is_finished(str(year)) and not rerun:
-            log.info("Skipping %d, which is finished", year)
-            continue
+
+    def run(year: int) -> None:
         with ledger.working_on(str(year)):
             _run_year(lines, codes, year, f"{output_dir}/{year}", rules)
+        log.info("Finished %d", year)
+
+    pending = [year for year in sorted(set(years)) if rerun or not ledger.is_finished(str(year))]
+    map_concurrently(spark, run, pending)
     return spark.read.parquet(*(f"{output_dir}/{year}/totals" for year in set(years)))
 
 

@@ -1,13 +1,12 @@
 """Jobs that publish the data which the dashboard shows."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.functions import money
 from curbline.functions.projection import LambertConformalConic, Projection
 from curbline.functions.sql import string
 from curbline.operators import panels, trends, zones
+from curbline.operators.combining import stack
 from curbline.settings import Selection
 from curbline.sources.parquet import publish, publish_all, require_columns, scan_parquet
 
@@ -50,7 +49,7 @@ def refresh_dashboard(
         "points": panels.distance_duration_points(clean, selection),
         "zones": zones.zone_area_layer(shapes, projection),
     }
-    figures = (
+    return stack(
         written.selectExpr(
             f"{string(name)} AS panel",
             "count(*) AS n_rows",
@@ -58,7 +57,6 @@ def refresh_dashboard(
         )
         for name, written in publish_all(tables, panel_dir).items()
     )
-    return reduce(DataFrame.unionByName, figures)
 
 
 def publish_slice_cube(clean: DataFrame, cube_dir: str) -> DataFrame:

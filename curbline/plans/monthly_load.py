@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from curbline.distributed.concurrency import MAX_CONCURRENT_JOBS, map_concurrently
 from curbline.functions import clock, money
 from curbline.functions.sql import named
 from curbline.operators.cleaning import clean_trips
@@ -48,10 +49,12 @@ class MonthlyLoad:
             writer.parquet(self._folder.path, partitionBy=list(PARTITIONS))
         log.info("Loaded the delivery of %s", month)
 
-    def run(self) -> DataFrame:
-        """Load all pending deliveries and return the table."""
-        for month in self.pending():
-            self.load(month)
+    def run(self, max_jobs: int = MAX_CONCURRENT_JOBS) -> DataFrame:
+        """Load each pending delivery as a job of its own, and return the table.
+
+        Deliveries share no files, so up to ``max_jobs`` of them may be under way together.
+        """
+        map_concurrently(self._raw.sparkSession, self.load, self.pending(), max_jobs)
         return self.read()
 
     def read(self) -> DataFrame:

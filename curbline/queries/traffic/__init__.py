@@ -25,7 +25,7 @@ def route_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and worst-case durations for every pickup zone, per month and overall."""
-    return speeds.duration_percentiles(clean(spark, data_dir))
+    return speeds.approx_duration_percentiles(clean(spark, data_dir))
 
 
 def peak_trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:

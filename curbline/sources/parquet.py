@@ -1,12 +1,11 @@
 """Parquet tables: the staged copy of a delivery, the clean table and published reports."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from curbline.distributed.concurrency import map_concurrently
 from curbline.schemas import CLEAN_COLUMNS
 
 
@@ -36,18 +35,10 @@ def publish(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Da
 
 
 def publish_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """:func:`publish` each table in a subfolder of its name.
-
-    The writes run side by side, so that one table's short last stages do not idle the cluster.
-    """
-    with ThreadPoolExecutor() as pool:
-        writes = {
-            name: pool.submit(
-                inheritable_thread_target(table.sparkSession)(publish), table, f"{folder}/{name}"
-            )
-            for name, table in tables.items()
-        }
-    return {name: write.result() for name, write in writes.items()}
+    """:func:`publish` several tables side by side, each in a subfolder of its name."""
+    spark = next(iter(tables.values())).sparkSession
+    written = map_concurrently(spark, lambda n: publish(tables[n], f"{folder}/{n}"), tables)
+    return dict(zip(tables, written))
 
 
 def stage_parquet(raw: DataFrame, path: str) -> DataFrame:
