@@ -1,8 +1,4 @@
-"""Lookup sides of joins: broadcast when their size is known to allow it, and only then.
-
-Beyond the limits no hint is given. The join is then shuffled, and adaptive execution splits the
-partitions of hot keys.
-"""
+"""Joins of a large table to a lookup, which is broadcast only if a check shows it to be small."""
 
 import operator
 from collections.abc import Sequence
@@ -16,29 +12,68 @@ from curbline.distributed.scratch import checkpoint
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 MAX_BROADCAST_VALUES = 4_000_000
 
+_N_HOT_KEYS = 200
+_HOT_KEY_SAMPLE = 0.001
+
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark a stored table for broadcast if its files are small. The check runs no job."""
+    """Mark a stored table for broadcast if its files are small. The check runs no job.
+
+    A larger table gets no hint, so the join is shuffled and adaptive execution splits hot keys.
+    """
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return F.broadcast(table) if int(str(size)) <= max_bytes else table
 
 
-def computed_lookup(
-    table: DataFrame, values_per_row: int | None = None, max_values: int = MAX_BROADCAST_VALUES
-) -> DataFrame:
-    """Compute a table now, and mark it for broadcast if it turns out to hold few values.
+def computed_lookup(table: DataFrame, max_values: int = MAX_BROADCAST_VALUES) -> DataFrame:
+    """Compute a table of plain values now, and mark it for broadcast if it holds few of them.
 
     Left to itself, Spark learns the size of an aggregate only after it has begun to shuffle the
     large side of the join.
+    """
+    settled = checkpoint(table)
+    return F.broadcast(settled) if settled.count() * len(table.columns) <= max_values else settled
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    values_per_row: int | None = None,
+    max_values: int = MAX_BROADCAST_VALUES,
+) -> DataFrame:
+    """Join rows, of which any share may have one key, to a computed table that may grow with them.
+
+    The lookup is computed and counted first. A small one is broadcast. A large one is shuffled,
+    with the rows of the most frequent keys spread over all partitions.
 
     Args:
-        values_per_row: The width of a row that holds lists; otherwise its number of columns.
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        values_per_row: The lookup's width, if it holds lists; otherwise its number of columns.
     """
-    settled = checkpoint(table)
-    n_values = settled.count() * (values_per_row or len(table.columns))
-    return F.broadcast(settled) if n_values <= max_values else settled
+    lookup, on = checkpoint(lookup), list(on)
+    if lookup.count() * (values_per_row or len(lookup.columns)) <= max_values:
+        return rows.join(F.broadcast(lookup), on, how)
+    return _salted_join(rows, lookup, on, how)
 
 
 def equal_or_both_null(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
     """An equi-join condition under which null matches null."""
     return reduce(operator.and_, (left[name].eqNullSafe(right[name]) for name in columns))
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Give each hot key's rows many salts, and its lookup rows a copy for every salt.
+
+    A sample finds the hot keys. It only decides where rows are sent, never which rows come out.
+    """
+    sampled = rows.select(*on).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*on).count()
+    hottest = sampled.orderBy(F.desc("count")).limit(_N_HOT_KEYS).select(F.xxhash64(*on))
+    is_hot = F.xxhash64(*on).isin([key for (key,) in hottest.collect()])
+
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own_salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
+    copies = lookup.withColumn("_salt", every_salt).hint("merge")
+    return rows.withColumn("_salt", own_salt).join(copies, [*on, "_salt"], how).drop("_salt")

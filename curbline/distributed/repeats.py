@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from curbline.distributed.lookups import computed_lookup
+from curbline.distributed.lookups import join_lookup
 from curbline.functions.sql import computed
 
 
@@ -19,4 +19,4 @@ def rows_with_company(rows: DataFrame, key: str, also_near: Sequence[str] = ())
     """
     claims = rows.selectExpr(f"explode(array({', '.join([key, *also_near])})) AS _key")
     shared = claims.dropna().groupBy("_key").count().where("count > 1").drop("count")
-    return rows.withColumns(computed(_key=key)).join(computed_lookup(shared), "_key").drop("_key")
+    return join_lookup(rows.withColumns(computed(_key=key)), shared, ["_key"]).drop("_key")

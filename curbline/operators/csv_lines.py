@@ -9,7 +9,7 @@ import re
 
 from pyspark.sql import DataFrame
 
-from curbline.distributed.lookups import computed_lookup
+from curbline.distributed.lookups import join_lookup
 from curbline.distributed.scratch import checkpoint
 from curbline.functions.csv_fields import has_form, read_field
 from curbline.functions.sql import (
@@ -56,8 +56,11 @@ def name_matches(pattern: str) -> str:
 
 def file_headers(lines: DataFrame, pattern: str = "*") -> DataFrame:
     """``file_name`` and the lower-cased header ``names`` of each matching file that has them."""
-    headers = lines.where(all_of(_IS_HEADER, name_matches(pattern)))
-    return headers.selectExpr("file_name", f"{_header_names('line_text')} AS names")
+    return (
+        lines.where(all_of(_IS_HEADER, name_matches(pattern)))
+        .groupBy("file_name")
+        .agg(*named(names=_header_names("max(line_text)")))
+    )
 
 
 def parse_trips(lines: DataFrame, pattern: str = "*") -> DataFrame:
@@ -166,7 +169,7 @@ def _source_fields(lines: DataFrame, pattern: str) -> DataFrame:
     texts = (f"trim(get(fields, positions[{n}])) AS {c}" for n, c in enumerate(SOURCE_COLUMNS))
     return (
         lines.where(all_of(_IS_DATA, name_matches(pattern)))
-        .join(computed_lookup(layouts, _LAYOUT_WIDTH), "file_name")
+        .transform(join_lookup, layouts, ["file_name"], values_per_row=_LAYOUT_WIDTH)
         .selectExpr("*", f"{fields} AS fields")
         .selectExpr(*lines.columns, "n_names", "size(fields) AS n_fields", *texts)
     )
@@ -179,7 +182,7 @@ def _count_field_kinds(lines: DataFrame, headers: DataFrame) -> DataFrame:
     kind = first_match((test, str(n)) for n, test in enumerate(_FIELD_KINDS.values()))
     return (
         lines.where(_IS_DATA)
-        .join(computed_lookup(widths, _LAYOUT_WIDTH), "file_name")
+        .transform(join_lookup, widths, ["file_name"], values_per_row=_LAYOUT_WIDTH)
         .selectExpr("file_name", "n_names", f"{fields} AS fields")
         .selectExpr("*", "explode(sequence(0, n_names - 1)) AS position")
         .withColumns(computed(field="coalesce(trim(get(fields, position)), '')"))

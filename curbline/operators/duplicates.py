@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from curbline.distributed.lookups import computed_lookup
+from curbline.distributed.lookups import join_lookup
 from curbline.distributed.repeats import rows_with_company
 from curbline.distributed.running import rank_within
 from curbline.distributed.scratch import checkpoint
@@ -62,7 +62,7 @@ def match_reversals(raw: DataFrame) -> DataFrame:
     match = ["fingerprint", "ride"]
     candidates = (
         fingerprinted.where("signum(fare_amount) * signum(total_amount) = 1")
-        .join(computed_lookup(reversed_rides.select("fingerprint").distinct()), "fingerprint")
+        .transform(join_lookup, reversed_rides.select("fingerprint").distinct(), ["fingerprint"])
         .withColumns(computed(ride=f"struct({ride})", is_reversal="total_amount < 0"))
         .select(*match, "is_reversal", "trip_id", "total_amount")
     )

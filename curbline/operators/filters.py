@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from curbline.distributed.lookups import computed_lookup
+from curbline.distributed.lookups import join_lookup
 from curbline.functions import clock, conditions
 from curbline.functions.measures import trip_times
 from curbline.functions.sql import computed
@@ -53,8 +53,8 @@ def drop_under_metered(
     """
     if rejects is None:
         return trips.where(conditions.fairly_metered(min_miles, tariff))
-    rejected = computed_lookup(rejects.select(*METER_KEY).distinct())
-    return trips.join(rejected, list(METER_KEY), "left_anti").select(*trips.columns)
+    rejected = rejects.select(*METER_KEY).distinct()
+    return join_lookup(trips, rejected, METER_KEY, "left_anti").select(*trips.columns)
 
 
 def keep_passenger_range(trips: DataFrame, maximum: int = Rules.max_passengers) -> DataFrame:

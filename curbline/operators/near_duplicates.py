@@ -8,7 +8,7 @@ cells are compared, and the components of that graph of cells are the clusters.
 from pyspark.sql import DataFrame
 
 from curbline.distributed.components import connected_components
-from curbline.distributed.lookups import computed_lookup
+from curbline.distributed.lookups import join_lookup
 from curbline.distributed.repeats import rows_with_company
 from curbline.distributed.scratch import checkpoint, spill
 from curbline.functions import clock
@@ -38,11 +38,8 @@ def near_duplicate_clusters(raw: DataFrame, tolerance: int = 60) -> DataFrame:
         )
     )
     sizes = labelled.groupBy("cluster_id").agg(*named(cluster_size="sum(n)"))
-    return (
-        labelled.join(computed_lookup(sizes.where("cluster_size > 1")), "cluster_id")
-        .join(points, list(_CELL))
-        .select("trip_id", "cluster_id", "cluster_size")
-    )
+    clustered = join_lookup(labelled.drop("n"), sizes.where("cluster_size > 1"), ["cluster_id"])
+    return join_lookup(points, clustered, _CELL).select("trip_id", "cluster_id", "cluster_size")
 
 
 def _points(raw: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from curbline.distributed import quantiles
-from curbline.distributed.lookups import computed_lookup
+from curbline.distributed.lookups import join_lookup
 from curbline.distributed.scratch import checkpoint
 from curbline.functions.sql import computed, named
 from curbline.operators.features import repair_negative_amounts
@@ -46,7 +46,7 @@ def impute_trip_distance(raw: DataFrame, clean: DataFrame, min_donors: int = 5)
     )
     return (
         raw.where("trip_distance IS NULL OR trip_distance <= 0")
-        .join(computed_lookup(routes.where(f"n_values >= {min_donors:d}")), list(ROUTE), "left")
+        .transform(join_lookup, routes.where(f"n_values >= {min_donors:d}"), ROUTE, "left")
         .withColumn("overall", overall)
         .select(*raw.columns, *estimate)
     )

@@ -7,7 +7,7 @@ Each selection is answered once from those sums, and the answers are joined back
 
 from pyspark.sql import DataFrame
 
-from curbline.distributed.lookups import computed_lookup
+from curbline.distributed.lookups import join_lookup
 from curbline.distributed.scratch import checkpoint
 from curbline.functions import clock, money
 from curbline.functions.sql import computed, evaluated_once, first_match, named
@@ -15,6 +15,8 @@ from curbline.operators import panels
 from curbline.settings import DateRange
 
 _CONTROLS = ("vendor", "payment", "passenger_count")
+# About how many values a selection's labels and one row of a panel come to.
+_ANSWER_WIDTH = 60
 
 
 def request_monthly_panels(clean: DataFrame, requests: DataFrame) -> DataFrame:
@@ -32,8 +34,8 @@ def request_monthly_panels(clean: DataFrame, requests: DataFrame) -> DataFrame:
     )
     answers = _selected_sums(requests, sums).groupBy("selection", "pu_month").agg(*figures)
     return (
-        requests.select("selection", "request_id")
-        .join(computed_lookup(answers), "selection")
+        requests.select("request_id", "selection")
+        .transform(join_lookup, answers, ["selection"], values_per_row=_ANSWER_WIDTH)
         .drop("selection")
     )
 
@@ -45,7 +47,7 @@ def request_heatmaps(clean: DataFrame, requests: DataFrame) -> DataFrame:
     answers = panels.pivot_day_hour(_selected_sums(requests, sums), ["selection"])
     return (
         requests.selectExpr("request_id", "selection", panels.EACH_WEEKDAY)
-        .join(computed_lookup(answers), ["selection", "pu_day"], "left")
+        .transform(join_lookup, answers, ["selection", "pu_day"], "left", _ANSWER_WIDTH)
         .selectExpr("request_id", "day_index", "pu_day", *panels.HOUR_COLUMNS)
     )
 
@@ -64,7 +66,7 @@ def request_date_ranges(
     daily = _selected_sums(requests, panels.slice_pickup_dates(sums, allowed)).selectExpr(
         "selection", f"datediff(date(pu_date), {origin}) AS day", "n", "cents"
     )
-    totals = computed_lookup(_totals_before_each_day(daily, final_day), 3 * (final_day + 2))
+    totals = _totals_before_each_day(daily, final_day)
 
     outside = f"least(first_day, last_day) < 0 OR greatest(first_day, last_day) > {final_day}"
     too_short = f"last_day - first_day < {allowed.min_days:d}"
@@ -84,7 +86,7 @@ def request_date_ranges(
     return (
         requests.withColumns(days)
         .withColumns(computed(status=status))
-        .join(totals, "selection", "left")
+        .transform(join_lookup, totals, ["selection"], "left", _ANSWER_WIDTH + 4 * final_day)
         .select("request_id", "status", *figures)
     )
 

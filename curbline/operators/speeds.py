@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from curbline.distributed import quantiles
 from curbline.distributed.clipping import sigma_clip
-from curbline.distributed.lookups import computed_lookup
+from curbline.distributed.lookups import join_lookup
 from curbline.distributed.scratch import checkpoint
 from curbline.functions import clock
 from curbline.functions.sql import double, named
@@ -46,7 +46,7 @@ def route_duration_outliers(clean: DataFrame, min_trips: int = 10, fence: float
     counts = quantiles.histogram(clean.dropna(subset=list(ROUTE)), ROUTE, "trip_dur_second")
     usual = quantiles.quantiles(counts, ROUTE, q1=0.25, q3=0.75).where(f"n_values >= {min_trips:d}")
     margin = f"{double(fence)} * (q3 - q1)"
-    return clean.join(computed_lookup(usual.drop("n_values")), list(ROUTE)).where(
+    return join_lookup(clean, usual.drop("n_values"), ROUTE).where(
         f"trip_dur_second < q1 - {margin} OR trip_dur_second > q3 + {margin}"
     )
 

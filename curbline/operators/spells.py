@@ -7,7 +7,7 @@ a zone is, its window then holds no more than one row per slot of the calendar.
 
 from pyspark.sql import DataFrame
 
-from curbline.distributed.lookups import computed_lookup
+from curbline.distributed.lookups import join_lookup
 from curbline.distributed.scratch import checkpoint
 from curbline.functions import clock
 from curbline.functions.sql import computed, named
@@ -47,18 +47,22 @@ def spell_changes(
         *named(earliest=f"min(spell_start) - {pause}", latest=f"max(spell_end) + {pause}")
     )
     nearby = (
-        known.join(computed_lookup(reach), "pulocationid")
+        join_lookup(known, reach, ["pulocationid"])
         .where("spell_end >= earliest AND spell_start <= latest")
         .selectExpr(*pieces.columns, "false AS is_new")
     )
     linked = _link(nearby.unionByName(pieces.selectExpr("*", "true AS is_new")), max_pause)
-    touched = linked.withColumns(
-        computed(changed="bool_or(is_new) OVER (PARTITION BY pulocationid, whole_start)")
-    ).where("changed")
-    absorbed = linked.where("NOT is_new AND spell_start > whole_start").selectExpr(
-        *SPELL_KEY, "spell_end", "0L AS n_pickups"
+
+    adds_to_whole = "struct(whole_start, n_pickups, is_new AS changed)"
+    vacates_own_start = "struct(spell_start AS whole_start, 0L AS n_pickups, true AS changed)"
+    n_effects = "if(NOT is_new AND spell_start > whole_start, 2, 1)"
+    effects = f"inline(slice(array({adds_to_whole}, {vacates_own_start}), 1, {n_effects}))"
+    return (
+        linked.selectExpr("pulocationid", "spell_end", effects)
+        .transform(_combine, changed="bool_or(changed)")
+        .where("changed")
+        .drop("changed")
     )
-    return _combine(touched).unionByName(absorbed)
 
 
 def _link(pieces: DataFrame, max_pause: int) -> DataFrame:
@@ -71,7 +75,7 @@ def _link(pieces: DataFrame, max_pause: int) -> DataFrame:
     ).withColumns(computed(whole_start=f"max({own_start}) OVER ({in_order} CURRENT ROW)"))
 
 
-def _combine(linked: DataFrame) -> DataFrame:
+def _combine(linked: DataFrame, **further: str) -> DataFrame:
     return linked.groupBy("pulocationid", *named(spell_start="whole_start")).agg(
-        *named(spell_end="max(spell_end)", n_pickups="sum(n_pickups)")
+        *named(spell_end="max(spell_end)", n_pickups="sum(n_pickups)", **further)
     )

@@ -3,12 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.functions.geometry import map_vertices, vertex
-from curbline.functions.sql import computed, first_match
+from curbline.functions.sql import all_of, computed, string
 from curbline.sources.parquet import scan_parquet
 
 ZONE_COLUMNS = ("locationid", "shape_area", "geometry")
 
-_MALFORMED = """
+# A variant keeps the JSON kind of a value, and coordinates of any depth.
+_FEATURE = (
+    "properties struct<LocationID: variant, Shape_Area: variant>, "
+    "geometry struct<type: string, coordinates: variant>"
+)
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+# The parser ignores whatever follows the first value, except inside a list.
+_IS_ONE_OBJECT = all_of(
+    r"line_text RLIKE r'\A\s*\{'",
+    f"size(from_json('[' || line_text || ',0]', 'array<string>', {_STRICT})) = 2",
+)
+_IS_MALFORMED = """
     exists(geometry, polygon -> polygon IS NULL OR
         exists(polygon, ring -> ring IS NULL OR
             exists(ring, v -> v.x IS NULL OR v.y IS NULL)))"""
@@ -31,42 +43,28 @@ def parse_zone_features(lines: DataFrame) -> DataFrame:
     geometry; a property that is absent or of the wrong kind is null.
     """
     carried = [name for name in lines.columns if name != "line_text"]
-    rings = _member("feature", "$.geometry.coordinates", "array<array<variant>>")
-    parts = _member("feature", "$.geometry.coordinates", "array<array<array<variant>>>")
-    kind = _member("feature", "$.geometry.type", "string")
-    polygons = first_match(
-        [(f"{kind} = 'Polygon'", f"array({rings})"), (f"{kind} = 'MultiPolygon'", parts)]
-    )
+    polygons = """
+        CASE geometry.type
+            WHEN 'Polygon' THEN array(try_cast(geometry.coordinates AS array<array<variant>>))
+            WHEN 'MultiPolygon' THEN try_cast(geometry.coordinates AS array<array<array<variant>>>)
+        END"""
+    x, y = (_number(f"try_variant_get(v, '$[{axis}]')") for axis in (0, 1))
     fields = computed(
-        locationid=_number("feature", "$.properties.LocationID", "bigint"),
-        shape_area=_number("feature", "$.properties.Shape_Area"),
-        geometry=map_vertices(polygons, vertex(_number("v", "$[0]"), _number("v", "$[1]"))),
+        locationid=_number("properties.LocationID", "bigint"),
+        shape_area=_number("properties.Shape_Area"),
+        geometry=map_vertices(polygons, vertex(x, y)),
     )
     return (
-        _json_objects(lines)
+        lines.where(_IS_ONE_OBJECT)
+        .selectExpr(*carried, f"inline(array(from_json(line_text, {string(_FEATURE)})))")
         .withColumns(fields)
-        .withColumns(computed(geometry=f"if({_MALFORMED}, NULL, geometry)"))
+        .withColumns(computed(geometry=f"if({_IS_MALFORMED}, NULL, geometry)"))
         .select(*carried, *ZONE_COLUMNS)
     )
 
 
-def _json_objects(lines: DataFrame) -> DataFrame:
-    """Add ``feature`` to the lines that hold exactly one JSON object, and drop the others."""
-    # The parser ignores whatever follows the first value, except inside a list.
-    items = _member("try_parse_json('[' || line_text || ',0]')", "$", "array<variant>")
-    return (
-        lines.where(r"line_text RLIKE r'\A\s*\{'")
-        .selectExpr("*", f"explode(filter(array({items}), items -> size(items) = 2)) AS items")
-        .withColumns(computed(feature="items[0]"))
-    )
-
-
-def _member(value: str, path: str, data_type: str) -> str:
-    return f"try_variant_get({value}, '{path}', '{data_type}')"
-
-
-def _number(value: str, path: str, data_type: str = "double") -> str:
-    """A member that is a JSON number. A plain cast would also accept ``"7"`` and ``true``."""
-    kind = f"schema_of_variant({_member(value, path, 'variant')})"
-    accepted = "BIGINT" if data_type == "bigint" else "BIGINT|DECIMAL|DOUBLE"
-    return f"if({kind} RLIKE '^({accepted})', {_member(value, path, data_type)}, NULL)"
+def _number(value: str, data_type: str = "double") -> str:
+    """A variant that is a JSON number. A plain cast would also accept ``"7"`` and ``true``."""
+    kinds = "BIGINT" if data_type == "bigint" else "BIGINT|DECIMAL|DOUBLE"
+    is_number = f"schema_of_variant({value}) RLIKE '^({kinds})'"
+    return f"if({is_number}, try_cast({value} AS {data_type}), NULL)"

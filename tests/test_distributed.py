@@ -6,16 +6,17 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from curbline.distributed import graphs, quantiles
 from curbline.distributed.clipping import sigma_clip
 from curbline.distributed.components import connected_components
-from curbline.distributed.lookups import broadcast_if_small, computed_lookup
+from curbline.distributed.lookups import broadcast_if_small, computed_lookup, join_lookup
 from curbline.distributed.running import rank_within
 from curbline.distributed.sampling import sample_at_most, sample_per_group
 from curbline.distributed.scratch import new_folder
 from tests import brute_force
-from tests.support import column, final_plan, frame, mapping
+from tests.support import assert_same_rows, column, final_plan, frame, mapping
 
 
 @pytest.fixture
@@ -126,6 +127,19 @@ def test_lookups_are_broadcast_only_within_their_limits(spark):
         assert facts.join(side, "id").count() == 100
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_gives_the_same_rows_evenly_spread(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    key = "CASE id % 3 WHEN 0 THEN 6 WHEN 1 THEN NULL ELSE id END AS key"
+    rows = session.range(0, 90_000, numPartitions=16).selectExpr(key, "id")
+    lookup = session.range(0, 90_000, 2).selectExpr("id AS key", "-id AS answer")
+
+    joined = join_lookup(rows, lookup, ["key"], how, max_values=10)
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+    assert max(column(joined.groupBy(F.spark_partition_id()).count(), "count")) < 30_000
+
+
 def test_scratch_space_on_a_cluster_must_be_the_shared_folder():
     session = Mock()
     session.sparkContext.master = "yarn"

@@ -45,6 +45,9 @@ def test_geojson_values_of_the_wrong_kind_become_null(spark):
         feature("Polygon", [[["1", 2]]]): (None, None, None),
         feature("Polygon", [None]): (None, None, None),
         ' {"properties": [1], "geometry": "none"} ': (None, None, None),
+        '{"note": 1, "note": 2, "properties": {"LocationID": 3}}': (3, None, None),
+        '{"geometry": [{"a": []}], "properties": {"LocationID": 4}}': (4, None, None),
+        '{"Properties": {"LocationID": 5}, "geometry": {"type": {}}}': (None, None, None),
         "{}": (None, None, None),
     }
     no_objects = ["", "null", "[{}]", "{} trailing", "{},{}", "{'a': 1}", feature()[:-1]]
