@@ -16,8 +16,10 @@ from curbline.functions.sql import computed, double, named
 # A week's weight halves with every so many weeks of age.
 _LEVEL_HALF_LIFE = 1.5
 _HABIT_HALF_LIFE = 12
-# A zone's own figures count for half once they rest on this many weighted pickups.
-_TRUSTED_PICKUPS = 400
+# A zone's own figures count for half once they rest on this many weighted pickups. Zones differ
+# far more in their weekly rhythm than in their growth, so a rhythm is believed much sooner.
+_TRUST_LEVEL = 400
+_TRUST_RHYTHM = 70
 
 
 def forecast_zone_demand(
@@ -45,9 +47,9 @@ def forecast_zone_demand(
     weighted_weeks = sum(0.5 ** (age // 7 / _LEVEL_HALF_LIFE) for age in range(n_days)) / 7
 
     usual = "city.level * habit / city.habit"
-    weekly = f"{usual} * (level + {_TRUSTED_PICKUPS}) / ({usual} + {_TRUSTED_PICKUPS})"
-    prior = f"{_TRUSTED_PICKUPS} * 7 * city.rhythm[weekday(pu_date)] / city.habit"
-    day_share = f"(rhythm[weekday(pu_date)] + {prior}) / (habit + {_TRUSTED_PICKUPS} * 7)"
+    weekly = f"{usual} * (level + {_TRUST_LEVEL}) / ({usual} + {_TRUST_LEVEL})"
+    prior = f"{_TRUST_RHYTHM} * city.rhythm[weekday(pu_date)] / city.habit"
+    day_share = f"(rhythm[weekday(pu_date)] + {prior}) / (habit + {_TRUST_RHYTHM})"
     coming_days = clock.each_day(last_day + timedelta(1), last_day + timedelta(horizon))
     return (
         history.groupBy("pulocationid")

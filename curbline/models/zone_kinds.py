@@ -1,9 +1,10 @@
 """Kinds of zone, told apart by the hours of the day at which their trips begin."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
+from curbline.distributed.concurrency import map_concurrently
 from curbline.distributed.scratch import checkpoint
 from curbline.functions.sql import double, named
 
@@ -33,11 +34,12 @@ def cluster_zone_profiles(
     if profiles.isEmpty():
         return profiles.selectExpr("pulocationid", "n_pickups", "0 cluster", "0D centre_distance")
 
-    search = KMeans(k=n_clusters, tol=0.0, maxIter=500, predictionCol="cluster")
-    model = min(
-        (search.fit(profiles, {search.seed: seed}) for seed in range(restarts)),
-        key=lambda fitted: fitted.summary.trainingCost,
-    )
+    def fit(seed: int) -> KMeansModel:
+        search = KMeans(k=n_clusters, tol=0.0, maxIter=500, seed=seed, predictionCol="cluster")
+        return search.fit(profiles)
+
+    fits = map_concurrently(clean.sparkSession, fit, range(restarts))
+    model = min(fits, key=lambda fitted: fitted.summary.trainingCost)
     centres = ", ".join(f"array({', '.join(map(double, c))})" for c in model.clusterCenters())
     squares = f"zip_with(profile, array({centres})[cluster], (a, b) -> pow(a - b, 2))"
     return model.transform(profiles).selectExpr(

@@ -1,6 +1,7 @@
 """A clean table that grows by one monthly delivery at a time."""
 
 import logging
+import posixpath
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,11 @@ PARTITIONS = ("pu_year", "pu_month", "file_month")
 
 
 class MonthlyLoad:
-    """Loads the deliveries of ``raw``, one per ``file_month``, into a partitioned Parquet table."""
+    """Loads the deliveries of ``raw``, one per ``file_month``, into a partitioned Parquet table.
+
+    The filter on ``file_month`` reaches the scan, so where ``raw`` is stored as it was delivered,
+    a load reads only its own files.
+    """
 
     def __init__(
         self, raw: DataFrame, codes: CodeLists, table_dir: str, rules: Rules = Rules()
@@ -40,13 +45,16 @@ class MonthlyLoad:
 
     def load(self, month: date) -> None:
         """Load one delivery, in place of whatever rows it brought before."""
+        delivery = self._clean.where(f"file_month = {clock.date_literal(month)}")
+        its_files = f"pu_year=*/pu_month=*/file_month={month}/*.parquet"
         with self._ledger.working_on(month.isoformat()):
-            # The new rows may no longer reach all the months that the old ones did.
-            for earlier in self._folder.find(f"pu_year=*/pu_month=*/file_month={month}"):
-                publish(self._clean.drop(*PARTITIONS).limit(0), f"{self._folder.path}/{earlier}")
-            delivery = self._clean.where(f"file_month = {clock.date_literal(month)}")
+            old_files = set(self._folder.find(its_files))
             writer = delivery.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.parquet(self._folder.path, partitionBy=list(PARTITIONS))
+            # That leaves the old rows of any pickup month which the new ones no longer reach.
+            stale_files = old_files and old_files.intersection(self._folder.find(its_files))
+            for partition in {posixpath.dirname(file) for file in stale_files}:
+                publish(delivery.drop(*PARTITIONS).limit(0), f"{self._folder.path}/{partition}")
         log.info("Loaded the delivery of %s", month)
 
     def run(self, max_jobs: int = MAX_CONCURRENT_JOBS) -> DataFrame:

@@ -17,7 +17,7 @@ from curbline.models.zone_kinds import cluster_zone_profiles
 from curbline.operators.cleaning import enriched_trips
 from curbline.queries import models, shared
 from curbline.schemas import PICKUP
-from tests.support import MONDAY, assert_same_rows, column, trip, trip_frame
+from tests.support import MONDAY, assert_same_rows, column, later, trip, trip_frame
 
 
 @pytest.fixture(scope="module")
@@ -109,6 +109,14 @@ def test_zones_lie_nearest_to_their_own_cluster(spark, sample_dir, trips):
     assert (found.centre_distance**2).sum() < 0.75 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize("hours", [[8, 8], [8, 8, 8, 8, 9, 10, 11]])
+def test_as_many_clusters_are_used_as_the_profiles_allow(spark, codes, hours):
+    records = [trip(later(3600 * hour), pulocationid=zone) for zone, hour in enumerate(hours)]
+    found = cluster_zone_profiles(enriched_trips(trip_frame(spark, records * 30), codes))
+    assert len(set(column(found, "cluster"))) == len(set(hours))
+    assert column(found, "centre_distance") == [0] * len(hours)
+
+
 def test_planted_anomalies_rank_first_for_the_right_reason(spark, codes):
     def ordinary(noise):
         miles, seconds, fare, surcharge = np.exp(noise) * (3, 900, 12, 1.2)
