@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from curbline.distributed.kernels import ring_significance
 from curbline.distributed.scratch import checkpoint
 from curbline.functions import geometry
-from curbline.functions.sql import computed, double, named
+from curbline.functions.sql import computed, named
 
 _RING = ("objectid", "polygon_no", "ring_no")
 _ALONG_RING = f"PARTITION BY {', '.join(_RING)}"
@@ -35,7 +35,7 @@ def simplify_zone_outlines(shapes: DataFrame, tolerance: float) -> DataFrame:
     and empty parts are left out. Adds ``n_vertices_before`` and ``n_vertices_after``.
     """
     vertices = _share_kept(_thin_rings(_pin_junctions(_ring_vertices(shapes)), tolerance))
-    while not (unsafe := checkpoint(_unsafe_shortcuts(vertices, 16 * tolerance))).isEmpty():
+    while not (unsafe := checkpoint(_unsafe_shortcuts(vertices))).isEmpty():
         restored = vertices.join(unsafe, [*_RING, "span"], "left")
         vertices = _share_kept(restored.withColumns(computed(kept="kept OR unsafe IS NOT NULL")))
 
@@ -105,7 +105,7 @@ def _thin_rings(vertices: DataFrame, tolerance: float) -> DataFrame:
 def _share_kept(vertices: DataFrame) -> DataFrame:
     """Keep a point in every ring if any ring keeps it, and number the spans between kept ones.
 
-    A vertex's ``span`` is the number of the last kept vertex at or before it, going round.
+    A vertex's ``span`` is the number of the nearest kept vertex at or before it on the ring.
     """
     own_number = "max(if(kept, vertex_no, NULL))"
     span = (
@@ -119,31 +119,42 @@ def _share_kept(vertices: DataFrame) -> DataFrame:
     )
 
 
-def _unsafe_shortcuts(vertices: DataFrame, cell_size: float) -> DataFrame:
-    """The spans that have a kept point between their shortcut and their original course."""
-
-    def cell(coordinate: str) -> str:
-        return f"floor({coordinate} / {double(cell_size)})"
-
-    def cells(axis: str) -> str:
-        ends = (cell(f"{extreme}(course.{axis})") for extreme in ("array_min", "array_max"))
-        return f"explode(sequence({', '.join(ends)})) AS cell_{axis}"
-
+def _shortcuts(vertices: DataFrame) -> DataFrame:
+    """The spans that skip vertices, each with its original ``course`` from end to end."""
     in_order = f"OVER ({_ALONG_RING} ORDER BY span)"
     far_end = f"coalesce(lead(course[0]) {in_order}, first(course[0]) {in_order})"
-    shortcuts = (
+    return (
         vertices.groupBy(*_RING, "span")
         .agg(*named(course=_in_order("struct(vertex_no < span, vertex_no)", "struct(x, y)")))
         .withColumns(computed(course=f"array_append(course, {far_end})"))
         .where("size(course) > 2")
-        .selectExpr("*", cells("x"))
-        .selectExpr("*", cells("y"))
     )
-    points = vertices.where("kept").selectExpr(
-        "struct(x, y) AS point", f"{cell('x')} AS cell_x", f"{cell('y')} AS cell_y"
+
+
+def _unsafe_shortcuts(vertices: DataFrame) -> DataFrame:
+    """The spans that have a kept point between their shortcut and their original course.
+
+    Each span meets the points on a grid whose cells are just larger than itself, so it lies in at
+    most four cells however long it is.
+    """
+
+    def cells(axis: str) -> str:
+        first, last = (f"floor(array_{end}(course.{axis}) / cell)" for end in ("min", "max"))
+        return f"explode(sequence({first}, {last})) AS cell_{axis}"
+
+    width, height = (f"array_max(course.{axis}) - array_min(course.{axis})" for axis in "xy")
+    cell_size = computed(cell=f"pow(2, ceil(log2(greatest({width}, {height}))))")
+    shortcuts = checkpoint(_shortcuts(vertices).withColumns(cell_size))
+    points = (
+        vertices.where("kept")
+        .withColumn("cell_sizes", shortcuts.selectExpr("collect_set(cell)").scalar())
+        .selectExpr("struct(x, y) AS point", "explode(cell_sizes) AS cell")
+        .withColumns(computed(cell_x="floor(point.x / cell)", cell_y="floor(point.y / cell)"))
     )
     return (
-        shortcuts.join(points.distinct(), ["cell_x", "cell_y"])
+        shortcuts.selectExpr("*", cells("x"))
+        .selectExpr("*", cells("y"))
+        .join(points, ["cell", "cell_x", "cell_y"])
         .where("NOT array_contains(course, point)")
         .where(geometry.encloses("course", "point.x", "point.y"))
         .selectExpr(*_RING, "span", "true AS unsafe")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbline.operators import outlines, zones
 from curbline.queries.shared import clean, raw, table
 from curbline.schemas import ROUTE
-from curbline.sources.geojson import parse_zone_features
+from curbline.sources.geojson import format_zone_features, parse_zone_features
 
 
 def load_zone_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +23,11 @@ def zone_area_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.zone_area_layer(_shapes(spark, data_dir))
 
 
+def export_zone_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map layer as GeoJSON Features, the form in which web maps take outlines."""
+    return format_zone_features(zone_area_layer(spark, data_dir))
+
+
 def zone_demand_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups, drop-offs, income and density per zone for the dashboard's default selection."""
     return zones.zone_demand_layer(clean(spark, data_dir), _shapes(spark, data_dir))

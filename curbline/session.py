@@ -4,12 +4,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Lets Spark drop its own checkpoints once they are out of use, which long streams need.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session without the web UI; all else comes from ``spark-submit`` or ``settings``."""
-    builder = SparkSession.builder.appName("curbline").config("spark.ui.enabled", "false")
+    """Return a session. What is not set here comes from ``spark-submit`` and Spark's defaults."""
+    builder = SparkSession.builder.appName("curbline")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()

@@ -1,8 +1,8 @@
-"""Zone outlines from line-delimited GeoJSON or from Parquet."""
+"""Zone outlines to and from line-delimited GeoJSON."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.functions.geometry import map_vertices, vertex
+from curbline.functions.geometry import complete_parts, is_open, map_vertices, vertex
 from curbline.functions.sql import all_of, computed, string
 from curbline.sources.parquet import scan_parquet
 
@@ -63,6 +63,24 @@ def parse_zone_features(lines: DataFrame) -> DataFrame:
     )
 
 
+def format_zone_features(zones: DataFrame) -> DataFrame:
+    """The inverse of :func:`parse_zone_features`: a MultiPolygon Feature in ``line_text``.
+
+    GeoJSON has no way to write incomplete vertices or open rings, so the former are left out and
+    the latter closed.
+    """
+    closed = f"if({is_open('ring')}, array_append(ring, ring[0]), ring)"
+    rings = f"transform(polygon, ring -> transform({closed}, v -> array(v.x, v.y)))"
+    coordinates = f"transform({complete_parts('geometry')}, polygon -> {rings})"
+    feature = f"""struct(
+        'Feature' AS type,
+        struct(locationid AS LocationID, shape_area AS Shape_Area) AS properties,
+        if(geometry IS NULL, NULL, struct('MultiPolygon' AS type, {coordinates} AS coordinates))
+            AS geometry)"""
+    text = f"to_json({feature}, map('ignoreNullFields', 'false'))"
+    return zones.withColumns(computed(line_text=text)).drop(*ZONE_COLUMNS)
+
+
 def _number(value: str, data_type: str = "double") -> str:
     """A variant that is a JSON number. A plain cast would also accept ``"7"`` and ``true``."""
     kinds = "BIGINT" if data_type == "bigint" else "BIGINT|DECIMAL|DOUBLE"

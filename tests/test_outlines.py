@@ -65,6 +65,12 @@ def test_a_bay_stays_if_a_hole_lies_in_it(spark):
     assert 50 + 108j in holed[1, 0] and len(holed[1, 1]) == 4
 
 
+def test_a_very_long_shortcut_costs_no_more_than_a_short_one(spark):
+    outline = ring((0, 0), (1e7, 0), (1e7, 1e7), (5e6, 5e6))
+    thinned = rings_of(simplify_zone_outlines(shape_frame(spark, [[[outline]]]), 0.001))
+    assert thinned[1, 0] == [0, 1e7, 1e7 + 1e7j, 0]
+
+
 def test_an_enclave_still_fills_its_hole(spark):
     circle = [(50 + 20 * math.cos(n / 8), 50 + 20 * math.sin(n / 8)) for n in range(50)]
     host = [ring((0, 0), (100, 0), (100, 100), (0, 100)), ring(*circle)]

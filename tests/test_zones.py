@@ -7,7 +7,8 @@ import pytest
 
 from curbline.functions.geometry import complete_parts
 from curbline.functions.projection import Geographic, LambertConformalConic
-from curbline.operators.zones import zone_area_layer
+from curbline.functions.sql import computed
+from curbline.operators.zones import zone_area_layer, zone_geometry_check
 from curbline.queries import zones as zone_queries
 from curbline.sources.geojson import parse_zone_features, scan_zones
 from tests import brute_force
@@ -65,6 +66,16 @@ def test_zones_survive_a_round_trip_through_both_file_formats(spark, tmp_path):
     assert_same_rows(scan_zones(spark, str(tmp_path / "zones"), "parquet"), loaded)
 
 
+def test_exported_features_read_back_as_the_same_closed_outlines(spark, awkward_dir):
+    layer = zone_queries.zone_area_layer(spark, awkward_dir)
+    read_back = parse_zone_features(zone_queries.export_zone_geojson(spark, awkward_dir))
+
+    before, after = zone_geometry_check(layer), zone_geometry_check(read_back)
+    closed = computed(n_vertices="n_vertices + n_open_rings", n_open_rings="0")
+    assert_same_rows(after, before.withColumns(closed))
+    assert set(zip(*vertices_of(read_back))) == set(zip(*vertices_of(layer)))
+
+
 @pytest.mark.parametrize(
     ("projection", "stored", "degrees"),
     [
