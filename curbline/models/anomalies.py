@@ -56,7 +56,7 @@ def trip_anomaly_scores(clean: DataFrame, threshold: float = 5.0) -> DataFrame:
 
 
 def _spreads(residuals: DataFrame) -> dict[str, float]:
-    """Each aspect's deviation, judged by its ordinary nine tenths so that outliers cannot hide."""
+    """Each aspect's deviation, taken from its ordinary nine tenths so that outliers cannot hide."""
     sizes = {aspect: f"rint(abs({aspect}) * 1000) / 1000" for aspect in ASPECTS}
     counts = quantiles.histograms(residuals, [], sizes, "aspect")
     typical = dict(quantiles.quantiles(counts, ["aspect"], size=0.9).drop("n_values").collect())

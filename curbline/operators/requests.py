@@ -1,48 +1,45 @@
 """Panels for a whole log of dashboard requests at once.
 
-Requests never meet trips. Trips are summed per vendor, payment and passenger count; requests are
-reduced to the distinct selections that they amount to, of which the code lists allow only so many.
-Each selection is answered once from those sums, and the answers are joined back to the log.
+Requests never meet trips. Trips are summed per cell, that is, per vendor, payment and passenger
+count. Requests are reduced to the distinct selections of cells that they amount to, of which the
+code lists allow only so many, and each selection's panel is added up once.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from curbline.distributed.lookups import join_lookup
 from curbline.distributed.scratch import checkpoint
 from curbline.functions import clock, money
-from curbline.functions.sql import computed, evaluated_once, first_match, named
+from curbline.functions.sql import computed, first_match, named
 from curbline.operators import panels
 from curbline.settings import DateRange
 
-_CONTROLS = ("vendor", "payment", "passenger_count")
+_CELL = ("vendor", "payment", "passenger_count")
 # About how many values a selection's labels and one row of a panel come to.
 _ANSWER_WIDTH = 60
 
 
 def request_monthly_panels(clean: DataFrame, requests: DataFrame) -> DataFrame:
     """Trips, priced orders and income per request and pickup month. Dates are ignored."""
-    sums = _sum_per_control(
+    sums = _sum_per_cell(
         clean,
         ["pu_month"],
         n="count(*)",
         n_priced=money.count_priced("total_amount"),
         cents=money.sum_cents("total_amount"),
     )
-    requests = _add_selection(requests, sums)
+    requests = _add_selection(requests, sums).select("request_id", "selection")
     figures = named(
         order_per_month="sum(n)", num_orders="sum(n_priced)", income=money.dollars("sum(cents)")
     )
     answers = _selected_sums(requests, sums).groupBy("selection", "pu_month").agg(*figures)
-    return (
-        requests.select("request_id", "selection")
-        .transform(join_lookup, answers, ["selection"], values_per_row=_ANSWER_WIDTH)
-        .drop("selection")
-    )
+    return join_lookup(requests, answers, ["selection"], "inner", _ANSWER_WIDTH).drop("selection")
 
 
 def request_heatmaps(clean: DataFrame, requests: DataFrame) -> DataFrame:
     """Seven rows of hourly pickups per request, even if it selects nothing. Dates are ignored."""
-    sums = _sum_per_control(clean, ["pu_day", "pu_hour"], pu_count="count(*)")
+    sums = _sum_per_cell(clean, ["pu_day", "pu_hour"], pu_count="count(*)")
     requests = _add_selection(requests, sums)
     answers = panels.pivot_day_hour(_selected_sums(requests, sums), ["selection"])
     return (
@@ -57,87 +54,85 @@ def request_date_ranges(
 ) -> DataFrame:
     """Each request's ``status`` and, where its dates are valid, the trips and income between them.
 
-    A date that is not set means that end of the ``allowed`` range. Any range costs two lookups in
-    the running daily totals of its selection.
+    A date that is not set means that end of the ``allowed`` range. Dates make most requests differ,
+    so each is answered on its own: by subtracting two running totals for each of its cells.
     """
-    origin, final_day = clock.date_literal(allowed.start), (allowed.end - allowed.start).days
-    sums = _sum_per_control(clean, ["pu_date"], n="count(*)", cents=money.sum_cents("total_amount"))
-    requests = _add_selection(requests, sums)
-    daily = _selected_sums(requests, panels.slice_pickup_dates(sums, allowed)).selectExpr(
-        "selection", f"datediff(date(pu_date), {origin}) AS day", "n", "cents"
+    sums = _sum_per_cell(clean, ["pu_date"], n="count(*)", cents=money.sum_cents("total_amount"))
+    days = computed(
+        first_day=f"coalesce({_day_number('start_date', allowed)}, 0)",
+        last_day=f"coalesce({_day_number('end_date', allowed)}, {allowed.n_days - 1})",
     )
-    totals = _totals_before_each_day(daily, final_day)
-
-    outside = f"least(first_day, last_day) < 0 OR greatest(first_day, last_day) > {final_day}"
+    outside = f"least(first_day, last_day) < 0 OR greatest(first_day, last_day) >= {allowed.n_days}"
     too_short = f"last_day - first_day < {allowed.min_days:d}"
     status = first_match([(outside, "'out_of_bounds'"), (too_short, "'too_short'")], "'ok'")
 
-    def within(figure: str) -> str:
-        return f"coalesce(get(before, last_day + 1).{figure} - get(before, first_day).{figure}, 0)"
+    def total(figure: str) -> str:
+        per_cell = f"get(before, last_day + 1).{figure} - get(before, first_day).{figure}"
+        return f"if(status = 'ok', coalesce(sum({per_cell}), 0), NULL)"
 
-    days = computed(
-        first_day=f"coalesce(datediff(start_date, {origin}), 0)",
-        last_day=f"coalesce(datediff(end_date, {origin}), {final_day})",
-    )
-    figures = named(
-        n_trips=f"if(status = 'ok', {within('n')}, NULL)",
-        income=f"if(status = 'ok', {money.dollars(within('cents'))}, NULL)",
-    )
     return (
-        requests.withColumns(days)
-        .withColumns(computed(status=status))
-        .transform(join_lookup, totals, ["selection"], "left", _ANSWER_WIDTH + 4 * final_day)
-        .select("request_id", "status", *figures)
+        _add_selection(requests.withColumns(days).withColumns(computed(status=status)), sums)
+        .transform(_each_cell)
+        .transform(join_lookup, _running_totals(sums, allowed), _CELL, "left", 4 * allowed.n_days)
+        .groupBy("request_id", "status")
+        .agg(*named(n_trips=total("n"), income=f"{total('cents')} / 100"))
     )
 
 
-def _sum_per_control(clean: DataFrame, by: list[str], **figures: str) -> DataFrame:
-    return checkpoint(clean.groupBy(*_CONTROLS, *by).agg(*named(**figures)))
+def _sum_per_cell(clean: DataFrame, by: list[str], **figures: str) -> DataFrame:
+    return checkpoint(clean.groupBy(*_CELL, *by).agg(*named(**figures)))
 
 
 def _add_selection(requests: DataFrame, sums: DataFrame) -> DataFrame:
-    """Add ``selection``: the request's controls in a form that is equal when their effect is.
+    """Add ``selection``: the request's controls, cut down to the values that trips really have.
 
-    Labels that no trip has are dropped, the rest are sorted, and passenger bounds become the list
-    of counts between them. A null payment list allows any payment; any other null selects nothing.
+    A null payment list allows any payment; any other null selects nothing.
     """
-    in_use = ", ".join(f"sort_array(collect_set({name})) AS {name}" for name in _CONTROLS)
-    selection = """struct(
-        filter(in_use.vendor, x -> array_contains(vendor_list, x)) AS vendors,
-        filter(in_use.payment, x -> payment_list IS NULL OR array_contains(payment_list, x))
-            AS payments,
-        filter(in_use.passenger_count, x -> x >= min_passengers AND x <= max_passengers)
-            AS passenger_counts)"""
+    in_use = """struct(
+        sort_array(collect_set(vendor)) AS vendors,
+        sort_array(collect_set(payment)) AS payments,
+        min(passenger_count) AS fewest,
+        max(passenger_count) AS most)"""
+    fewest, most = "greatest(min_passengers, in_use.fewest)", "least(max_passengers, in_use.most)"
+    selection = f"""struct(
+        array_intersect(in_use.vendors, vendor_list) AS vendors,
+        array_intersect(in_use.payments, coalesce(payment_list, in_use.payments)) AS payments,
+        if(min_passengers <= max_passengers AND {fewest} <= {most} AND in_use.most IS NOT NULL,
+            sequence({fewest}, {most}), NULL) AS passenger_counts)"""
     return (
-        requests.withColumn("in_use", sums.selectExpr(f"struct({in_use})").scalar())
-        .selectExpr("*", f"{evaluated_once(selection)} AS selection")
+        requests.withColumn("in_use", sums.selectExpr(in_use).scalar())
+        .withColumns(computed(selection=selection))
         .drop("in_use")
     )
 
 
+def _each_cell(selections: DataFrame) -> DataFrame:
+    """A row for every cell of each selection; one that matches no cell if it selects nothing."""
+    for control in _CELL:
+        selections = selections.withColumn(control, F.explode_outer(f"selection.{control}s"))
+    return selections
+
+
 def _selected_sums(requests: DataFrame, sums: DataFrame) -> DataFrame:
     """The rows of ``sums`` that each distinct selection takes in."""
-    return (
-        requests.select("selection")
-        .distinct()
-        .selectExpr("*", "explode(selection.vendors) AS vendor")
-        .selectExpr("*", "explode(selection.payments) AS payment")
-        .selectExpr("*", "explode(selection.passenger_counts) AS passenger_count")
-        .join(sums, list(_CONTROLS))
-    )
+    return _each_cell(requests.select("selection").distinct()).join(sums, list(_CELL))
 
 
-def _totals_before_each_day(daily: DataFrame, final_day: int) -> DataFrame:
-    """Per selection, the array ``before`` whose element ``d`` totals the days before day ``d``."""
-    calendar = daily.select("selection").distinct().selectExpr(
-        "selection", f"explode(sequence(-1, {final_day})) AS day", "0L AS n", "0D AS cents"
-    )
-    so_far = "OVER (PARTITION BY selection ORDER BY day)"
+def _day_number(day: str, dates: DateRange) -> str:
+    return f"datediff({day}, {clock.date_literal(dates.start)})"
+
+
+def _running_totals(sums: DataFrame, dates: DateRange) -> DataFrame:
+    """Per cell, the array ``before`` whose element ``d`` totals the days before day ``d``."""
+    every_day = f"explode(sequence(-1, {dates.n_days - 1})) AS day"
+    calendar = sums.select(*_CELL).distinct().selectExpr("*", every_day, "0L AS n", "0D AS cents")
+    # A day's calendar row and its row of sums tie in this order, so they come out as one element.
+    so_far = f"OVER (PARTITION BY {', '.join(_CELL)} ORDER BY day)"
     return (
-        daily.unionByName(calendar)
-        .groupBy("selection", "day")
-        .agg(*named(n="sum(n)", cents="sum(cents)"))
+        panels.slice_pickup_dates(sums, dates)
+        .selectExpr(*_CELL, f"{_day_number('date(pu_date)', dates)} AS day", "n", "cents")
+        .unionByName(calendar)
         .withColumns(computed(n=f"sum(n) {so_far}", cents=f"sum(cents) {so_far}"))
-        .groupBy("selection")
-        .agg(*named(before="sort_array(collect_list(struct(day, n, cents)))"))
+        .groupBy(*_CELL)
+        .agg(*named(before="sort_array(collect_set(struct(day, n, cents)))"))
     )

@@ -9,7 +9,7 @@ from curbline.distributed.concurrency import map_concurrently
 from curbline.functions import money
 from curbline.functions.sql import named
 from curbline.operators import csv_lines
-from curbline.plans.cleaning import run_cleaning_job
+from curbline.plans.cleaning import CleaningRun, run_cleaning_job
 from curbline.plans.ledger import Ledger
 from curbline.settings import Rules
 from curbline.sources.codes import CodeLists
@@ -25,6 +25,7 @@ def backfill_years(
     output_dir: str,
     rules: Rules = Rules(),
     rerun: bool = False,
+    with_reports: bool = False,
 ) -> DataFrame:
     """Write ``<year>/staged`` and ``<year>/clean`` for each year, and return each year's totals.
 
@@ -37,8 +38,12 @@ def backfill_years(
     ledger = Ledger(spark, f"{output_dir}/_ledger")
 
     def run(year: int) -> None:
+        pattern, folder = csv_lines.year_pattern(year), f"{output_dir}/{year}"
+        folders = f"{folder}/staged", f"{folder}/clean"
         with ledger.working_on(str(year)):
-            _run_year(lines, codes, year, f"{output_dir}/{year}", rules)
+            written = run_cleaning_job(lines, codes, pattern, year, *folders, rules, with_reports)
+            files = csv_lines.file_headers(lines, pattern)
+            publish(_totals(year, files, written), f"{folder}/totals")
         log.info("Finished %d", year)
 
     pending = [year for year in sorted(set(years)) if rerun or not ledger.is_finished(str(year))]
@@ -46,17 +51,12 @@ def backfill_years(
     return spark.read.parquet(*(f"{output_dir}/{year}/totals" for year in set(years)))
 
 
-def _run_year(lines: DataFrame, codes: CodeLists, year: int, folder: str, rules: Rules) -> None:
-    pattern = csv_lines.year_pattern(year)
-    folders = {"staging_dir": f"{folder}/staged", "output_dir": f"{folder}/clean"}
-    run = run_cleaning_job(lines, codes, pattern, year, **folders, rules=rules, with_reports=False)
-    totals = (
-        run.clean.agg(*named(n_clean="count(*)", income=money.sum_dollars("total_amount")))
-        .withColumn("n_files", _row_count(csv_lines.file_headers(lines, pattern)))
-        .withColumn("n_staged", _row_count(run.staged))
+def _totals(year: int, files: DataFrame, written: CleaningRun) -> DataFrame:
+    return (
+        written.clean.agg(*named(n_clean="count(*)", income=money.sum_dollars("total_amount")))
+        .withColumns({"n_files": _row_count(files), "n_staged": _row_count(written.staged)})
         .selectExpr(f"{year:d} AS run_year", "n_files", "n_staged", "n_clean", "income")
     )
-    publish(totals, f"{folder}/totals")
 
 
 def _row_count(table: DataFrame) -> Column:

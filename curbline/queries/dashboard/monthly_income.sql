@@ -1,4 +1,8 @@
-SELECT pu_year, pu_month, count(total_amount) AS num_orders, coalesce(sum(total_amount), 0) AS income
+SELECT
+    pu_year,
+    pu_month,
+    count(total_amount) AS num_orders,
+    coalesce(sum(total_amount), 0) AS income
 FROM ${clean}
 GROUP BY ALL
 ORDER BY pu_year, pu_month

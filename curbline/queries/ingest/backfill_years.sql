@@ -1,4 +1,6 @@
-WITH years AS (SELECT unnest([2019, 2020, 2021]) AS run_year, '*' || run_year || '*.csv' AS pattern),
+WITH years AS (
+    SELECT unnest([2019, 2020, 2021]) AS run_year, '*' || run_year || '*.csv' AS pattern
+),
 trips AS (SELECT * FROM ${csv_trips} JOIN years ON file_name GLOB pattern),
 kept AS (SELECT * FROM ${cleaned})
 SELECT

@@ -13,8 +13,9 @@ SELECT
     len(names)::INTEGER AS n_columns,
     coalesce(array_to_string(list_sort([n FOR n IN wanted IF n NOT IN names]), ','), '')
         AS missing_columns,
-    coalesce(array_to_string(list_sort([n FOR n IN list_distinct(names) IF n NOT IN wanted]), ','), '')
-        AS unknown_columns,
+    coalesce(
+        array_to_string(list_sort([n FOR n IN list_distinct(names) IF n NOT IN wanted]), ','), ''
+    ) AS unknown_columns,
     names = wanted AS exact_layout,
     n_data_lines
 FROM (SELECT *, [lower(trim(n, ' ')) FOR n IN header IF trim(n, ' ') <> ''] AS names FROM files),

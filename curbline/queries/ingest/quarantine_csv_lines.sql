@@ -6,8 +6,9 @@ SELECT
         ELSE 'unreadable_field'
     END AS reason,
     n_fields,
-    coalesce(string_agg(column_name, ',' ORDER BY column_name) FILTER (field <> '' AND NOT readable), '')
-        AS bad_columns
+    coalesce(
+        string_agg(column_name, ',' ORDER BY column_name) FILTER (field <> '' AND NOT readable), ''
+    ) AS bad_columns
 FROM ${csv_fields}
 WHERE file_name GLOB '*2020*.csv'
 GROUP BY line_id, file_name, line_no, n_fields, n_names

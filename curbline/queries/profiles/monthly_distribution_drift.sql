@@ -13,7 +13,8 @@ shares AS (
         count(*) FILTER (month = file_month) OVER pair AS n_trips,
         count(*) FILTER (month = previous_month) OVER pair AS n_previous,
         count(*) FILTER (month = file_month) OVER (pair ORDER BY value) / n_trips
-            - count(*) FILTER (month = previous_month) OVER (pair ORDER BY value) / n_previous AS gap
+            - count(*) FILTER (month = previous_month) OVER (pair ORDER BY value) / n_previous
+            AS gap
     FROM pairs JOIN observed ON month IN (file_month, previous_month)
     WINDOW pair AS (PARTITION BY file_month, measure)
 )

@@ -12,7 +12,8 @@ SELECT
     date_diff('second', gap_start, gap_end) AS gap_seconds,
     (
         SELECT count(*) FROM raw_trips
-        WHERE vendorid IS NULL AND lpep_pickup_datetime > gap_start AND lpep_pickup_datetime < gap_end
+        WHERE vendorid IS NULL
+            AND lpep_pickup_datetime > gap_start AND lpep_pickup_datetime < gap_end
     ) AS n_null_vendor
 FROM steps
 WHERE gap_seconds > 14400

@@ -6,7 +6,14 @@ WITH steps AS (
     WHERE pulocationid IS NOT NULL
     GROUP BY pulocationid, pickup
     WINDOW in_order AS (PARTITION BY pulocationid ORDER BY pickup)
+),
+numbered AS (
+    SELECT *, count_if(begins) OVER (PARTITION BY pulocationid ORDER BY pickup) AS spell FROM steps
 )
-SELECT pulocationid, min(pickup) AS spell_start, max(pickup) AS spell_end, sum(n)::BIGINT AS n_pickups
-FROM (SELECT *, count_if(begins) OVER (PARTITION BY pulocationid ORDER BY pickup) AS spell FROM steps)
+SELECT
+    pulocationid,
+    min(pickup) AS spell_start,
+    max(pickup) AS spell_end,
+    sum(n)::BIGINT AS n_pickups
+FROM numbered
 GROUP BY pulocationid, spell

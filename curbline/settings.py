@@ -70,3 +70,8 @@ class DateRange:
     def __post_init__(self) -> None:
         if (self.end - self.start).days < self.min_days:
             raise ValueError(f"{self.start} to {self.end} is shorter than {self.min_days} days")
+
+    @property
+    def n_days(self) -> int:
+        """The number of dates in the range."""
+        return (self.end - self.start).days + 1
