@@ -4,10 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from curbline.sources.csv_files import MIN_SPLITS_SETTING
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Lets Spark drop its own checkpoints once they are out of use, which long streams need.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The state of the revision stream grows with the revised trips, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -18,4 +24,7 @@ def build_session(
     builder = SparkSession.builder.appName("curbline")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+    if spark.conf.get(MIN_SPLITS_SETTING, None) is None:
+        spark.conf.set(MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark

@@ -7,6 +7,7 @@ from curbline.distributed.lookups import computed_lookup
 from curbline.distributed.scratch import checkpoint
 from curbline.functions.sql import computed, named
 
+MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 BASE_NAME = "substring_index(file_name, '/', -1)"
 
 
@@ -37,12 +38,14 @@ def _with_wall_clock_times(schema: StructType) -> StructType:
 def read_csv_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The files in a folder as rows of ``line_id``, ``file_name``, ``line_no``, ``line_text``.
 
-    Large files are read in parallel. The lines are checkpointed, because Spark may split the
-    files differently the next time it reads them.
+    Large files are read in parallel. Numbering their lines needs Spark to split them the same way
+    each time, which it does if ``spark.sql.files.minPartitionNum`` is set. Otherwise the splits
+    vary with the number of executors, and the lines are first copied to a checkpoint.
     """
-    text = spark.read.text(folder, pathGlobFilter=pattern)
-    lines = number_lines(checkpoint(with_line_ids(locate_lines(text))))
-    return lines.withColumns(computed(file_name=BASE_NAME))
+    lines = with_line_ids(locate_lines(spark.read.text(folder, pathGlobFilter=pattern)))
+    if spark.conf.get(MIN_SPLITS_SETTING, None) is None:
+        lines = checkpoint(lines)
+    return number_lines(lines).withColumns(computed(file_name=BASE_NAME))
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
@@ -64,8 +67,7 @@ def with_line_ids(located: DataFrame) -> DataFrame:
 def number_lines(lines: DataFrame) -> DataFrame:
     """Number each file's lines from 1, shuffling only one count per split.
 
-    ``lines`` is read twice and must have the same splits both times, as a checkpoint and a
-    micro-batch do.
+    ``lines`` is read twice and must have the same splits both times, as a micro-batch does.
     """
     splits = lines.groupBy("file_name", "split_start").agg(
         *named(last_id="max(line_id)", n_lines="count(*)")

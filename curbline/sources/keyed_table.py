@@ -10,16 +10,17 @@ from curbline.distributed.lookups import broadcast_if_small, equal_or_both_null
 from curbline.functions.sql import identifier, named
 from curbline.sources.storage import Folder
 
+CHANGE_SETS_PER_SNAPSHOT = 50
 _DEFINITION = "_table.json"
 
 
 class KeyedTable:
     """A folder that holds a snapshot of a table and the numbered change sets made since.
 
-    A change costs a write of the changed rows only; :meth:`read` lays them over the snapshot and
-    :meth:`compact` folds them into a new one. Each write goes to a subfolder of its own and counts
-    only once its marker exists, so readers never see half of it and a stopped writer can simply
-    try again. There must be one writer at a time.
+    A change costs a write of the changed rows only; :meth:`read` lays them over the snapshot, and
+    now and then they are folded into a new one. Each write goes to a subfolder of its own and
+    counts only once its marker exists, so readers never see half of it and a stopped writer can
+    simply try again. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -91,6 +92,7 @@ class KeyedTable:
             raise ValueError(f"cannot write version {version} to a table at version {latest}")
         marks = named(_version=f"{version:d}L", _deleted=f"({delete_if}) IS TRUE")
         self._commit(rows.select(*self.schema.names, *marks), "changes", version)
+        self.compact(CHANGE_SETS_PER_SNAPSHOT)
 
     def compact(self, min_change_sets: int = 1) -> None:
         """Write a new snapshot if at least this many change sets lie on top of the last one.

@@ -10,8 +10,6 @@ from curbline.sources.keyed_table import KeyedTable
 from curbline.sources.parquet import publish
 from curbline.sources.storage import Folder
 
-CHANGE_SETS_PER_SNAPSHOT = 50
-
 
 def start(writer: DataStreamWriter, table_dir: str, every: str | None) -> StreamingQuery:
     """Start or resume the query that feeds a table."""
@@ -57,7 +55,6 @@ def upsert_batches(
             batch.write.format("noop").mode("append").save()
             return
         table.upsert(changes(batch), delete_if, version=batch_id + 1)
-        table.compact(CHANGE_SETS_PER_SNAPSHOT)
 
     return start(stream.writeStream.outputMode("update").foreachBatch(write), table.path, every)
 

@@ -4,6 +4,8 @@ import pandas as pd
 import pytest
 
 from curbline.cli import main
+from curbline.operators.cleaning import enriched_trips
+from curbline.sources.keyed_table import KeyedTable
 from tests.support import assert_same_rows, trip
 
 
@@ -50,3 +52,12 @@ def test_saved_query_and_stream_agree(spark, awkward_dir, tmp_path):
     run("save", "--query", "clean_trips", "--data", awkward_dir, "--output", tmp_path / "saved")
     run("stream", "--job", "clean", "--data", awkward_dir, "--output", tmp_path / "streamed")
     assert_same_rows(*(spark.read.parquet(f"{tmp_path}/{name}") for name in ("saved", "streamed")))
+
+
+def test_table_maintenance_commands(spark, tables, awkward_dir, tmp_path):
+    run("load-months", "--data", awkward_dir, "--output", tmp_path / "a", "--reload", "2020-06-01")
+    n_clean = enriched_trips(tables.raw, tables.codes).count()
+    assert spark.read.parquet(f"{tmp_path}/a").count() == n_clean
+
+    run("merge", "--data", awkward_dir, "--output", tmp_path / "b")
+    assert KeyedTable(spark, f"{tmp_path}/b").version == 1

@@ -6,7 +6,7 @@ import pytest
 
 from curbline.operators.csv_lines import name_matches, parse_trips, year_pattern
 from curbline.schemas import PICKUP
-from curbline.sources.csv_files import read_csv_lines, scan_csv
+from curbline.sources.csv_files import MIN_SPLITS_SETTING, read_csv_lines, scan_csv
 from tests.support import column, frame
 
 
@@ -26,13 +26,16 @@ def test_scan_csv_infers_types_and_skips_other_years(spark, tmp_path):
     assert column(declared, "fare") == ["5", "7.5"]
 
 
-def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
+@pytest.mark.parametrize("fixed_splits", [True, False])
+def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path, fixed_splits):
     names = ["a b+c%.csv", "plain.csv"]
     for name in names:
         (tmp_path / name).write_text("".join(f"line {n}\n" for n in range(1, 2001)))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
     session.conf.set("spark.sql.files.openCostInBytes", "0")
+    if fixed_splits:
+        session.conf.set(MIN_SPLITS_SETTING, "4")
 
     lines = read_csv_lines(session, str(tmp_path))
     assert lines.rdd.getNumPartitions() > 10
