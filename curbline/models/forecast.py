@@ -44,12 +44,6 @@ def forecast_zone_demand(
         computed(weeks_ago=f"datediff({end}, pu_date) div 7")
     )
     n_days = (last_day - first_day).days + 1
-    weighted_weeks = sum(0.5 ** (age // 7 / _LEVEL_HALF_LIFE) for age in range(n_days)) / 7
-
-    usual = "city.level * habit / city.habit"
-    weekly = f"{usual} * (level + {_TRUST_LEVEL}) / ({usual} + {_TRUST_LEVEL})"
-    prior = f"{_TRUST_RHYTHM} * city.rhythm[weekday(pu_date)] / city.habit"
-    day_share = f"(rhythm[weekday(pu_date)] + {prior}) / (habit + {_TRUST_RHYTHM})"
     coming_days = clock.each_day(last_day + timedelta(1), last_day + timedelta(horizon))
     return (
         history.groupBy("pulocationid")
@@ -61,11 +55,21 @@ def forecast_zone_demand(
             "pulocationid",
             "pu_date",
             "coalesce(n_pickups, 0) AS n_pickups",
-            f"{weekly} / {double(weighted_weeks)} * {day_share} AS forecast",
+            f"{_expected_pickups(n_days)} AS forecast",
         )
     )
 
 
+def _expected_pickups(n_days: int) -> str:
+    """The forecast for ``pu_date``, from the zone's and the city's counts over so many days."""
+    weighted_weeks = sum(0.5 ** (age // 7 / _LEVEL_HALF_LIFE) for age in range(n_days)) / 7
+    usual_level = "city.level * habit / city.habit"
+    growth = f"(level + {_TRUST_LEVEL}) / ({usual_level} + {_TRUST_LEVEL})"
+    borrowed = f"{_TRUST_RHYTHM} * city.rhythm[weekday(pu_date)] / city.habit"
+    day_share = f"(rhythm[weekday(pu_date)] + {borrowed}) / (habit + {_TRUST_RHYTHM})"
+    return f"{usual_level} * {growth} / {double(weighted_weeks)} * {day_share}"
+
+
 def _weighted_counts() -> list[Column]:
     """Pickups with a short memory (``level``) and a long one, in all and per weekday."""
     habit = f"n_pickups * pow(0.5, weeks_ago / {_HABIT_HALF_LIFE})"

@@ -31,7 +31,8 @@ def cluster_zone_profiles(
     profiles = checkpoint(
         hourly_profiles(clean, min_pickups).withColumn("features", array_to_vector("profile"))
     )
-    if profiles.isEmpty():
+    # MLlib fails unless it has two different points to start from.
+    if profiles.select("profile").distinct().count() < 2:
         return profiles.selectExpr("pulocationid", "n_pickups", "0 cluster", "0D centre_distance")
 
     def fit(seed: int) -> KMeansModel:
@@ -39,7 +40,7 @@ def cluster_zone_profiles(
         return search.fit(profiles)
 
     fits = map_concurrently(clean.sparkSession, fit, range(restarts))
-    model = min(fits, key=lambda fitted: fitted.summary.trainingCost)
+    model = max(fits, key=_quality)
     centres = ", ".join(f"array({', '.join(map(double, c))})" for c in model.clusterCenters())
     squares = f"zip_with(profile, array({centres})[cluster], (a, b) -> pow(a - b, 2))"
     return model.transform(profiles).selectExpr(
@@ -48,3 +49,8 @@ def cluster_zone_profiles(
         "cluster",
         f"sqrt(aggregate({squares}, 0D, (total, term) -> total + term)) AS centre_distance",
     )
+
+
+def _quality(model: KMeansModel) -> tuple[int, float]:
+    """Better fits leave fewer clusters empty and, after that, have tighter ones."""
+    return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost

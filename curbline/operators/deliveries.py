@@ -68,27 +68,12 @@ def vendor_feed_gaps(
         .select("vendor", "since", "until")
         .where(f"until - since > {max_silence:d}")
     )
-    first_slot, last_slot = (clock.time_slot(end, max_silence) for end in ("since", "until"))
-    gap_slots = gaps.selectExpr("*", f"explode(sequence({first_slot}, {last_slot})) AS slot")
-    inside = (
-        pickups.where("vendorid IS NULL")
-        .groupBy("slot", "second")
-        .count()
-        .join(gap_slots, "slot")
-        .where("since < second AND second < until")
-    )
-    return (
-        inside.select(*gaps.columns, "count")
-        .unionByName(gaps.selectExpr("*", "0L AS count"))
-        .groupBy(*gaps.columns)
-        .agg(*named(n_null_vendor="sum(count)"))
-        .selectExpr(
-            "vendor",
-            f"{clock.from_seconds('since')} AS gap_start",
-            f"{clock.from_seconds('until')} AS gap_end",
-            "until - since AS gap_seconds",
-            "n_null_vendor",
-        )
+    return _count_inside(gaps, pickups.where("vendorid IS NULL"), max_silence).selectExpr(
+        "vendor",
+        f"{clock.from_seconds('since')} AS gap_start",
+        f"{clock.from_seconds('until')} AS gap_end",
+        "until - since AS gap_seconds",
+        "n_inside AS n_null_vendor",
     )
 
 
@@ -128,3 +113,14 @@ def monthly_distribution_drift(
         " - try_divide(running_before, total_before)))",
     )
     return quantiles.cumulate(side_by_side, pair, ["now", "before"]).groupBy(*pair).agg(*figures)
+
+
+def _count_inside(gaps: DataFrame, pickups: DataFrame, slot_seconds: int) -> DataFrame:
+    """Add ``n_inside``, the number of pickups strictly between ``since`` and ``until``."""
+    first_slot, last_slot = (clock.time_slot(end, slot_seconds) for end in ("since", "until"))
+    gap_slots = gaps.selectExpr("*", f"explode(sequence({first_slot}, {last_slot})) AS slot")
+    return (
+        gap_slots.join(pickups.groupBy("slot", "second").count(), "slot", "left")
+        .groupBy(*gaps.columns)
+        .agg(*named(n_inside="sum(if(since < second AND second < until, count, 0))"))
+    )

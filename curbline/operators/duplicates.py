@@ -13,6 +13,9 @@ RIDE_COLUMNS = (PICKUP, DROPOFF, *ROUTE, "trip_distance")
 # The pickup leads because a sort compares its first column fastest, and it tells most rows apart.
 RECORD_COLUMNS = tuple(dict.fromkeys([PICKUP, *SOURCE_COLUMNS]))
 
+_IS_CHARGE = "fare_amount > 0 AND total_amount > 0"
+_IS_REVERSAL = "fare_amount < 0 AND total_amount < 0"
+
 
 def dedupe_trips(raw: DataFrame) -> DataFrame:
     """The first delivered copy of each distinct record, with ``n_copies``.
@@ -58,10 +61,10 @@ def match_reversals(raw: DataFrame) -> DataFrame:
     ride = f"{', '.join(RIDE_COLUMNS)}, vendorid, abs(fare_amount), abs(total_amount)"
     # The hash narrows down the charges and speeds up sorting; pairing compares the values too.
     fingerprinted = raw.withColumns(computed(fingerprint=f"xxhash64({ride})"))
-    reversed_rides = fingerprinted.where("fare_amount < 0 AND total_amount < 0")
+    reversed_rides = fingerprinted.where(_IS_REVERSAL)
     match = ["fingerprint", "ride"]
     candidates = (
-        fingerprinted.where("signum(fare_amount) * signum(total_amount) = 1")
+        fingerprinted.where(f"({_IS_REVERSAL}) OR ({_IS_CHARGE})")
         .transform(join_lookup, reversed_rides.select("fingerprint").distinct(), ["fingerprint"])
         .withColumns(computed(ride=f"struct({ride})", is_reversal="total_amount < 0"))
         .select(*match, "is_reversal", "trip_id", "total_amount")

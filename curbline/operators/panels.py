@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.distributed.sampling import sample_at_most
+from curbline.distributed.scratch import checkpoint
 from curbline.functions import clock, money
 from curbline.functions.sql import as_rows, computed, named, string
 from curbline.operators.combining import fill_in
@@ -115,6 +116,24 @@ def orders_report(
     return monthly_orders(slice_trips(clean, selection), by_year)
 
 
+def calendar_panels(clean: DataFrame, selection: Selection = Selection()) -> dict[str, DataFrame]:
+    """The ``heatmap``, ``income`` and ``orders`` panels together, from one pass over the trips."""
+    figures = named(
+        pu_count="count(*)",
+        n_priced=money.count_priced("total_amount"),
+        cents=money.sum_cents("total_amount"),
+    )
+    selected = slice_trips(clean, selection)
+    sums = checkpoint(selected.groupBy("pu_month", "pu_day", "pu_hour").agg(*figures))
+    months = sums.dropna(subset="pu_month").groupBy("pu_month")
+    income = named(num_orders="sum(n_priced)", income=money.dollars("sum(cents)"))
+    return {
+        "heatmap": order_weekdays(pivot_day_hour(sums)),
+        "income": months.agg(*income).orderBy("pu_month"),
+        "orders": months.agg(*named(order_per_month="sum(pu_count)")).orderBy("pu_month"),
+    }
+
+
 def distance_duration_points(
     clean: DataFrame,
     selection: Selection = Selection(),

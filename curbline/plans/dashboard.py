@@ -43,9 +43,7 @@ def refresh_dashboard(
     """
     clean = require_columns(scan_parquet(spark, clean_dir), PANEL_COLUMNS, clean_dir)
     tables = {
-        "heatmap": panels.demand_heatmap(clean, selection),
-        "income": panels.income_report(clean, selection),
-        "orders": panels.orders_report(clean, selection),
+        **panels.calendar_panels(clean, selection),
         "points": panels.distance_duration_points(clean, selection),
         "zones": zones.zone_area_layer(shapes, projection),
     }

@@ -52,7 +52,7 @@ class MonthlyLoad:
             writer = delivery.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.parquet(self._folder.path, partitionBy=list(PARTITIONS))
             # That leaves the old rows of any pickup month which the new ones no longer reach.
-            stale_files = old_files and old_files.intersection(self._folder.find(its_files))
+            stale_files = old_files.intersection(self._folder.find(its_files))
             for partition in {posixpath.dirname(file) for file in stale_files}:
                 publish(delivery.drop(*PARTITIONS).limit(0), f"{self._folder.path}/{partition}")
         log.info("Loaded the delivery of %s", month)

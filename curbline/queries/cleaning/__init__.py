@@ -35,7 +35,7 @@ def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the deliveries one at a time into a partitioned clean table, and describe it."""
+    """Load each delivery on its own into a partitioned clean table, and describe it."""
     tables = Tables(spark, data_dir)
     load = MonthlyLoad(tables.raw, tables.codes, new_folder(spark, "monthly"))
     return describe_partitions(load.run())

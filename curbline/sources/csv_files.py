@@ -1,14 +1,15 @@
 """CSV files on storage, either as a typed table or as numbered lines."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StructType
 
 from curbline.distributed.lookups import computed_lookup
 from curbline.distributed.scratch import checkpoint
-from curbline.functions.sql import computed, named
+from curbline.functions.sql import computed, identifier, named
 
 MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 BASE_NAME = "substring_index(file_name, '/', -1)"
+_WALL_CLOCK_FORMAT = "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS]"
 
 
 def scan_csv(spark: SparkSession, glob: str, schema: StructType | str | None = None) -> DataFrame:
@@ -19,22 +20,15 @@ def scan_csv(spark: SparkSession, glob: str, schema: StructType | str | None = N
     """
     reader = spark.read.option("header", True)
     if schema is None:
-        inferred = reader.csv(glob, inferSchema=True)
-        schema = _with_wall_clock_times(inferred.schema)
+        # Inference would place the times in the session's zone, which they were not written in.
+        inferred = reader.csv(glob, inferSchema=True, timestampFormat=_WALL_CLOCK_FORMAT)
+        schema = ", ".join(
+            f"{identifier(name)} {'timestamp_ntz' if kind == 'timestamp' else kind}"
+            for name, kind in inferred.dtypes
+        )
     return reader.schema(schema).csv(glob)
 
 
-def _with_wall_clock_times(schema: StructType) -> StructType:
-    return StructType(
-        [
-            StructField(field.name, TimestampNTZType())
-            if isinstance(field.dataType, TimestampType)
-            else field
-            for field in schema
-        ]
-    )
-
-
 def read_csv_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The files in a folder as rows of ``line_id``, ``file_name``, ``line_no``, ``line_text``.
 

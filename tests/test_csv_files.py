@@ -7,7 +7,7 @@ import pytest
 from curbline.operators.csv_lines import name_matches, parse_trips, year_pattern
 from curbline.schemas import PICKUP
 from curbline.sources.csv_files import MIN_SPLITS_SETTING, read_csv_lines, scan_csv
-from tests.support import column, frame
+from tests.support import MONDAY, column, frame
 
 
 def test_scan_csv_infers_types_and_skips_other_years(spark, tmp_path):
@@ -26,6 +26,11 @@ def test_scan_csv_infers_types_and_skips_other_years(spark, tmp_path):
     assert column(declared, "fare") == ["5", "7.5"]
 
 
+def test_scan_csv_keeps_times_with_a_zone_as_text(spark, tmp_path):
+    (tmp_path / "trips.csv").write_text("local,zoned\n2020-06-15T10:00:00,2020-06-15T10:00:00Z\n")
+    assert scan_csv(spark, str(tmp_path)).collect() == [(MONDAY, "2020-06-15T10:00:00Z")]
+
+
 @pytest.mark.parametrize("fixed_splits", [True, False])
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path, fixed_splits):
     names = ["a b+c%.csv", "plain.csv"]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbline.distributed.scratch import checkpoint
-from curbline.operators import audits, panels
+from curbline.operators import audits, panels, zones
 from curbline.operators.cleaning import clean_trips
 from curbline.plans import backfill
 from curbline.plans.cleaning import quarantine_rejected_trips, run_cleaning_job
@@ -159,7 +159,16 @@ def test_dashboard_replaces_its_panels_and_checks_the_clean_table(spark, tables,
     write_clean(clean, clean_dir)
 
     refresh_dashboard(spark, clean_dir, shapes, panel_dir)
-    assert_same_rows(spark.read.parquet(f"{panel_dir}/heatmap"), panels.demand_heatmap(clean))
+    single_panels = {
+        "heatmap": panels.demand_heatmap(clean),
+        "income": panels.income_report(clean),
+        "orders": panels.orders_report(clean),
+        "points": panels.distance_duration_points(clean),
+        "zones": zones.zone_area_layer(shapes),
+    }
+    for name, panel in single_panels.items():
+        assert_same_rows(spark.read.parquet(f"{panel_dir}/{name}"), panel)
+
     nothing = refresh_dashboard(spark, clean_dir, shapes, panel_dir, Selection(payments=[]))
     expected = {"heatmap": 7, "income": 0, "orders": 0, "points": 0, "zones": shapes.count()}
     assert mapping(nothing, "panel", "n_rows") == expected
