@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import SparkSession
 from curbline.operators.cleaning import enriched_trips
 from curbline.operators.csv_lines import year_pattern
 from curbline.plans.backfill import backfill_years
-from curbline.plans.cleaning import run_cleaning_job
+from curbline.plans.cleaning import quarantine_rejected_trips, run_cleaning_job, write_clean_trips
 from curbline.plans.dashboard import refresh_dashboard
 from curbline.plans.monthly_load import MonthlyLoad, describe_partitions
 from curbline.plans.revisions import merge_revisions, stage_trips
@@ -32,15 +33,21 @@ _OPTIONS = {
     "--codes": {"help": "folder with the code lists (default: the standard lists)"},
     "--pattern": {"help": "names of the files to read (default: *<year>*.csv)"},
     "--year": {"type": int, "default": Rules.year},
+    "--min-fare": {"type": float, "default": Rules.min_fare},
+    "--meter-miles": {"type": float, "default": Rules.meter_miles},
+    "--max-passengers": {"type": int, "default": Rules.max_passengers},
+    "--min-minutes": {"type": float, "default": Rules.min_minutes},
     "--years": {"type": int, "nargs": "+", "required": True},
     "--rerun": {"action": "store_true", "help": "also run the years that are finished"},
     "--reload": {"type": date.fromisoformat, "nargs": "*", "default": [], "metavar": "FILE_MONTH"},
     "--staging": {"required": True, "help": "folder for the staged table"},
     "--output": {"required": True, "help": "folder to write to"},
+    "--rejected": {"help": "folder for the rejected trips (default: do not keep them)"},
     "--clean": {"required": True, "help": "folder of the clean table"},
     "--zones": {"required": True, "help": "zone shapes: Parquet, or line-delimited *.geojson"},
     "--vendors": {"nargs": "*", "help": "vendor labels (default: any)"},
     "--payments": {"nargs": "*", "default": Selection.payments, "help": "payment labels"},
+    "--any-payment": {"dest": "payments", "action": "store_const", "const": None},
     "--passengers": {"type": int, "nargs": 2, "default": Selection.passengers},
     "--every": {"help": "keep running, with a batch every so often, such as '1 minute'"},
     "--job": {
@@ -60,11 +67,20 @@ def save(spark: SparkSession, args: Namespace) -> None:
     publish(all_queries()[args.query](spark, args.data), args.output)
 
 
+def clean(spark: SparkSession, args: Namespace) -> None:
+    """Write the clean table from a data folder's raw trips."""
+    tables, rules = Tables(spark, args.data), _rules(args)
+    write_clean_trips(tables.raw, tables.codes, args.output, rules, keep=["trip_id"])
+    if args.rejected:
+        quarantine_rejected_trips(tables.raw, tables.codes, args.rejected, rules)
+
+
 def clean_csv(spark: SparkSession, args: Namespace) -> None:
     """Stage, profile, audit and clean one year's CSV files."""
     pattern = _pattern(args)
     lines, codes = read_csv_lines(spark, args.csv, pattern), _codes(spark, args)
-    run = run_cleaning_job(lines, codes, pattern, args.year, args.staging, args.output)
+    folders = args.staging, args.output
+    run = run_cleaning_job(lines, codes, pattern, args.year, *folders, _rules(args))
     for report in run.reports.values():
         report.show(truncate=False)
 
@@ -78,13 +94,13 @@ def features(spark: SparkSession, args: Namespace) -> None:
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Stage and clean the CSV files of several years."""
     lines, codes = read_csv_lines(spark, args.csv, "*.csv"), _codes(spark, args)
-    backfill_years(lines, codes, args.years, args.output, rerun=args.rerun).show()
+    backfill_years(lines, codes, args.years, args.output, _rules(args), args.rerun).show()
 
 
 def load_months(spark: SparkSession, args: Namespace) -> None:
     """Add the deliveries that are not loaded yet to a partitioned clean table."""
     tables = Tables(spark, args.data)
-    loader = MonthlyLoad(tables.raw, tables.codes, args.output, Rules(year=args.year))
+    loader = MonthlyLoad(tables.raw, tables.codes, args.output, _rules(args))
     for month in args.reload:
         loader.load(month)
     describe_partitions(loader.run()).orderBy("pu_year", "pu_month").show()
@@ -113,7 +129,7 @@ def watch_csv(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Bring a table up to date with the trips or revisions that have newly arrived."""
-    tables, rules = Tables(spark, args.data), Rules(year=args.year)
+    tables, rules = Tables(spark, args.data), _rules(args)
     raw, codes = tables.stream("raw_trips"), tables.codes
     sink = {"table_dir": args.output, "every": args.every}
     match args.job:
@@ -135,17 +151,20 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     query.awaitTermination()
 
 
+_THRESHOLDS = ["--min-fare", "--meter-miles", "--max-passengers", "--min-minutes"]
+_CONTROLS = ["--vendors", "--payments", "--any-payment", "--passengers"]
 _COMMANDS = {
     show: ["--query", "--data"],
     save: ["--query", "--data", "--output"],
-    clean_csv: ["--csv", "--pattern", "--year", "--staging", "--output", "--codes"],
+    clean: ["--data", "--year", "--output", "--rejected", *_THRESHOLDS],
+    clean_csv: ["--csv", "--pattern", "--year", "--staging", "--output", "--codes", *_THRESHOLDS],
     features: ["--csv", "--pattern", "--year", "--output"],
-    backfill: ["--csv", "--years", "--output", "--codes", "--rerun"],
-    load_months: ["--data", "--year", "--output", "--reload"],
+    backfill: ["--csv", "--years", "--output", "--codes", "--rerun", *_THRESHOLDS],
+    load_months: ["--data", "--year", "--output", "--reload", *_THRESHOLDS],
     merge: ["--data", "--output"],
-    dashboard: ["--clean", "--zones", "--output", "--vendors", "--payments", "--passengers"],
+    dashboard: ["--clean", "--zones", "--output", *_CONTROLS],
     watch_csv: ["--csv", "--pattern", "--year", "--output", "--every"],
-    stream: ["--job", "--data", "--year", "--output", "--every"],
+    stream: ["--job", "--data", "--year", "--output", "--every", *_THRESHOLDS],
 }
 
 
@@ -175,6 +194,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(build_session(), args)
 
 
+def _rules(args: Namespace) -> Rules:
+    return Rules(**{f.name: getattr(args, f.name) for f in fields(Rules) if f.name in args})
+
+
 def _pattern(args: Namespace) -> str:
     return args.pattern or year_pattern(args.year)
 

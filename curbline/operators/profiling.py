@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from curbline.distributed import quantiles
@@ -72,7 +73,8 @@ def summary_stats(table: DataFrame, exact: bool = True) -> DataFrame:
     if others:
         extremes = {"min_text": "string(min({}))", "max_text": "string(max({}))"}
         parts.append(_per_column(table, others, {"n_values": "count({})", **extremes}))
-    return fill_in(blanks, parts, ["column_name"])
+    position = F.expr(f"array_position({string_array(table.columns)}, column_name)")
+    return fill_in(blanks, parts, ["column_name"]).orderBy(position)
 
 
 def stage_summaries(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from curbline.distributed.concurrency import map_concurrently
 from curbline.schemas import CLEAN_COLUMNS
+from curbline.sources.storage import Folder
 
 
 def require_columns(table: DataFrame, columns: Iterable[str], description: str) -> DataFrame:
@@ -27,7 +28,13 @@ def scan_parquet(
 
 
 def publish(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a table as Parquet in place of any earlier copy, and return the written rows."""
+    """Write a table as Parquet in place of any earlier copy, and return the written rows.
+
+    A path that holds something other than a table is refused, so a typing error cannot wipe it.
+    """
+    target = Folder(table.sparkSession, path)
+    if target.is_file() or (target.has("[^_.]*") and not target.has("{part-*,*=*}")):
+        raise FileExistsError(f"{path} holds something other than an earlier copy of a table")
     writer = table.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partition_by) or None)
     written = scan_parquet(table.sparkSession, path, table.schema)

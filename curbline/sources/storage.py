@@ -1,5 +1,7 @@
 """Small metadata operations on whichever file system a path names (local, HDFS, object store)."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -8,23 +10,30 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._jvm = spark.sparkContext._jvm
-        self._to_path = self._jvm.org.apache.hadoop.fs.Path
+        self._to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         configuration = spark.sparkContext._jsc.hadoopConfiguration()
         self._files = self._to_path(self.path).getFileSystem(configuration)
 
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
-    def has(self, name: str) -> bool:
-        """Whether a file or folder of this name exists inside."""
-        return self._files.exists(self._child(name))
+    def _matches(self, pattern: str):
+        literal_path = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+        return self._files.globStatus(self._to_path(f"{literal_path}/{pattern}")) or []
+
+    def is_file(self) -> bool:
+        """Whether the path names a file rather than a folder."""
+        return self._files.isFile(self._to_path(self.path))
+
+    def has(self, pattern: str) -> bool:
+        """Whether anything inside matches a name or glob."""
+        return len(self._matches(pattern)) > 0
 
     def find(self, pattern: str) -> list[str]:
         """The sorted paths that match a glob, relative to this folder."""
         depth = pattern.count("/") + 1
-        matches = self._files.globStatus(self._child(pattern)) or []
-        return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
+        paths = (match.getPath().toString() for match in self._matches(pattern))
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def write_text(self, name: str, text: str = "") -> None:
         """Create or replace a short text file."""

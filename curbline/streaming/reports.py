@@ -26,8 +26,8 @@ def stream_zone_demand_windows(
     clean: DataFrame, table_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Pickups and passengers per zone and sliding hour, from a stream of enriched trips."""
-    demand = trends.zone_demand_windows(clean)
-    return sinks.maintain_aggregate(demand, ["pulocationid", "window_start"], table_dir, every)
+    demand, keys = trends.zone_demand_windows(clean), ["pulocationid", "window_start"]
+    return sinks.maintain_aggregate(demand, keys, table_dir, every, max_state_partitions=32)
 
 
 def stream_quality_counts(

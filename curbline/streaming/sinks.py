@@ -60,7 +60,23 @@ def upsert_batches(
 
 
 def maintain_aggregate(
-    aggregate: DataFrame, keys: Sequence[str], table_dir: str, every: str | None = None
+    aggregate: DataFrame,
+    keys: Sequence[str],
+    table_dir: str,
+    every: str | None = None,
+    max_state_partitions: int = 4,
 ) -> StreamingQuery:
-    """Keep a keyed table equal to a streaming aggregate, writing only the groups that change."""
-    return upsert_batches(aggregate, KeyedTable.create(table_dir, aggregate, keys), every=every)
+    """Keep a keyed table equal to a streaming aggregate, writing only the groups that change.
+
+    Every state partition costs files in every batch, and Spark never merges them. A report's few
+    groups must therefore not be spread over as many partitions as a cluster gives the trips.
+    """
+    table = KeyedTable.create(table_dir, aggregate, keys)
+    settings, name = aggregate.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = settings.get(name)
+    # The query takes its own copy of the settings as it starts.
+    settings.set(name, min(int(usual), max_state_partitions))
+    try:
+        return upsert_batches(aggregate, table, every=every)
+    finally:
+        settings.set(name, usual)

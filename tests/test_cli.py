@@ -6,7 +6,7 @@ import pytest
 from curbline.cli import main
 from curbline.operators.cleaning import enriched_trips
 from curbline.sources.keyed_table import KeyedTable
-from tests.support import assert_same_rows, trip
+from tests.support import assert_same_rows, column, trip
 
 
 def run(*arguments):
@@ -54,6 +54,14 @@ def test_saved_query_and_stream_agree(spark, awkward_dir, tmp_path):
     assert_same_rows(*(spark.read.parquet(f"{tmp_path}/{name}") for name in ("saved", "streamed")))
 
 
+def test_thresholds_apply_to_clean_and_rejected_trips(spark, tables, awkward_dir, tmp_path):
+    folders = ["--output", tmp_path / "clean", "--rejected", tmp_path / "rejected"]
+    run("clean", "--data", awkward_dir, *folders, "--max-passengers", 1)
+    clean, rejected = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("clean", "rejected"))
+    assert set(column(clean, "passenger_count")) == {1}
+    assert clean.count() + rejected.count() == tables.raw.count()
+
+
 def test_table_maintenance_commands(spark, tables, awkward_dir, tmp_path):
     run("load-months", "--data", awkward_dir, "--output", tmp_path / "a", "--reload", "2020-06-01")
     n_clean = enriched_trips(tables.raw, tables.codes).count()

@@ -66,6 +66,16 @@ def test_publishing_replaces_all_partitions_whatever_the_session_says(spark, tmp
     assert second.collect() == [(2, 2)]
 
 
+@pytest.mark.parametrize("target", ["[home]", "[home]/notes.txt"])
+def test_publishing_spares_what_is_not_a_table(spark, tmp_path, target):
+    notes = tmp_path / "[home]" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep")
+    with pytest.raises(FileExistsError):
+        publish(spark.range(1), str(tmp_path / target))
+    assert notes.read_text() == "keep"
+
+
 def test_quarantine_keeps_source_columns_in_a_folder_per_rule(spark, codes, tmp_path):
     raw = trip_frame(spark, [trip(), trip(fare_amount=-1.0), trip(trip_type=3)])
     rejected = quarantine_rejected_trips(raw, codes, f"{tmp_path}/rejected")

@@ -1,5 +1,6 @@
 """Thinned outlines stay close, closed and joined to their neighbours."""
 
+import itertools
 import math
 
 import numpy as np
@@ -28,6 +29,22 @@ def distance_to_line(points, line):
     return np.abs(offsets - along * steps).min(axis=1).max()
 
 
+def crossing_rings(rings):
+    """The pairs of rings, a ring and itself included, that have two edges which cross."""
+    edges = {key: (np.array(points), np.roll(points, -1)) for key, points in rings.items()}
+
+    def straddles(a, b, c, d):
+        return (np.conj(b - a) * (c - a)).imag * (np.conj(b - a) * (d - a)).imag < -1e-3
+
+    def cross(first, second):
+        (a, b), (c, d) = (end[:, None] for end in edges[first]), edges[second]
+        apart = a.real.min() > c.real.max() or c.real.min() > a.real.max()
+        return not apart and (straddles(a, b, c, d) & straddles(c, d, a, b)).any()
+
+    pairs = itertools.combinations_with_replacement(sorted(rings), 2)
+    return {pair for pair in pairs if cross(*pair)}
+
+
 @pytest.fixture(scope="module")
 def before(tables):
     return rings_of(tables.read("zone_shapes"))
@@ -55,6 +72,12 @@ def test_neighbours_keep_the_same_vertices_of_their_border(before, after):
         assert set(original) & kept_anywhere == set(after[key])
 
 
+def test_even_a_coarse_map_has_no_new_crossings(tables, before):
+    coarse = rings_of(simplify_zone_outlines(tables.read("zone_shapes"), 1500))
+    for pair in crossing_rings(coarse):
+        assert pair in crossing_rings({key: before[key] for key in pair})
+
+
 def test_a_bay_stays_if_a_hole_lies_in_it(spark):
     outline = ring((0, 0), (100, 0), (100, 100), (60, 100), (50, 108), (40, 100), (0, 100), (0, 0))
     hole = ring((49, 102), (51, 102), (50, 104), (49, 102))

@@ -11,10 +11,20 @@ from curbline.operators.cleaning import enriched_trips
 from curbline.queries import streams
 from curbline.queries.catalog import plain_sql
 from curbline.schemas import PICKUP
+from curbline.sources.codes import CodeLists
 from curbline.sources.keyed_table import KeyedTable
 from curbline.sources.tables import Tables
 from curbline.streaming import ingest, reports
-from tests.support import MONDAY, assert_same_rows, later, run_sql, trip, trip_frame
+from tests.support import (
+    MONDAY,
+    assert_same_rows,
+    column,
+    later,
+    run_sql,
+    trip,
+    trip_frame,
+    trip_table,
+)
 
 N_DELIVERIES = 3
 
@@ -66,6 +76,28 @@ def test_quality_counts(spark, tables, awkward_dir, deliver):
     assert_same_rows(KeyedTable(spark, deliver("raw_trips", start)).read(), expected)
 
 
+def test_a_running_stream_takes_up_new_files_and_keeps_its_state_small(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2000")
+    inbox, folder = tmp_path / "raw_trips.parquet", str(tmp_path / "table")
+    inbox.mkdir()
+    raw, codes = Tables(session, tmp_path).stream("raw_trips"), CodeLists.standard(session)
+
+    query = reports.stream_quality_counts(raw, codes, folder, every="100 milliseconds")
+    try:
+        for n_files in (1, 2):
+            pq.write_table(trip_table([trip()], n_files), tmp_path / "upload")
+            (tmp_path / "upload").rename(inbox / f"{n_files}.parquet")
+            # The first call may be answered by a look at the folder from before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert column(KeyedTable(spark, folder).read(), "n_rows") == [n_files]
+        assert query.lastProgress.stateOperators[0].numShufflePartitions == 4
+    finally:
+        query.stop()
+    assert session.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
 def test_clean_trips(spark, tables, awkward_dir, deliver):
     def start(raw, folder):
         return ingest.stream_clean_trips(raw, tables.codes, folder)
