@@ -21,7 +21,7 @@ UNREVISED = {
 def stage_trips(raw: DataFrame, table_dir: str) -> KeyedTable:
     """Open the staged table, first writing it from ``raw`` if it does not exist."""
     rows = raw.select("trip_id", *named(**UNREVISED), *SOURCE_COLUMNS)
-    return KeyedTable.create(table_dir, rows, ["trip_id"])
+    return KeyedTable.open_or_create(table_dir, rows, ["trip_id"])
 
 
 def merge_revisions(table: KeyedTable, revisions: DataFrame) -> None:

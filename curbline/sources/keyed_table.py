@@ -12,6 +12,7 @@ from curbline.sources.storage import Folder
 
 CHANGE_SETS_PER_SNAPSHOT = 50
 _DEFINITION = "_table.json"
+_CREATED = "_finished/table"
 
 
 class KeyedTable:
@@ -28,31 +29,28 @@ class KeyedTable:
         self._spark = spark
         self.path = path
         self._folder = Folder(spark, path)
+        if not self._folder.has(_CREATED):
+            raise FileNotFoundError(f"there is no keyed table at {path}")
         definition = json.loads(self._folder.read_text(_DEFINITION))
         self.schema = StructType.fromJson(definition["schema"])
         self.keys = definition["keys"]
 
-    @staticmethod
-    def exists(spark: SparkSession, path: str) -> bool:
-        """Whether a table has been created at the path, completely."""
-        return Folder(spark, path).has("_created")
-
     @classmethod
-    def create(cls, path: str, rows: DataFrame, keys: Sequence[str]) -> "KeyedTable":
+    def open_or_create(cls, path: str, rows: DataFrame, keys: Sequence[str]) -> "KeyedTable":
         """Open the table, first creating it from ``rows`` as version 0 if it does not exist.
 
         A streaming DataFrame only lends its schema to a table that starts out empty.
         """
-        spark = rows.sparkSession
-        if cls.exists(spark, path):
-            return cls(spark, path)
-        folder = Folder(spark, path)
-        definition = {"schema": rows.schema.jsonValue(), "keys": list(keys)}
-        folder.write_text(_DEFINITION, json.dumps(definition))
-        table = cls(spark, path)
-        if not rows.isStreaming:
-            table._commit(rows, "snapshot", 0)
-        folder.write_text("_created")
+        folder = Folder(rows.sparkSession, path)
+        if not folder.has(_CREATED):
+            definition = {"schema": rows.schema.jsonValue(), "keys": list(keys)}
+            folder.write_text(_DEFINITION, json.dumps(definition))
+            if not rows.isStreaming:
+                _commit(rows, folder, "snapshot-0")
+            folder.write_text(_CREATED)
+        table = cls(rows.sparkSession, path)
+        if (table.schema.names, table.keys) != (rows.columns, list(keys)):
+            raise ValueError(f"{path} holds a table with other columns or keys")
         return table
 
     @property
@@ -91,7 +89,7 @@ class KeyedTable:
         if version <= latest:
             raise ValueError(f"cannot write version {version} to a table at version {latest}")
         marks = named(_version=f"{version:d}L", _deleted=f"({delete_if}) IS TRUE")
-        self._commit(rows.select(*self.schema.names, *marks), "changes", version)
+        _commit(rows.select(*self.schema.names, *marks), self._folder, f"changes-{version}")
         self.compact(CHANGE_SETS_PER_SNAPSHOT)
 
     def compact(self, min_change_sets: int = 1) -> None:
@@ -102,7 +100,7 @@ class KeyedTable:
         base = max(self._versions("snapshot"), default=0)
         pending = [n for n in self._versions("changes") if n > base]
         if pending and len(pending) >= min_change_sets:
-            self._commit(self.read(), "snapshot", pending[-1])
+            _commit(self.read(), self._folder, f"snapshot-{pending[-1]}")
 
     def _versions(self, kind: str, up_to: int | None = None) -> list[int]:
         markers = self._folder.find(f"_finished/{kind}-*")
@@ -113,6 +111,7 @@ class KeyedTable:
         paths = [f"{self._folder.path}/{kind}-{number}" for number in versions]
         return self._spark.read.schema(schema).parquet(*paths)
 
-    def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self._folder.path}/{kind}-{version}")
-        self._folder.write_text(f"_finished/{kind}-{version}")
+
+def _commit(rows: DataFrame, folder: Folder, name: str) -> None:
+    rows.write.mode("overwrite").parquet(f"{folder.path}/{name}")
+    folder.write_text(f"_finished/{name}")

@@ -1,52 +1,52 @@
 """Small metadata operations on whichever file system a path names (local, HDFS, object store)."""
 
 import re
+from contextlib import closing
 
+from py4j.java_collections import JavaArray
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 class Folder:
     """A folder reached through the session's Hadoop configuration. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        configuration = spark.sparkContext._jsc.hadoopConfiguration()
+        self._jvm = spark.sparkContext._jvm
+        self._to_path = self._jvm.org.apache.hadoop.fs.Path
+        configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._to_path(self.path).getFileSystem(configuration)
 
-    def _child(self, name: str):
-        return self._to_path(f"{self.path}/{name}")
-
-    def _matches(self, pattern: str):
-        literal_path = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        return self._files.globStatus(self._to_path(f"{literal_path}/{pattern}")) or []
-
     def is_file(self) -> bool:
         """Whether the path names a file rather than a folder."""
         return self._files.isFile(self._to_path(self.path))
 
     def has(self, pattern: str) -> bool:
         """Whether anything inside matches a name or glob."""
-        return len(self._matches(pattern)) > 0
+        return bool(self._glob(pattern))
 
     def find(self, pattern: str) -> list[str]:
         """The sorted paths that match a glob, relative to this folder."""
+        if not (matches := self._glob(pattern)):
+            return []
+        # Joined in the JVM, any number of paths reach Python in one call.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n")
         depth = pattern.count("/") + 1
-        paths = (match.getPath().toString() for match in self._matches(pattern))
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing)
 
     def write_text(self, name: str, text: str = "") -> None:
         """Create or replace a short text file."""
-        stream = self._files.create(self._child(name), True)
-        try:
+        with closing(self._files.create(self._to_path(f"{self.path}/{name}"), True)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
 
     def read_text(self, name: str) -> str:
         """The content of a short text file."""
-        stream = self._files.open(self._child(name))
-        try:
+        with closing(self._files.open(self._to_path(f"{self.path}/{name}"))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def _glob(self, pattern: str) -> JavaArray | None:
+        literal_path = _GLOB_CHARACTER.sub(r"\\\g<0>", self.path)
+        return self._files.globStatus(self._to_path(f"{literal_path}/{pattern}"))

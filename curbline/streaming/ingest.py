@@ -117,7 +117,8 @@ def stream_apply_revisions(
     """
     ids = ["trip_id", "revision_id"]
     unrevised = raw.withColumns(computed(revision_id="CAST(NULL AS BIGINT)"))
-    table = KeyedTable.create(table_dir, clean_trips(unrevised, codes, rules, ids), ["trip_id"])
+    starting_rows = clean_trips(unrevised, codes, rules, ids)
+    table = KeyedTable.open_or_create(table_dir, starting_rows, ["trip_id"])
 
     def changes(batch: DataFrame) -> DataFrame:
         winners = checkpoint(batch)

@@ -53,7 +53,8 @@ def stream_zone_busy_spells(
     Spark's session windows report a spell only once a watermark has closed it for good. Here each
     batch is merged into the table instead, so a late trip can still join two old spells.
     """
-    table = KeyedTable.create(table_dir, spells.spell_pieces(clean, max_pause), spells.SPELL_KEY)
+    layout = spells.spell_pieces(clean, max_pause)
+    table = KeyedTable.open_or_create(table_dir, layout, spells.SPELL_KEY)
 
     def changes(batch: DataFrame) -> DataFrame:
         return spells.spell_changes(table.read(), batch, max_pause)

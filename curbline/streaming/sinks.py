@@ -4,11 +4,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from curbline.sources.keyed_table import KeyedTable
-from curbline.sources.parquet import publish
-from curbline.sources.storage import Folder
+from curbline.sources.parquet import publish, scan_parquet
 
 
 def start(writer: DataStreamWriter, table_dir: str, every: str | None) -> StreamingQuery:
@@ -32,12 +30,11 @@ def append_batches(
 
 
 def read_batches(
-    spark: SparkSession, table_dir: str, schema: StructType | str, before: int | None = None
+    spark: SparkSession, table_dir: str, schema: str, before: int | None = None
 ) -> DataFrame:
     """The rows that :func:`append_batches` wrote: all, or those of the batches before one."""
-    folders = Folder(spark, table_dir).find("batch_id=*")
-    wanted = [f for f in folders if before is None or int(f.removeprefix("batch_id=")) < before]
-    return spark.read.schema(schema).parquet(*(f"{table_dir}/{folder}" for folder in wanted))
+    rows = scan_parquet(spark, table_dir, f"{schema}, batch_id bigint")
+    return (rows if before is None else rows.where(f"batch_id < {before:d}")).drop("batch_id")
 
 
 def upsert_batches(
@@ -71,7 +68,7 @@ def maintain_aggregate(
     Every state partition costs files in every batch, and Spark never merges them. A report's few
     groups must therefore not be spread over as many partitions as a cluster gives the trips.
     """
-    table = KeyedTable.create(table_dir, aggregate, keys)
+    table = KeyedTable.open_or_create(table_dir, aggregate, keys)
     settings, name = aggregate.sparkSession.conf, "spark.sql.shuffle.partitions"
     usual = settings.get(name)
     # The query takes its own copy of the settings as it starts.

@@ -61,7 +61,9 @@ def test_cleaning_job_reports_and_replaces_its_earlier_output(spark, tables, awk
 def test_publishing_replaces_all_partitions_whatever_the_session_says(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    publish(frame(session, part=[1], value=[1]), f"{tmp_path}/table", ["part"])
+    first = frame(session, part=[1], value=[1])
+    for rows in (first.limit(0), first):
+        publish(rows, f"{tmp_path}/table", ["part"])
     second = publish(frame(session, part=[2], value=[2]), f"{tmp_path}/table", ["part"])
     assert second.collect() == [(2, 2)]
 
@@ -148,7 +150,8 @@ def test_merges_may_stop_repeat_and_come_in_any_order(spark, tmp_path):
 
 
 def test_keyed_table_shows_only_finished_versions(spark, tmp_path):
-    table = KeyedTable.create(str(tmp_path), frame(spark, k=[1, 2, None], v=[10, 20, 30]), ["k"])
+    rows = frame(spark, k=[1, 2, None], v=[10, 20, 30])
+    table = KeyedTable.open_or_create(str(tmp_path), rows, ["k"])
     table.upsert(frame(spark, k=[None, 2, 3], v=[31, 0, 40]), delete_if="v = 0")
     table.upsert(frame(spark, k=[3, 2], v=[0, 21]), delete_if="v = 0")
     frame(spark, k=[1], v=[-1]).write.parquet(f"{tmp_path}/changes-3")
@@ -163,6 +166,18 @@ def test_keyed_table_shows_only_finished_versions(spark, tmp_path):
         reopened.upsert(frame(spark, k=[4], v=[51]), version=3)
 
 
+def test_a_table_exists_only_once_its_first_write_has_finished(spark, tmp_path):
+    raw = trip_frame(spark, [trip(), trip()])
+    with pytest.raises(Exception, match="stopped on purpose"):
+        stage_trips(failing_where(raw, "trip_id = 2"), str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        KeyedTable(spark, str(tmp_path))
+
+    assert column(stage_trips(raw, str(tmp_path)).read(), "trip_id") == [1, 2]
+    with pytest.raises(ValueError, match="other columns or keys"):
+        KeyedTable.open_or_create(str(tmp_path), raw, ["trip_id"])
+
+
 def test_dashboard_replaces_its_panels_and_checks_the_clean_table(spark, tables, tmp_path):
     clean_dir, panel_dir = f"{tmp_path}/clean", f"{tmp_path}/panels"
     shapes, clean = tables.read("zone_shapes"), clean_trips(tables.raw, tables.codes)
