@@ -25,6 +25,7 @@ def enriched_trips(raw: DataFrame, codes: CodeLists, rules: Rules = Rules()) ->
     passing = raw.where(all_of(*conditions.value_rules(raw, rules).values()))
     return (
         add_labels(passing, codes, "inner")
+        .transform(features.parse_timestamps, rename=False)
         .transform(features.repair_negative_amounts)
         .transform(features.add_all_features, rules)
     )

@@ -13,8 +13,10 @@ from curbline.settings import Rules, Tariff
 def parse_timestamps(trips: DataFrame, rename: bool = True) -> DataFrame:
     """Read both times as wall-clock times, null where they cannot be read.
 
-    With ``rename`` they become ``pu_datetime`` and ``do_datetime``.
+    With ``rename`` they become ``pu_datetime`` and ``do_datetime``, which are left alone later.
     """
+    if "pu_datetime" in trips.columns:
+        return trips
     parsed = trips.withColumns(computed(**{t: clock.wall_clock(t) for t in (PICKUP, DROPOFF)}))
     if rename:
         return parsed.withColumnsRenamed({PICKUP: "pu_datetime", DROPOFF: "do_datetime"})

@@ -1,16 +1,27 @@
 """Cleaning rules, features and audits on trips that sit right at the thresholds."""
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from curbline.operators import audits, cleaning, decoding, features, filters, profiling, rule_impact
+from curbline.operators import (
+    audits,
+    cleaning,
+    decoding,
+    duplicates,
+    features,
+    filters,
+    profiling,
+    repairs,
+    rule_impact,
+)
 from curbline.schemas import DROPOFF, PICKUP
 from curbline.settings import Rules
 from curbline.sources.codes import CodeLists
 from tests.awkward_data import EDGE_TRIPS
-from tests.support import assert_same_rows, column, mapping, trip, trip_frame
+from tests.support import MONDAY, assert_same_rows, column, mapping, trip, trip_frame
 
 
 @pytest.fixture(scope="module")
@@ -93,6 +104,7 @@ def test_times_may_be_text_and_names_may_be_in_any_case(spark, codes):
     shouting = as_text.toDF(*(name.upper() for name in as_text.columns))
     clean = cleaning.clean_trips(shouting, codes)
     assert mapping(clean, "pu_day", "trip_dur_minute") == {"Mon": 15}
+    assert column(cleaning.enriched_trips(shouting, codes), PICKUP) == [MONDAY]
 
 
 def test_every_threshold_is_a_parameter(spark, codes):
@@ -130,6 +142,23 @@ def test_reports_on_no_trips_keep_their_rows(spark, codes):
     assert column(profiling.null_profile(nothing), "all_null") == [False] * 21
 
 
+def test_repairs_and_deduplication_change_nothing_the_second_time(tables):
+    repaired = repairs.repair_all_charges(tables.raw)
+    again = repairs.repair_all_charges(repaired)
+    assert_same_rows(again, repaired.withColumn("n_flipped", F.lit(0)))
+
+    distinct = duplicates.dedupe_trips(tables.raw).drop("n_copies")
+    assert_same_rows(duplicates.dedupe_trips(distinct).drop("n_copies"), distinct)
+
+
+@pytest.mark.parametrize(
+    "operator", [duplicates.dedupe_trips, duplicates.match_reversals, rule_impact.metered_fare_gap]
+)
+def test_results_are_identical_under_another_partitioning(tables, operator):
+    scattered = tables.raw.repartition(5).sortWithinPartitions(F.desc("trip_id"))
+    assert Counter(operator(scattered).collect()) == Counter(operator(tables.raw).collect())
+
+
 def test_unknown_stage_is_refused(edge_trips):
     with pytest.raises(ValueError, match="stage must be one of"):
         features.project_stage(edge_trips, "final")
