@@ -1,5 +1,6 @@
 """The command line: one subcommand per job."""
 
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
@@ -8,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from curbline.functions.projection import Geographic, LambertConformalConic, Projection
 from curbline.operators.cleaning import enriched_trips
 from curbline.operators.csv_lines import year_pattern
 from curbline.plans.backfill import backfill_years
@@ -45,6 +47,10 @@ _OPTIONS = {
     "--rejected": {"help": "folder for the rejected trips (default: do not keep them)"},
     "--clean": {"required": True, "help": "folder of the clean table"},
     "--zones": {"required": True, "help": "zone shapes: Parquet, or line-delimited *.geojson"},
+    "--projection": {
+        "default": "{}",
+        "help": "'degrees', or the fields of a LambertConformalConic as a JSON object",
+    },
     "--vendors": {"nargs": "*", "help": "vendor labels (default: any)"},
     "--payments": {"nargs": "*", "default": Selection.payments, "help": "payment labels"},
     "--any-payment": {"dest": "payments", "action": "store_const", "const": None},
@@ -117,7 +123,7 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
     read_shapes = scan_zones if args.zones.endswith(".geojson") else scan_parquet
     selection = Selection(args.vendors, args.payments, tuple(args.passengers))
     shapes = read_shapes(spark, args.zones)
-    refresh_dashboard(spark, args.clean, shapes, args.output, selection).show()
+    refresh_dashboard(spark, args.clean, shapes, args.output, selection, _projection(args)).show()
 
 
 def watch_csv(spark: SparkSession, args: Namespace) -> None:
@@ -162,7 +168,7 @@ _COMMANDS = {
     backfill: ["--csv", "--years", "--output", "--codes", "--rerun", *_THRESHOLDS],
     load_months: ["--data", "--year", "--output", "--reload", *_THRESHOLDS],
     merge: ["--data", "--output"],
-    dashboard: ["--clean", "--zones", "--output", *_CONTROLS],
+    dashboard: ["--clean", "--zones", "--projection", "--output", *_CONTROLS],
     watch_csv: ["--csv", "--pattern", "--year", "--output", "--every"],
     stream: ["--job", "--data", "--year", "--output", "--every", *_THRESHOLDS],
 }
@@ -198,6 +204,12 @@ def _rules(args: Namespace) -> Rules:
     return Rules(**{f.name: getattr(args, f.name) for f in fields(Rules) if f.name in args})
 
 
+def _projection(args: Namespace) -> Projection:
+    if args.projection == "degrees":
+        return Geographic()
+    return LambertConformalConic(**json.loads(args.projection))
+
+
 def _pattern(args: Namespace) -> str:
     return args.pattern or year_pattern(args.year)
 

@@ -70,7 +70,10 @@ def _candidates(points: DataFrame, tolerance: int) -> DataFrame:
 
 
 def _summarise_cells(points: DataFrame) -> DataFrame:
-    """Per cell: its lowest id as ``node``, its rows, and each pickup second's drop-off span."""
+    """Per cell: its lowest id as ``node``, its rows, and each pickup second's drop-off span.
+
+    The list of spans is thus no longer than the cell is wide, however many records the cell holds.
+    """
     return (
         points.groupBy(*_CELL, "x")
         .agg(*named(first_id="min(trip_id)", n="count(*)", low="min(y)", high="max(y)"))

@@ -1,5 +1,7 @@
 """The command line, from CSV files to dashboard panels."""
 
+import json
+
 import pandas as pd
 import pytest
 
@@ -34,6 +36,13 @@ def test_csv_files_become_dashboard_panels(spark, tables, csv_dir, tmp_path):
     run("dashboard", "--clean", clean, "--zones", tables.path("zone_shapes"), "--output", panels)
     assert spark.read.parquet(f"{panels}/income").collect() == [(6, 2, 28.6)]
 
+    outline = {"type": "Polygon", "coordinates": [[[-75, 35]]]}
+    (tmp_path / "zones.geojson").write_text(json.dumps({"geometry": outline}))
+    zones = ["--zones", tmp_path / "zones.geojson", "--projection", "degrees"]
+    run("dashboard", "--clean", clean, *zones, "--output", panels, "--payments", "Cash")
+    assert spark.read.parquet(f"{panels}/income").isEmpty()
+    assert column(spark.read.parquet(f"{panels}/zones"), "geometry") == [[[[(-75, 35)]]]]
+
 
 @pytest.mark.parametrize(
     ("command", "table", "n_rows"),

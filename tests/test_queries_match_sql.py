@@ -1,5 +1,7 @@
 """Every ready-made query against the plain SQL that lies beside it, on data with odd rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from curbline.queries.catalog import all_queries, plain_sql
@@ -8,8 +10,18 @@ from tests.support import assert_same_rows, run_sql
 STATED = {name: query for name, query in all_queries().items() if plain_sql(query)}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, awkward_dir):
+    """The selected queries' future rows. On so little data, running a few at once saves minutes."""
+    selected = [test for test in request.session.items if test.module is request.module]
+    names = [test.callspec.params["name"] for test in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {n: pool.submit(lambda q: q(spark, awkward_dir).toArrow(), STATED[n]) for n in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_returns_what_its_sql_states(spark, awkward_dir, name):
+def test_query_returns_what_its_sql_states(results, awkward_dir, name):
     expected = run_sql(awkward_dir, plain_sql(STATED[name]))
     assert expected.num_rows > 0
-    assert_same_rows(STATED[name](spark, awkward_dir), expected)
+    assert_same_rows(results[name].result(), expected)
