@@ -20,7 +20,7 @@ from curbline.plans.revisions import merge_revisions, stage_trips
 from curbline.plans.staging import run_feature_job
 from curbline.queries.catalog import all_queries
 from curbline.session import build_session
-from curbline.settings import Rules, Selection
+from curbline.settings import DateRange, Rules, Selection
 from curbline.sources.codes import CodeLists
 from curbline.sources.csv_files import read_csv_lines
 from curbline.sources.geojson import scan_zones
@@ -55,6 +55,7 @@ _OPTIONS = {
     "--payments": {"nargs": "*", "default": Selection.payments, "help": "payment labels"},
     "--any-payment": {"dest": "payments", "action": "store_const", "const": None},
     "--passengers": {"type": int, "nargs": 2, "default": Selection.passengers},
+    "--dates": {"type": date.fromisoformat, "nargs": 2, "help": "first and last pickup date"},
     "--every": {"help": "keep running, with a batch every so often, such as '1 minute'"},
     "--job": {
         "required": True,
@@ -121,7 +122,8 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Publish the dashboard's five panels for a selection."""
     read_shapes = scan_zones if args.zones.endswith(".geojson") else scan_parquet
-    selection = Selection(args.vendors, args.payments, tuple(args.passengers))
+    dates = DateRange(*args.dates) if args.dates else None
+    selection = Selection(args.vendors, args.payments, tuple(args.passengers), dates)
     shapes = read_shapes(spark, args.zones)
     refresh_dashboard(spark, args.clean, shapes, args.output, selection, _projection(args)).show()
 
@@ -158,7 +160,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 
 _THRESHOLDS = ["--min-fare", "--meter-miles", "--max-passengers", "--min-minutes"]
-_CONTROLS = ["--vendors", "--payments", "--any-payment", "--passengers"]
+_CONTROLS = ["--vendors", "--payments", "--any-payment", "--passengers", "--dates"]
 _COMMANDS = {
     show: ["--query", "--data"],
     save: ["--query", "--data", "--output"],

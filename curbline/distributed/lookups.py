@@ -16,23 +16,23 @@ _N_HOT_KEYS = 200
 _HOT_KEY_SAMPLE = 0.001
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its files are small. The check runs no job.
 
     A larger table gets no hint, so the join is shuffled and adaptive execution splits hot keys.
     """
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(table) if int(str(size)) <= max_bytes else table
+    return F.broadcast(table) if int(str(size)) <= MAX_BROADCAST_BYTES else table
 
 
-def computed_lookup(table: DataFrame, max_values: int = MAX_BROADCAST_VALUES) -> DataFrame:
+def computed_lookup(table: DataFrame) -> DataFrame:
     """Compute a table of plain values now, and mark it for broadcast if it holds few of them.
 
     Left to itself, Spark learns the size of an aggregate only after it has begun to shuffle the
     large side of the join.
     """
     settled = checkpoint(table)
-    return F.broadcast(settled) if settled.count() * len(table.columns) <= max_values else settled
+    return F.broadcast(settled) if _holds_few_values(settled) else settled
 
 
 def join_lookup(
@@ -41,7 +41,6 @@ def join_lookup(
     on: Sequence[str],
     how: str = "inner",
     values_per_row: int | None = None,
-    max_values: int = MAX_BROADCAST_VALUES,
 ) -> DataFrame:
     """Join rows, of which any share may have one key, to a computed table that may grow with them.
 
@@ -53,7 +52,7 @@ def join_lookup(
         values_per_row: The lookup's width, if it holds lists; otherwise its number of columns.
     """
     lookup, on = checkpoint(lookup), list(on)
-    if lookup.count() * (values_per_row or len(lookup.columns)) <= max_values:
+    if _holds_few_values(lookup, values_per_row):
         return rows.join(F.broadcast(lookup), on, how)
     return _salted_join(rows, lookup, on, how)
 
@@ -63,6 +62,10 @@ def equal_or_both_null(left: DataFrame, right: DataFrame, columns: Sequence[str]
     return reduce(operator.and_, (left[name].eqNullSafe(right[name]) for name in columns))
 
 
+def _holds_few_values(table: DataFrame, values_per_row: int | None = None) -> bool:
+    return table.count() * (values_per_row or len(table.columns)) <= MAX_BROADCAST_VALUES
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
     """Give each hot key's rows many salts, and its lookup rows a copy for every salt.
 
@@ -70,7 +73,9 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) ->
     """
     sampled = rows.select(*on).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*on).count()
     hottest = sampled.orderBy(F.desc("count")).limit(_N_HOT_KEYS).select(F.xxhash64(*on))
-    is_hot = F.xxhash64(*on).isin([key for (key,) in hottest.collect()])
+    # Equal keys of different types hash differently, yet both sides must agree on what is hot.
+    typed_keys = [F.col(name).try_cast(dict(sampled.dtypes)[name]) for name in on]
+    is_hot = F.xxhash64(*typed_keys).isin([key for (key,) in hottest.collect()])
 
     n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     own_salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)

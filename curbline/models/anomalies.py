@@ -34,27 +34,34 @@ def trip_anomaly_scores(clean: DataFrame, threshold: float = 5.0) -> DataFrame:
     score is the length of that vector. Trips that score above ``threshold`` get an
     ``anomaly_rank`` from 1, oddest first. Needs ``trip_id``, ``ratecodeid``, ``trip_dur_second``.
     """
-    trips = clean
-    for aspect, model in zip(ASPECTS, fit_models(clean, list(ASPECTS.values()), prior_rows=1)):
-        trips = model.predict(trips, f"usual_{aspect}")
-    residuals = spill(
-        trips.selectExpr("trip_id", *(f"{f.target} - usual_{a} AS {a}" for a, f in ASPECTS.items()))
-    )
-    spreads = _spreads(residuals)
-    deviations = {f"z_{a}": f"coalesce({a}, 0) / {double(spreads[a])}" for a in ASPECTS}
-    sizes = ", ".join(f"struct(abs(z_{a}) AS size, {string(a)} AS aspect)" for a in ASPECTS)
-    scored = residuals.select("trip_id", *named(**deviations)).withColumns(
-        computed(
-            anomaly_score=f"sqrt({' + '.join(f'{z} * {z}' for z in deviations)})",
-            oddest_aspect=f"greatest({sizes}).aspect",
-        )
-    )
+    scored = _score(spill(_residuals(clean)))
     is_odd = f"anomaly_score > {double(threshold)}"
     odd = scored.where(is_odd).withColumns(computed(_order="-anomaly_score"))
     ranked = rank_within(odd, [], ["_order", "trip_id"], "anomaly_rank").drop("_order")
     return ranked.unionByName(scored.where(f"NOT {is_odd}"), allowMissingColumns=True)
 
 
+def _residuals(clean: DataFrame) -> DataFrame:
+    """Per trip and aspect, how far the trip lies from what is usual; null where it has no value."""
+    models = fit_models(clean, list(ASPECTS.values()), prior_rows=1)
+    trips, residuals = clean, {}
+    for aspect, model in zip(ASPECTS, models):
+        trips = model.predict(trips, f"usual_{aspect}")
+        residuals[aspect] = f"{model.formula.target} - usual_{aspect}"
+    return trips.select("trip_id", *named(**residuals))
+
+
+def _score(residuals: DataFrame) -> DataFrame:
+    deviations = {
+        f"z_{aspect}": f"coalesce({aspect}, 0) / {double(spread)}"
+        for aspect, spread in _spreads(residuals).items()
+    }
+    squares = " + ".join(f"{z} * {z}" for z in deviations)
+    sizes = ", ".join(f"struct(abs(z_{a}) AS size, {string(a)} AS aspect)" for a in ASPECTS)
+    verdict = computed(anomaly_score=f"sqrt({squares})", oddest_aspect=f"greatest({sizes}).aspect")
+    return residuals.select("trip_id", *named(**deviations)).withColumns(verdict)
+
+
 def _spreads(residuals: DataFrame) -> dict[str, float]:
     """Each aspect's deviation, taken from its ordinary nine tenths so that outliers cannot hide."""
     sizes = {aspect: f"rint(abs({aspect}) * 1000) / 1000" for aspect in ASPECTS}

@@ -33,12 +33,12 @@ def near_duplicate_clusters(raw: DataFrame, tolerance: int = 60) -> DataFrame:
     cells = checkpoint(_summarise_cells(points))
     components = connected_components(_cell_links(cells, tolerance))
     labelled = checkpoint(
-        cells.join(components, "node", "left").selectExpr(
-            *_CELL, "n", "coalesce(component, node) AS cluster_id"
-        )
+        cells.join(components, "node", "left")
+        .where("component IS NOT NULL OR n > 1")
+        .selectExpr(*_CELL, "n", "coalesce(component, node) AS cluster_id")
     )
     sizes = labelled.groupBy("cluster_id").agg(*named(cluster_size="sum(n)"))
-    clustered = join_lookup(labelled.drop("n"), sizes.where("cluster_size > 1"), ["cluster_id"])
+    clustered = join_lookup(labelled.drop("n"), sizes, ["cluster_id"])
     return join_lookup(points, clustered, _CELL).select("trip_id", "cluster_id", "cluster_size")
 
 

@@ -28,7 +28,7 @@ def slice_trips(clean: DataFrame, selection: Selection = Selection()) -> DataFra
     for column, labels in (("vendor", selection.vendors), ("payment", selection.payments)):
         if labels is not None:
             trips = trips.where(F.col(column).isin(list(labels)))
-    return trips
+    return trips if selection.dates is None else slice_pickup_dates(trips, selection.dates)
 
 
 def slice_any_payment(clean: DataFrame, selection: Selection = Selection()) -> DataFrame:

@@ -59,10 +59,8 @@ def summary_stats(table: DataFrame, exact: bool = True) -> DataFrame:
     """
     numbers = [f.name for f in table.schema if isinstance(f.dataType, NumericType)]
     others = [name for name in table.columns if name not in numbers]
-    blanks = table.sparkSession.sql(
-        f"SELECT {as_rows({'column_name': string(name)} for name in table.columns)}"
-    ).selectExpr(
-        "column_name",
+    blanks = table.sparkSession.range(0, 1, numPartitions=1).selectExpr(
+        f"explode({string_array(table.columns)}) AS column_name",
         "0L AS n_values",
         *(f"double(NULL) AS {name}" for name in NUMBER_STATISTICS),
         *(f"string(NULL) AS {name}" for name in ("min_text", "max_text")),

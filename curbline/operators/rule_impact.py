@@ -81,6 +81,7 @@ def threshold_sensitivity(
     Trips are summed once, by which thresholds they meet. Only those few sums are then held against
     the combinations, so a finer grid costs next to nothing.
     """
+    # For each threshold, the test that each of its values sets. A flag column holds its outcome.
     tests = {
         "min_fare": {double(x): conditions.fare_at_least(x) for x in min_fares},
         "max_passengers": {f"{x:d}": conditions.passengers_fit(x) for x in max_passengers},

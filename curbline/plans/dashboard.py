@@ -15,6 +15,7 @@ PANEL_COLUMNS = (
     "payment",
     "passenger_count",
     "pu_month",
+    "pu_date",
     "pu_day",
     "pu_hour",
     "total_amount",

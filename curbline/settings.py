@@ -41,24 +41,6 @@ class Rules:
     tariff: Tariff = Tariff()
 
 
-@dataclass(frozen=True)
-class Selection:
-    """The state of the dashboard's controls.
-
-    Attributes:
-        vendors, payments: The chosen labels. ``None`` allows any; an empty list allows none.
-        passengers: The smallest and largest number of passengers, both included.
-    """
-
-    vendors: Sequence[str] | None = None
-    payments: Sequence[str] | None = ("Credit card", "Cash")
-    passengers: tuple[int, int] = (1, 2)
-
-    def __post_init__(self) -> None:
-        if isinstance(self.vendors, str) or isinstance(self.payments, str):
-            raise TypeError("vendors and payments are lists of labels, not single labels")
-
-
 @dataclass(frozen=True)
 class DateRange:
     """Pickup dates from ``start`` through ``end``, which lie at least ``min_days`` apart."""
@@ -75,3 +57,23 @@ class DateRange:
     def n_days(self) -> int:
         """The number of dates in the range."""
         return (self.end - self.start).days + 1
+
+
+@dataclass(frozen=True)
+class Selection:
+    """The state of the dashboard's controls.
+
+    Attributes:
+        vendors, payments: The chosen labels. ``None`` allows any; an empty list allows none.
+        passengers: The smallest and largest number of passengers, both included.
+        dates: The pickup dates; ``None`` allows any.
+    """
+
+    vendors: Sequence[str] | None = None
+    payments: Sequence[str] | None = ("Credit card", "Cash")
+    passengers: tuple[int, int] = (1, 2)
+    dates: DateRange | None = None
+
+    def __post_init__(self) -> None:
+        if isinstance(self.vendors, str) or isinstance(self.payments, str):
+            raise TypeError("vendors and payments are lists of labels, not single labels")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbline.distributed.lookups import equal_or_both_null
+from curbline.distributed.lookups import equal_or_both_null, join_lookup
 from curbline.distributed.scratch import checkpoint
 from curbline.functions import money
 from curbline.functions.sql import computed, named
@@ -72,7 +72,8 @@ def stream_dedupe_trips(raw: DataFrame, table_dir: str, every: str | None = None
     def unseen(batch: DataFrame, batch_id: int) -> DataFrame:
         records = batch.groupBy(*SOURCE_COLUMNS).agg(*named(trip_id="min(trip_id)"))
         if batch_id > 0:
-            seen = _on_days_of(read_distinct_trips(batch.sparkSession, table_dir, batch_id), batch)
+            history = read_distinct_trips(batch.sparkSession, table_dir, before=batch_id)
+            seen = _possible_copies(history, batch)
             same_record = equal_or_both_null(records, seen, RECORD_COLUMNS)
             records = records.join(seen, same_record, "left_anti")
         days = records.withColumns(computed(pickup_day=_PICKUP_DAY))
@@ -130,12 +131,15 @@ def stream_apply_revisions(
     )
 
 
-def _on_days_of(seen: DataFrame, batch: DataFrame) -> DataFrame:
-    """Narrow the known records to a batch's pickup days, if these are few enough to list.
+def _possible_copies(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """The known records that may recur in a batch, so that the rest need not be shuffled.
 
-    The table's files are sorted by that day, so Parquet skips the pages of all other days.
+    The table's files are sorted by pickup day. If the batch's days are few enough to list, Parquet
+    skips the pages of all other days.
     """
     days = batch.selectExpr(_PICKUP_DAY).distinct().take(_MAX_DAYS_IN_FILTER + 1)
-    if len(days) > _MAX_DAYS_IN_FILTER:
-        return seen
-    return seen.where(F.col("pickup_day").isin([day for (day,) in days]))
+    if len(days) <= _MAX_DAYS_IN_FILTER:
+        history = history.where(F.col("pickup_day").isin([day for (day,) in days]))
+    fingerprint = f"xxhash64({', '.join(SOURCE_COLUMNS)}) AS fingerprint"
+    arrived = batch.selectExpr(fingerprint).distinct()
+    return join_lookup(history.selectExpr("*", fingerprint), arrived, ["fingerprint"], "left_semi")

@@ -61,6 +61,7 @@ _REPEATS = [
     *[trip(later(9000), vendorid=None, fare_amount=5.0, total_amount=6.0)] * 2,
     trip(later(9000), vendorid=0),
     *[trip(later(45_000 + 60 * n), trip_distance=1.11) for n in range(150)],
+    *[trip(later(11_000), tip_amount=zero) for zero in (0.0, -0.0)] * 6,
     trip(store_and_fwd_flag="n"),
     trip(store_and_fwd_flag="N "),
     trip(store_and_fwd_flag=""),

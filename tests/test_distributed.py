@@ -1,20 +1,23 @@
 """The skew-safe building blocks against brute force."""
 
 import itertools
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
 from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from curbline.distributed import graphs, quantiles
+from curbline.distributed import graphs, lookups, quantiles
 from curbline.distributed.clipping import sigma_clip
 from curbline.distributed.components import connected_components
+from curbline.distributed.concurrency import map_concurrently
 from curbline.distributed.lookups import broadcast_if_small, computed_lookup, join_lookup
 from curbline.distributed.running import rank_within
 from curbline.distributed.sampling import sample_at_most, sample_per_group
-from curbline.distributed.scratch import new_folder
+from curbline.distributed.scratch import new_folder, shared_folder
 from tests import brute_force
 from tests.support import assert_same_rows, column, final_plan, frame, mapping
 
@@ -115,31 +118,54 @@ def test_group_samples_carry_weights_that_restore_the_groups(spark):
     assert Counter(map(tuple, sample.collect())) == {("hot", 100.0): 50, (None, 1.0): 3}
 
 
-def test_lookups_are_broadcast_only_within_their_limits(spark):
+def test_lookups_are_broadcast_only_within_their_limits(spark, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     facts, lookup = session.range(1000), session.range(100)
 
     for side in (broadcast_if_small(lookup), computed_lookup(lookup)):
         assert "BroadcastHashJoin" in final_plan(facts.join(side, "id"))
-    for side in (broadcast_if_small(lookup, max_bytes=10), computed_lookup(lookup, max_values=99)):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 10)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_VALUES", 99)
+    for side in (broadcast_if_small(lookup), computed_lookup(lookup)):
         assert "Broadcast" not in final_plan(facts.join(side, "id"))
         assert facts.join(side, "id").count() == 100
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_a_lookup_too_large_to_broadcast_gives_the_same_rows_evenly_spread(spark, how):
+def test_a_lookup_too_large_to_broadcast_is_joined_evenly(spark, monkeypatch, how):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     key = "CASE id % 3 WHEN 0 THEN 6 WHEN 1 THEN NULL ELSE id END AS key"
     rows = session.range(0, 90_000, numPartitions=16).selectExpr(key, "id")
-    lookup = session.range(0, 90_000, 2).selectExpr("id AS key", "-id AS answer")
+    lookup = session.range(0, 90_000, 2).selectExpr("int(id) AS key", "-id AS answer")
 
-    joined = join_lookup(rows, lookup, ["key"], how, max_values=10)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_VALUES", 10)
+    joined = join_lookup(rows, lookup, ["key"], how)
     assert_same_rows(joined, rows.join(lookup, "key", how))
     assert max(column(joined.groupBy(F.spark_partition_id()).count(), "count")) < 30_000
 
 
+def test_a_local_session_without_a_shared_folder_gets_its_own(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = Mock()
+    session.sparkContext.master = "local[2]"
+    session.sparkContext.getCheckpointDir.return_value = session.conf.get.return_value = None
+
+    folder = shared_folder(session)
+    assert Path(folder).parent == tmp_path
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
+def test_concurrent_jobs_keep_their_order_and_the_callers_properties(spark):
+    def job(number):
+        time.sleep(0.05 * (3 - number))
+        return number, spark.sparkContext.getLocalProperty("team")
+
+    spark.sparkContext.setLocalProperty("team", "reports")
+    assert map_concurrently(spark, job, range(3)) == [(n, "reports") for n in range(3)]
+
+
 def test_scratch_space_on_a_cluster_must_be_the_shared_folder():
     session = Mock()
     session.sparkContext.master = "yarn"

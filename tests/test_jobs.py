@@ -1,6 +1,7 @@
 """Batch jobs: what they write, and what happens when they are stopped or run again."""
 
 from datetime import date, datetime
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -166,6 +167,16 @@ def test_keyed_table_shows_only_finished_versions(spark, tmp_path):
         reopened.upsert(frame(spark, k=[4], v=[51]), version=3)
 
 
+def test_change_sets_are_folded_into_a_snapshot_now_and_then(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("curbline.sources.keyed_table.CHANGE_SETS_PER_SNAPSHOT", 2)
+    table = KeyedTable.open_or_create(str(tmp_path), frame(spark, k=[0]), ["k"])
+    for key in (1, 2, 3):
+        table.upsert(frame(spark, k=[key]))
+    assert column(table.read(), "k") == [0, 1, 2, 3]
+    folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert folders == {"snapshot-2", "changes-3"}
+
+
 def test_a_table_exists_only_once_its_first_write_has_finished(spark, tmp_path):
     raw = trip_frame(spark, [trip(), trip()])
     with pytest.raises(Exception, match="stopped on purpose"):

@@ -40,6 +40,7 @@ def clean(spark, codes):
         (Selection(vendors=[STANDARD_LABELS["vendor"][1]]), [1]),
         (Selection(vendors=["nobody' OR true --"]), []),
         (Selection(passengers=(4, 4)), [4]),
+        (Selection(dates=DateRange(start=date(2020, 6, 15))), [1, 2, 6]),
     ],
 )
 def test_selection(clean, selection, expected):

@@ -2,11 +2,12 @@
 
 import pytest
 
+from curbline.distributed import lookups
 from curbline.operators import trends
 from curbline.queries import shared
-from curbline.queries.catalog import all_queries
+from curbline.queries.catalog import all_queries, plain_sql
 from curbline.schemas import DROPOFF
-from tests.support import final_plan
+from tests.support import assert_same_rows, final_plan, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +60,10 @@ def test_trips_are_read_once_and_never_cross_joined(session, awkward_dir, name):
     plan = final_plan(all_queries()[name](session, awkward_dir))
     assert len(trip_scans(plan)) == 1
     assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+@pytest.mark.parametrize("name", ["stage_csv_files", "request_heatmaps", "near_duplicate_clusters"])
+def test_results_hold_when_no_lookup_is_small_enough(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_VALUES", 0)
+    query = all_queries()[name]
+    assert_same_rows(query(spark, awkward_dir), run_sql(awkward_dir, plain_sql(query)))
