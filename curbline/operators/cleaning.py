@@ -23,12 +23,14 @@ def enriched_trips(raw: DataFrame, codes: CodeLists, rules: Rules = Rules()) ->
     Repeated records all stay. Features that a query does not use are never computed.
     """
     passing = raw.where(all_of(*conditions.value_rules(raw, rules).values()))
-    return (
-        add_labels(passing, codes, "inner")
-        .transform(features.parse_timestamps, rename=False)
-        .transform(features.repair_negative_amounts)
-        .transform(features.add_all_features, rules)
-    )
+    return _enrich(add_labels(passing, codes, "inner"), rules)
+
+
+def assessed_trips(raw: DataFrame, codes: CodeLists, rules: Rules = Rules()) -> DataFrame:
+    """Like :func:`enriched_trips`, but every trip stays, and ``is_clean`` tells which pass."""
+    passes = all_of(*conditions.cleaning_rules(raw, rules).values())
+    assessed = add_labels(raw, codes).withColumns(computed(is_clean=f"({passes}) IS TRUE"))
+    return _enrich(assessed, rules)
 
 
 def clean_trips(
@@ -70,3 +72,11 @@ def basic_trip_features(raw: DataFrame, year: int = Rules.year) -> DataFrame:
         trip_time_min=measures.trip_minutes(trips),
     )
     return features.project_stage(trips.withColumns(derived), "basic")
+
+
+def _enrich(trips: DataFrame, rules: Rules) -> DataFrame:
+    return (
+        features.parse_timestamps(trips, rename=False)
+        .transform(features.repair_negative_amounts)
+        .transform(features.add_all_features, rules)
+    )

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbline.distributed.lookups import equal_or_both_null, join_lookup
-from curbline.distributed.scratch import checkpoint
 from curbline.functions import money
 from curbline.functions.sql import computed, named
-from curbline.operators.cleaning import clean_trips
+from curbline.operators.cleaning import assessed_trips, clean_trips
 from curbline.operators.csv_lines import parse_trips
 from curbline.operators.duplicates import RECORD_COLUMNS
 from curbline.operators.revisions import winning_revisions
@@ -116,19 +115,12 @@ def stream_apply_revisions(
     The stream's state is the winning revision of each revised trip, so a late, older revision
     undoes neither a correction nor a removal. A winner that fails cleaning removes its trip.
     """
-    ids = ["trip_id", "revision_id"]
     unrevised = raw.withColumns(computed(revision_id="CAST(NULL AS BIGINT)"))
-    starting_rows = clean_trips(unrevised, codes, rules, ids)
+    starting_rows = clean_trips(unrevised, codes, rules, keep=["trip_id", "revision_id"])
     table = KeyedTable.open_or_create(table_dir, starting_rows, ["trip_id"])
 
-    def changes(batch: DataFrame) -> DataFrame:
-        winners = checkpoint(batch)
-        corrected = clean_trips(winners.where("NOT withdrawn"), codes, rules, ids)
-        return winners.select("trip_id").join(corrected, "trip_id", "left")
-
-    return sinks.upsert_batches(
-        winning_revisions(revisions), table, changes, "revision_id IS NULL", every
-    )
+    winners = assessed_trips(winning_revisions(revisions), codes, rules)
+    return sinks.upsert_batches(winners, table, delete_if="withdrawn OR NOT is_clean", every=every)
 
 
 def _possible_copies(history: DataFrame, batch: DataFrame) -> DataFrame:
