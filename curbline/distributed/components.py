@@ -22,11 +22,11 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     smaller graph, which is contracted in turn. A chain of any length thus takes few passes.
 
     Args:
-        edges: Rows of ``source``, ``target`` and ``place``, all non-null bigints. Edges that touch
+        edges: Rows of ``source``, ``target`` and ``place``, non-null integers. Edges that touch
             should have similar places; that saves passes but has no effect on the result.
     """
     passes = []
-    edges = checkpoint(edges.select("source", "target", "place"))
+    edges = checkpoint(edges.selectExpr("bigint(source)", "bigint(target)", "bigint(place)"))
     while n_edges := edges.count():
         ranges = edges.repartitionByRange(
             math.ceil(n_edges / edges_per_task), "place", "source", "target"

@@ -1,7 +1,7 @@
 """PageRank and shortest paths over rows of ``source``, ``target`` and a positive ``weight``.
 
-The edges are counted first. A graph small enough to broadcast is worked on as arrays, which saves
-one shuffle per step; a larger one stays partitioned and is iterated with joins.
+Nodes are integers. The edges are counted first: a graph small enough to broadcast is worked on as
+arrays, which saves one shuffle per step; a larger one stays partitioned and is iterated with joins.
 """
 
 import math
@@ -48,7 +48,7 @@ def page_rank(
 
 def shortest_paths(edges: DataFrame, max_small_edges: int = MAX_SMALL_EDGES) -> DataFrame:
     """The least total ``weight`` from each ``source`` to every other ``target`` it can reach."""
-    edges = checkpoint(edges.selectExpr("source", "target", "double(weight) AS weight"))
+    edges = checkpoint(edges.selectExpr("bigint(source)", "bigint(target)", "double(weight)"))
     if edges.count() <= max_small_edges:
         return _search_per_source(edges)
     return _extend_by_joins(edges)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from curbline.distributed.lookups import broadcast_if_small, equal_or_both_null
-from curbline.functions.sql import identifier, named
+from curbline.functions.sql import computed, identifier
 from curbline.sources.storage import Folder
 
 CHANGE_SETS_PER_SNAPSHOT = 50
@@ -34,6 +34,8 @@ class KeyedTable:
         definition = json.loads(self._folder.read_text(_DEFINITION))
         self.schema = StructType.fromJson(definition["schema"])
         self.keys = definition["keys"]
+        marks = StructType().add("_version", "long").add("_deleted", "boolean")
+        self._change_schema = StructType([*self.schema, *marks]).toNullable()
 
     @classmethod
     def open_or_create(cls, path: str, rows: DataFrame, keys: Sequence[str]) -> "KeyedTable":
@@ -66,8 +68,7 @@ class KeyedTable:
         if not pending:
             return snapshot
 
-        layout = StructType(list(self.schema)).add("_version", "long").add("_deleted", "boolean")
-        changes = latest = self._scan("changes", pending, layout)
+        changes = latest = self._scan("changes", pending, self._change_schema)
         if len(pending) > 1:
             key = ", ".join(map(identifier, self.keys))
             newest = f"max(_version) OVER (PARTITION BY {key}) AS _newest"
@@ -88,8 +89,9 @@ class KeyedTable:
         version = latest + 1 if version is None else version
         if version <= latest:
             raise ValueError(f"cannot write version {version} to a table at version {latest}")
-        marks = named(_version=f"{version:d}L", _deleted=f"({delete_if}) IS TRUE")
-        _commit(rows.select(*self.schema.names, *marks), self._folder, f"changes-{version}")
+        marks = computed(_version=f"{version:d}L", _deleted=f"({delete_if}) IS TRUE")
+        changes = rows.withColumns(marks).to(self._change_schema)
+        _commit(changes, self._folder, f"changes-{version}")
         self.compact(CHANGE_SETS_PER_SNAPSHOT)
 
     def compact(self, min_change_sets: int = 1) -> None:

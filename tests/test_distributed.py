@@ -78,7 +78,7 @@ def test_components_of_no_edges(spark):
 def test_graph_algorithms_on_either_side_of_the_size_check(spark, max_small_edges):
     edges = [(1, 2, 5), (2, 3, 1), (1, 3, 9), (3, 1, 2), (3, 4, 1), (2, 2, 3), (8, 9, 1)]
     source, target, weight = zip(*edges)
-    graph = frame(spark, source=source, target=target, weight=weight)
+    graph = frame(spark, source=np.int32(source), target=np.int32(target), weight=weight)
 
     paths = graphs.shortest_paths(graph, max_small_edges).collect()
     assert {(a, b): length for a, b, length in paths} == brute_force.shortest_paths(edges)

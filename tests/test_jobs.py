@@ -4,6 +4,7 @@ from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,6 +168,13 @@ def test_keyed_table_shows_only_finished_versions(spark, tmp_path):
         reopened.upsert(frame(spark, k=[4], v=[51]), version=3)
 
 
+def test_changes_take_the_types_of_the_table(spark, tmp_path):
+    narrow = frame(spark, k=pa.array([1], pa.int32()))
+    table = KeyedTable.open_or_create(str(tmp_path), narrow, ["k"])
+    table.upsert(frame(spark, k=pa.array([2], pa.int64())))
+    assert column(table.read(), "k") == [1, 2]
+
+
 def test_change_sets_are_folded_into_a_snapshot_now_and_then(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("curbline.sources.keyed_table.CHANGE_SETS_PER_SNAPSHOT", 2)
     table = KeyedTable.open_or_create(str(tmp_path), frame(spark, k=[0]), ["k"])
