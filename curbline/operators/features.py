@@ -6,10 +6,24 @@ from pyspark.sql import DataFrame
 
 from curbline.functions import clock, measures
 from curbline.functions.sql import computed, identifier
-from curbline.schemas import DROPOFF, PICKUP, STAGE_COLUMNS
+from curbline.schemas import DROPOFF, PICKUP, SOURCE_TYPES, STAGE_COLUMNS
 from curbline.settings import Rules, Tariff
 
 
+def conform_types(trips: DataFrame) -> DataFrame:
+    """Give the source columns their declared names and types, null where a value does not fit.
+
+    Use it after schema inference, where one bad field turns a whole column into text. Source
+    columns that the table lacks are added as nulls, and other columns stay as they are.
+    """
+    present = {name.lower() for name in trips.columns}
+    columns = {
+        name: f"try_cast({name if name in present else 'NULL'} AS {data_type})"
+        for name, data_type in SOURCE_TYPES.items()
+    }
+    return trips.withColumns(computed(**columns))
+
+
 def parse_timestamps(trips: DataFrame, rename: bool = True) -> DataFrame:
     """Read both times as wall-clock times, null where they cannot be read.
 

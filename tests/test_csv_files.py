@@ -4,10 +4,11 @@ from collections import Counter
 
 import pytest
 
+from curbline.operators import features
 from curbline.operators.csv_lines import name_matches, parse_trips, year_pattern
-from curbline.schemas import PICKUP
+from curbline.schemas import PICKUP, SOURCE_TYPES
 from curbline.sources.csv_files import MIN_SPLITS_SETTING, read_csv_lines, scan_csv
-from tests.support import MONDAY, column, frame
+from tests.support import MONDAY, column, frame, mapping
 
 
 def test_scan_csv_infers_types_and_skips_other_years(spark, tmp_path):
@@ -26,6 +27,13 @@ def test_scan_csv_infers_types_and_skips_other_years(spark, tmp_path):
     assert column(declared, "fare") == ["5", "7.5"]
 
 
+def test_a_column_that_inference_left_as_text_can_be_conformed(spark, tmp_path):
+    (tmp_path / "trips.csv").write_text("VendorID,Fare_Amount,tolls\n1,7.5,0\n2,n/a,6\n")
+    trips = features.conform_types(scan_csv(spark, str(tmp_path)))
+    assert dict(trips.dtypes) == {**SOURCE_TYPES, "tolls": "int"}
+    assert mapping(trips, "vendorid", "fare_amount") == {1: 7.5, 2: None}
+
+
 def test_scan_csv_keeps_times_with_a_zone_as_text(spark, tmp_path):
     (tmp_path / "trips.csv").write_text("local,zoned\n2020-06-15T10:00:00,2020-06-15T10:00:00Z\n")
     assert scan_csv(spark, str(tmp_path)).collect() == [(MONDAY, "2020-06-15T10:00:00Z")]
