@@ -33,7 +33,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder of <table>.parquet inputs"},
     "--csv": {"required": True, "help": "folder of headed CSV files"},
     "--codes": {"help": "folder with the code lists (default: the standard lists)"},
-    "--pattern": {"help": "names of the files to read (default: *<year>*.csv)"},
+    "--pattern": {"help": "glob of the files to read (default: *<year>*.csv)"},
     "--year": {"type": int, "default": Rules.year},
     "--min-fare": {"type": float, "default": Rules.min_fare},
     "--meter-miles": {"type": float, "default": Rules.meter_miles},
@@ -84,10 +84,8 @@ def clean(spark: SparkSession, args: Namespace) -> None:
 
 def clean_csv(spark: SparkSession, args: Namespace) -> None:
     """Stage, profile, audit and clean one year's CSV files."""
-    pattern = _pattern(args)
-    lines, codes = read_csv_lines(spark, args.csv, pattern), _codes(spark, args)
-    folders = args.staging, args.output
-    run = run_cleaning_job(lines, codes, pattern, args.year, *folders, _rules(args))
+    lines, codes = read_csv_lines(spark, args.csv, _pattern(args)), _codes(spark, args)
+    run = run_cleaning_job(lines, codes, "*", args.year, args.staging, args.output, _rules(args))
     for report in run.reports.values():
         report.show(truncate=False)
 
@@ -95,7 +93,7 @@ def clean_csv(spark: SparkSession, args: Namespace) -> None:
 def features(spark: SparkSession, args: Namespace) -> None:
     """Write the uncleaned CSV trips that began in a year, with basic features."""
     lines = read_csv_lines(spark, args.csv, _pattern(args))
-    publish(run_feature_job(lines, _pattern(args), args.year), args.output)
+    publish(run_feature_job(lines, "*", args.year), args.output)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:

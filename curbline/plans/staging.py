@@ -24,5 +24,5 @@ def quarantine_csv_lines(lines: DataFrame, pattern: str, quarantine_dir: str) ->
 def run_feature_job(lines: DataFrame, pattern: str, year: int) -> DataFrame:
     """Log the schema that was read, and return the year's uncleaned trips with basic features."""
     trips = csv_lines.parse_trips(lines, pattern)
-    log.info("Read %s with the schema\n%s", pattern, trips.schema.treeString())
+    log.info("Read the CSV files with the schema\n%s", trips.schema.treeString())
     return basic_trip_features(trips, year)

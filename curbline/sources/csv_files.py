@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 from curbline.distributed.lookups import computed_lookup
 from curbline.distributed.scratch import checkpoint
 from curbline.functions.sql import computed, identifier, named
+from curbline.sources.storage import Folder
 
 MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 BASE_NAME = "substring_index(file_name, '/', -1)"
@@ -30,12 +31,14 @@ def scan_csv(spark: SparkSession, glob: str, schema: StructType | str | None = N
 
 
 def read_csv_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The files in a folder as rows of ``line_id``, ``file_name``, ``line_no``, ``line_text``.
+    """A folder's matching files as rows of ``line_id``, ``file_name``, ``line_no``, ``line_text``.
 
     Large files are read in parallel. Numbering their lines needs Spark to split them the same way
     each time, which it does if ``spark.sql.files.minPartitionNum`` is set. Otherwise the splits
     vary with the number of executors, and the lines are first copied to a checkpoint.
     """
+    if not Folder(spark, folder).has(pattern):
+        raise FileNotFoundError(f"nothing in {folder} matches {pattern}")
     lines = with_line_ids(locate_lines(spark.read.text(folder, pathGlobFilter=pattern)))
     if spark.conf.get(MIN_SPLITS_SETTING, None) is None:
         lines = checkpoint(lines)

@@ -57,6 +57,14 @@ def test_other_jobs_on_csv_files(spark, csv_dir, tmp_path, command, table, n_row
     assert spark.read.parquet(f"{tmp_path}/out/{table}").count() == n_rows
 
 
+def test_a_pattern_that_matches_nothing_leaves_the_output_alone(spark, csv_dir, tmp_path):
+    job = ["features", "--csv", csv_dir, "--output", tmp_path / "out", "--pattern"]
+    run(*job, "trips_202[01]-{06,07}.csv")
+    with pytest.raises(FileNotFoundError):
+        run(*job, "*.tsv")
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 3
+
+
 def test_saved_query_and_stream_agree(spark, awkward_dir, tmp_path):
     run("save", "--query", "clean_trips", "--data", awkward_dir, "--output", tmp_path / "saved")
     run("stream", "--job", "clean", "--data", awkward_dir, "--output", tmp_path / "streamed")

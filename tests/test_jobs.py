@@ -16,9 +16,10 @@ from curbline.plans.cleaning import quarantine_rejected_trips, run_cleaning_job
 from curbline.plans.dashboard import refresh_dashboard
 from curbline.plans.monthly_load import MonthlyLoad, describe_partitions
 from curbline.plans.revisions import current_trips, merge_revisions, stage_trips
+from curbline.plans.staging import run_feature_job
 from curbline.queries import ingest as ingest_queries
 from curbline.queries.catalog import plain_sql
-from curbline.schemas import SOURCE_COLUMNS
+from curbline.schemas import PICKUP, SOURCE_COLUMNS
 from curbline.settings import Selection
 from curbline.sources.keyed_table import KeyedTable
 from curbline.sources.parquet import publish, write_clean
@@ -60,6 +61,12 @@ def test_cleaning_job_reports_and_replaces_its_earlier_output(spark, tables, awk
     assert column(run.reports["summary"], "column_name") == sorted(SOURCE_COLUMNS)
 
 
+def test_feature_job_reports_the_schema_it_read(tables, caplog):
+    with caplog.at_level("INFO", logger="curbline"):
+        run_feature_job(tables.read("trip_csv_lines"), "*2020*.csv", 2020)
+    assert f"{PICKUP}: timestamp_ntz" in caplog.text
+
+
 def test_publishing_replaces_all_partitions_whatever_the_session_says(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
