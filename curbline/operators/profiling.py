@@ -151,13 +151,11 @@ def approx_distinct_profile(
     Every month gets a HyperLogLog sketch per column, and their union gives the overall figure
     without a second pass. The default size has a standard error of 0.8%.
     """
-    hashed = "if({0} IS NULL, NULL, xxhash64({0}))"
-    months = _per_column(
-        raw.selectExpr("*", "trunc(file_month, 'MM') AS _month"),
-        columns,
-        {"n_values": "count({})", "sketch": f"hll_sketch_agg({hashed}, {log2_registers:d})"},
-        keys=["_month"],
-    )
+    hashes = {c: f"if({identifier(c)} IS NULL, NULL, xxhash64({identifier(c)}))" for c in columns}
+    # A generator keeps the hashing in compiled code; inside the sketches it would be interpreted.
+    hashed = raw.selectExpr(as_rows([{"_month": "trunc(file_month, 'MM')", **hashes}]))
+    figures = {"n_values": "count({})", "sketch": f"hll_sketch_agg({{}}, {log2_registers:d})"}
+    months = _per_column(hashed, columns, figures, keys=["_month"])
     period = clock.month_label("year(_month)", "month(_month)")
     estimate = "least(hll_sketch_estimate(hll_union_agg(sketch)), sum(n_values))"
     return (
