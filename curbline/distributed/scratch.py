@@ -37,5 +37,5 @@ def checkpoint(table: DataFrame) -> DataFrame:
 def spill(table: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, which is much faster to read back when large."""
     folder = new_folder(table.sparkSession, "spill")
-    table.write.parquet(folder)
+    table.write.parquet(folder, compression="zstd")
     return table.sparkSession.read.schema(table.schema).parquet(folder)
