@@ -29,7 +29,8 @@ class Level:
         keys: Sorted. The context's place in its level, times the alphabet's size, plus the symbol.
         counts: How often each sequence was seen.
         suffix: The place, in the level above, of each sequence without its first symbol.
-        probability: Of the symbol after the context, according to the longest state that fits.
+        frequency: Of the symbol after the longest state that fits the context, as observed.
+        probability: The same, smoothed.
         is_state: Per context, whether it passed the divergence test.
         escape: Per context, the factor on its suffix's probabilities for all symbols not listed.
     """
@@ -37,6 +38,7 @@ class Level:
     keys: np.ndarray
     counts: np.ndarray
     suffix: np.ndarray
+    frequency: np.ndarray
     probability: np.ndarray
     is_state: np.ndarray
     escape: np.ndarray
@@ -76,12 +78,13 @@ class SuffixTree:
         """The tree with one more level, given the sorted keys of its sequences and their counts.
 
         A context is retained if its count times the Kullback-Leibler divergence from its suffix
-        exceeds what its parameters cost by the Bayesian information criterion.
+        exceeds what its parameters cost by the Bayesian information criterion. The test uses
+        observed frequencies, or a context could pass merely by undoing its suffix's smoothing.
         """
         above = self.levels[-1]
         context, symbol = np.divmod(keys, len(self.alphabet))
         suffix = find_sorted(above.keys, above.suffix[context] * len(self.alphabet) + symbol)
-        expected, seen = above.probability[suffix], above.counts
+        expected, prior, seen = above.frequency[suffix], above.probability[suffix], above.counts
 
         def per_context(values: np.ndarray | None) -> np.ndarray:
             return np.bincount(context, values, len(seen))
@@ -93,10 +96,18 @@ class SuffixTree:
         cost = per_context(None) * math.log(self.alphabet.n_tokens) / 2
         is_state = (cost > 0) & (divergence > cost)
 
-        smoothed = (counts + _PRIOR_DRAWS * expected) / (seen[context] + _PRIOR_DRAWS)
-        escape = (n_rest / expected_rest + _PRIOR_DRAWS) / (seen + _PRIOR_DRAWS)
-        probability = np.where(is_state[context], smoothed, expected)
-        level = Level(keys, counts, suffix, probability, is_state, np.where(is_state, escape, 1))
+        smoothed = (counts + _PRIOR_DRAWS * prior) / (seen[context] + _PRIOR_DRAWS)
+        prior_rest = np.maximum(1 - per_context(prior), 1e-15)
+        escape = (n_rest / prior_rest + _PRIOR_DRAWS) / (seen + _PRIOR_DRAWS)
+        level = Level(
+            keys,
+            counts,
+            suffix,
+            frequency=np.where(is_state[context], counts / seen[context], expected),
+            probability=np.where(is_state[context], smoothed, prior),
+            is_state=is_state,
+            escape=np.where(is_state, escape, 1),
+        )
         return SuffixTree(self.alphabet, (*self.levels, level))
 
     def _extended(
@@ -128,6 +139,7 @@ def grow_tree(texts: DataFrame, alphabet: Alphabet, max_depth: int) -> SuffixTre
         keys=np.arange(len(alphabet)),
         counts=alphabet.symbol_counts(),
         suffix=np.zeros(len(alphabet), np.int64),
+        frequency=alphabet.symbol_counts() / max(alphabet.n_tokens, 1),
         probability=alphabet.probabilities(),
         is_state=np.array([True]),
         escape=np.ones(1),
