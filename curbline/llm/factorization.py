@@ -17,6 +17,8 @@ class Training:
         rank: The number of factors per feature. Zero makes the model additive.
         weight_penalty: What a unit of weight must save in log loss, over all examples together.
         factor_penalty: The same for half a squared factor.
+        dropout: How often a feature that is mostly seen in positive examples is hidden. That makes
+            each of them count on its own, though they tend to come in groups.
     """
 
     rank: int = 8
@@ -25,6 +27,7 @@ class Training:
     learning_rate: float = 0.1
     weight_penalty: float = 0.1
     factor_penalty: float = 2.0
+    dropout: float = 0.3
     seed: int = 0
 
 
@@ -48,7 +51,17 @@ class FactorizationMachine:
 def fit_machine(
     bits: np.ndarray, labels: np.ndarray, n_features: int, training: Training = Training()
 ) -> FactorizationMachine:
-    """Minimise the penalised log loss with Adam, given the examples as rows of packed bits."""
+    """Minimise the penalised log loss with Adam, given the examples as rows of packed bits.
+
+    A feature's penalties grow with the root of its count in the class that has less of it. That is
+    the size of its chance effects, so common, neutral features stay out unless they clearly matter.
+    """
+    negative, positive = (_column_sums(bits[labels == label])[:n_features] for label in (0, 1))
+    noise = np.sqrt(np.minimum(negative, positive), dtype=np.float32)
+    weight_penalty = (training.weight_penalty + noise) / max(len(labels), 1)
+    factor_penalty = (training.factor_penalty + noise) / max(len(labels), 1)
+    dropout = training.dropout * (positive > negative)
+
     draws = np.random.default_rng(training.seed)
     bias = np.array([np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))], np.float32)
     weights = np.zeros(n_features, np.float32)
@@ -58,21 +71,26 @@ def fit_machine(
     for step in range(training.n_steps if n_features else 0):
         batch = draws.choice(len(labels), min(training.batch_size, len(labels)), replace=False)
         x = np.unpackbits(bits[batch], axis=1, count=n_features).astype(np.float32)
+        x *= draws.random(n_features) >= dropout
         sums = x @ factors
         log_odds = bias + x @ (weights - np.square(factors).sum(1) / 2) + np.square(sums).sum(1) / 2
         error = ((_sigmoid(log_odds) - labels[batch]) / len(batch)).astype(np.float32)
         per_feature = error @ x
         gradients = (
             error.sum(),
-            per_feature + training.weight_penalty / len(labels) * np.sign(weights),
-            x.T @ (error[:, None] * sums)
-            + (training.factor_penalty / len(labels) - per_feature[:, None]) * factors,
+            per_feature + weight_penalty * np.sign(weights),
+            x.T @ (error[:, None] * sums) + (factor_penalty - per_feature)[:, None] * factors,
         )
         for optimiser, gradient in zip(optimisers, gradients):
             optimiser.descend(gradient, training.learning_rate * (1 - step / training.n_steps))
     return FactorizationMachine(float(bias[0]), weights.astype(float), factors.astype(float))
 
 
+def _column_sums(bits: np.ndarray) -> np.ndarray:
+    per_bit = [np.count_nonzero(bits & 128 >> bit, axis=0) for bit in range(8)]
+    return np.column_stack(per_bit).ravel()
+
+
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 

@@ -18,9 +18,9 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "Two Words",
-    "ÉCLAIR éclair İstanbul STRAẞE ΟΔΟΣ \U0001f600\U0001f600 no break here \x00 \x1c\x85",
+    "ÉCLAIR éclair İstanbul STRAẞE ΟΔΟΣ \U0001f600\U0001f600 no\u00a0break\u2003here \x00 \x1c\x85",
     "\n\nline between blanks\r\n\n",
-    "<|endoftext|> it's é J̌",
+    "<|endoftext|> it's e\u0301 J\u030c",
     "x" * 3000,
     "again " * 300,
 ]

@@ -70,7 +70,8 @@ def test_a_long_conversation_is_split_without_changing_its_text(scattered):
     split = format_conversations(table, turns_per_block=30, chars_per_part=1000)
 
     parts = rows(split, "conv_id", "block", "part", "text", "is_whole")
-    assert "".join(part[3] for part in parts) == "".join(t for _, t in rows(whole, "conv_id", "text"))
+    texts = (text for _, text in rows(whole, "conv_id", "text"))
+    assert "".join(part[3] for part in parts) == "".join(texts)
     assert len(parts) > 20 and [part[0] for part in parts if part[4]] == [8]
     assert rows(read_back(split)) == rows(read_back(whole))
 

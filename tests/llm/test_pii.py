@@ -36,7 +36,8 @@ def scores(text):
 
 def test_base_kinds_match_plain_regular_expressions(spark, tmp_path):
     draws = random.Random(1)
-    parts = [*"@.. -+_(1é\U0001f600\n", "a", "b.c", "256", "0007", "10.0.0.1", CARD, "+49 30 123456"]
+    parts = [*"@.. -+_(1é\U0001f600\n", "a", "b.c", "256", "0007", "10.0.0.1"]
+    parts += [CARD, "+49 30 123456"]
     texts = ["".join(draws.choices(parts, k=25)) for _ in range(600)]
     texts += [*ODD_TEXTS, "a@b.c_d@e.f", "a@b@c.d", "999.1.2.3.4", f"{CARD} 7"]
     found = queries.personal_data(spark, data_folder(tmp_path, documents=document_table(texts)))

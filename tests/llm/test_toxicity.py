@@ -1,5 +1,6 @@
 """Toxicity by held-out accuracy. The insults and the groups in these texts are made up."""
 
+import os
 import random
 
 import pyarrow as pa
@@ -47,10 +48,11 @@ def test_pairs_are_learned_that_no_additive_model_can_express(spark):
     assert accuracy(Training(rank=0)) < 0.65
 
 
-def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
-    folder = sample_dir.replace("sf0.01", "sf0.1")
+def test_held_out_accuracy_on_the_sample_corpus(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     scored = queries.toxicity_scores(spark, folder).where("held_out")
-    pairs = rows(scored.join(queries.read_table(spark, folder, "labels"), "doc_id"), "toxic", "predicted")
+    labels = queries.read_table(spark, folder, "labels")
+    pairs = rows(scored.join(labels, "doc_id"), "toxic", "predicted")
     caught, missed, false_alarms = (pairs.count(pair) for pair in [(1, 1), (1, 0), (0, 1)])
     assert caught > 3 * missed and caught > 15 * false_alarms
 

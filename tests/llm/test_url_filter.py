@@ -93,7 +93,8 @@ def test_likelihoods_match_witten_bell_smoothing_by_hand(spark):
             if seen.total() >= 3:
                 chance = (seen[padded[end]] + len(seen) * chance) / (seen.total() + len(seen))
         total += math.log(chance)
-    (found,) = fit_url_model(examples, max_order=2).rejected.log_likelihoods([padded[2:-1].encode()])
+    model = fit_url_model(examples, max_order=2)
+    (found,) = model.rejected.log_likelihoods([padded[2:-1].encode()])
     assert found == pytest.approx(total / (len(padded) - 2))
     assert 0 < len(fit_url_model(examples, max_grams=200).rejected.grams) <= 200
 
