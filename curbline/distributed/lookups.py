@@ -7,12 +7,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.distributed.scratch import checkpoint
+from curbline.distributed.scratch import checkpoint, measured_checkpoint
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 MAX_BROADCAST_VALUES = 4_000_000
 
-_N_HOT_KEYS = 200
+_HOT_SHARE_OF_PARTITION = 0.25
 _HOT_KEY_SAMPLE = 0.001
 
 
@@ -25,6 +25,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if int(str(size)) <= MAX_BROADCAST_BYTES else table
 
 
+def broadcast_if_few(table: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a table of known length for broadcast if it holds few values, and else for a shuffle.
+
+    Without the second mark, Spark would go by the size of its files, however well they compress.
+    """
+    few = n_rows * len(table.columns) <= MAX_BROADCAST_VALUES
+    return table.hint("broadcast" if few else "merge")
+
+
 def computed_lookup(table: DataFrame) -> DataFrame:
     """Compute a table of plain values now, and mark it for broadcast if it holds few of them.
 
@@ -41,6 +50,7 @@ def join_lookup(
     on: Sequence[str],
     how: str = "inner",
     values_per_row: int | None = None,
+    row_counts: str | None = None,
 ) -> DataFrame:
     """Join rows, of which any share may have one key, to a computed table that may grow with them.
 
@@ -50,11 +60,18 @@ def join_lookup(
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         values_per_row: The lookup's width, if it holds lists; otherwise its number of columns.
+        row_counts: A column of the lookup that tells how many of the rows have its key. It is not
+            joined on. Without it, finding the most frequent keys takes a pass over the rows.
     """
     lookup, on = checkpoint(lookup), list(on)
-    if _holds_few_values(lookup, values_per_row):
-        return rows.join(F.broadcast(lookup), on, how)
-    return _salted_join(rows, lookup, on, how)
+    values = lookup.drop(row_counts) if row_counts else lookup
+    if _holds_few_values(values, values_per_row):
+        return rows.join(F.broadcast(values), on, how)
+    if row_counts:
+        frequencies = lookup.select(*on, F.col(row_counts).alias("count"))
+    else:
+        frequencies = rows.select(*on).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*on).count()
+    return _salted_join(rows, values, on, how, frequencies)
 
 
 def equal_or_both_null(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
@@ -66,18 +83,21 @@ def _holds_few_values(table: DataFrame, values_per_row: int | None = None) -> bo
     return table.count() * (values_per_row or len(table.columns)) <= MAX_BROADCAST_VALUES
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, on: list[str], how: str, frequencies: DataFrame
+) -> DataFrame:
     """Give each hot key's rows many salts, and its lookup rows a copy for every salt.
 
-    A sample finds the hot keys. It only decides where rows are sent, never which rows come out.
+    Every key that would fill a quarter of a partition is hot, so there are at most four per
+    partition. The frequencies only decide where rows are sent, never which rows come out.
     """
-    sampled = rows.select(*on).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*on).count()
-    hottest = sampled.orderBy(F.desc("count")).limit(_N_HOT_KEYS).select(F.xxhash64(*on))
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Equal keys of different types hash differently, yet both sides must agree on what is hot.
-    typed_keys = [F.col(name).try_cast(dict(sampled.dtypes)[name]) for name in on]
-    is_hot = F.xxhash64(*typed_keys).isin([key for (key,) in hottest.collect()])
+    key_hash = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in rows.select(*on).dtypes))
+    frequencies, total = measured_checkpoint(frequencies, n="nvl(sum(count), 0)")
+    hottest = frequencies.where(F.col("count") > _HOT_SHARE_OF_PARTITION * total["n"] / n_salts)
+    is_hot = key_hash.isin([key for (key,) in hottest.select(key_hash).collect()])
 
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     own_salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
     copies = lookup.withColumn("_salt", every_salt).hint("merge")

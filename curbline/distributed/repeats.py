@@ -18,5 +18,6 @@ def rows_with_company(rows: DataFrame, key: str, also_near: Sequence[str] = ())
         also_near: Further hashes, or nulls, that a row claims without being found under them.
     """
     claims = rows.selectExpr(f"explode(array({', '.join([key, *also_near])})) AS _key")
-    shared = claims.dropna().groupBy("_key").count().where("count > 1").drop("count")
-    return join_lookup(rows.withColumns(computed(_key=key)), shared, ["_key"]).drop("_key")
+    shared = claims.dropna().groupBy("_key").count().where("count > 1")
+    keyed = rows.withColumns(computed(_key=key))
+    return join_lookup(keyed, shared, ["_key"], row_counts="count").drop("_key")

@@ -14,14 +14,18 @@ from curbline.functions.sql import computed, double, named
 
 
 def sample_at_most(
-    rows: DataFrame, size: int = 50_000, seed: int | None = None, key: str | None = None
+    rows: DataFrame,
+    size: int = 50_000,
+    seed: int | None = None,
+    key: str | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """All rows if there are at most ``size``; otherwise exactly ``size``, without replacement.
 
     Given a unique ``key`` column, the sample depends only on the keys and the seed, and not on
-    how the rows are partitioned.
+    how the rows are partitioned. They are counted first unless ``n_rows`` is given.
     """
-    n_rows = rows.count()
+    n_rows = rows.count() if n_rows is None else n_rows
     if n_rows <= size:
         return rows
     return (

@@ -3,7 +3,9 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from curbline.functions.sql import named
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,6 +36,12 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def measured_checkpoint(table: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """A :func:`checkpoint`, and aggregates over it that cost no pass of their own."""
+    observation = Observation()
+    return checkpoint(table.observe(observation, *named(**aggregates))), observation.get
+
+
 def spill(table: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, which is much faster to read back when large."""
     folder = new_folder(table.sparkSession, "spill")

@@ -62,9 +62,14 @@ def whole_minutes(seconds: str) -> str:
     return f"double(({seconds}) div 30 - ({seconds}) div 60)"
 
 
+def day_number(time: str) -> str:
+    """The number of whole days since 1970-01-01."""
+    return time_slot(to_seconds(time), DAY_SECONDS)
+
+
 def day_of(time: str) -> str:
     """The date. Like :func:`hour_of`, this is arithmetic where Spark would build a zoned time."""
-    return f"date_from_unix_date(int({time_slot(to_seconds(time), DAY_SECONDS)}))"
+    return f"date_from_unix_date(int({day_number(time)}))"
 
 
 def hour_of(time: str) -> str:

@@ -1,6 +1,6 @@
 """Helpers for writing Spark SQL expression text and handing it to the DataFrame API."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,6 +56,16 @@ def evaluated_once(expression: str) -> str:
     return f"explode(array({expression}))"
 
 
+def fingerprint(values: Sequence[str]) -> dict[str, str]:
+    """``hash_a`` and ``hash_b``: 128 bits that stand in for the values, with null equal to null.
+
+    Spark's hash skips nulls, so it is also told where they are.
+    """
+    nulls = " + ".join(f"if({value} IS NULL, {1 << n}L, 0L)" for n, value in enumerate(values))
+    seeds = {"hash_a": 1, "hash_b": 2}
+    return {name: f"xxhash64({seed}, {nulls}, {', '.join(values)})" for name, seed in seeds.items()}
+
+
 def named(**expressions: str) -> list[Column]:
     """Named columns for ``select``, ``groupBy`` and ``agg``."""
     return [F.expr(f"{text} AS {identifier(name)}") for name, text in expressions.items()]
