@@ -1,30 +1,22 @@
 """PageRank and shortest paths over rows of ``source``, ``target`` and a positive ``weight``.
 
-Nodes are integers. The edges are counted first: a graph small enough to broadcast is worked on as
-arrays, which saves one shuffle per step; a larger one stays partitioned and is iterated with joins.
+Nodes are integers. The edges are partitioned by source once, and each step joins the current state
+to them. The job that stores a step also measures how much it changed, which decides when to stop.
 """
 
-import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from curbline.distributed.kernels import shortest_from
-from curbline.distributed.scratch import checkpoint
+from curbline.distributed.scratch import checkpoint, measured_checkpoint
 from curbline.functions.sql import double, named
 
-MAX_SMALL_EDGES = 1_000_000
-_STEPS_PER_CHECKPOINT = 5
+_STEPS_REMEMBERED = 10
 
 
-def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_small_edges: int = MAX_SMALL_EDGES,
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """The long-run share of visits, ``score``, of each ``node`` under a random walk.
 
     With probability ``damping`` the walk follows an edge chosen by weight. Otherwise, or at a dead
@@ -33,87 +25,114 @@ def page_rank(
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
     outflow = edges.groupBy("source").agg(*named(outflow="sum(weight)"))
-    moves = checkpoint(
-        edges.join(outflow, "source").selectExpr(
-            "source", "target", f"{double(damping)} * weight / outflow AS weight"
-        )
+    chances = edges.join(outflow, "source").selectExpr(
+        "bigint(source)", "bigint(target)", f"{double(damping)} * weight / outflow AS chance"
     )
-    # Scores are proportional to the expected visits of one walk from every node, followed until
-    # it starts afresh. At most damping ** n of those visits come after the n-th step.
-    n_steps = math.ceil(math.log(tolerance / 2, damping))
-    if moves.count() <= max_small_edges:
-        return _walk_arrays(moves, n_steps)
-    return _walk_joins(moves, n_steps)
-
-
-def shortest_paths(edges: DataFrame, max_small_edges: int = MAX_SMALL_EDGES) -> DataFrame:
-    """The least total ``weight`` from each ``source`` to every other ``target`` it can reach."""
-    edges = checkpoint(edges.selectExpr("bigint(source)", "bigint(target)", "double(weight)"))
-    if edges.count() <= max_small_edges:
-        return _search_per_source(edges)
-    return _extend_by_joins(edges)
-
-
-def _as_arrays(edges: DataFrame) -> tuple[np.ndarray, ...]:
-    """A small graph's sorted nodes, its edges' ends as positions among them, and their weights."""
-    source, target, weight = (column.to_numpy() for column in edges.toArrow().columns)
-    nodes, positions = np.unique(np.concatenate([source, target]), return_inverse=True)
-    return nodes, *np.split(positions, 2), weight
-
-
-def _walk_arrays(moves: DataFrame, n_steps: int) -> DataFrame:
-    nodes, source, target, chance = _as_arrays(moves)
-    visits = np.ones(len(nodes))
-    for _ in range(n_steps):
-        visits = 1 + np.bincount(target, visits[source] * chance, len(nodes))
-    scores = pa.table({"node": nodes, "score": visits / visits.sum()})
-    return moves.sparkSession.createDataFrame(scores)
-
-
-def _walk_joins(moves: DataFrame, n_steps: int) -> DataFrame:
-    nodes = moves.selectExpr("explode(array(source, target)) AS source", "1D AS visits")
-    visits = starts = checkpoint(nodes.distinct())
-    for step in range(1, n_steps + 1):
-        arrivals = moves.join(visits, "source").selectExpr("target", "visits * weight")
-        visits = starts.union(arrivals).groupBy("source").agg(*named(visits="sum(visits)"))
-        if step % _STEPS_PER_CHECKPOINT == 0 or step == n_steps:
-            visits = checkpoint(visits)
-    total = visits.selectExpr("sum(visits)").scalar()
-    return visits.withColumn("total", total).selectExpr("source AS node", "visits / total AS score")
-
-
-def _search_per_source(edges: DataFrame) -> DataFrame:
-    """Broadcast the graph and share out the sources among the tasks."""
-    context = edges.sparkSession.sparkContext
-    graph = context.broadcast(_as_arrays(edges))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, *links = graph.value
-        for batch in batches:
-            for origin in np.searchsorted(nodes, batch["source"].to_numpy()):
-                best = shortest_from(origin, len(nodes), *links)
-                reached = np.isfinite(best) & (nodes != nodes[origin])
-                columns = [np.full(reached.sum(), nodes[origin]), nodes[reached], best[reached]]
-                yield pa.record_batch(columns, names=["source", "target", "weight"])
-
-    sources = edges.select("source").repartition(context.defaultParallelism, "source").distinct()
-    return sources.mapInArrow(search, "source bigint, target bigint, weight double")
-
-
-def _extend_by_joins(edges: DataFrame) -> DataFrame:
-    """Extend the paths that have just improved by one edge, until none improves."""
-    onward = edges.toDF("target", "beyond", "further")
-    paths = edges.where("source <> target").selectExpr("*", "true AS improved")
-    while not (frontier := paths.where("improved")).isEmpty():
-        longer = (
-            frontier.join(onward, "target")
-            .where("source <> beyond")
-            .selectExpr("source", "beyond AS target", "weight + further AS weight", "NULL AS known")
-        )
-        paths = checkpoint(
-            paths.selectExpr("source", "target", "weight", "weight AS known")
-            .union(longer)
-            .groupBy("source", "target")
-            .agg(*named(weight="min(weight)", improved="NOT (min(weight) <=> min(known))"))
-        )
-    return paths.drop("improved")
+    with _by_source(chances) as moves:
+        nodes = moves.selectExpr("explode(array(source, target)) AS source").distinct()
+        start = nodes.selectExpr("source", "array(0D) AS arrivals", "array(0D) AS changes")
+        visits, totals = measured_checkpoint(start, n_nodes="count(*)")
+        n_nodes, history = max(totals["n_nodes"], 1), _History(damping)
+        while True:
+            # A score is what arrived by edges, plus an even share of the walks that began afresh.
+            arrived, total = history.best_guess()
+            score = f"{arrived} + {double((1 - total) / n_nodes)}"
+            guesses = visits.selectExpr("*", f"{arrived} AS guess", f"{score} AS score")
+            visits, measures = measured_checkpoint(_walk(guesses, moves), **history.measures())
+            if 2 * measures["change"] / (1 - damping) <= tolerance:
+                return guesses.selectExpr("source AS node", "score")
+            history.record(measures)
+
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """The least total ``weight`` from each ``source`` to every other ``target`` it can reach.
+
+    Only the paths that have just improved are extended by an edge, until none improves.
+    """
+    legs = (
+        edges.where("source <> target")
+        .groupBy(*named(source="bigint(source)", target="bigint(target)"))
+        .agg(*named(weight="min(double(weight))"))
+    )
+    with _by_source(legs) as legs:
+        onward = legs.toDF("target", "beyond", "further")
+        paths, n_improved = legs.selectExpr("*", "true AS improved"), 1
+        while n_improved:
+            longer = (
+                paths.where("improved")
+                .join(onward.hint("shuffle_hash"), "target")
+                .where("source <> beyond")
+                .selectExpr("source", "beyond", "weight + further", "NULL")
+            )
+            paths, totals = measured_checkpoint(
+                paths.selectExpr("source", "target", "weight", "weight AS known")
+                .union(longer)
+                .groupBy("source", "target")
+                .agg(*named(weight="min(weight)", improved="NOT (min(weight) <=> min(known))")),
+                n_improved="count_if(improved)",
+            )
+            n_improved = totals["n_improved"]
+        return paths.drop("improved")
+
+
+def _walk(guesses: DataFrame, moves: DataFrame) -> DataFrame:
+    """Take one step, and put what arrives and how it differs from the guess first in their lists."""
+    scores = guesses.select("source", "score").hint("shuffle_hash")
+    sent = moves.join(scores, "source").selectExpr("target AS source", "score * chance AS flow")
+    inflow = sent.groupBy("source").agg(*named(flow="sum(flow)"))
+    return guesses.join(inflow.hint("shuffle_hash"), "source", "left").selectExpr(
+        "source",
+        f"slice(array_prepend(arrivals, nvl(flow, 0)), 1, {_STEPS_REMEMBERED}) AS arrivals",
+        f"slice(array_prepend(changes, nvl(flow, 0) - guess), 1, {_STEPS_REMEMBERED}) AS changes",
+    )
+
+
+class _History:
+    """Anderson acceleration: go on from the mix of recent steps whose changes cancel out best.
+
+    That takes a fraction of the plain number of steps, and needs only the changes' dot products.
+    If it ever falls behind what plain steps guarantee, only plain steps follow.
+    """
+
+    def __init__(self, damping: float) -> None:
+        self._damping, self._guaranteed_change = damping, 2.0
+        self._totals, self._products = [], np.zeros((0, 0))
+
+    def measures(self) -> dict[str, str]:
+        """The aggregates to :meth:`record` of the next step."""
+        products = (f"sum(changes[0] * get(changes, {age}))" for age in range(_STEPS_REMEMBERED))
+        return {
+            "total": "sum(arrivals[0])",
+            "change": "nvl(sum(abs(changes[0])), 0)",
+            **{f"product_{age}": product for age, product in enumerate(products)},
+        }
+
+    def record(self, measures: dict) -> None:
+        keeps_up = measures["change"] <= self._guaranteed_change
+        self._guaranteed_change *= self._damping * keeps_up
+        self._totals = [measures["total"], *self._totals][: _STEPS_REMEMBERED if keeps_up else 1]
+        n_steps = len(self._totals)
+        products = np.pad(self._products, (1, 0))[:n_steps, :n_steps]
+        products[0] = products[:, 0] = [measures[f"product_{age}"] for age in range(n_steps)]
+        self._products = products
+
+    def best_guess(self) -> tuple[str, float]:
+        """An expression for what arrives at a node in the long run, and its sum over all nodes."""
+        if not self._totals:
+            return "0D", 0.0
+        scale = np.diag(self._products) ** -0.5
+        correlations = self._products * np.outer(scale, scale) + 1e-13 * np.eye(len(scale))
+        shares = scale * np.linalg.solve(correlations, scale)
+        shares /= shares.sum()
+        mix = f"zip_with(arrivals, array({', '.join(map(double, shares))}), (a, b) -> a * b)"
+        return f"aggregate({mix}, 0D, (sum, term) -> sum + nvl(term, 0))", shares @ self._totals
+
+
+@contextmanager
+def _by_source(edges: DataFrame) -> Iterator[DataFrame]:
+    """The edges, cached in partitions by source. A lost partition comes back from a checkpoint."""
+    cached = checkpoint(edges).repartition("source").persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()

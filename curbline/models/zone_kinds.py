@@ -1,12 +1,10 @@
 """Kinds of zone, told apart by the hours of the day at which their trips begin."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from curbline.distributed.concurrency import map_concurrently
+from curbline.distributed.clustering import k_means
 from curbline.distributed.scratch import checkpoint
-from curbline.functions.sql import double, named
+from curbline.functions.sql import named
 
 _HOURS = range(24)
 
@@ -25,32 +23,8 @@ def hourly_profiles(clean: DataFrame, min_pickups: int = 30) -> DataFrame:
 
 
 def cluster_zone_profiles(
-    clean: DataFrame, n_clusters: int = 4, min_pickups: int = 30, restarts: int = 3
+    clean: DataFrame, n_clusters: int = 4, min_pickups: int = 30, restarts: int = 5
 ) -> DataFrame:
     """Each zone's k-means ``cluster`` and ``centre_distance``, from the best of a few starts."""
-    profiles = checkpoint(
-        hourly_profiles(clean, min_pickups).withColumn("features", array_to_vector("profile"))
-    )
-    # MLlib fails unless it has two different points to start from.
-    if profiles.select("profile").distinct().count() < 2:
-        return profiles.selectExpr("pulocationid", "n_pickups", "0 cluster", "0D centre_distance")
-
-    def fit(seed: int) -> KMeansModel:
-        search = KMeans(k=n_clusters, tol=0.0, maxIter=500, seed=seed, predictionCol="cluster")
-        return search.fit(profiles)
-
-    fits = map_concurrently(clean.sparkSession, fit, range(restarts))
-    model = max(fits, key=_quality)
-    centres = ", ".join(f"array({', '.join(map(double, c))})" for c in model.clusterCenters())
-    squares = f"zip_with(profile, array({centres})[cluster], (a, b) -> pow(a - b, 2))"
-    return model.transform(profiles).selectExpr(
-        "pulocationid",
-        "n_pickups",
-        "cluster",
-        f"sqrt(aggregate({squares}, 0D, (total, term) -> total + term)) AS centre_distance",
-    )
-
-
-def _quality(model: KMeansModel) -> tuple[int, float]:
-    """Better fits leave fewer clusters empty and, after that, have tighter ones."""
-    return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost
+    profiles = checkpoint(hourly_profiles(clean, min_pickups))
+    return k_means(profiles, "profile", n_clusters, restarts).drop("profile")

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from curbline.distributed import graphs, lookups, quantiles
+from curbline.distributed import clustering, graphs, lookups, quantiles
 from curbline.distributed.clipping import sigma_clip
 from curbline.distributed.components import connected_components
 from curbline.distributed.concurrency import map_concurrently
@@ -74,16 +74,34 @@ def test_components_of_no_edges(spark):
     assert connected_components(edges).collect() == []
 
 
-@pytest.mark.parametrize("max_small_edges", [0, 1000], ids=["joins", "arrays"])
-def test_graph_algorithms_on_either_side_of_the_size_check(spark, max_small_edges):
+def test_graph_algorithms_with_a_hub_loops_dead_ends_and_a_long_way_round(spark, rng):
     edges = [(1, 2, 5), (2, 3, 1), (1, 3, 9), (3, 1, 2), (3, 4, 1), (2, 2, 3), (8, 9, 1)]
+    edges += [(n, n + 1, 1) for n in range(10, 18)] + [(n, 10, 50) for n in range(11, 60)]
+    edges += [(10, n, int(rng.integers(20, 99))) for n in range(12, 200)]
     source, target, weight = zip(*edges)
     graph = frame(spark, source=np.int32(source), target=np.int32(target), weight=weight)
 
-    paths = graphs.shortest_paths(graph, max_small_edges).collect()
+    paths = graphs.shortest_paths(graph).collect()
     assert {(a, b): length for a, b, length in paths} == brute_force.shortest_paths(edges)
-    scores = mapping(graphs.page_rank(graph, 0.3, 1e-5, max_small_edges), "node", "score")
-    assert scores == pytest.approx(brute_force.page_rank(edges, 0.3), abs=1e-5)
+    scores = mapping(graphs.page_rank(graph, tolerance=1e-7), "node", "score")
+    assert scores == pytest.approx(brute_force.page_rank(edges, 0.85), abs=1e-6)
+    assert graphs.page_rank(graph.limit(0)).isEmpty()
+    assert graphs.shortest_paths(graph.limit(0)).isEmpty()
+
+
+def test_page_rank_stops_as_soon_as_nothing_changes(spark, monkeypatch):
+    stored = Mock(wraps=graphs.measured_checkpoint)
+    monkeypatch.setattr(graphs, "measured_checkpoint", stored)
+    ring = frame(spark, source=[0, 1, 2, 3], target=[1, 2, 3, 0], weight=[1] * 4)
+    assert column(graphs.page_rank(ring), "score") == pytest.approx([0.25] * 4)
+    assert stored.call_count == 3
+
+
+def test_k_means_refills_a_cluster_that_has_run_empty(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_seeds", lambda *_: [[[0.0], [-50.0], [-90.0]]])
+    points = frame(spark, id=range(5), x=[[0.0], [2.0], [40.0], [42.0], [100.0]])
+    found = clustering.k_means(points, "x", n_clusters=3, n_starts=1)
+    assert mapping(found, "id", "centre_distance") == {0: 1, 1: 1, 2: 1, 3: 1, 4: 0}
 
 
 @pytest.mark.parametrize("resolution", [2, 65_536])
