@@ -2,11 +2,14 @@
 
 A forecast is the city's recent weekly level, times the zone's share of it, times the weekday's part
 of the zone's week. Busy zones speak for themselves; quiet ones lean on their long-run share and on
-the city's weekly rhythm, since their own recent counts are mostly chance.
+the city's weekly rhythm, since their own recent counts are mostly chance. How recent "recent" is
+gets decided by a backtest within the history: shorter after a shock, longer in steady times.
 """
 
+import math
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 
 from curbline.distributed.scratch import checkpoint
@@ -14,7 +17,8 @@ from curbline.functions import clock
 from curbline.functions.sql import computed, double, named
 
 # A week's weight halves with every so many weeks of age.
-_LEVEL_HALF_LIFE = 1.5
+_LEVEL_HALF_LIVES = (0.1, 0.25, 0.5, 1, 2, 4, 8)
+_BACKTEST_HALF_LIFE = 4
 _HABIT_HALF_LIFE = 12
 # A zone's own figures count for half once they rest on this many weighted pickups. Zones differ
 # far more in their weekly rhythm than in their growth, so a rhythm is believed much sooner.
@@ -44,25 +48,43 @@ def forecast_zone_demand(
         computed(weeks_ago=f"datediff({end}, pu_date) div 7")
     )
     n_days = (last_day - first_day).days + 1
+    half_life = _best_half_life(history, n_days // 7, math.ceil(horizon / 7))
+    counts = _weighted_counts(half_life)
     coming_days = clock.each_day(last_day + timedelta(1), last_day + timedelta(horizon))
     return (
         history.groupBy("pulocationid")
-        .agg(*_weighted_counts())
-        .withColumn("city", history.agg(*_weighted_counts()).selectExpr("struct(*)").scalar())
+        .agg(*counts)
+        .withColumn("city", history.agg(*counts).selectExpr("struct(*)").scalar())
         .selectExpr("*", f"{coming_days} AS pu_date")
         .join(daily.where(f"pu_date > {end}"), ["pulocationid", "pu_date"], "left")
         .selectExpr(
             "pulocationid",
             "pu_date",
             "coalesce(n_pickups, 0) AS n_pickups",
-            f"{_expected_pickups(n_days)} AS forecast",
+            f"{_expected_pickups(n_days, half_life)} AS forecast",
         )
     )
 
 
-def _expected_pickups(n_days: int) -> str:
+def _best_half_life(history: DataFrame, n_weeks: int, weeks_ahead: int) -> float:
+    """The memory with which the city's past weeks, lately above all, were best foreseen."""
+    totals = dict(history.groupBy("weeks_ago").sum("n_pickups").collect())
+    weeks = np.array([totals.get(age, 0) for age in range(n_weeks)], float)
+
+    def error(half_life: float, origin: int) -> float:
+        level = np.average(weeks[origin:], weights=0.5 ** (np.arange(n_weeks - origin) / half_life))
+        return np.mean((weeks[max(origin - weeks_ahead, 0) : origin] - level) ** 2)
+
+    def backtest(half_life: float) -> float:
+        origins = range(1, n_weeks)
+        return sum(error(half_life, age) * 0.5 ** (age / _BACKTEST_HALF_LIFE) for age in origins)
+
+    return min(_LEVEL_HALF_LIVES, key=backtest)
+
+
+def _expected_pickups(n_days: int, half_life: float) -> str:
     """The forecast for ``pu_date``, from the zone's and the city's counts over so many days."""
-    weighted_weeks = sum(0.5 ** (age // 7 / _LEVEL_HALF_LIFE) for age in range(n_days)) / 7
+    weighted_weeks = sum(0.5 ** (age // 7 / half_life) for age in range(n_days)) / 7
     usual_level = "city.level * habit / city.habit"
     growth = f"(level + {_TRUST_LEVEL}) / ({usual_level} + {_TRUST_LEVEL})"
     borrowed = f"{_TRUST_RHYTHM} * city.rhythm[weekday(pu_date)] / city.habit"
@@ -70,12 +92,12 @@ def _expected_pickups(n_days: int) -> str:
     return f"{usual_level} * {growth} / {double(weighted_weeks)} * {day_share}"
 
 
-def _weighted_counts() -> list[Column]:
+def _weighted_counts(half_life: float) -> list[Column]:
     """Pickups with a short memory (``level``) and a long one, in all and per weekday."""
     habit = f"n_pickups * pow(0.5, weeks_ago / {_HABIT_HALF_LIFE})"
     per_weekday = ", ".join(f"sum(if(weekday(pu_date) = {day}, {habit}, 0))" for day in range(7))
     return named(
-        level=f"sum(n_pickups * pow(0.5, weeks_ago / {double(_LEVEL_HALF_LIFE)}))",
+        level=f"sum(n_pickups * pow(0.5, weeks_ago / {double(half_life)}))",
         habit=f"sum({habit})",
         rhythm=f"array({per_weekday})",
     )

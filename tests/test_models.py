@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -17,7 +17,7 @@ from curbline.models.zone_kinds import cluster_zone_profiles
 from curbline.operators.cleaning import enriched_trips
 from curbline.queries import models, shared
 from curbline.schemas import PICKUP
-from tests.support import MONDAY, assert_same_rows, column, later, trip, trip_frame
+from tests.support import MONDAY, assert_same_rows, column, frame, later, trip, trip_frame
 
 
 @pytest.fixture(scope="module")
@@ -74,24 +74,31 @@ def test_card_chances_beat_the_card_share(spark, sample_dir):
     assert error < 0.55 * ((share - checked.paid_by_card) ** 2).mean()
 
 
-def test_forecast_beats_repeating_the_last_week(spark, sample_dir, trips):
+@pytest.mark.parametrize(
+    ("last_day", "most_error"),
+    [("2020-03-31", 1), ("2020-06-30", 0.75), ("2020-09-30", 0.75), ("2020-11-30", 0.75)],
+)
+def test_forecast_beats_repeating_the_last_week(spark, sample_dir, trips, last_day, most_error):
     counts = Counter(zip(trips.pulocationid, map(date.fromisoformat, trips.pu_date)))
-    zones = trips[trips.pu_date.between("2020-01-01", "2020-11-30")].pulocationid
-    rows = models.forecast_zone_demand(spark, sample_dir).collect()
+    zones = trips[trips.pu_date.between("2020-01-01", last_day)].pulocationid
+    last_day = date.fromisoformat(last_day)
+    rows = forecast_zone_demand(shared.clean(spark, sample_dir), last_day=last_day).collect()
 
     assert len(rows) == 14 * zones.nunique()
     error = naive_error = 0
     for zone, day, n_pickups, forecast in rows:
         assert n_pickups == counts[zone, day] and forecast >= 0
         error += (forecast - n_pickups) ** 2
-        naive_error += (counts[zone, date(2020, 11, 24 + (day.day - 1) % 7)] - n_pickups) ** 2
-    assert error < 0.75 * naive_error
+        same_weekday = last_day - timedelta((last_day - day).days % 7)
+        naive_error += (counts[zone, same_weekday] - n_pickups) ** 2
+    assert error < most_error * naive_error
 
 
 def test_forecast_does_not_look_ahead(spark, awkward_dir):
     clean = shared.clean(spark, awkward_dir)
     blind = forecast_zone_demand(clean.where("pu_date <= '2020-11-30'"))
-    assert_same_rows(forecast_zone_demand(clean).drop("n_pickups"), blind.drop("n_pickups"))
+    seeing = models.forecast_zone_demand(spark, awkward_dir)
+    assert_same_rows(seeing.drop("n_pickups"), blind.drop("n_pickups"))
 
 
 def test_zones_lie_nearest_to_their_own_cluster(spark, sample_dir, trips):
@@ -117,6 +124,16 @@ def test_as_many_clusters_are_used_as_the_profiles_allow(spark, codes, hours):
     assert column(found, "centre_distance") == [0] * len(hours)
 
 
+def test_four_profiles_make_four_clusters_however_alike_they_are(spark):
+    pickups = [(zone, 10) for zone in range(20)] * 30 + [(20, 15)] * 30
+    pickups += [(21, 10)] * 99 + [(21, 11)] + [(22, 10)] * 9999 + [(22, 12)]
+    zones, hours = zip(*pickups)
+    found = cluster_zone_profiles(frame(spark, pulocationid=zones, pu_hour=hours))
+    assert sorted(Counter(column(found, "cluster")).values()) == [1, 1, 1, 20]
+    assert column(found, "centre_distance") == [0] * 23
+    assert cluster_zone_profiles(frame(spark, pulocationid=[1], pu_hour=[1])).isEmpty()
+
+
 def test_planted_anomalies_rank_first_for_the_right_reason(spark, codes):
     def ordinary(noise):
         miles, seconds, fare, surcharge = np.exp(noise) * (3, 900, 12, 1.2)
