@@ -1,6 +1,10 @@
 """Parquet tables: the staged copy of a delivery, the clean table and published reports."""
 
+import posixpath
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime, timezone
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,17 +34,36 @@ def scan_parquet(
 def publish(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table as Parquet in place of any earlier copy, and return the written rows.
 
-    A path that holds something other than a table is refused, so a typing error cannot wipe it.
+    An earlier copy stays as it is until the new one is complete, so a failed write loses nothing
+    and a table may be computed from its own earlier copy. That copy is then moved to a
+    :func:`history_folder`; nothing is deleted. A path that holds anything but a table is refused.
     """
-    target = Folder(table.sparkSession, path)
-    if target.is_file() or (target.has("[^_.]*") and not target.has("{part-*,*=*}")):
+    spark, target = table.sparkSession, Folder(table.sparkSession, path)
+    writer = table.write.partitionBy(*partition_by)
+    if not target.exists():
+        writer.parquet(path)
+    elif _holds_table(spark, target):
+        history = history_folder(target.path)
+        writer.parquet(f"{history}-draft")
+        target.move_to(history)
+        try:
+            Folder(spark, f"{history}-draft").move_to(path)
+        finally:
+            if not target.exists():
+                Folder(spark, history).move_to(path)
+    else:
         raise FileExistsError(f"{path} holds something other than an earlier copy of a table")
-    writer = table.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
-    written = scan_parquet(table.sparkSession, path, table.schema)
+    written = scan_parquet(spark, path, table.schema)
     return written.select(*table.columns) if partition_by else written
 
 
+def history_folder(path: str) -> str:
+    """A new place for what a path now holds: ``.<name>.history/<time>`` beside it, hidden."""
+    parent, name = posixpath.split(path)
+    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return posixpath.join(parent, f".{name}.history", stamp)
+
+
 def publish_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """:func:`publish` several tables side by side, each in a subfolder of its name."""
     spark = next(iter(tables.values())).sparkSession
@@ -56,3 +79,18 @@ def stage_parquet(raw: DataFrame, path: str) -> DataFrame:
 def write_clean(clean: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Publish the clean table, refusing one that lacks a column which reports rely on."""
     return publish(require_columns(clean, CLEAN_COLUMNS, "the clean table"), path, partition_by)
+
+
+def _holds_table(spark: SparkSession, folder: Folder) -> bool:
+    """Whether a folder is empty, or has only Spark's Parquet files or one column's partitions."""
+    if folder.is_file():
+        return False
+    names = folder.find("[^_.]*")
+    if not names:
+        return folder.has("_{SUCCESS,temporary}") or not folder.has("*")
+    if all(fnmatchcase(name, "part-*.parquet") for name in names):
+        return True
+    column = names[0].partition("=")[0]
+    is_partitioned = all(name.startswith(f"{column}=") for name in names)
+    ends = (Folder(spark, f"{folder.path}/{name}") for name in {names[0], names[-1]})
+    return is_partitioned and all(_holds_table(spark, end) for end in ends)

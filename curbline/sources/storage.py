@@ -1,6 +1,8 @@
 """Small metadata operations on whichever file system a path names (local, HDFS, object store)."""
 
+import posixpath
 import re
+import uuid
 from contextlib import closing
 
 from py4j.java_collections import JavaArray
@@ -19,6 +21,10 @@ class Folder:
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._to_path(self.path).getFileSystem(configuration)
 
+    def exists(self) -> bool:
+        """Whether there is anything at the path."""
+        return self._files.exists(self._to_path(self.path))
+
     def is_file(self) -> bool:
         """Whether the path names a file rather than a folder."""
         return self._files.isFile(self._to_path(self.path))
@@ -42,11 +48,28 @@ class Folder:
         with closing(self._files.create(self._to_path(f"{self.path}/{name}"), True)) as stream:
             stream.write(bytearray(text.encode()))
 
+    def create_text(self, name: str, text: str) -> None:
+        """Create a new text file that appears whole or not at all."""
+        draft = posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}")
+        self.write_text(draft, text)
+        self._rename(f"{self.path}/{draft}", f"{self.path}/{name}")
+
+    def move_to(self, path: str) -> None:
+        """Rename the folder to a path that is not taken."""
+        self._files.mkdirs(self._to_path(path).getParent())
+        self._rename(self.path, path)
+
     def read_text(self, name: str) -> str:
         """The content of a short text file."""
         with closing(self._files.open(self._to_path(f"{self.path}/{name}"))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def _rename(self, old: str, new: str) -> None:
+        if self._files.exists(self._to_path(new)):
+            raise FileExistsError(f"{new} already exists")
+        if not self._files.rename(self._to_path(old), self._to_path(new)):
+            raise OSError(f"could not rename {old} to {new}")
+
     def _glob(self, pattern: str) -> JavaArray | None:
         literal_path = _GLOB_CHARACTER.sub(r"\\\g<0>", self.path)
         return self._files.globStatus(self._to_path(f"{literal_path}/{pattern}"))
