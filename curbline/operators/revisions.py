@@ -16,6 +16,8 @@ from curbline.settings import Rules, Selection
 from curbline.sources.codes import CodeLists
 
 REVISION_COLUMNS = ("revised_at", "revision_id", "withdrawn", *SOURCE_COLUMNS)
+# Revised tables are stored in ranges of so many ids, about half a gigabyte each.
+TRIPS_PER_PART = 2**24
 
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:

@@ -8,13 +8,18 @@ a zone is, its window then holds no more than one row per slot of the calendar.
 from pyspark.sql import DataFrame
 
 from curbline.distributed.lookups import join_lookup
-from curbline.distributed.scratch import checkpoint
 from curbline.functions import clock
 from curbline.functions.sql import computed, named
 from curbline.schemas import PICKUP
 
 MAX_PAUSE_SECONDS = 600
-SPELL_KEY = ("pulocationid", "spell_start")
+SPELL_KEY = ("pulocationid", "spell_start", "spell_end")
+
+# Where a spell is filed: under its day, or else with the few that run past a midnight. A zone has
+# at most one of those per day, and they may be of any length.
+_OVERNIGHT = -(2**31)
+_START_DAY, _END_DAY = clock.day_number("spell_start"), clock.day_number("spell_end")
+SPELL_DAY = f"if({_START_DAY} = {_END_DAY}, {_START_DAY}, {_OVERNIGHT})"
 
 
 def spell_pieces(clean: DataFrame, max_pause: int = MAX_PAUSE_SECONDS) -> DataFrame:
@@ -30,36 +35,44 @@ def spell_pieces(clean: DataFrame, max_pause: int = MAX_PAUSE_SECONDS) -> DataFr
 
 def zone_busy_spells(clean: DataFrame, max_pause: int = MAX_PAUSE_SECONDS) -> DataFrame:
     """Every zone's spells. A pause of more than ``max_pause`` seconds begins a new one."""
-    return _combine(_link(spell_pieces(clean, max_pause), max_pause))
+    return (
+        _link(spell_pieces(clean, max_pause), max_pause)
+        .groupBy("pulocationid", *named(spell_start="whole_start"))
+        .agg(*named(spell_end="max(spell_end)", n_pickups="sum(n_pickups)"))
+    )
+
+
+def days_in_reach(pieces: DataFrame, max_pause: int = MAX_PAUSE_SECONDS) -> DataFrame:
+    """Each zone and ``day`` under which a spell that the pieces can touch would be filed."""
+    pause = f"INTERVAL '{max_pause:d}' SECOND"
+    first, last = map(clock.day_number, [f"spell_start - {pause}", f"spell_end + {pause}"])
+    days = f"explode(array_append(sequence({first}, {last}), {_OVERNIGHT}L)) AS day"
+    return pieces.selectExpr("pulocationid", days).distinct()
 
 
 def spell_changes(
-    known: DataFrame, arrivals: DataFrame, max_pause: int = MAX_PAUSE_SECONDS
+    known: DataFrame, pieces: DataFrame, max_pause: int = MAX_PAUSE_SECONDS
 ) -> DataFrame:
-    """What newly arrived trips, of any age, change in a table of known spells.
+    """What the :func:`spell_pieces` of new trips, of any age, change in a table of known spells.
 
-    Returns the spells that are new or have grown. Known spells that were absorbed by an earlier
-    start come back with ``n_pickups`` 0.
+    Returns the spells that are new or have grown, and with ``n_pickups`` 0 those that they replace.
     """
-    pieces = checkpoint(spell_pieces(arrivals, max_pause))
-    pause = f"INTERVAL '{max_pause:d}' SECOND"
-    reach = pieces.groupBy("pulocationid").agg(
-        *named(earliest=f"min(spell_start) - {pause}", latest=f"max(spell_end) + {pause}")
-    )
-    nearby = (
-        join_lookup(known, reach, ["pulocationid"])
-        .where("spell_end >= earliest AND spell_start <= latest")
-        .selectExpr(*pieces.columns, "false AS is_new")
-    )
-    linked = _link(nearby.unionByName(pieces.selectExpr("*", "true AS is_new")), max_pause)
-
-    adds_to_whole = "struct(whole_start, n_pickups, is_new AS changed)"
-    vacates_own_start = "struct(spell_start AS whole_start, 0L AS n_pickups, true AS changed)"
-    n_effects = "if(NOT is_new AND spell_start > whole_start, 2, 1)"
-    effects = f"inline(slice(array({adds_to_whole}, {vacates_own_start}), 1, {n_effects}))"
+    filed = known.withColumns(computed(day=SPELL_DAY))
+    nearby = join_lookup(filed, days_in_reach(pieces, max_pause), ["pulocationid", "day"])
+    nearby = nearby.selectExpr(*pieces.columns, "false AS is_new")
+    whole_end = "max(spell_end) OVER (PARTITION BY pulocationid, whole_start)"
+
+    whole = "whole_start AS spell_start, whole_end AS spell_end"
+    adds_to_whole = f"struct({whole}, n_pickups, is_new AS changed)"
+    is_replaced = "struct(spell_start, spell_end, 0L AS n_pickups, true AS changed)"
+    n_effects = "if(is_new OR (spell_start = whole_start AND spell_end = whole_end), 1, 2)"
+    effects = f"inline(slice(array({adds_to_whole}, {is_replaced}), 1, {n_effects}))"
     return (
-        linked.selectExpr("pulocationid", "spell_end", effects)
-        .transform(_combine, changed="bool_or(changed)")
+        _link(nearby.unionByName(pieces.selectExpr("*", "true AS is_new")), max_pause)
+        .withColumns(computed(whole_end=whole_end))
+        .selectExpr("pulocationid", effects)
+        .groupBy(*SPELL_KEY)
+        .agg(*named(n_pickups="sum(n_pickups)", changed="bool_or(changed)"))
         .where("changed")
         .drop("changed")
     )
@@ -73,9 +86,3 @@ def _link(pieces: DataFrame, max_pause: int) -> DataFrame:
     return pieces.withColumns(
         computed(busy_until=f"max(spell_end) OVER ({in_order} 1 PRECEDING)")
     ).withColumns(computed(whole_start=f"max({own_start}) OVER ({in_order} CURRENT ROW)"))
-
-
-def _combine(linked: DataFrame, **further: str) -> DataFrame:
-    return linked.groupBy("pulocationid", *named(spell_start="whole_start")).agg(
-        *named(spell_end="max(spell_end)", n_pickups="sum(n_pickups)", **further)
-    )

@@ -7,7 +7,7 @@ revision that arrives in a later merge can thus be recognised and ignored.
 from pyspark.sql import DataFrame
 
 from curbline.functions.sql import named
-from curbline.operators.revisions import winning_revisions
+from curbline.operators.revisions import TRIPS_PER_PART, winning_revisions
 from curbline.schemas import SOURCE_COLUMNS
 from curbline.sources.keyed_table import KeyedTable
 
@@ -18,15 +18,16 @@ UNREVISED = {
 }
 
 
-def stage_trips(raw: DataFrame, table_dir: str) -> KeyedTable:
+def stage_trips(raw: DataFrame, table_dir: str, trips_per_part: int = TRIPS_PER_PART) -> KeyedTable:
     """Open the staged table, first writing it from ``raw`` if it does not exist."""
     rows = raw.select("trip_id", *named(**UNREVISED), *SOURCE_COLUMNS)
-    return KeyedTable.open_or_create(table_dir, rows, ["trip_id"])
+    by_id_range = f"trip_id DIV {trips_per_part:d}"
+    return KeyedTable.open_or_create(table_dir, rows, ["trip_id"], by_id_range)
 
 
 def merge_revisions(table: KeyedTable, revisions: DataFrame) -> None:
     """Update, insert and withdraw trips in one step that either happens in full or not at all."""
-    applied = table.read().where("revision_id IS NOT NULL")
+    applied = table.read(table.parts_of(revisions)).where("revision_id IS NOT NULL")
     standing = applied.selectExpr("trip_id", "struct(revised_at, revision_id) AS standing")
     table.upsert(
         winning_revisions(revisions)

@@ -18,7 +18,7 @@ def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "distinct")
     arrivals = Tables(spark, data_dir).stream("raw_trips")
     ingest.stream_dedupe_trips(arrivals, folder).awaitTermination()
-    return ingest.read_distinct_trips(spark, folder).drop("pickup_day")
+    return ingest.read_distinct_trips(spark, folder)
 
 
 def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,30 @@
 """Upserts and deletions on plain Parquet, for tables that are kept current by key."""
 
 import json
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from curbline.distributed.lookups import broadcast_if_small, equal_or_both_null
+from curbline.distributed.lookups import broadcast_if_few, equal_or_both_null
 from curbline.functions.sql import computed, identifier
 from curbline.sources.storage import Folder
 
-CHANGE_SETS_PER_SNAPSHOT = 50
+CHANGE_SETS_PER_SNAPSHOT = 16
 _DEFINITION = "_table.json"
-_CREATED = "_finished/table"
+_LATEST = "_latest"
 
 
 class KeyedTable:
-    """A folder that holds a snapshot of a table and the numbered change sets made since.
+    """A table in parts, each of which is a snapshot and the change sets made to it since.
 
-    A change costs a write of the changed rows only; :meth:`read` lays them over the snapshot, and
-    now and then they are folded into a new one. Each write goes to a subfolder of its own and
-    counts only once its marker exists, so readers never see half of it and a stopped writer can
-    simply try again. There must be one writer at a time.
+    A change costs a write of the changed rows only. :meth:`read` lays them over the snapshots of
+    just their parts, and now and then one part's changes are folded into a new snapshot of it.
+
+    Each write goes to a subfolder of its own, and counts only once the manifest of its version
+    exists. So readers never see half of it, and a stopped writer can simply try again. There must
+    be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -29,91 +32,165 @@ class KeyedTable:
         self._spark = spark
         self.path = path
         self._folder = Folder(spark, path)
-        if not self._folder.has(_CREATED):
+        if not self._folder.has(_manifest_name(0)):
             raise FileNotFoundError(f"there is no keyed table at {path}")
         definition = json.loads(self._folder.read_text(_DEFINITION))
         self.schema = StructType.fromJson(definition["schema"])
-        self.keys = definition["keys"]
+        self.keys, self.part_by = definition["keys"], definition["part_by"]
         marks = StructType().add("_version", "long").add("_deleted", "boolean")
         self._change_schema = StructType([*self.schema, *marks]).toNullable()
 
     @classmethod
-    def open_or_create(cls, path: str, rows: DataFrame, keys: Sequence[str]) -> "KeyedTable":
+    def open_or_create(
+        cls, path: str, rows: DataFrame, keys: Sequence[str], part_by: str = "0"
+    ) -> "KeyedTable":
         """Open the table, first creating it from ``rows`` as version 0 if it does not exist.
 
-        A streaming DataFrame only lends its schema to a table that starts out empty.
+        Args:
+            rows: A streaming DataFrame only lends its schema to a table that starts out empty.
+            part_by: An integer expression over the keys, never null. Rows that tend to change
+                together should share a part.
         """
         folder = Folder(rows.sparkSession, path)
-        if not folder.has(_CREATED):
-            definition = {"schema": rows.schema.jsonValue(), "keys": list(keys)}
+        if not folder.has(_manifest_name(0)):
+            definition = {"schema": rows.schema.jsonValue(), "keys": list(keys), "part_by": part_by}
             folder.write_text(_DEFINITION, json.dumps(definition))
-            if not rows.isStreaming:
-                _commit(rows, folder, "snapshot-0")
-            folder.write_text(_CREATED)
+            parts = {} if rows.isStreaming else _write_snapshots(_parted(rows, part_by), folder, 0)
+            _commit(folder, {"version": 0, "parts": parts, "last_batch": None})
         table = cls(rows.sparkSession, path)
-        if (table.schema.names, table.keys) != (rows.columns, list(keys)):
-            raise ValueError(f"{path} holds a table with other columns or keys")
+        if (table.schema.names, table.keys, table.part_by) != (rows.columns, list(keys), part_by):
+            raise ValueError(f"{path} holds a table with other columns or keys, or in other parts")
         return table
 
     @property
     def version(self) -> int:
-        """The number of the latest finished change set, or 0."""
-        return max(self._versions("changes"), default=0)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table's rows, now or as they were after an earlier version."""
-        base = max(self._versions("snapshot", version), default=None)
-        pending = [n for n in self._versions("changes", version) if n > (base or 0)]
-        snapshot = self._scan("snapshot", [] if base is None else [base], self.schema)
-        if not pending:
-            return snapshot
-
-        changes = latest = self._scan("changes", pending, self._change_schema)
-        if len(pending) > 1:
+        """The number of finished writes since the table was created."""
+        hint = self._folder.read_text(_LATEST) if self._folder.has(_LATEST) else ""
+        version = int(hint or 0)
+        while self._folder.has(_manifest_name(version + 1)):
+            version += 1
+        return version
+
+    @property
+    def last_batch(self) -> Mapping | None:
+        """The ``batch`` of the latest upsert that named one."""
+        return self._manifest()["last_batch"]
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts to which some rows with the table's keys belong."""
+        return [part for (part,) in rows.selectExpr(self.part_by).distinct().collect()]
+
+    def read(self, parts: Iterable[int] | None = None, version: int | None = None) -> DataFrame:
+        """The rows of all or some parts, now or as they were after an earlier version."""
+        chosen = self._parts(parts, version)
+        changed = {part: files for part, files in chosen.items() if files["changes"]}
+        rows = self._scan("snapshot", {part: chosen[part] for part in chosen.keys() - changed})
+        if not changed:
+            return rows
+
+        changes = latest = self._scan("changes", changed)
+        if any(len(files["changes"]) > 1 for files in changed.values()):
             key = ", ".join(map(identifier, self.keys))
             newest = f"max(_version) OVER (PARTITION BY {key}) AS _newest"
             latest = changes.selectExpr("*", newest).where("_version = _newest")
-        current = latest.where("NOT _deleted").select(*self.schema.names)
-        if base is None:
-            return current
-        changed = broadcast_if_small(changes.select(*self.keys))
-        same_key = equal_or_both_null(snapshot, changed, self.keys)
-        return snapshot.join(changed, same_key, "left_anti").unionByName(current)
-
-    def upsert(self, rows: DataFrame, delete_if: str = "false", version: int | None = None) -> None:
+        rows = rows.union(latest.where("NOT _deleted").select(*self.schema.names))
+        if not any(files["snapshot"] for files in changed.values()):
+            return rows
+
+        n_changes = sum(sum(files["changes"].values()) for files in changed.values())
+        outdated = broadcast_if_few(changes.select(*self.keys), n_changes)
+        snapshots = self._scan("snapshot", changed)
+        same_key = equal_or_both_null(snapshots, outdated, self.keys)
+        return rows.union(snapshots.join(outdated, same_key, "left_anti"))
+
+    def read_inserted(self, parts: Iterable[int]) -> DataFrame:
+        """Like :meth:`read` with nothing to merge, for a table that gets each key only once."""
+        chosen = self._parts(parts)
+        inserted = self._scan("changes", chosen).select(*self.schema.names)
+        return self._scan("snapshot", chosen).union(inserted)
+
+    def upsert(
+        self, rows: DataFrame, delete_if: str = "false", batch: Mapping | None = None
+    ) -> None:
         """Insert or replace rows by key, and delete the keys of those that match ``delete_if``.
 
-        ``rows`` holds each key at most once. ``version`` defaults to the next one.
+        Args:
+            rows: Holds each key at most once.
+            batch: Where the rows come from. It is recorded in the same step as they are.
         """
-        latest = self.version
-        version = latest + 1 if version is None else version
-        if version <= latest:
-            raise ValueError(f"cannot write version {version} to a table at version {latest}")
+        manifest = self._manifest()
+        version = manifest["version"] + 1
         marks = computed(_version=f"{version:d}L", _deleted=f"({delete_if}) IS TRUE")
         changes = rows.withColumns(marks).to(self._change_schema)
-        _commit(changes, self._folder, f"changes-{version}")
-        self.compact(CHANGE_SETS_PER_SNAPSHOT)
-
-    def compact(self, min_change_sets: int = 1) -> None:
-        """Write a new snapshot if at least this many change sets lie on top of the last one.
+        name = _write(self._gathered(changes), self._folder, f"changes-{version}")
+        written = self._spark.read.schema("_part string").parquet(f"{self.path}/{name}")
+
+        due = []
+        for part, n_rows in written.groupBy("_part").count().collect():
+            files = manifest["parts"].setdefault(part, {"snapshot": [], "changes": {}})
+            files["changes"][name] = n_rows
+            # Limits differ, so that parts which change in step are not all due at once.
+            limit = CHANGE_SETS_PER_SNAPSHOT + int(part) % CHANGE_SETS_PER_SNAPSHOT
+            if len(files["changes"]) >= limit:
+                due.append(int(part))
+        manifest.update(version=version, last_batch=batch or manifest["last_batch"])
+        _commit(self._folder, manifest)
+        if due:
+            self.compact(due)
+
+    def compact(self, parts: Collection[int] | None = None) -> None:
+        """Give each of all or some parts that has pending changes a new snapshot, as a new version.
 
         Earlier subfolders stay in place for readers that are still using them.
         """
-        base = max(self._versions("snapshot"), default=0)
-        pending = [n for n in self._versions("changes") if n > base]
-        if pending and len(pending) >= min_change_sets:
-            _commit(self.read(), self._folder, f"snapshot-{pending[-1]}")
-
-    def _versions(self, kind: str, up_to: int | None = None) -> list[int]:
-        markers = self._folder.find(f"_finished/{kind}-*")
-        numbers = sorted(int(marker.rpartition("-")[2]) for marker in markers)
-        return [number for number in numbers if up_to is None or number <= up_to]
-
-    def _scan(self, kind: str, versions: Sequence[int], schema: StructType) -> DataFrame:
-        paths = [f"{self._folder.path}/{kind}-{number}" for number in versions]
+        manifest = self._manifest()
+        if changed := [part for part, files in self._parts(parts).items() if files["changes"]]:
+            version = manifest["version"] + 1
+            rows = self._gathered(self.read(map(int, changed)))
+            kept = {part: manifest["parts"][part] for part in manifest["parts"].keys() - changed}
+            folded = _write_snapshots(rows, self._folder, version)
+            _commit(self._folder, {**manifest, "version": version, "parts": kept | folded})
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows with each ``_part`` in one task, or in several if it is large."""
+        return _parted(rows, self.part_by).hint("rebalance", "_part")
+
+    def _manifest(self, version: int | None = None) -> dict:
+        """Per part: its snapshot's folder, if it has one, and the rows in each change set."""
+        name = _manifest_name(self.version if version is None else version)
+        return json.loads(self._folder.read_text(name))
+
+    def _parts(self, parts: Iterable[int] | None, version: int | None = None) -> dict[str, dict]:
+        stored = self._manifest(version)["parts"]
+        return stored if parts is None else {p: stored[p] for p in map(str, parts) if p in stored}
+
+    def _scan(self, kind: str, parts: Mapping[str, dict]) -> DataFrame:
+        paths = (f"{self.path}/{name}/_part={part}" for part in parts for name in parts[part][kind])
+        schema = self.schema if kind == "snapshot" else self._change_schema
         return self._spark.read.schema(schema).parquet(*paths)
 
 
-def _commit(rows: DataFrame, folder: Folder, name: str) -> None:
-    rows.write.mode("overwrite").parquet(f"{folder.path}/{name}")
-    folder.write_text(f"_finished/{name}")
+def _manifest_name(version: int) -> str:
+    return f"_versions/{version}.json"
+
+
+def _parted(rows: DataFrame, part_by: str) -> DataFrame:
+    return rows.withColumns(computed(_part=f"bigint({part_by})"))
+
+
+def _write(parted: DataFrame, table: Folder, label: str) -> str:
+    """Write to a subfolder that no earlier attempt can have used, and return its name."""
+    name = f"{label}-{uuid.uuid4().hex[:8]}"
+    parted.write.parquet(f"{table.path}/{name}", partitionBy="_part")
+    return name
+
+
+def _write_snapshots(parted: DataFrame, table: Folder, version: int) -> dict[str, dict]:
+    name = _write(parted, table, f"snapshot-{version}")
+    parts = (path.rpartition("=")[2] for path in table.find(f"{name}/_part=*"))
+    return {part: {"snapshot": [name], "changes": {}} for part in parts}
+
+
+def _commit(table: Folder, manifest: dict) -> None:
+    table.create_text(_manifest_name(manifest["version"]), json.dumps(manifest))
+    table.write_text(_LATEST, str(manifest["version"]))

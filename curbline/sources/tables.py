@@ -3,10 +3,12 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from curbline.schemas import TABLE_SCHEMAS
 from curbline.sources.codes import CodeLists
 from curbline.sources.parquet import scan_parquet
+from curbline.sources.storage import Folder
 
 MAX_BYTES_PER_BATCH = 256 * 1024**3
 
@@ -27,10 +29,23 @@ class Tables:
         return scan_parquet(self._spark, self.path(name), TABLE_SCHEMAS[name])
 
     def stream(self, name: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
-        """A table as a stream of its files, present and future."""
+        """A table as a stream of its files, present and future, partitioned or not."""
         reader = self._spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch)
-        # Written as a glob, the path may also name a single file.
-        return reader.schema(TABLE_SCHEMAS[name]).parquet(f"{self._data_dir}/{{{name}}}.parquet")
+        declared = StructType.fromDDL(TABLE_SCHEMAS[name])
+        folder = Folder(self._spark, self.path(name))
+        if folder.is_file():
+            # A file source takes a single file only if it is named by a glob.
+            return reader.schema(declared).parquet(f"{self._data_dir}/{{{name}}}.parquet")
+
+        # It also delivers partition columns last, whatever the schema says. A folder that is still
+        # empty may yet be filled by delivery.
+        partitioned_by = []
+        while paths := folder.find("/".join(["[^_.]*=*"] * (len(partitioned_by) + 1))):
+            partitioned_by = [level.partition("=")[0] for level in paths[0].split("/")]
+        last = [column for column in partitioned_by or ["file_month"] if column in declared.names]
+        stored = [declared[column] for column in declared.names if column not in last]
+        schema = StructType([*stored, *(declared[column] for column in last)])
+        return reader.schema(schema).parquet(folder.path).select(*declared.names)
 
     @cached_property
     def raw(self) -> DataFrame:

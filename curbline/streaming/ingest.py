@@ -1,16 +1,16 @@
 """Streams that fill the trip tables: staging, removing copies, cleaning and correcting."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbline.distributed.lookups import equal_or_both_null, join_lookup
-from curbline.functions import money
-from curbline.functions.sql import computed, named
+from curbline.distributed.lookups import join_lookup
+from curbline.distributed.scratch import checkpoint
+from curbline.functions import clock, money
+from curbline.functions.sql import computed, fingerprint, named
 from curbline.operators.cleaning import assessed_trips, clean_trips
 from curbline.operators.csv_lines import parse_trips
 from curbline.operators.duplicates import RECORD_COLUMNS
-from curbline.operators.revisions import winning_revisions
+from curbline.operators.revisions import TRIPS_PER_PART, winning_revisions
 from curbline.schemas import PICKUP, SOURCE_COLUMNS, SOURCE_SCHEMA
 from curbline.settings import Rules
 from curbline.sources import csv_files
@@ -18,8 +18,7 @@ from curbline.sources.codes import CodeLists
 from curbline.sources.keyed_table import KeyedTable
 from curbline.streaming import sinks
 
-_PICKUP_DAY = f"coalesce(date({PICKUP}), DATE '1970-01-01')"
-_MAX_DAYS_IN_FILTER = 1000
+_RECORD_KEY = {"pickup_day": f"nvl({clock.day_number(PICKUP)}, 0)", **fingerprint(SOURCE_COLUMNS)}
 
 
 def watch_landing_folder(
@@ -40,11 +39,12 @@ def stream_csv_staging(
 ) -> StreamingQuery:
     """Stage each file of :func:`watch_landing_folder` once, by its own header."""
 
-    def stage(batch: DataFrame, _batch_id: int) -> DataFrame:
+    def stage(batch: DataFrame, batch_id: int) -> None:
         lines = csv_files.number_lines(csv_files.with_line_ids(batch))
-        return parse_trips(lines).withColumns(computed(file_name=csv_files.BASE_NAME))
+        trips = parse_trips(lines).withColumns(computed(file_name=csv_files.BASE_NAME))
+        sinks.append_batch(trips, table_dir, batch_id)
 
-    return sinks.append_batches(arrivals, table_dir, stage, every)
+    return sinks.start(arrivals.writeStream.foreachBatch(stage), table_dir, every)
 
 
 def staged_file_ledger(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -61,32 +61,36 @@ def staged_file_ledger(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-def stream_dedupe_trips(raw: DataFrame, table_dir: str, every: str | None = None) -> StreamingQuery:
+def stream_dedupe_trips(
+    raw: DataFrame, table_dir: str, every: str | None = None, buckets_per_day: int = 1
+) -> StreamingQuery:
     """Append each distinct record once, with the ``trip_id`` of one of its copies.
 
-    The table itself is the memory of what was seen. A state store would have to hold a second copy
-    of every record for ever, and would send all copies of one record to a single task.
+    What was seen is remembered in ``_index``: 128-bit fingerprints, in parts by pickup day and hash
+    bucket. A batch is read once, looks only into its own parts, and never reads the table itself.
+
+    Args:
+        buckets_per_day: Fixed for the life of the table. With more of them, a few late records read
+            less of a busy day, and a full day is written as more files.
     """
+    part_by = f"pickup_day * {buckets_per_day:d} + pmod(hash_a, {buckets_per_day:d})"
+    key, keys = list(_RECORD_KEY), raw.select(*named(**_RECORD_KEY))
+    index = KeyedTable.open_or_create(f"{table_dir}/_index", keys, key, part_by)
 
-    def unseen(batch: DataFrame, batch_id: int) -> DataFrame:
-        records = batch.groupBy(*SOURCE_COLUMNS).agg(*named(trip_id="min(trip_id)"))
-        if batch_id > 0:
-            history = read_distinct_trips(batch.sparkSession, table_dir, before=batch_id)
-            seen = _possible_copies(history, batch)
-            same_record = equal_or_both_null(records, seen, RECORD_COLUMNS)
-            records = records.join(seen, same_record, "left_anti")
-        days = records.withColumns(computed(pickup_day=_PICKUP_DAY))
-        return days.sortWithinPartitions("pickup_day")
+    def pass_on(batch: DataFrame, batch_id: int) -> DataFrame:
+        records = batch.groupBy(*RECORD_COLUMNS).agg(*named(trip_id="min(trip_id)"))
+        records = checkpoint(records.withColumns(computed(**_RECORD_KEY)))
+        known = index.read_inserted(index.parts_of(records))
+        resent = records.select(*key).join(known, key, "left_semi")
+        unseen = join_lookup(records, resent, key, "left_anti").select("trip_id", *SOURCE_COLUMNS)
+        return sinks.append_batch(unseen, table_dir, batch_id).select(*named(**_RECORD_KEY))
 
-    return sinks.append_batches(raw, table_dir, unseen, every)
+    return sinks.upsert_batches(raw, index, pass_on, every=every)
 
 
-def read_distinct_trips(
-    spark: SparkSession, table_dir: str, before: int | None = None
-) -> DataFrame:
-    """The records that :func:`stream_dedupe_trips` has passed on, and their ``pickup_day``."""
-    schema = f"trip_id bigint, {SOURCE_SCHEMA}, pickup_day date"
-    return sinks.read_batches(spark, table_dir, schema, before)
+def read_distinct_trips(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The records that :func:`stream_dedupe_trips` has passed on."""
+    return sinks.read_batches(spark, table_dir, f"trip_id bigint, {SOURCE_SCHEMA}")
 
 
 def stream_clean_trips(
@@ -109,6 +113,7 @@ def stream_apply_revisions(
     table_dir: str,
     rules: Rules = Rules(),
     every: str | None = None,
+    trips_per_part: int = TRIPS_PER_PART,
 ) -> StreamingQuery:
     """Keep a keyed clean table, first written from ``raw``, current under a stream of revisions.
 
@@ -117,21 +122,8 @@ def stream_apply_revisions(
     """
     unrevised = raw.withColumns(computed(revision_id="CAST(NULL AS BIGINT)"))
     starting_rows = clean_trips(unrevised, codes, rules, keep=["trip_id", "revision_id"])
-    table = KeyedTable.open_or_create(table_dir, starting_rows, ["trip_id"])
+    by_id_range = f"trip_id DIV {trips_per_part:d}"
+    table = KeyedTable.open_or_create(table_dir, starting_rows, ["trip_id"], by_id_range)
 
     winners = assessed_trips(winning_revisions(revisions), codes, rules)
     return sinks.upsert_batches(winners, table, delete_if="withdrawn OR NOT is_clean", every=every)
-
-
-def _possible_copies(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """The known records that may recur in a batch, so that the rest need not be shuffled.
-
-    The table's files are sorted by pickup day. If the batch's days are few enough to list, Parquet
-    skips the pages of all other days.
-    """
-    days = batch.selectExpr(_PICKUP_DAY).distinct().take(_MAX_DAYS_IN_FILTER + 1)
-    if len(days) <= _MAX_DAYS_IN_FILTER:
-        history = history.where(F.col("pickup_day").isin([day for (day,) in days]))
-    fingerprint = f"xxhash64({', '.join(SOURCE_COLUMNS)}) AS fingerprint"
-    arrived = batch.selectExpr(fingerprint).distinct()
-    return join_lookup(history.selectExpr("*", fingerprint), arrived, ["fingerprint"], "left_semi")

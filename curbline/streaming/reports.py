@@ -1,11 +1,14 @@
 """Streams that keep reports current. Open their tables with ``KeyedTable(spark, table_dir)``.
 
-Their state is one row per group of the report, so it grows with the calendar and not with trips.
+They keep no state besides the table. Each batch is summarised on its own and merged into the parts
+of the table that it touches, so its cost does not grow with the history, even for late trips.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from curbline.distributed.scratch import checkpoint
+from curbline.functions import clock, money
 from curbline.operators import deliveries, spells, trends
 from curbline.schemas import PICKUP
 from curbline.settings import Rules, Selection
@@ -18,16 +21,30 @@ def stream_income_report(
     clean: DataFrame, table_dir: str, selection: Selection = Selection(), every: str | None = None
 ) -> StreamingQuery:
     """Orders and income per vendor and month, from a stream of clean trips."""
-    report = trends.vendor_monthly_income(clean, selection)
-    return sinks.maintain_aggregate(report, ["vendor", "pu_year", "pu_month"], table_dir, every)
+    keys = ["vendor", "pu_year", "pu_month"]
+    return sinks.accumulate(
+        clean.select(*keys, "payment", "passenger_count", "total_amount"),
+        lambda trips: trends.vendor_monthly_income(trips, selection),
+        keys,
+        {**_sums("n_trips", "num_orders"), "income": money.sum_dollars("income")},
+        table_dir,
+        every=every,
+    )
 
 
 def stream_zone_demand_windows(
     clean: DataFrame, table_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Pickups and passengers per zone and sliding hour, from a stream of enriched trips."""
-    demand, keys = trends.zone_demand_windows(clean), ["pulocationid", "window_start"]
-    return sinks.maintain_aggregate(demand, keys, table_dir, every, max_state_partitions=32)
+    return sinks.accumulate(
+        clean.select("pulocationid", PICKUP, "passenger_count"),
+        trends.zone_demand_windows,
+        ["pulocationid", "window_start"],
+        _sums("n_pickups", "n_passengers"),
+        table_dir,
+        part_by=clock.day_number("window_start"),
+        every=every,
+    )
 
 
 def stream_quality_counts(
@@ -38,8 +55,14 @@ def stream_quality_counts(
     every: str | None = None,
 ) -> StreamingQuery:
     """Kept and rejected rows per delivery, vendor and rule, from a stream of raw trips."""
-    counts = deliveries.quality_counts(raw, codes, rules)
-    return sinks.maintain_aggregate(counts, ["file_month", "vendorid", "outcome"], table_dir, every)
+    return sinks.accumulate(
+        raw,
+        lambda trips: deliveries.quality_counts(trips, codes, rules),
+        ["file_month", "vendorid", "outcome"],
+        _sums("n_rows"),
+        table_dir,
+        every=every,
+    )
 
 
 def stream_zone_busy_spells(
@@ -54,10 +77,16 @@ def stream_zone_busy_spells(
     batch is merged into the table instead, so a late trip can still join two old spells.
     """
     layout = spells.spell_pieces(clean, max_pause)
-    table = KeyedTable.open_or_create(table_dir, layout, spells.SPELL_KEY)
+    table = KeyedTable.open_or_create(table_dir, layout, spells.SPELL_KEY, spells.SPELL_DAY)
 
-    def changes(batch: DataFrame) -> DataFrame:
-        return spells.spell_changes(table.read(), batch, max_pause)
+    def changes(batch: DataFrame, _batch_id: int) -> DataFrame:
+        pieces = checkpoint(spells.spell_pieces(batch, max_pause))
+        days = spells.days_in_reach(pieces, max_pause).select("day").distinct()
+        return spells.spell_changes(table.read(day for (day,) in days.collect()), pieces, max_pause)
 
     pickups = clean.select("pulocationid", PICKUP)
     return sinks.upsert_batches(pickups, table, changes, "n_pickups = 0", every)
+
+
+def _sums(*figures: str) -> dict[str, str]:
+    return {name: f"sum({name})" for name in figures}

@@ -1,79 +1,97 @@
 """Ways to write a stream so that a batch which is replayed after a stop has no second effect."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from curbline.distributed.scratch import checkpoint
+from curbline.functions.sql import named
 from curbline.sources.keyed_table import KeyedTable
 from curbline.sources.parquet import publish, scan_parquet
+from curbline.sources.storage import Folder
+
+_CHECKPOINT = "_checkpoint"
 
 
 def start(writer: DataStreamWriter, table_dir: str, every: str | None) -> StreamingQuery:
     """Start or resume the query that feeds a table."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return writer.trigger(**trigger).start(checkpointLocation=f"{table_dir}/_checkpoint")
+    return writer.trigger(**trigger).start(checkpointLocation=f"{table_dir}/{_CHECKPOINT}")
 
 
-def append_batches(
-    stream: DataFrame,
-    table_dir: str,
-    new_rows: Callable[[DataFrame, int], DataFrame],
-    every: str | None = None,
-) -> StreamingQuery:
-    """Write ``new_rows(batch, batch_id)`` to the table's partition ``batch_id``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        publish(new_rows(batch, batch_id), f"{table_dir}/batch_id={batch_id}")
+def append_batch(rows: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
+    """Make the rows the table's partition ``batch_id``, and return them as written."""
+    return publish(rows, f"{table_dir}/batch_id={batch_id}")
 
-    return start(stream.writeStream.foreachBatch(write), table_dir, every)
 
-
-def read_batches(
-    spark: SparkSession, table_dir: str, schema: str, before: int | None = None
-) -> DataFrame:
-    """The rows that :func:`append_batches` wrote: all, or those of the batches before one."""
-    rows = scan_parquet(spark, table_dir, f"{schema}, batch_id bigint")
-    return (rows if before is None else rows.where(f"batch_id < {before:d}")).drop("batch_id")
+def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """All rows that :func:`append_batch` wrote."""
+    return scan_parquet(spark, table_dir, f"{schema}, batch_id bigint").drop("batch_id")
 
 
 def upsert_batches(
     stream: DataFrame,
     table: KeyedTable,
-    changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    changes: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch,
     delete_if: str = "false",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Apply ``changes(batch)`` to the table, batch ``n`` as its version ``n + 1``."""
+    """Apply ``changes(batch, batch_id)`` to the table, once for each batch.
+
+    The table records which query fed it and how far. Other upserts between two runs do no harm, but
+    a checkpoint other than the one that fed the table is refused: its batches would count twice.
+    """
+    checkpoints = Folder(stream.sparkSession, f"{table.path}/{_CHECKPOINT}")
+
+    def query_id() -> str | None:
+        metadata = checkpoints.read_text("metadata") if checkpoints.has("metadata") else "{}"
+        return json.loads(metadata).get("id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if table.version > batch_id:
+        this = {"query_id": query_id(), "batch_id": batch_id}
+        last = table.last_batch or {**this, "batch_id": -1}
+        if last == this:
             # Applied just before a stop. It is run all the same, for Spark to save its own state.
             batch.write.format("noop").mode("append").save()
-            return
-        table.upsert(changes(batch), delete_if, version=batch_id + 1)
+        elif last == {**this, "batch_id": batch_id - 1}:
+            table.upsert(changes(batch, batch_id), delete_if, this)
+        else:
+            raise RuntimeError(f"{table.path} was last fed by {last}, which {this} does not follow")
 
+    if (last := table.last_batch) and last["query_id"] != query_id():
+        raise RuntimeError(f"{table.path} was fed from another checkpoint than the one it now has")
     return start(stream.writeStream.outputMode("update").foreachBatch(write), table.path, every)
 
 
-def maintain_aggregate(
-    aggregate: DataFrame,
+def accumulate(
+    stream: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
     keys: Sequence[str],
+    totals: Mapping[str, str],
     table_dir: str,
+    part_by: str = "0",
     every: str | None = None,
-    max_state_partitions: int = 4,
 ) -> StreamingQuery:
-    """Keep a keyed table equal to a streaming aggregate, writing only the groups that change.
+    """Keep a keyed table equal to ``summarise`` of all rows so far, by adding each batch to it.
+
+    The table is the only state, and a batch reads just the parts that it adds to.
 
-    Every state partition costs files in every batch, and Spark never merges them. A report's few
-    groups must therefore not be spread over as many partitions as a cluster gives the trips.
+    Args:
+        totals: For each figure of the summary, the aggregate that adds two values of it.
     """
-    table = KeyedTable.open_or_create(table_dir, aggregate, keys)
-    settings, name = aggregate.sparkSession.conf, "spark.sql.shuffle.partitions"
-    usual = settings.get(name)
-    # The query takes its own copy of the settings as it starts.
-    settings.set(name, min(int(usual), max_state_partitions))
-    try:
-        return upsert_batches(aggregate, table, every=every)
-    finally:
-        settings.set(name, usual)
+    table = KeyedTable.open_or_create(table_dir, summarise(stream), keys, part_by)
+
+    def changes(batch: DataFrame, _batch_id: int) -> DataFrame:
+        added = checkpoint(summarise(batch))
+        known = table.read(table.parts_of(added))
+        return (
+            added.selectExpr("*", "true AS changed")
+            .union(known.selectExpr("*", "false"))
+            .groupBy(*keys)
+            .agg(*named(**totals, changed="bool_or(changed)"))
+            .where("changed")
+        )
+
+    return upsert_batches(stream, table, changes, every=every)

@@ -1,12 +1,15 @@
 """Streams end where the batch SQL does, under shuffled arrivals, restarts and replayed batches."""
 
+import shutil
+from datetime import date
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from curbline.operators import spells
+from curbline.distributed.concurrency import map_concurrently
+from curbline.operators import spells, trends
 from curbline.operators.cleaning import enriched_trips
 from curbline.queries import streams
 from curbline.queries.catalog import plain_sql
@@ -27,11 +30,12 @@ from tests.support import (
 )
 
 N_DELIVERIES = 3
+DAY = 86_400
 
 
 def forget_last_commit(table_dir):
     """Leave the checkpoint as if the job had died after writing its last batch."""
-    commits = Path(table_dir) / "_checkpoint" / "commits"
+    (commits,) = Path(table_dir).rglob("_checkpoint/commits")
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     (commits / str(last)).unlink()
     (commits / f".{last}.crc").unlink(missing_ok=True)
@@ -56,6 +60,20 @@ def deliver(spark, awkward_dir, tmp_path):
     return run
 
 
+@pytest.fixture
+def arrive(spark, tmp_path):
+    """Add a file of trips to a feed, and return the feed as a stream."""
+    inbox = tmp_path / "raw_trips.parquet"
+
+    def add(*records):
+        inbox.mkdir(exist_ok=True)
+        number = len(list(inbox.iterdir()))
+        pq.write_table(trip_table(records, first_id=100 * number), inbox / f"{number}.parquet")
+        return Tables(spark, tmp_path).stream("raw_trips")
+
+    return add
+
+
 @pytest.mark.parametrize(
     "name", ["stream_income_report", "stream_zone_demand_windows", "stream_zone_busy_spells"]
 )
@@ -76,7 +94,7 @@ def test_quality_counts(spark, tables, awkward_dir, deliver):
     assert_same_rows(KeyedTable(spark, deliver("raw_trips", start)).read(), expected)
 
 
-def test_a_running_stream_takes_up_new_files_and_keeps_its_state_small(spark, tmp_path):
+def test_a_running_stream_takes_up_new_files_and_keeps_no_state(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "2000")
     inbox, folder = tmp_path / "raw_trips.parquet", str(tmp_path / "table")
@@ -92,12 +110,95 @@ def test_a_running_stream_takes_up_new_files_and_keeps_its_state_small(spark, tm
             query.processAllAvailable()
             query.processAllAvailable()
             assert column(KeyedTable(spark, folder).read(), "n_rows") == [n_files]
-        assert query.lastProgress.stateOperators[0].numShufflePartitions == 4
+        assert not query.lastProgress.stateOperators
     finally:
         query.stop()
     assert session.conf.get("spark.sql.shuffle.partitions") == "2000"
 
 
+def test_an_upsert_between_two_runs_loses_no_batch(spark, codes, arrive, tmp_path):
+    folder = str(tmp_path / "table")
+    reports.stream_quality_counts(arrive(trip()), codes, folder).awaitTermination()
+    table = KeyedTable(spark, folder)
+    table.upsert(table.read().selectExpr("file_month", "vendorid", "outcome", "100 AS n_rows"))
+    table.compact()
+    forget_last_commit(folder)
+    reports.stream_quality_counts(arrive(trip(), trip()), codes, folder).awaitTermination()
+    assert column(table.read(), "n_rows") == [102]
+
+
+def test_a_checkpoint_that_did_not_feed_the_table_is_refused(spark, codes, arrive, tmp_path):
+    folder = tmp_path / "table"
+    reports.stream_quality_counts(arrive(trip()), codes, str(folder)).awaitTermination()
+    shutil.copytree(folder, tmp_path / "copy", ignore=shutil.ignore_patterns("_checkpoint"))
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        reports.stream_quality_counts(arrive(trip()), codes, str(tmp_path / "copy"))
+
+
+def test_streams_started_together_read_a_partitioned_feed(spark, tables, tmp_path):
+    plain, partitioned = tmp_path / "plain", tmp_path / "partitioned"
+    late = trip(later(60), file_month=date(2020, 7, 1))
+    raw = trip_frame(spark, [trip(), late, trip(vendorid=4)])
+    raw.write.parquet(f"{plain}/raw_trips.parquet")
+    raw.write.parquet(f"{partitioned}/raw_trips.parquet", partitionBy=["file_month", "vendorid"])
+    for name in ("vendor_codes", "payment_codes", "trip_codes"):
+        shutil.copy(tables.path(name), plain)
+        shutil.copy(tables.path(name), partitioned)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    settings = session.conf.getAll
+
+    def compare(name):
+        query = getattr(streams, f"stream_{name}")
+        expected = query(session, str(plain)).toArrow()
+        assert expected.num_rows > 0
+        assert_same_rows(query(session, str(partitioned)), expected)
+
+    names = "clean_trips dedupe_trips quality_counts income_report zone_demand_windows"
+    map_concurrently(session, compare, [*names.split(), "zone_busy_spells"])
+    assert session.conf.getAll == settings
+
+
+@pytest.mark.parametrize("name", ["dedupe", "zone_demand_windows", "zone_busy_spells"])
+def test_a_batch_reads_only_the_days_that_it_touches(spark, codes, arrive, tmp_path, name):
+    folder = tmp_path / "table"
+
+    def catch_up(*seconds):
+        raw = arrive(*(trip(later(s)) for s in seconds))
+        if name == "dedupe":
+            return ingest.stream_dedupe_trips(raw, str(folder)).awaitTermination()
+        job = getattr(reports, f"stream_{name}")
+        return job(enriched_trips(raw, codes), str(folder)).awaitTermination()
+
+    catch_up(0, 10 * DAY)
+    catch_up(20 * DAY, 10 * DAY + 5)
+    first_day = f"_part={(MONDAY.date() - date(1970, 1, 1)).days}"
+    others = {f: f.read_bytes() for f in folder.rglob("*.parquet") if f.parent.name != first_day}
+    # These files are corrupted on purpose, so that the batch fails if it reads any of them.
+    for file in others:
+        file.write_bytes(b"unreadable")
+    catch_up(0, 300, 30 * DAY)
+    for file, content in others.items():
+        file.write_bytes(content)
+
+    assert len(others) >= 3
+    if name == "dedupe":
+        passed = column(ingest.read_distinct_trips(spark, str(folder)), "trip_id")
+        assert passed == [0, 1, 100, 101, 201, 202]
+    else:
+        at_once = getattr(spells if name == "zone_busy_spells" else trends, name)
+        everything = enriched_trips(Tables(spark, tmp_path).raw, codes)
+        assert_same_rows(KeyedTable(spark, str(folder)).read(), at_once(everything))
+
+
+def test_a_spell_of_several_days_is_found_from_any_of_them(spark, codes, arrive, tmp_path):
+    folder, last = str(tmp_path / "table"), 3 * DAY
+    for seconds in (range(0, last, 600), [DAY + 1], [last]):
+        raw = arrive(*(trip(later(s)) for s in seconds))
+        reports.stream_zone_busy_spells(enriched_trips(raw, codes), folder).awaitTermination()
+    assert KeyedTable(spark, folder).read().collect() == [(10, later(0), later(last), 434)]
+
+
 def test_clean_trips(spark, tables, awkward_dir, deliver):
     def start(raw, folder):
         return ingest.stream_clean_trips(raw, tables.codes, folder)
@@ -128,7 +229,8 @@ def test_a_late_pickup_joins_two_spells(spark, codes):
 
     known = spells.zone_busy_spells(pickups(0, 1200, 1801))
     assert known.count() == 3
-    assert sorted(spells.spell_changes(known, pickups(600)).collect()) == [
+    assert sorted(spells.spell_changes(known, spells.spell_pieces(pickups(600))).collect()) == [
+        (10, later(0), later(0), 0),
         (10, later(0), later(1200), 3),
         (10, later(1200), later(1200), 0),
     ]
