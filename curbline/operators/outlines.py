@@ -18,6 +18,9 @@ from curbline.distributed.scratch import checkpoint
 from curbline.functions import geometry
 from curbline.functions.sql import computed, named
 
+# The level at which a whole city fits the dashboard's map.
+MAP_ZOOM = 9
+
 _RING = ("objectid", "polygon_no", "ring_no")
 _ALONG_RING = f"PARTITION BY {', '.join(_RING)}"
 _METRES_PER_PIXEL_AT_ZOOM_0 = 156_543.034
@@ -28,6 +31,18 @@ def pixel_metres(zoom: float, latitude: float) -> float:
     return _METRES_PER_PIXEL_AT_ZOOM_0 * math.cos(math.radians(latitude)) / 2**zoom
 
 
+def thin_for_zoom(layer: DataFrame, zoom: float = MAP_ZOOM) -> DataFrame:
+    """A map layer in degrees, with no outline moved by more than a pixel at that zoom level."""
+    vertices = f"flatten(flatten({geometry.complete_parts('geometry')}))"
+    # A pixel spans the fewest degrees at the latitude that is farthest from the equator.
+    (latitude,) = layer.selectExpr(f"inline({vertices})").selectExpr("max(abs(y))").first()
+    pixel_degrees = 360 / 256 * pixel_metres(zoom, latitude or 0) / _METRES_PER_PIXEL_AT_ZOOM_0
+    numbered = checkpoint(layer.withColumns(computed(_row="monotonically_increasing_id()")))
+    shapes = numbered.selectExpr("_row AS objectid", "geometry")
+    thinned = simplify_zone_outlines(shapes, pixel_degrees).selectExpr("objectid _row", "geometry")
+    return numbered.drop("geometry").join(thinned, "_row").select(*layer.columns)
+
+
 def simplify_zone_outlines(shapes: DataFrame, tolerance: float) -> DataFrame:
     """Thin ``geometry`` so that no outline moves by more than ``tolerance``, in stored units.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.distributed.sampling import sample_at_most
-from curbline.distributed.scratch import checkpoint
+from curbline.distributed.scratch import measured_checkpoint
 from curbline.functions import clock, money
 from curbline.functions.sql import as_rows, computed, named, string
 from curbline.operators.combining import fill_in
@@ -38,7 +38,12 @@ def slice_any_payment(clean: DataFrame, selection: Selection = Selection()) -> D
 
 def slice_pickup_dates(clean: DataFrame, dates: DateRange = DateRange()) -> DataFrame:
     """The trips picked up within the range, both of its ends included."""
-    return clean.where(F.col("pu_date").between(dates.start.isoformat(), dates.end.isoformat()))
+    trips = clean.where(F.col("pu_date").between(dates.start.isoformat(), dates.end.isoformat()))
+    if not {"pu_year", "pu_month"} <= set(clean.columns):
+        return trips
+    # The dates imply this, but only this lets a table in monthly partitions skip the others.
+    first, last = (100 * day.year + day.month for day in (dates.start, dates.end))
+    return trips.where(F.expr("100 * pu_year + pu_month").between(first, last))
 
 
 def pickups_by_day_hour(clean: DataFrame) -> DataFrame:
@@ -116,21 +121,23 @@ def orders_report(
     return monthly_orders(slice_trips(clean, selection), by_year)
 
 
-def calendar_panels(clean: DataFrame, selection: Selection = Selection()) -> dict[str, DataFrame]:
-    """The ``heatmap``, ``income`` and ``orders`` panels together, from one pass over the trips."""
+def trip_panels(clean: DataFrame, selection: Selection = Selection()) -> dict[str, DataFrame]:
+    """The ``heatmap``, ``income`` and ``orders`` from one pass, and ``points`` from a second."""
     figures = named(
         pu_count="count(*)",
         n_priced=money.count_priced("total_amount"),
         cents=money.sum_cents("total_amount"),
     )
     selected = slice_trips(clean, selection)
-    sums = checkpoint(selected.groupBy("pu_month", "pu_day", "pu_hour").agg(*figures))
+    sums = selected.groupBy("pu_month", "pu_day", "pu_hour").agg(*figures)
+    sums, total = measured_checkpoint(sums, n="nvl(sum(pu_count), 0)")
     months = sums.dropna(subset="pu_month").groupBy("pu_month")
     income = named(num_orders="sum(n_priced)", income=money.dollars("sum(cents)"))
     return {
         "heatmap": order_weekdays(pivot_day_hour(sums)),
         "income": months.agg(*income).orderBy("pu_month"),
         "orders": months.agg(*named(order_per_month="sum(pu_count)")).orderBy("pu_month"),
+        "points": distance_duration_points(clean, selection, n_selected=total["n"]),
     }
 
 
@@ -139,14 +146,16 @@ def distance_duration_points(
     selection: Selection = Selection(),
     size: int = MAX_POINTS,
     seed: int | None = None,
+    n_selected: int | None = None,
 ) -> DataFrame:
     """At most ``size`` selected trips for the scatter plot, each equally likely to be drawn.
 
-    If the table has a ``trip_id``, the points carry it and are the same on every refresh.
+    If the table has a ``trip_id``, the points carry it and are the same on every refresh. Giving
+    the number of selected trips, ``n_selected``, saves counting them.
     """
     key = "trip_id" if "trip_id" in clean.columns else None
     points = slice_trips(clean, selection).select(*filter(None, [key]), *POINT_COLUMNS)
-    return sample_at_most(points, size, seed, key)
+    return sample_at_most(points, size, seed, key, n_selected)
 
 
 def distance_duration_density(

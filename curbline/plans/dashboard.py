@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbline.functions import money
 from curbline.functions.projection import LambertConformalConic, Projection
 from curbline.functions.sql import string
-from curbline.operators import panels, trends, zones
+from curbline.operators import outlines, panels, trends, zones
 from curbline.operators.combining import stack
 from curbline.settings import Selection
 from curbline.sources.parquet import publish, publish_all, require_columns, scan_parquet
@@ -37,17 +37,20 @@ def refresh_dashboard(
     panel_dir: str,
     selection: Selection = Selection(),
     projection: Projection = LambertConformalConic(),
+    zoom: float | None = None,
 ) -> DataFrame:
     """Publish all five panels for one selection, in place of those of any earlier run.
 
     Returns each written ``panel`` with ``n_rows`` and a ``control_total`` to reconcile it by.
+
+    Args:
+        zoom: The map's zoom level, to thin the outlines to. Without it they keep every vertex.
     """
     clean = require_columns(scan_parquet(spark, clean_dir), PANEL_COLUMNS, clean_dir)
-    tables = {
-        **panels.calendar_panels(clean, selection),
-        "points": panels.distance_duration_points(clean, selection),
-        "zones": zones.zone_area_layer(shapes, projection),
-    }
+    layer = zones.zone_area_layer(shapes, projection)
+    if zoom is not None:
+        layer = outlines.thin_for_zoom(layer, zoom)
+    tables = {**panels.trip_panels(clean, selection), "zones": layer}
     return stack(
         written.selectExpr(
             f"{string(name)} AS panel",

@@ -35,7 +35,7 @@ def zone_demand_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simplify_zone_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlines, in stored metres, thinned to within a pixel of a city-wide map."""
-    tolerance = outlines.pixel_metres(zoom=12, latitude=35)
+    tolerance = outlines.pixel_metres(outlines.MAP_ZOOM, latitude=35)
     return outlines.simplify_zone_outlines(_shapes(spark, data_dir), tolerance)
 
 

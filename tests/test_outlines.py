@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from curbline.functions.geometry import complete_parts
-from curbline.operators.outlines import pixel_metres, simplify_zone_outlines
+from curbline.operators.outlines import MAP_ZOOM, pixel_metres, simplify_zone_outlines
 from curbline.queries import zones as zone_queries
 from tests.support import column, ring, shape_frame
 
@@ -50,20 +50,28 @@ def before(tables):
     return rings_of(tables.read("zone_shapes"))
 
 
+@pytest.fixture(scope="module", params=[MAP_ZOOM, 12])
+def zoom(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
-def after(spark, awkward_dir, tables):
-    thinned = zone_queries.simplify_zone_outlines(spark, awkward_dir)
+def after(spark, awkward_dir, tables, zoom):
+    if zoom == MAP_ZOOM:
+        thinned = zone_queries.simplify_zone_outlines(spark, awkward_dir)
+    else:
+        thinned = simplify_zone_outlines(tables.read("zone_shapes"), pixel_metres(zoom, 35))
     assert column(thinned, "objectid") == column(tables.read("zone_shapes"), "objectid")
     return rings_of(thinned)
 
 
-def test_every_ring_stays_closed_and_within_a_pixel(before, after):
+def test_every_ring_stays_closed_and_within_a_pixel(before, after, zoom):
     assert after.keys() == before.keys()
     assert sum(map(len, after.values())) < 0.4 * sum(map(len, before.values()))
     for key, thinned in after.items():
         assert thinned[0] == thinned[-1] and set(thinned) <= set(before[key])
         assert len(set(thinned)) >= min(3, len(set(before[key])))
-        assert distance_to_line(before[key], thinned) <= pixel_metres(zoom=12, latitude=35)
+        assert distance_to_line(before[key], thinned) <= pixel_metres(zoom, latitude=35)
 
 
 def test_neighbours_keep_the_same_vertices_of_their_border(before, after):
