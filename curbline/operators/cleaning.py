@@ -17,13 +17,18 @@ from curbline.settings import Rules
 from curbline.sources.codes import CodeLists
 
 
+def passing_trips(raw: DataFrame, codes: CodeLists, rules: Rules = Rules()) -> DataFrame:
+    """The trips that pass every rule, with their labels but otherwise as they were recorded."""
+    passing = raw.where(all_of(*conditions.value_rules(raw, rules).values()))
+    return add_labels(passing, codes, "inner")
+
+
 def enriched_trips(raw: DataFrame, codes: CodeLists, rules: Rules = Rules()) -> DataFrame:
     """The trips that pass every rule, with their own columns, the labels and all features.
 
     Repeated records all stay. Features that a query does not use are never computed.
     """
-    passing = raw.where(all_of(*conditions.value_rules(raw, rules).values()))
-    return _enrich(add_labels(passing, codes, "inner"), rules)
+    return _enrich(passing_trips(raw, codes, rules), rules)
 
 
 def assessed_trips(raw: DataFrame, codes: CodeLists, rules: Rules = Rules()) -> DataFrame:

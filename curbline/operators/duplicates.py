@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 
 from curbline.distributed.lookups import join_lookup
-from curbline.distributed.repeats import rows_with_company
 from curbline.distributed.running import rank_within
 from curbline.distributed.scratch import checkpoint
-from curbline.functions.sql import computed, named
+from curbline.functions.sql import fingerprint, named
 from curbline.schemas import DROPOFF, PICKUP, ROUTE, SOURCE_COLUMNS
 
 RIDE_COLUMNS = (PICKUP, DROPOFF, *ROUTE, "trip_distance")
@@ -32,8 +31,7 @@ def dedupe_trips(raw: DataFrame) -> DataFrame:
 
 def doubled_trip_groups(raw: DataFrame) -> DataFrame:
     """Rides recorded more than once with equal times, zones and distance, and their fares."""
-    candidates = rows_with_company(raw, f"xxhash64({', '.join(RIDE_COLUMNS)})")
-    per_fare = candidates.groupBy(*RIDE_COLUMNS, "fare_amount").agg(
+    per_fare = raw.groupBy(*RIDE_COLUMNS, "fare_amount").agg(
         *named(first="min(trip_id)", n="count(*)", n_vendorless="count_if(vendorid IS NULL)")
     )
     figures = {
@@ -58,17 +56,18 @@ def match_reversals(raw: DataFrame) -> DataFrame:
     and total. Among rows that match, the k-th reversal takes the k-th charge by ``trip_id``.
     A reversal that is left over is more likely a sign error.
     """
-    ride = f"{', '.join(RIDE_COLUMNS)}, vendorid, abs(fare_amount), abs(total_amount)"
-    # The hash narrows down the charges and speeds up sorting; pairing compares the values too.
-    fingerprinted = raw.withColumns(computed(fingerprint=f"xxhash64({ride})"))
-    reversed_rides = fingerprinted.where(_IS_REVERSAL)
-    match = ["fingerprint", "ride"]
-    candidates = (
-        fingerprinted.where(f"({_IS_REVERSAL}) OR ({_IS_CHARGE})")
-        .transform(join_lookup, reversed_rides.select("fingerprint").distinct(), ["fingerprint"])
-        .withColumns(computed(ride=f"struct({ride})", is_reversal="total_amount < 0"))
-        .select(*match, "is_reversal", "trip_id", "total_amount")
+    # A ride travels as its fingerprint, a fraction of the width of its values.
+    match = fingerprint([*RIDE_COLUMNS, "vendorid", "abs(fare_amount)", "abs(total_amount)"])
+    signed = raw.where(f"({_IS_REVERSAL}) OR ({_IS_CHARGE})").select(
+        *named(**match, is_reversal="total_amount < 0"), "trip_id", "total_amount"
     )
+    reversed_rides = (
+        signed.groupBy("hash_a")
+        .agg(*named(n_rows="count(*)", is_reversed="bool_or(is_reversal)"))
+        .where("is_reversed")
+        .drop("is_reversed")
+    )
+    candidates = join_lookup(signed, reversed_rides, ["hash_a"], row_counts="n_rows")
     ranked = checkpoint(
         rank_within(checkpoint(candidates), [*match, "is_reversal"], ["trip_id"], "turn")
     )

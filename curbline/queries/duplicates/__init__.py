@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbline.distributed.scratch import new_folder
 from curbline.operators import duplicates, near_duplicates
+from curbline.plans import settlement
 from curbline.plans.cleaning import write_distinct_trips
 from curbline.queries.shared import raw
+from curbline.sources.tables import Tables
 
 
 def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,3 +29,9 @@ def match_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of records of one ride that was sent several times with its clock slightly off."""
     return near_duplicates.near_duplicate_clusters(raw(spark, data_dir))
+
+
+def settle_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the clean trips less copies, cancelled pairs and echoes, and account for them all."""
+    tables = Tables(spark, data_dir)
+    return settlement.settle_clean_trips(tables.raw, tables.codes, new_folder(spark, "settled"))

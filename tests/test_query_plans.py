@@ -1,12 +1,17 @@
 """Properties of the physical plans that matter on a cluster but not for the results."""
 
+from datetime import date
+
 import pytest
+from pyspark.sql import functions as F
 
 from curbline.distributed import lookups
-from curbline.operators import trends
-from curbline.queries import shared
+from curbline.operators import duplicates, near_duplicates, panels, trends
+from curbline.queries import cleaning, shared
 from curbline.queries.catalog import all_queries, plain_sql
 from curbline.schemas import DROPOFF
+from curbline.settings import DateRange
+from curbline.sources.tables import Tables
 from tests.support import assert_same_rows, final_plan, run_sql
 
 
@@ -67,3 +72,32 @@ def test_results_hold_when_no_lookup_is_small_enough(spark, awkward_dir, monkeyp
     monkeypatch.setattr(lookups, "MAX_BROADCAST_VALUES", 0)
     query = all_queries()[name]
     assert_same_rows(query(spark, awkward_dir), run_sql(awkward_dir, plain_sql(query)))
+
+
+@pytest.mark.parametrize(
+    ("operator", "most_scans"),
+    [
+        (duplicates.doubled_trip_groups, 1),
+        (duplicates.match_reversals, 2),
+        (near_duplicates.near_duplicate_clusters, 2),
+    ],
+)
+def test_searches_for_duplicates_read_the_trips_at_most_twice(
+    spark, awkward_dir, monkeypatch, operator, most_scans
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_VALUES", 0)
+    raw, n_read = Tables(session, awkward_dir).raw, spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: n_read.add(1) is None, "boolean").asNondeterministic()
+
+    found = operator(raw.where(counted("trip_id"))).toArrow()
+    assert_same_rows(found, run_sql(awkward_dir, plain_sql(all_queries()[operator.__name__])))
+    assert 0 < n_read.value <= most_scans * raw.count()
+
+
+def test_a_date_slice_skips_the_partitions_of_other_months(session, awkward_dir):
+    stored = cleaning.write_clean(session, awkward_dir)
+    july = panels.slice_pickup_dates(stored, DateRange(date(2020, 7, 1), date(2020, 7, 31)))
+    assert "202007" in final_plan(july).split("PartitionFilters")[1].split("PushedFilters")[0]
+    assert_same_rows(july, stored.where("pu_date LIKE '2020-07-%'"))
