@@ -17,7 +17,8 @@ from curbline.plans.cleaning import quarantine_rejected_trips, run_cleaning_job,
 from curbline.plans.dashboard import refresh_dashboard
 from curbline.plans.monthly_load import MonthlyLoad, describe_partitions
 from curbline.plans.revisions import merge_revisions, stage_trips
-from curbline.plans.staging import run_feature_job
+from curbline.plans.settlement import settle_clean_trips
+from curbline.plans.staging import run_feature_job, stage_inferred_csv
 from curbline.queries.catalog import all_queries
 from curbline.session import build_session
 from curbline.settings import DateRange, Rules, Selection
@@ -51,6 +52,7 @@ _OPTIONS = {
         "default": "{}",
         "help": "'degrees', or the fields of a LambertConformalConic as a JSON object",
     },
+    "--zoom": {"type": float, "help": "thin the outlines for this map zoom (default: keep all)"},
     "--vendors": {"nargs": "*", "help": "vendor labels (default: any)"},
     "--payments": {"nargs": "*", "default": Selection.payments, "help": "payment labels"},
     "--any-payment": {"dest": "payments", "action": "store_const", "const": None},
@@ -86,8 +88,21 @@ def clean_csv(spark: SparkSession, args: Namespace) -> None:
     """Stage, profile, audit and clean one year's CSV files."""
     lines, codes = read_csv_lines(spark, args.csv, _pattern(args)), _codes(spark, args)
     run = run_cleaning_job(lines, codes, "*", args.year, args.staging, args.output, _rules(args))
-    for report in run.reports.values():
-        report.show(truncate=False)
+    for name in ("summary", "audits", "shapes"):
+        run.reports[name].show(truncate=False)
+
+
+def stage_csv(spark: SparkSession, args: Namespace) -> None:
+    """Stage every column of some CSV files, with the types that its values suggest."""
+    lines = read_csv_lines(spark, args.csv, _pattern(args))
+    stage_inferred_csv(lines, "*", args.output).printSchema()
+
+
+def settle(spark: SparkSession, args: Namespace) -> None:
+    """Write the clean trips less copies, cancelled pairs and echoes, and those beside them."""
+    tables = Tables(spark, args.data)
+    account = settle_clean_trips(tables.raw, tables.codes, args.output, _rules(args))
+    account.orderBy("pu_year", "pu_month", "fate").show(100)
 
 
 def features(spark: SparkSession, args: Namespace) -> None:
@@ -123,7 +138,8 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
     dates = DateRange(*args.dates) if args.dates else None
     selection = Selection(args.vendors, args.payments, tuple(args.passengers), dates)
     shapes = read_shapes(spark, args.zones)
-    refresh_dashboard(spark, args.clean, shapes, args.output, selection, _projection(args)).show()
+    view = selection, _projection(args), args.zoom
+    refresh_dashboard(spark, args.clean, shapes, args.output, *view).show()
 
 
 def watch_csv(spark: SparkSession, args: Namespace) -> None:
@@ -164,11 +180,13 @@ _COMMANDS = {
     save: ["--query", "--data", "--output"],
     clean: ["--data", "--year", "--output", "--rejected", *_THRESHOLDS],
     clean_csv: ["--csv", "--pattern", "--year", "--staging", "--output", "--codes", *_THRESHOLDS],
+    stage_csv: ["--csv", "--pattern", "--year", "--output"],
+    settle: ["--data", "--year", "--output", *_THRESHOLDS],
     features: ["--csv", "--pattern", "--year", "--output"],
     backfill: ["--csv", "--years", "--output", "--codes", "--rerun", *_THRESHOLDS],
     load_months: ["--data", "--year", "--output", "--reload", *_THRESHOLDS],
     merge: ["--data", "--output"],
-    dashboard: ["--clean", "--zones", "--projection", "--output", *_CONTROLS],
+    dashboard: ["--clean", "--zones", "--projection", "--zoom", "--output", *_CONTROLS],
     watch_csv: ["--csv", "--pattern", "--year", "--output", "--every"],
     stream: ["--job", "--data", "--year", "--output", "--every", *_THRESHOLDS],
 }

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from curbline.functions import clock, conditions, measures
-from curbline.functions.sql import all_of, as_rows, computed, double, string
+from curbline.functions.sql import all_of, as_rows, computed, double, identifier, string
 from curbline.operators import features
 from curbline.operators.profiling import preview
 from curbline.settings import Rules
@@ -53,18 +53,23 @@ def suspect_rows(raw: DataFrame, audits: Sequence[str], rules: Rules = Rules())
     return raw.where(" OR ".join(f"({tests[name]})" for name in audits))
 
 
-def preview_audit_rows(raw: DataFrame, rules: Rules = Rules(), size: int = 20) -> DataFrame:
-    """The first rows by ``trip_id`` of the whole table (audit ``all``) and of each audit."""
+def all_suspects(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Each row, unchanged, once for every ``audit`` that reports it. No row id is needed."""
     tests = audit_conditions(raw, rules)
     reports = ", ".join(f"if({test}, {string(name)}, NULL)" for name, test in tests.items())
-    suspects = raw.selectExpr(f"explode(array({reports})) AS audit", "*").where("audit IS NOT NULL")
+    return raw.selectExpr(f"explode(array({reports})) AS audit", "*").where("audit IS NOT NULL")
+
+
+def preview_suspects(suspects: DataFrame, size: int = 20) -> DataFrame:
+    """An arbitrary but repeatable ``size`` rows per audit of :func:`all_suspects`."""
+    draw = f"xxhash64({', '.join(map(identifier, suspects.columns))})"
+    return _first_per_audit(suspects, draw, size).drop("row_no")
+
+
+def preview_audit_rows(raw: DataFrame, rules: Rules = Rules(), size: int = 20) -> DataFrame:
+    """The first rows by ``trip_id`` of the whole table (audit ``all``) and of each audit."""
     everything = preview(raw, size, ["trip_id"]).selectExpr("'all' AS audit", "*")
-    # Spark applies a limit on row_number in each map task, so few rows reach the shuffle.
-    return (
-        everything.unionByName(suspects)
-        .withColumns(computed(row_no="row_number() OVER (PARTITION BY audit ORDER BY trip_id)"))
-        .where(f"row_no <= {size:d}")
-    )
+    return _first_per_audit(everything.unionByName(all_suspects(raw, rules)), "trip_id", size)
 
 
 def audit_null_vendor(raw: DataFrame) -> DataFrame:
@@ -141,3 +146,9 @@ def audit_overspeed(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 def _repaired_suspects(raw: DataFrame, audit: str, rules: Rules) -> DataFrame:
     return features.repair_negative_amounts(suspect_rows(raw, [audit], rules))
+
+
+def _first_per_audit(rows: DataFrame, order: str, size: int) -> DataFrame:
+    # Spark applies a limit on row_number in each map task, so few rows reach the shuffle.
+    row_no = f"row_number() OVER (PARTITION BY audit ORDER BY {order})"
+    return rows.withColumns(computed(row_no=row_no)).where(f"row_no <= {size:d}")

@@ -6,6 +6,7 @@ joined to the lines where those lie, so a file is never gathered in one task.
 """
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -17,17 +18,20 @@ from curbline.functions.sql import (
     computed,
     evaluated_once,
     first_match,
+    identifier,
     named,
     string,
     string_array,
 )
 from curbline.schemas import SOURCE_COLUMNS, SOURCE_TYPES
 
+MAX_COLUMNS = 10_000
+
 _IS_HEADER = "line_no = 1"
 _IS_DATA = "line_no > 1 AND trim(line_text) <> ''"
 _SOURCE_NAMES = string_array(SOURCE_COLUMNS)
-# A file name and a position for each source column take about as much room as so many numbers.
-_LAYOUT_WIDTH = 40
+# A file name takes about as much room as so many numbers.
+_NAME_WIDTH = 20
 
 # What a trimmed `field` is counted as: the first kind whose test it meets.
 _FIELD_KINDS = {
@@ -73,6 +77,28 @@ def parse_trips(lines: DataFrame, pattern: str = "*") -> DataFrame:
     return _source_fields(lines, pattern).selectExpr("file_name", *values)
 
 
+def parse_inferred(lines: DataFrame, pattern: str = "*") -> DataFrame:
+    """Every column that any matching file has, with the type that :func:`infer_schema` finds.
+
+    No value is lost: only empty and absent fields are null. The first column is ``file_name``, with
+    underscores in front if a header has taken that name. The others are in alphabetical order.
+    """
+    inferred = infer_schema(lines, pattern).select("column_name", "inferred_type")
+    types = dict(sorted(inferred.take(MAX_COLUMNS + 1)))
+    if len(types) > MAX_COLUMNS:
+        raise ValueError(f"the files name over {MAX_COLUMNS} columns; do they all have a header?")
+    file_column = "file_name"
+    while file_column in types:
+        file_column = f"_{file_column}"
+    fields = {f"field_{number}": name for number, name in enumerate(types)}
+    stored = {name: kind.replace("timestamp", "timestamp_ntz") for name, kind in types.items()}
+    values = (
+        f"CAST(nullif({field}, '') AS {stored[name]}) AS {identifier(name)}"
+        for field, name in fields.items()
+    )
+    return _fields(lines, pattern, fields).selectExpr(f"file_name AS {file_column}", *values)
+
+
 def faulty_lines(lines: DataFrame, pattern: str = "*") -> DataFrame:
     """The lines that :func:`parse_trips` would pad, cut or partly turn into nulls, and why."""
     unreadable = ", ".join(
@@ -159,17 +185,26 @@ def _header_names(header: str) -> str:
 
 
 def _source_fields(lines: DataFrame, pattern: str) -> DataFrame:
-    """The data lines with each source column as text, ``n_fields`` and the header's ``n_names``."""
+    return _fields(lines, pattern, {name: name for name in SOURCE_COLUMNS})
+
+
+def _fields(lines: DataFrame, pattern: str, columns: Mapping[str, str]) -> DataFrame:
+    """The data lines with ``n_fields``, the header's ``n_names``, and columns of text.
+
+    Args:
+        columns: For each column to add, the header name of its field.
+    """
+    wanted = f"CAST({string_array(columns.values())} AS ARRAY<STRING>)"
     layouts = file_headers(lines, pattern).selectExpr(
         "file_name",
         "size(names) AS n_names",
-        f"transform({_SOURCE_NAMES}, name -> int(array_position(names, name)) - 1) AS positions",
+        f"transform({wanted}, name -> int(array_position(names, name)) - 1) AS positions",
     )
     fields = evaluated_once("split(line_text, ',')")
-    texts = (f"trim(get(fields, positions[{n}])) AS {c}" for n, c in enumerate(SOURCE_COLUMNS))
+    texts = (f"trim(get(fields, positions[{n}])) AS {c}" for n, c in enumerate(columns))
     return (
         lines.where(all_of(_IS_DATA, name_matches(pattern)))
-        .transform(join_lookup, layouts, ["file_name"], values_per_row=_LAYOUT_WIDTH)
+        .transform(join_lookup, layouts, ["file_name"], values_per_row=_NAME_WIDTH + len(columns))
         .selectExpr("*", f"{fields} AS fields")
         .selectExpr(*lines.columns, "n_names", "size(fields) AS n_fields", *texts)
     )
@@ -182,7 +217,7 @@ def _count_field_kinds(lines: DataFrame, headers: DataFrame) -> DataFrame:
     kind = first_match((test, str(n)) for n, test in enumerate(_FIELD_KINDS.values()))
     return (
         lines.where(_IS_DATA)
-        .transform(join_lookup, widths, ["file_name"], values_per_row=_LAYOUT_WIDTH)
+        .transform(join_lookup, widths, ["file_name"], values_per_row=_NAME_WIDTH)
         .selectExpr("file_name", "n_names", f"{fields} AS fields")
         .selectExpr("*", "explode(sequence(0, n_names - 1)) AS position")
         .withColumns(computed(field="coalesce(trim(get(fields, position)), '')"))

@@ -1,6 +1,6 @@
 """First looks at a table: its shape, summary statistics, nulls, codes and frequent values."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from curbline.functions.sql import (
     string_array,
 )
 from curbline.operators.combining import fill_in, stack
-from curbline.schemas import SOURCE_COLUMNS
+from curbline.schemas import ROUTE, SOURCE_COLUMNS
 from curbline.settings import Rules
 from curbline.sources.codes import CODE_COLUMNS
 
@@ -97,13 +97,61 @@ def stage_summaries(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
         .groupBy("stage", "measure", *named(value=f"if({repaired}, abs(value), value)"))
         .agg(*named(n="sum(n)"))
     )
-    every_row = as_rows(
-        {"stage": string(stage), "measure": string(measure), "n_values": "0L"}
-        for stage in stages
-        for measure in values
+    return _describe_stages(counts, dict.fromkeys(stages, values))
+
+
+def cleaning_summaries(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Summaries of every numeric column that the table has between the last steps of cleaning.
+
+    The stages are ``passengers``, after that rule; ``features``, the same trips with calendar and
+    duration added; and ``duration``, after that rule. Signs are repaired in all three. It takes one
+    pass, and the quartiles are values that occur, at exactly their rank.
+    """
+    passed, calendar = conditions.passed_through(raw, rules), measures.calendar_parts(raw)
+    plain = ("vendorid", *ROUTE, "passenger_count", "trip_distance", "trip_type", "payment_type")
+    early = {name: name for name in plain} | {"do_year": calendar["do_year"]}
+    early |= {name: f"abs({name})" for name in ("fare_amount", "total_amount")}
+    late = early | calendar | {"trip_dur_minute": measures.trip_minutes(raw)}
+    late["trip_dur_second"] = measures.trip_seconds(raw)
+
+    is_early = f"array_contains({string_array(early)}, measure)"
+    stages = f"array(if({is_early}, 'passengers', NULL), 'features', if(lasts, 'duration', NULL))"
+    counts = (
+        raw.where(passed["passengers"])
+        .selectExpr("*", f"({conditions.lasts_at_least(raw, rules.min_minutes)}) IS TRUE AS lasts")
+        .transform(quantiles.histograms, ["lasts"], late, "measure")
+        .selectExpr("*", f"explode(array_compact({stages})) AS stage")
+        .groupBy("stage", "measure", "value")
+        .agg(*named(n="sum(n)"))
     )
-    summaries = quantiles.describe(counts, ["stage", "measure"], interpolate=False)
-    return fill_in(raw.sparkSession.sql(f"SELECT {every_row}"), [summaries], ["stage", "measure"])
+    return _describe_stages(counts, {"passengers": early, "features": late, "duration": late})
+
+
+def column_figures(table: DataFrame, key: str) -> DataFrame:
+    """Per value of ``key`` and other column: its type, rows, values, extremes and absolute sum.
+
+    Numbers have ``min_value``, ``max_value`` and ``abs_sum``; others ``min_text`` and ``max_text``.
+    Every column goes through one aggregation, to reconcile a load with what was delivered.
+    """
+    of_numbers = {
+        "min_value": "double(min({}))",
+        "max_value": "double(max({}))",
+        "abs_sum": "sum(abs(double({})))",
+    }
+    of_others = {"min_text": "string(min({}))", "max_text": "string(max({}))"}
+    blank = dict.fromkeys(of_numbers, "double(NULL)") | dict.fromkeys(of_others, "string(NULL)")
+    blank = {"column_name": "''", "data_type": "''", "n_rows": "_rows", "n_values": "0L"} | blank
+
+    aggregates, records = {"_rows": "count(*)"}, []
+    for n, field in enumerate(field for field in table.schema if field.name != key):
+        figures = of_numbers if isinstance(field.dataType, NumericType) else of_others
+        figures = {"n_values": "count({})", **figures}
+        aggregates |= {f"_{f}_{n}": figures[f].format(identifier(field.name)) for f in figures}
+        data_type = field.dataType.simpleString().removesuffix("_ntz")
+        labels = {"column_name": string(field.name), "data_type": string(data_type)}
+        records.append(blank | labels | {figure: f"_{figure}_{n}" for figure in figures})
+    described = table.groupBy(key).agg(*named(**aggregates))
+    return described.selectExpr(key, as_rows(records or [blank])).where(F.lit(bool(records)))
 
 
 def null_profile(trips: DataFrame) -> DataFrame:
@@ -180,6 +228,18 @@ def frequent_values(table: DataFrame, columns: Sequence[str], min_share: float)
     )
 
 
+def _describe_stages(counts: DataFrame, stages: Mapping[str, Iterable[str]]) -> DataFrame:
+    """Summarise histograms, with a row for each of a stage's measures even if it has no values."""
+    every_row = as_rows(
+        {"stage": string(stage), "measure": string(measure), "n_values": "0L"}
+        for stage in stages
+        for measure in stages[stage]
+    )
+    keys = ["stage", "measure"]
+    summaries = quantiles.describe(counts, keys, interpolate=False)
+    return fill_in(counts.sparkSession.sql(f"SELECT {every_row}"), [summaries], keys)
+
+
 def _exact_summary(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = {name: identifier(name) for name in columns}
     counts = quantiles.histograms(table, [], values, "column_name")

@@ -25,12 +25,12 @@ def backfill_years(
     output_dir: str,
     rules: Rules = Rules(),
     rerun: bool = False,
-    with_reports: bool = False,
 ) -> DataFrame:
     """Write ``<year>/staged`` and ``<year>/clean`` for each year, and return each year's totals.
 
-    Every year reads its own files and keeps its own drop-offs. Years that were finished before are
-    skipped unless ``rerun`` is set, so calling this again after a stop does the rest.
+    Every year reads its own files, keeps its own drop-offs and gets all of the job's reports. Years
+    that were finished before are skipped unless ``rerun`` is set, so calling this again after a
+    stop does the rest.
     """
     if not years:
         raise ValueError("name at least one year")
@@ -41,7 +41,7 @@ def backfill_years(
         pattern, folder = csv_lines.year_pattern(year), f"{output_dir}/{year}"
         folders = f"{folder}/staged", f"{folder}/clean"
         with ledger.working_on(str(year)):
-            written = run_cleaning_job(lines, codes, pattern, year, *folders, rules, with_reports)
+            written = run_cleaning_job(lines, codes, pattern, year, *folders, rules)
             files = csv_lines.file_headers(lines, pattern)
             publish(_totals(year, files, written), f"{folder}/totals")
         log.info("Finished %d", year)

@@ -4,20 +4,21 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from curbline.operators import audits, cleaning, duplicates, profiling
-from curbline.plans.staging import stage_csv_files
+from curbline.distributed.concurrency import map_concurrently
+from curbline.functions.sql import as_rows, named, string
+from curbline.operators import audits, cleaning, csv_lines, duplicates, profiling
 from curbline.settings import Rules
 from curbline.sources.codes import CodeLists
-from curbline.sources.parquet import publish, publish_all, write_clean
+from curbline.sources.parquet import publish, stage_parquet, write_clean
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class CleaningRun:
-    """The tables that a cleaning job wrote. ``reports`` holds summary, audits and shapes."""
+    """The tables that a cleaning job wrote. :func:`run_cleaning_job` names the ``reports``."""
 
     staged: DataFrame
     clean: DataFrame
@@ -43,19 +44,47 @@ def run_cleaning_job(
     staging_dir: str,
     output_dir: str,
     rules: Rules = Rules(),
-    with_reports: bool = True,
+    preview_size: int = 20,
 ) -> CleaningRun:
     """Stage one year's CSV files, clean the staged copy, and report on what was found.
 
-    The reports go to ``_reports`` inside ``output_dir``, which readers of the clean table skip.
-    A second run replaces all that the first one wrote.
+    A second run replaces all that the first one wrote. The reports go to ``_reports`` inside
+    ``output_dir``, which readers of the clean table skip:
+
+    - ``summary``: statistics of every staged column.
+    - ``stage_summaries``: the same for the numeric columns between the cleaning steps.
+    - ``audits``: how many rows each audit suspects.
+    - ``suspects``: those rows in full, as staged, each with its audit and file.
+    - ``previews``: any ``preview_size`` of them per audit.
+    - ``shapes``: rows and columns before and after cleaning.
     """
-    rules = replace(rules, year=year)
-    staged = stage_csv_files(lines, pattern, staging_dir)
+    rules, spark = replace(rules, year=year), lines.sparkSession
+    # Rows are counted as they are written, which spares three passes over the tables.
+    on_staging, on_cleaning = Observation(), Observation()
+    parsed = csv_lines.parse_trips(lines, pattern)
+    tests = audits.audit_conditions(parsed, rules)
+    suspected = {audit: f"count_if({test})" for audit, test in tests.items()}
+    parsed = parsed.observe(on_staging, *named(n_rows="count(*)", **suspected))
+    staged = stage_parquet(parsed, staging_dir)
     trips = staged.drop("file_name")
-    clean = write_clean_trips(trips, codes, output_dir, rules)
-    reports = _write_reports(trips, clean, rules, f"{output_dir}/_reports") if with_reports else {}
-    return CleaningRun(staged, clean, reports)
+    cleaned = cleaning.clean_trips(trips, codes, rules)
+    clean = write_clean(cleaned.observe(on_cleaning, *named(n_rows="count(*)")), output_dir)
+
+    counts = on_staging.get
+    shapes = [
+        {"stage": "staged", "n_rows": counts["n_rows"], "n_columns": len(trips.columns)},
+        {"stage": "clean", "n_rows": on_cleaning.get["n_rows"], "n_columns": len(clean.columns)},
+    ]
+    for shape in shapes:
+        log.info("The %(stage)s table has %(n_rows)d rows and %(n_columns)d columns", shape)
+    reports = {
+        "summary": profiling.summary_stats(trips, exact=False),
+        "stage_summaries": profiling.cleaning_summaries(trips, rules),
+        "audits": _table_of(spark, [{"audit": name, "n_rows": counts[name]} for name in suspected]),
+        "suspects": audits.all_suspects(staged, rules),
+        "shapes": _table_of(spark, shapes),
+    }
+    return CleaningRun(staged, clean, _write_reports(reports, output_dir, preview_size))
 
 
 def quarantine_rejected_trips(
@@ -75,17 +104,23 @@ def write_distinct_trips(raw: DataFrame, output_dir: str) -> DataFrame:
     return publish(duplicates.dedupe_trips(raw), output_dir)
 
 
+def _table_of(spark: SparkSession, records: Sequence[Mapping[str, str | int]]) -> DataFrame:
+    literals = (
+        {name: string(v) if isinstance(v, str) else f"{v:d}L" for name, v in record.items()}
+        for record in records
+    )
+    return spark.sql(f"SELECT {as_rows(literals)}")
+
+
 def _write_reports(
-    staged: DataFrame, clean: DataFrame, rules: Rules, report_dir: str
+    reports: Mapping[str, DataFrame], output_dir: str, preview_size: int
 ) -> dict[str, DataFrame]:
-    before = profiling.table_shape(staged).selectExpr("'staged' AS stage", "*")
-    after = profiling.table_shape(clean).selectExpr("'clean' AS stage", "*")
-    tables = {
-        "summary": profiling.summary_stats(staged),
-        "audits": audits.audit_counts(staged, rules),
-        "shapes": before.unionByName(after),
-    }
-    reports = publish_all(tables, report_dir)
-    for shape in reports["shapes"].collect():
-        log.info("The %s table has %d rows and %d columns", *shape)
-    return reports
+    def write(name: str) -> dict[str, DataFrame]:
+        written = {name: publish(reports[name], f"{output_dir}/_reports/{name}")}
+        if name == "suspects":
+            previews = audits.preview_suspects(written[name], preview_size)
+            written["previews"] = publish(previews, f"{output_dir}/_reports/previews")
+        return written
+
+    each = map_concurrently(reports["summary"].sparkSession, write, reports)
+    return {name: table for written in each for name, table in written.items()}

@@ -1,19 +1,19 @@
 """A clean table that grows by one monthly delivery at a time."""
 
 import logging
-import posixpath
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from curbline.distributed.concurrency import MAX_CONCURRENT_JOBS, map_concurrently
+from curbline.distributed.scratch import new_folder
 from curbline.functions import clock, money
 from curbline.functions.sql import named
 from curbline.operators.cleaning import clean_trips
 from curbline.plans.ledger import Ledger
 from curbline.settings import Rules
 from curbline.sources.codes import CodeLists
-from curbline.sources.parquet import publish, scan_parquet
+from curbline.sources.parquet import history_folder, publish, scan_parquet
 from curbline.sources.storage import Folder
 
 log = logging.getLogger(__name__)
@@ -24,11 +24,7 @@ PARTITIONS = ("pu_year", "pu_month", "file_month")
 
 
 class MonthlyLoad:
-    """Loads the deliveries of ``raw``, one per ``file_month``, into a partitioned Parquet table.
-
-    The filter on ``file_month`` reaches the scan, so where ``raw`` is stored as it was delivered,
-    a load reads only its own files.
-    """
+    """Loads the deliveries of ``raw``, one per ``file_month``, into a partitioned Parquet table."""
 
     def __init__(
         self, raw: DataFrame, codes: CodeLists, table_dir: str, rules: Rules = Rules()
@@ -45,24 +41,14 @@ class MonthlyLoad:
 
     def load(self, month: date) -> None:
         """Load one delivery, in place of whatever rows it brought before."""
-        delivery = self._clean.where(f"file_month = {clock.date_literal(month)}")
-        its_files = f"pu_year=*/pu_month=*/file_month={month}/*.parquet"
-        with self._ledger.working_on(month.isoformat()):
-            old_files = set(self._folder.find(its_files))
-            writer = delivery.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self._folder.path, partitionBy=list(PARTITIONS))
-            # That leaves the old rows of any pickup month which the new ones no longer reach.
-            stale_files = old_files.intersection(self._folder.find(its_files))
-            for partition in {posixpath.dirname(file) for file in stale_files}:
-                publish(delivery.drop(*PARTITIONS).limit(0), f"{self._folder.path}/{partition}")
-        log.info("Loaded the delivery of %s", month)
-
-    def run(self, max_jobs: int = MAX_CONCURRENT_JOBS) -> DataFrame:
-        """Load each pending delivery as a job of its own, and return the table.
-
-        Deliveries share no files, so up to ``max_jobs`` of them may be under way together.
-        """
-        map_concurrently(self._raw.sparkSession, self.load, self.pending(), max_jobs)
+        self._load(month, self._clean)
+
+    def run(self) -> DataFrame:
+        """Load the pending deliveries in turn, each from files of its own, and return the table."""
+        months = self.pending()
+        deliveries = self._by_delivery(months)
+        for month in months:
+            self._load(month, deliveries)
         return self.read()
 
     def read(self) -> DataFrame:
@@ -71,6 +57,24 @@ class MonthlyLoad:
             return self._clean.limit(0)
         return scan_parquet(self._clean.sparkSession, self._folder.path, self._clean.schema)
 
+    def _by_delivery(self, months: list[date]) -> DataFrame:
+        """The clean trips, in a folder per delivery. If need be, one pass splits them."""
+        if len(months) < 2 or "/file_month=" in self._raw.select(F.input_file_name()).first()[0]:
+            return self._clean
+        wanted = self._clean.where(F.col("file_month").isin(months))
+        return publish(wanted, new_folder(wanted.sparkSession, "deliveries"), ["file_month"])
+
+    def _load(self, month: date, deliveries: DataFrame) -> None:
+        delivery = deliveries.where(f"file_month = {clock.date_literal(month)}")
+        spark, table = delivery.sparkSession, self._folder.path
+        history = history_folder(f"{table}/{month}")
+        with self._ledger.working_on(month.isoformat()):
+            delivery.write.parquet(f"{history}-draft", partitionBy=list(PARTITIONS))
+            for old, new in ((table, history), (f"{history}-draft", table)):
+                for part in Folder(spark, old).find(f"pu_year=*/pu_month=*/file_month={month}"):
+                    Folder(spark, f"{old}/{part}").move_to(f"{new}/{part}")
+        log.info("Loaded the delivery of %s", month)
+
 
 def describe_partitions(table: DataFrame) -> DataFrame:
     """Per pickup month: trips, the deliveries that brought them, late trips and income."""

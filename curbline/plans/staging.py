@@ -16,6 +16,11 @@ def stage_csv_files(lines: DataFrame, pattern: str, staging_dir: str) -> DataFra
     return stage_parquet(csv_lines.parse_trips(lines, pattern), staging_dir)
 
 
+def stage_inferred_csv(lines: DataFrame, pattern: str, staging_dir: str) -> DataFrame:
+    """Like :func:`stage_csv_files` with no declared schema: every column, typed by its values."""
+    return stage_parquet(csv_lines.parse_inferred(lines, pattern), staging_dir)
+
+
 def quarantine_csv_lines(lines: DataFrame, pattern: str, quarantine_dir: str) -> DataFrame:
     """Set aside the lines that staging cannot read in full, with their text and the reason."""
     return publish(csv_lines.faulty_lines(lines, pattern), quarantine_dir)

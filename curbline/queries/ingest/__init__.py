@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.distributed.scratch import new_folder
-from curbline.operators import csv_lines
+from curbline.operators import csv_lines, profiling
 from curbline.plans import backfill, staging
-from curbline.plans.cleaning import run_cleaning_job
+from curbline.plans.cleaning import CleaningRun, run_cleaning_job
 from curbline.queries.shared import raw, table
 from curbline.settings import Rules
 from curbline.sources import parquet
@@ -35,6 +35,14 @@ def stage_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_csv_files(_lines(spark, data_dir), _PATTERN, new_folder(spark, "staged"))
 
 
+def stage_inferred_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage every column of the year's files with inferred types, and describe each per file."""
+    folder = new_folder(spark, "inferred")
+    staged = staging.stage_inferred_csv(_lines(spark, data_dir), _PATTERN, folder)
+    file_column = staged.columns[0]
+    return profiling.column_figures(staged, file_column).withColumnRenamed(file_column, "file_name")
+
+
 def basic_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV trips that began in the year, uncleaned, with calendar and duration features."""
     return staging.run_feature_job(_lines(spark, data_dir), _PATTERN, Rules.year)
@@ -42,9 +50,17 @@ def basic_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_to_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole cleaning job: stage the CSV files, profile and audit them, write clean trips."""
-    lines, codes = _lines(spark, data_dir), Tables(spark, data_dir).codes
-    staging_dir, output_dir = new_folder(spark, "staged"), new_folder(spark, "clean")
-    return run_cleaning_job(lines, codes, _PATTERN, Rules.year, staging_dir, output_dir).clean
+    return _cleaning_run(spark, data_dir).clean
+
+
+def csv_suspect_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the cleaning job, and read back the records that it wrote out for each audit."""
+    return _cleaning_run(spark, data_dir).reports["suspects"]
+
+
+def csv_cleaning_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the cleaning job, and read back its summaries of the numeric columns between steps."""
+    return _cleaning_run(spark, data_dir).reports["stage_summaries"]
 
 
 def backfill_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +80,12 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return parquet.scan_parquet(spark, Tables(spark, data_dir).path("raw_trips"))
 
 
+def _cleaning_run(spark: SparkSession, data_dir: str) -> CleaningRun:
+    lines, codes = _lines(spark, data_dir), Tables(spark, data_dir).codes
+    staging_dir, output_dir = new_folder(spark, "staged"), new_folder(spark, "clean")
+    return run_cleaning_job(lines, codes, _PATTERN, Rules.year, staging_dir, output_dir)
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV delivery, one row per line."""
     return table(spark, data_dir, "trip_csv_lines")

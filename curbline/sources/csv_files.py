@@ -1,7 +1,7 @@
 """CSV files on storage, either as a typed table or as numbered lines."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from curbline.distributed.lookups import computed_lookup
 from curbline.distributed.scratch import checkpoint
@@ -16,18 +16,27 @@ _WALL_CLOCK_FORMAT = "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS]"
 def scan_csv(spark: SparkSession, glob: str, schema: StructType | str | None = None) -> DataFrame:
     """Read all headed CSV files that match a glob as one table, inferring types unless declared.
 
-    This is the quick way to look at files that share one header: columns are matched by position.
-    For deliveries whose headers drift, stage the result of :func:`read_csv_lines` instead.
+    This is the quick way to look at files that share one header. Reading a column fails if a file's
+    header has another name in its place, rather than take the wrong field. For deliveries whose
+    headers drift, stage the result of :func:`read_csv_lines` instead.
+
+    Args:
+        schema: New names and types for all the columns, in the order of the header.
     """
-    reader = spark.read.option("header", True)
-    if schema is None:
-        # Inference would place the times in the session's zone, which they were not written in.
-        inferred = reader.csv(glob, inferSchema=True, timestampFormat=_WALL_CLOCK_FORMAT)
-        schema = ", ".join(
-            f"{identifier(name)} {'timestamp_ntz' if kind == 'timestamp' else kind}"
-            for name, kind in inferred.dtypes
-        )
-    return reader.schema(schema).csv(glob)
+    reader = spark.read.options(header=True, enforceSchema=False)
+    if schema is not None:
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        columns = zip(reader.csv(glob).columns, declared, strict=True)
+        as_written = StructType([StructField(name, field.dataType) for name, field in columns])
+        return reader.schema(as_written).csv(glob).toDF(*declared.names)
+
+    # Inference would place the times in the session's zone, which they were not written in.
+    inferred = reader.csv(glob, inferSchema=True, timestampFormat=_WALL_CLOCK_FORMAT)
+    wall_clock = ", ".join(
+        f"{identifier(name)} {'timestamp_ntz' if kind == 'timestamp' else kind}"
+        for name, kind in inferred.dtypes
+    )
+    return reader.schema(wall_clock).csv(glob)
 
 
 def read_csv_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:

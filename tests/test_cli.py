@@ -48,6 +48,7 @@ def test_csv_files_become_dashboard_panels(spark, tables, csv_dir, tmp_path):
     ("command", "table", "n_rows"),
     [
         (["features"], "", 3),
+        (["stage-csv"], "", 3),
         (["watch-csv"], "", 3),
         (["backfill", "--years", 2020], "2020/clean", 2),
     ],

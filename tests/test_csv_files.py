@@ -6,6 +6,8 @@ import pytest
 
 from curbline.operators import features
 from curbline.operators.csv_lines import name_matches, parse_trips, year_pattern
+from curbline.operators.profiling import column_figures
+from curbline.plans.staging import stage_inferred_csv
 from curbline.schemas import PICKUP, SOURCE_TYPES
 from curbline.sources.csv_files import MIN_SPLITS_SETTING, read_csv_lines, scan_csv
 from tests.support import MONDAY, column, frame, mapping
@@ -27,6 +29,39 @@ def test_scan_csv_infers_types_and_skips_other_years(spark, tmp_path):
     assert column(declared, "fare") == ["5", "7.5"]
 
 
+@pytest.mark.parametrize("schema", [None, "vendor int, fare double"])
+@pytest.mark.parametrize("header", ["fare_amount,vendorid", "vendorid,tolls,fare_amount"])
+def test_scan_csv_refuses_to_misread_headers_that_differ(spark, tmp_path, schema, header):
+    (tmp_path / "a.csv").write_text("vendorid,fare_amount\n" + "1,7.5\n" * 9)
+    (tmp_path / "b.csv").write_text(f"{header}\n9,2\n")
+    with pytest.raises(Exception, match="CSV header"):
+        scan_csv(spark, str(tmp_path), schema).collect()
+
+
+def test_an_inferred_load_keeps_every_column_and_value(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"ID,Fare,file_name,at\n1,7,x,{MONDAY}\n2,n/a\n")
+    (tmp_path / "b.csv").write_text("tolls_amount, fare ,id,a.b `c`\n.5,8,3000000000,\n-6,,4,1\n")
+    lines = read_csv_lines(spark, str(tmp_path), "*.csv")
+    staged = stage_inferred_csv(lines, "*", f"{tmp_path}/staged")
+    assert staged.dtypes == [
+        ("_file_name", "string"),
+        ("a.b `c`", "int"),
+        ("at", "timestamp_ntz"),
+        ("fare", "string"),
+        ("file_name", "string"),
+        ("id", "bigint"),
+        ("tolls_amount", "double"),
+    ]
+    assert staged.orderBy("id").collect() == [
+        ("a.csv", None, MONDAY, "7", "x", 1, None),
+        ("a.csv", None, None, "n/a", None, 2, None),
+        ("b.csv", 1, None, None, None, 4, -6),
+        ("b.csv", None, None, "8", None, 3_000_000_000, 0.5),
+    ]
+    nothing = stage_inferred_csv(lines, "*.tsv", f"{tmp_path}/staged")
+    assert column_figures(nothing, "file_name").collect() == []
+
+
 def test_a_column_that_inference_left_as_text_can_be_conformed(spark, tmp_path):
     (tmp_path / "trips.csv").write_text("VendorID,Fare_Amount,tolls\n1,7.5,0\n2,n/a,6\n")
     trips = features.conform_types(scan_csv(spark, str(tmp_path)))

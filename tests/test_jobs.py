@@ -22,15 +22,19 @@ from curbline.queries.catalog import plain_sql
 from curbline.schemas import PICKUP, SOURCE_COLUMNS
 from curbline.settings import Selection
 from curbline.sources.keyed_table import KeyedTable
-from curbline.sources.parquet import publish, write_clean
+from curbline.sources.parquet import publish, stage_parquet, write_clean
+from curbline.sources.storage import Folder
 from tests.support import (
     assert_same_rows,
     column,
+    final_plan,
     frame,
     mapping,
     revision,
     revision_frame,
+    ring,
     run_sql,
+    shape_frame,
     trip,
     trip_frame,
 )
@@ -50,7 +54,7 @@ def data_files(folder):
 
 def test_cleaning_job_reports_and_replaces_its_earlier_output(spark, tables, awkward_dir, tmp_path):
     lines, folders = tables.read("trip_csv_lines"), (f"{tmp_path}/staged", f"{tmp_path}/clean")
-    run_cleaning_job(lines, tables.codes, "*2019*.csv", 2019, *folders, with_reports=False)
+    run_cleaning_job(lines, tables.codes, "*2019*.csv", 2019, *folders)
     run = run_cleaning_job(lines, tables.codes, "*2020*.csv", 2020, *folders)
 
     expected = run_sql(awkward_dir, plain_sql(ingest_queries.csv_to_clean_trips))
@@ -59,6 +63,13 @@ def test_cleaning_job_reports_and_replaces_its_earlier_output(spark, tables, awk
     assert set(run.reports["shapes"].collect()) == shapes
     assert_same_rows(run.reports["audits"], audits.audit_counts(run.staged))
     assert column(run.reports["summary"], "column_name") == sorted(SOURCE_COLUMNS)
+    assert run.reports["stage_summaries"].count() == 48
+
+    suspected = mapping(run.reports["audits"].where("n_rows > 0"), "audit", "n_rows")
+    assert mapping(run.reports["suspects"].groupBy("audit").count(), "audit", "count") == suspected
+    previewed = mapping(run.reports["previews"].groupBy("audit").count(), "audit", "count")
+    assert previewed == {audit: min(n, 20) for audit, n in suspected.items()} != suspected
+    assert run.reports["previews"].exceptAll(run.reports["suspects"]).isEmpty()
 
 
 def test_feature_job_reports_the_schema_it_read(tables, caplog):
@@ -77,16 +88,47 @@ def test_publishing_replaces_all_partitions_whatever_the_session_says(spark, tmp
     assert second.collect() == [(2, 2)]
 
 
-@pytest.mark.parametrize("target", ["[home]", "[home]/notes.txt"])
-def test_publishing_spares_what_is_not_a_table(spark, tmp_path, target):
-    notes = tmp_path / "[home]" / "notes.txt"
-    notes.parent.mkdir()
+@pytest.mark.parametrize(
+    ("target", "file"),
+    [
+        ("[home]/notes.txt", "notes.txt"),
+        *(("[home]", file) for file in ("notes.txt", "a=b.txt", "a=b/c.txt", "part-1.txt", ".env")),
+    ],
+)
+def test_publishing_spares_what_is_not_a_table(spark, tmp_path, target, file):
+    notes = tmp_path / "[home]" / file
+    notes.parent.mkdir(parents=True)
     notes.write_text("keep")
     with pytest.raises(FileExistsError):
         publish(spark.range(1), str(tmp_path / target))
     assert notes.read_text() == "keep"
 
 
+def test_a_failed_write_or_swap_keeps_the_earlier_table(spark, tmp_path, monkeypatch):
+    raw, path = trip_frame(spark, [trip(), trip()]), f"{tmp_path}/staged"
+    stage_parquet(raw.where("trip_id = 1"), path)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        stage_parquet(failing_where(raw, "trip_id = 2"), path)
+    assert column(spark.read.parquet(path), "trip_id") == [1]
+
+    def move_all_but_drafts(folder, target, move=Folder.move_to):
+        if folder.path.endswith("-draft"):
+            raise OSError("stopped on purpose")
+        move(folder, target)
+
+    monkeypatch.setattr(Folder, "move_to", move_all_but_drafts)
+    with pytest.raises(OSError, match="stopped on purpose"):
+        stage_parquet(raw, path)
+    assert column(spark.read.parquet(path), "trip_id") == [1]
+
+
+def test_a_table_can_be_rewritten_from_itself(spark, tmp_path):
+    staged = stage_parquet(spark.range(5), f"{tmp_path}/staged")
+    assert column(stage_parquet(staged.where("id > 2"), f"{tmp_path}/staged"), "id") == [3, 4]
+    (earlier,) = (tmp_path / ".staged.history").iterdir()
+    assert spark.read.parquet(str(earlier)).count() == 5
+
+
 def test_quarantine_keeps_source_columns_in_a_folder_per_rule(spark, codes, tmp_path):
     raw = trip_frame(spark, [trip(), trip(fare_amount=-1.0), trip(trip_type=3)])
     rejected = quarantine_rejected_trips(raw, codes, f"{tmp_path}/rejected")
@@ -111,10 +153,31 @@ def test_late_rows_join_old_months_and_a_reload_replaces_a_delivery(spark, codes
     assert column(spark.read.parquet(str(tmp_path)), "trip_id") == [1, 2]
 
 
-def test_monthly_load_goes_on_after_a_stop(spark, codes, tmp_path):
+@pytest.mark.parametrize("layout", [[], ["file_month"]])
+def test_deliveries_load_in_turn_from_their_own_files(spark, codes, tmp_path, monkeypatch, layout):
+    raw = publish(trip_frame(spark, [trip(file_month=JULY), trip()]), f"{tmp_path}/raw", layout)
+    loader = MonthlyLoad(raw, codes, f"{tmp_path}/clean")
+    monkeypatch.setattr(loader, "_load", Mock(wraps=loader._load))
+    assert column(loader.run(), "trip_id") == [1, 2]
+
+    (first, deliveries), (second, _) = (call.args for call in loader._load.call_args_list)
+    assert (first, second) == (JUNE, JULY)
+    assert all("/file_month=" in file for file in deliveries.inputFiles())
+    assert (set(deliveries.inputFiles()) == set(raw.inputFiles())) == bool(layout)
+
+
+def test_monthly_load_goes_on_after_a_stop(spark, codes, tmp_path, monkeypatch):
+    def move_all_but_july(folder, target, move=Folder.move_to):
+        if target.endswith(str(JULY)):
+            raise OSError("stopped on purpose")
+        move(folder, target)
+
     raw = trip_frame(spark, [trip(), trip(file_month=JULY)])
     with pytest.raises(Exception, match="stopped on purpose"):
-        MonthlyLoad(failing_where(raw, "trip_id = 2"), codes, str(tmp_path)).run(max_jobs=1)
+        MonthlyLoad(failing_where(raw, "trip_id = 2"), codes, str(tmp_path)).load(JULY)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped on purpose"):
+        patch.setattr(Folder, "move_to", move_all_but_july)
+        MonthlyLoad(raw, codes, str(tmp_path)).run()
     finished = data_files(tmp_path / "pu_year=2020")
 
     loader = MonthlyLoad(raw, codes, str(tmp_path))
@@ -136,6 +199,11 @@ def test_backfill_runs_only_unfinished_or_chosen_years(spark, tables, tmp_path,
     totals = sorted(run([2019, 2021]).collect())
     assert [row.run_year for row in totals] == [2019, 2021]
     assert data_files(tmp_path / "2019") == first_2019
+    for year, _, n_staged, n_clean, _ in totals:
+        reports = {p.name: str(p) for p in (tmp_path / str(year) / "clean/_reports").iterdir()}
+        shapes = mapping(spark.read.parquet(reports["shapes"]), "stage", "n_rows")
+        assert shapes == {"staged": n_staged, "clean": n_clean}
+        assert [spark.read.parquet(reports[n]).count() for n in ("summary", "audits")] == [19, 10]
 
     first_2021 = data_files(tmp_path / "2021")
     assert run([2019], rerun=True).collect() == totals[:1]
@@ -143,8 +211,14 @@ def test_backfill_runs_only_unfinished_or_chosen_years(spark, tables, tmp_path,
     assert data_files(tmp_path / "2021") == first_2021
 
 
+def test_a_year_without_files_is_reported_as_empty(tables, tmp_path):
+    lines = tables.read("trip_csv_lines")
+    totals = backfill.backfill_years(lines, tables.codes, [1999], str(tmp_path))
+    assert totals.collect() == [(1999, 0, 0, 0, 0)]
+
+
 def test_merges_may_stop_repeat_and_come_in_any_order(spark, tmp_path):
-    table = stage_trips(trip_frame(spark, [trip(), trip(), trip()]), str(tmp_path))
+    table = stage_trips(trip_frame(spark, [trip(), trip(), trip()]), str(tmp_path), 2)
     newer = [revision(5, 1, 9, trip()), revision(6, 2, 9), revision(7, 4, 9, trip())]
     older = [revision(8, 1, 1), revision(4, 2, 9, trip()), revision(9, 99, 1)]
 
@@ -171,8 +245,39 @@ def test_keyed_table_shows_only_finished_versions(spark, tmp_path):
     reopened.upsert(frame(spark, k=[4], v=[50]))
     assert mapping(reopened.read(), "k", "v") == {1: 10, 2: 21, None: 31, 4: 50}
     assert mapping(reopened.read(version=1), "k", "v") == {1: 10, 3: 40, None: 31}
-    with pytest.raises(ValueError, match="at version 3"):
-        reopened.upsert(frame(spark, k=[4], v=[51]), version=3)
+    Folder(spark, str(tmp_path)).write_text("_latest", "")
+    assert reopened.version == 4
+
+
+def test_of_two_writers_only_one_gets_a_version(spark, tmp_path, monkeypatch):
+    table = KeyedTable.open_or_create(str(tmp_path), frame(spark, k=[0]), ["k"])
+    table.upsert(frame(spark, k=[1]))
+    with monkeypatch.context() as patch, pytest.raises(FileExistsError):
+        patch.setattr(KeyedTable, "version", 0)
+        table.upsert(frame(spark, k=[2]))
+    assert column(table.read(), "k") == [0, 1]
+
+
+def test_merging_and_compaction_leave_untouched_parts_alone(spark, tmp_path):
+    table = KeyedTable.open_or_create(str(tmp_path), spark.range(30), ["id"], "id DIV 10")
+    untouched = set(table.read([0]).inputFiles())
+    table.upsert(spark.range(19, 31), delete_if="id < 30")
+    assert "Join" not in final_plan(table.read([0])) and "Join" in final_plan(table.read([1]))
+
+    table.compact()
+    assert column(table.read(), "id") == [*range(19), 30]
+    assert {file for file in table.read().inputFiles() if "snapshot-0" in file} == untouched
+
+
+@pytest.mark.parametrize(("n_changes", "join"), [(9, "BroadcastHash"), (4_000_001, "SortMerge")])
+def test_changes_are_broadcast_by_their_rows_not_their_bytes(spark, tmp_path, n_changes, join):
+    session = spark.newSession()
+    session.conf.set("parquet.writer.version", "v2")
+    table = KeyedTable.open_or_create(str(tmp_path), session.range(-3, 3), ["id"])
+    table.upsert(session.range(n_changes), delete_if="true")
+    assert sum(file.stat().st_size for file in data_files(tmp_path)) < 2 * 1024**2
+    rows = table.read()
+    assert f"{join}Join" in final_plan(rows) and sorted(rows.collect()) == [(-3,), (-2,), (-1,)]
 
 
 def test_changes_take_the_types_of_the_table(spark, tmp_path):
@@ -188,8 +293,8 @@ def test_change_sets_are_folded_into_a_snapshot_now_and_then(spark, tmp_path, mo
     for key in (1, 2, 3):
         table.upsert(frame(spark, k=[key]))
     assert column(table.read(), "k") == [0, 1, 2, 3]
-    folders = {Path(file).parent.name for file in table.read().inputFiles()}
-    assert folders == {"snapshot-2", "changes-3"}
+    folders = {Path(file).parents[1].name.rpartition("-")[0] for file in table.read().inputFiles()}
+    assert folders == {"snapshot-3", "changes-4"}
 
 
 def test_a_table_exists_only_once_its_first_write_has_finished(spark, tmp_path):
@@ -227,3 +332,14 @@ def test_dashboard_replaces_its_panels_and_checks_the_clean_table(spark, tables,
     publish(clean.drop("trip_dur_minute"), clean_dir)
     with pytest.raises(ValueError, match="lacks the columns trip_dur_minute"):
         refresh_dashboard(spark, clean_dir, shapes, panel_dir)
+
+
+def test_dashboard_thins_its_outlines_for_the_zoom(spark, codes, tmp_path):
+    write_clean(clean_trips(trip_frame(spark, [trip()]), codes), f"{tmp_path}/clean")
+    # A 5 km square with a bump of 40 m, which is a sixth of a pixel at zoom 9 and five at zoom 14.
+    corners = [(0, 0), (2500, -40), (5000, 0), (5000, 5000), (0, 5000), (0, 0)]
+    shapes = shape_frame(spark, [[[ring(*corners)]]]).drop("objectid")
+    [[[full]]] = column(zones.zone_area_layer(shapes), "geometry")
+    for zoom, expected in ((9, full[:1] + full[2:]), (14, full)):
+        refresh_dashboard(spark, f"{tmp_path}/clean", shapes, f"{tmp_path}/panels", zoom=zoom)
+        assert column(spark.read.parquet(f"{tmp_path}/panels/zones"), "geometry") == [[[expected]]]
