@@ -59,7 +59,8 @@ class MonthlyLoad:
 
     def _by_delivery(self, months: list[date]) -> DataFrame:
         """The clean trips, in a folder per delivery. If need be, one pass splits them."""
-        if len(months) < 2 or "/file_month=" in self._raw.select(F.input_file_name()).first()[0]:
+        some_file = next(iter(self._raw._jdf.inputFiles()), "")
+        if len(months) < 2 or "/file_month=" in some_file:
             return self._clean
         wanted = self._clean.where(F.col("file_month").isin(months))
         return publish(wanted, new_folder(wanted.sparkSession, "deliveries"), ["file_month"])

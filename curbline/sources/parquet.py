@@ -51,6 +51,7 @@ def publish(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Da
         finally:
             if not target.exists():
                 Folder(spark, history).move_to(path)
+        spark.catalog.refreshByPath(path)
     else:
         raise FileExistsError(f"{path} holds something other than an earlier copy of a table")
     written = scan_parquet(spark, path, table.schema)
