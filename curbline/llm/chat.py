@@ -47,14 +47,15 @@ def format_conversations(
     Such rows are not ``is_whole``; joined in order, they make the conversation's text.
 
     A null text or role is empty, and rows without a ``conv_id`` make one conversation. Null turn
-    numbers come first, ties go by role and then text, and a repeated row is a repeated turn.
+    numbers come first, ties go by role and then text, and a repeated row is a repeated turn. Bytes
+    that are not UTF-8 become replacement characters.
     """
     rows = turns.selectExpr(
         "bigint(conv_id) AS conv_id",
         f"greatest(bigint(turn) DIV {turns_per_block:d}, 0) AS block",
         "bigint(turn) AS turn",
         "coalesce(string(role), '') AS role",
-        "coalesce(string(text), '') AS text",
+        "make_valid_utf8(coalesce(string(text), '')) AS text",
     )
     # A row without a role sorts first, and tells a first block that it is not the only one.
     notices = rows.where("block > 0").selectExpr("conv_id", "0L", "NULL", "NULL", "''").distinct()

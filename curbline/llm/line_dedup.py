@@ -97,8 +97,8 @@ def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
 def _repeats_and_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream a sorted range, and emit each line whose hash an earlier document in it has.
 
-    Only the range's first and last hash can also lie in other ranges. The lines of their first
-    documents are emitted ``at_edge``, to be held against the edges of those ranges.
+    Only the range's first and last hash can also lie in other ranges. The first one's earliest
+    document may yet be outranked, and the last one's may outrank others, so both go ``at_edge``.
     """
 
     def marked(lines: pa.RecordBatch, at_edge: bool) -> pa.RecordBatch:

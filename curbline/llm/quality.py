@@ -5,7 +5,7 @@ is robust: up to a quarter of a cohort can be junk without making junk look norm
 """
 
 import math
-from collections import Counter
+from itertools import count
 from string import ascii_uppercase, digits, punctuation, whitespace
 
 import numpy as np
@@ -61,7 +61,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     has zero of everything.
     """
     counts = per_text(_count, ", ".join(f"{name} bigint" for name in _COUNTS), utf8())
-    described = docs.select("doc_id", "lang", "source", counts.alias("counts"))
+    origin = named(lang="string(lang)", source="string(source)")
+    described = docs.select("doc_id", *origin, counts.alias("counts"))
     return described.select("doc_id", "lang", "source", "counts.*")
 
 
@@ -116,12 +117,13 @@ def judge_quality(
 
 
 def _count(text: bytes) -> tuple[int, ...]:
-    words = text.split()
+    first_seen = {}
+    words = np.fromiter(map(first_seen.setdefault, text.split(), count()), np.int64)
     lines = [line for line in text.split(b"\n") if line.strip()]
     return (
         len(words),
         n_code_points(text.translate(None, whitespace.encode())),
-        len(set(words)),
+        len(first_seen),
         _n_repeat_words(words),
         len(lines),
         len(lines) - len(set(lines)),
@@ -129,10 +131,15 @@ def _count(text: bytes) -> tuple[int, ...]:
     )
 
 
-def _n_repeat_words(words: list[bytes]) -> int:
-    runs = list(zip(*(words[skip:] for skip in range(_REPEAT_WORDS))))
-    if len(set(runs)) == len(runs):
-        return 0
-    counts = Counter(runs)
-    starts_repeat = [counts[run] > 1 for run in runs]
-    return int(np.count_nonzero(np.convolve(starts_repeat, np.ones(_REPEAT_WORDS, int))))
+def _n_repeat_words(words: np.ndarray) -> int:
+    """Runs are lengthened a word at a time and renumbered; one that has become unique drops out."""
+    starts = np.arange(len(words) - _REPEAT_WORDS + 1)
+    runs = words[starts]
+    for last in range(1, _REPEAT_WORDS):
+        longer = runs * len(words) + words[starts + last]
+        _, runs, n_seen = np.unique(longer, return_inverse=True, return_counts=True)
+        starts, runs = starts[n_seen[runs] > 1], runs[n_seen[runs] > 1]
+    covered = np.zeros(len(words), bool)
+    for offset in range(_REPEAT_WORDS):
+        covered[starts + offset] = True
+    return int(covered.sum())
