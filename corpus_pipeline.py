@@ -3,19 +3,23 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. The data
 folder ``sf_dir`` supplies the labels and the benchmark. All stages but the last return documents.
 Null texts count as empty, further columns are passed on, and no documents give no pieces; the
-operators state the details.
+operators state the details. Run as a script, this writes the assembled sequences.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.distributed.scratch import spill
 from curbline.llm.decontamination import drop_contaminated
 from curbline.llm.line_dedup import drop_shared_lines
-from curbline.llm.packing import pack_documents
+from curbline.llm.packing import assemble_sequences, pack_documents
 from curbline.llm.queries import checksummed, read_table, toxicity_model, word_encoder
 from curbline.llm.simhash import drop_near_duplicates
 from curbline.llm.toxicity import drop_toxic
+from curbline.session import build_session
+from curbline.sources.parquet import publish
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = spill(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder to write the sequences to")
+    args = parser.parse_args()
+    publish(assemble_sequences(run(build_session(), args.data)), args.output)
