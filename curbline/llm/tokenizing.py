@@ -1,5 +1,9 @@
 """Turning texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
+import re
+import struct
+from string import punctuation
+
 import numpy as np
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
@@ -8,7 +12,9 @@ from curbline.llm.texts import per_chunk
 
 _MAX_CACHED_WORDS = 1_300_000
 _MAX_CACHED_WORD_BYTES = 48
-_PROBE = " Two  words,\tthen\n\nÉclairs: it's\r\n1 2\x0b3\x0c. . "
+# The Latin, Greek and Cyrillic letters lie below this code point.
+_END_OF_ALPHABETS = 0x530
+_PROBE = " Two  words,\tthen\n\nÉclairs: it's\r\n1 2\x0b3\x0c. . ΟΔΟΣ!? dogs' (Straße)"
 
 
 class TokenEncoder:
@@ -19,7 +25,8 @@ class TokenEncoder:
     Args:
         path: The tokenizer's JSON file.
         by_word: Encode each distinct word once and reuse its ids, which is several times faster.
-            This suits only tokenizers that drop white space; others are refused.
+            This suits tokenizers that drop white space and part letters from punctuation. One that
+            encodes a probe text differently that way is refused.
     """
 
     def __init__(self, path: str, end_id: int, by_word: bool = False) -> None:
@@ -30,14 +37,15 @@ class TokenEncoder:
         self.dtype = np.dtype("<u2" if highest_id < 2**16 else "<u4")
         self._end = np.array(end_id, self.dtype).tobytes()
         self._by_word = by_word
-        coder, probe = _WordCoder(self._tokenizer, {}, self.dtype), _PROBE.encode()
+        self._letters = _letter_forms(self._tokenizer) if by_word else {}
+        coder, probe = _WordCoder(self._tokenizer, {}, self._letters, self.dtype), _PROBE.encode()
         if by_word and coder.word_by_word(probe) != coder.whole(probe):
-            raise ValueError(f"{path} encodes the space between words, so it needs whole texts")
+            raise ValueError(f"{path} encodes a word by its context, so it needs whole texts")
 
     def encoded(self, spark: SparkSession, texts: Column) -> Column:
         """A binary column of the packed ids of UTF-8 texts."""
         # A Python worker keeps a broadcast between tasks, and with it the words it has cached.
-        shared = spark.sparkContext.broadcast((self._tokenizer, {}))
+        shared = spark.sparkContext.broadcast((self._tokenizer, {}, self._letters))
         dtype, end, by_word = self.dtype, self._end, self._by_word
 
         def encode(chunk: list[bytes]) -> list[bytes]:
@@ -47,22 +55,54 @@ class TokenEncoder:
         return per_chunk(encode, "binary", texts)
 
 
+def _letter_forms(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer hands to its model for each letter that it leaves within a word.
+
+    Normalising and splitting take most of the time for a single word. With these forms, a word of
+    such letters can go straight to the model.
+    """
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if normalizer is None or splitter is None or any(token[0].isalpha() for token in added):
+        return {}
+    forms = {}
+    for letter in filter(str.isalpha, map(chr, range(_END_OF_ALPHABETS))):
+        pieces = splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a"))
+        if len(pieces) == 1 and pieces[0][0][0] == pieces[0][0][-1] == "a":
+            forms[ord(letter)] = pieces[0][0][1:-1]
+    return forms
+
+
 class _WordCoder:
-    def __init__(self, tokenizer: Tokenizer, cache: dict[bytes, bytes], dtype: np.dtype) -> None:
-        self._tokenizer, self._cache, self._dtype = tokenizer, cache, dtype
+    def __init__(
+        self, tokenizer: Tokenizer, cache: dict, letters: dict[int, str], dtype: np.dtype
+    ) -> None:
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._cache, self._letters, self._format = cache, letters, f"<%d{dtype.char}"
+        letter = f"[{''.join(map(chr, letters))}]" if letters else "(?!)"
+        self._plain_word = re.compile(f"({letter}+)([{re.escape(punctuation)}]*)")
 
     def whole(self, text: bytes) -> bytes:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, self._dtype).tobytes()
+        return self._packed(encoding.ids)
 
     def word_by_word(self, text: bytes) -> bytes:
         cached = self._cache.get
         return b"".join([cached(word) or self._learn(word) for word in text.split()])
 
     def _learn(self, word: bytes) -> bytes:
-        ids = self.whole(word)
+        if not (plain := self._plain_word.fullmatch(word.decode(errors="replace"))):
+            ids = self.whole(word)
+        elif plain[2]:
+            ids = self.word_by_word(" ".join(plain.groups()).encode())
+        else:
+            tokens = self._model.tokenize(plain[1].translate(self._letters))
+            ids = self._packed([token.id for token in tokens])
         if len(self._cache) >= _MAX_CACHED_WORDS:
             self._cache.clear()
         if len(word) <= _MAX_CACHED_WORD_BYTES:
             self._cache[word] = ids
         return ids
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(self._format % len(ids), *ids)

@@ -1,8 +1,10 @@
 """Packing: an exact round trip of the tokens, and the schedule against a step-by-step one."""
 
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
+from string import ascii_letters
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from tokenizers import Tokenizer
 from curbline.llm import queries
 from curbline.llm.packing import assemble_sequences, pack_documents
 from curbline.llm.round_robin import DeficitRoundRobin
+from curbline.llm.texts import utf8
 from curbline.llm.tokenizing import TokenEncoder
 from tests.llm.corpus import ODD_TEXTS, data_folder, document_table, documents, prose, rows
 
@@ -117,6 +120,17 @@ def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, encoder
     assert np.frombuffer(ids, "<u4").tolist() == token_ids(["a " * n_words])[0] + padding
 
 
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(spark, encoder):
+    draws = random.Random(0)
+    # Every character of the first alphabets, combining marks included, in random company.
+    marks = [" ", "\n", "'s", "'", ".", "!?", "<|endoftext|>", "7", "\u00a0", "\u6f22"] * 60
+    parts = [*map(chr, range(0x560)), *marks, *ascii_letters * 20]
+    texts = ["".join(draws.choices(parts, k=200)) for _ in range(1000)]
+    encoded = documents(spark, texts).select("doc_id", encoder.encoded(spark, utf8()))
+    found = [np.frombuffer(ids, encoder.dtype).tolist() for _, ids in rows(encoded)]
+    assert found == token_ids(texts)
+
+
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(spark):
     path, text = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", "Two  words\n"
     with pytest.raises(ValueError, match="whole texts"):
