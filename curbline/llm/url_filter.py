@@ -21,6 +21,8 @@ from curbline.functions.sql import computed, double, first_match, named, string
 from curbline.llm.counting import count_keys, find_sorted
 from curbline.llm.texts import chunks, per_chunk, utf8
 
+# A page that is wrongly blocked is lost, while one wrongly allowed still meets the other filters.
+THRESHOLD = 0.9
 MAX_ORDER = 5
 MAX_GRAMS = 1_000_000
 
@@ -161,7 +163,7 @@ def fit_url_model(
     return _calibrated(model, examples.where("calibrates"))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], threshold: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], threshold: float = THRESHOLD) -> DataFrame:
     """:func:`apply_rules`, with ``log_ratio``, ``block_probability`` and a verdict for every row.
 
     Without a rule, a URL is blocked if that probability is above ``threshold``. A null URL is
