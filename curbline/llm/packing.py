@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from curbline.distributed.running import running_totals
 from curbline.distributed.scratch import spill
 from curbline.functions.sql import computed, named
-from curbline.llm.round_robin import DeficitRoundRobin
+from curbline.llm.round_robin import DeficitRoundRobin, spanned
 from curbline.llm.texts import chunks, utf8
 from curbline.llm.tokenizing import TokenEncoder
 
@@ -25,9 +25,9 @@ MAX_QUEUES = 256
 
 _TOKENS_PER_BAND = 2**24
 _MIN_BAND_BITS = 8
-_PIECE_NUMBERS = ("start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECE_COLUMNS = (
-    f"doc_id bigint, source string, {' bigint, '.join(_PIECE_NUMBERS)} bigint, ids binary"
+    "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint,"
+    " sequence_id bigint, offset bigint, ids binary"
 )
 
 
@@ -140,27 +140,26 @@ def _pieces(
 ) -> pa.RecordBatch:
     """Cut queued documents wherever their queue's turn or a window ends."""
     queue, size, end = (docs[n].to_numpy() for n in ("queue", "n_tokens", "running_n_tokens"))
-    row, start, cuts = np.arange(len(docs)), np.zeros(len(docs), np.int64), []
-    while len(row):
-        position, turn_left = schedule.locate(queue[row], end[row] - size[row] + start)
-        sequence, offset = np.divmod(position, window)
-        length = np.minimum.reduce([size[row] - start, turn_left, window - offset])
-        cuts.append(np.stack([row, start, length, size[row], sequence, offset]))
-        goes_on = start + length < size[row]
-        row, start = row[goes_on], (start + length)[goes_on]
-
-    # In document order, the pieces are consecutive slices of the documents' ids.
-    cuts = np.hstack(cuts)
-    row, *numbers = np.ascontiguousarray(cuts[:, np.argsort(cuts[0], kind="stable")])
-    numbers = dict(zip(_PIECE_NUMBERS, numbers))
+    doc, first, stop = schedule.runs(queue, end - size, end)
+    position = schedule.position(queue[doc], first)
+    run, sequence = spanned(position, position + stop - first, window)
+    doc, ahead = doc[run], position[run] - sequence * window
+    offset = np.maximum(ahead, 0)
+    length = np.minimum(ahead + (stop - first)[run], window) - offset
+
+    # The pieces are in document order, and so consecutive slices of the documents' ids.
     ids = np.frombuffer(b"".join(docs["ids"].to_pylist()), dtype).astype("<u4")
-    bounds = np.append(0, numbers["length"].cumsum() * ids.itemsize).astype(np.int32)
+    bounds = np.append(0, length.cumsum() * ids.itemsize).astype(np.int32)
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids)]
     return pa.record_batch(
         {
-            "doc_id": docs["doc_id"].take(row),
-            "source": docs["source"].take(row),
-            **numbers,
-            "ids": pa.Array.from_buffers(pa.binary(), len(row), buffers),
+            "doc_id": docs["doc_id"].take(doc),
+            "source": docs["source"].take(doc),
+            "start": first[run] + offset - ahead - (end - size)[doc],
+            "length": length,
+            "doc_tokens": size[doc],
+            "sequence_id": sequence,
+            "offset": offset,
+            "ids": pa.Array.from_buffers(pa.binary(), len(doc), buffers),
         }
     )

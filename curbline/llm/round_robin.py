@@ -40,12 +40,22 @@ class DeficitRoundRobin:
         earned = earned.astype(np.int64)
         return np.where(earned == self._lengths[queue], earned, earned - earned % self._packet)
 
-    def locate(self, queue: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The stream position of a queue's token, and how many tokens its turn sends from there."""
+    def position(self, queue: np.ndarray, token: np.ndarray) -> np.ndarray:
+        """Where in the stream a queue's token, counted from 0, is sent."""
         turn = self._round_of(queue, token)
-        has_had_turn = self._queues < queue[:, None]
-        sent = self.sent(self._queues, turn[:, None] - 1 + has_had_turn).sum(axis=1)
-        return sent - self.sent(queue, turn - 1) + token, self.sent(queue, turn) - token
+        ahead = sum(self.sent(other, turn - 1 + (other < queue)) for other in self._queues)
+        return ahead - self.sent(queue, turn - 1) + token
+
+    def runs(
+        self, queue: np.ndarray, begin: np.ndarray, end: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Cut ranges of queued tokens where a turn ends: each run's range, first token and end."""
+        row, packet = spanned(begin, end, self._packet)
+        token = np.maximum(packet * self._packet, begin[row])
+        turn = self._round_of(queue[row], token)
+        opens = (token == begin[row]) | (np.diff(turn, prepend=0) != 0)
+        row, token, turn = row[opens], token[opens], turn[opens]
+        return row, token, np.minimum(self.sent(queue[row], turn), end[row])
 
     def _round_of(self, queue: np.ndarray, token: np.ndarray) -> np.ndarray:
         """The round, from 1, by which a queue has earned the packet that holds a token."""
@@ -59,3 +69,10 @@ class DeficitRoundRobin:
         while (late := self.sent(queue, turn - 1) > token).any():
             turn -= late
         return turn
+
+
+def spanned(begin: np.ndarray, end: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a range's row and the number of each block of ``size`` that it reaches into."""
+    n_blocks = (end - 1) // size - begin // size + 1
+    row = np.repeat(np.arange(len(begin)), n_blocks)
+    return row, np.arange(len(row)) + (begin // size + n_blocks - n_blocks.cumsum())[row]

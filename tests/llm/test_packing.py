@@ -51,7 +51,7 @@ def test_the_closed_form_equals_carrying_the_deficits(packet):
     schedule = DeficitRoundRobin(lengths, weights, 64, packet)
     stream = np.array(step_by_step(lengths, weights, 64, packet))
     for queue, length in enumerate(lengths):
-        positions, _ = schedule.locate(np.full(length, queue), np.arange(length))
+        positions = schedule.position(np.full(length, queue), np.arange(length))
         assert positions.tolist() == np.flatnonzero(stream == queue).tolist()
 
 
@@ -60,7 +60,7 @@ def test_the_schedule_is_gapless_deep_into_a_huge_corpus():
     schedule, queues = DeficitRoundRobin(lengths, lengths, 4096, 16), np.arange(3)
     begin, end = (schedule.sent(queues, np.array(n)) for n in (9 * 10**9, 9 * 10**9 + 3))
     tokens = np.concatenate([np.arange(a, b) for a, b in zip(begin, end)])
-    positions, _ = schedule.locate(np.repeat(queues, end - begin), tokens)
+    positions = schedule.position(np.repeat(queues, end - begin), tokens)
     assert sorted(positions) == list(range(begin.sum(), end.sum()))
 
 
