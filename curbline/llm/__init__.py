@@ -6,7 +6,7 @@ otherwise, it treats odd input like this:
 - A null text is an empty text. Texts are processed whole, however long they are.
 - A report has one row per input row, so repeated rows give repeated results, and no rows give none.
 - Other columns may have any name. Reports leave them out and filters pass them on untouched.
-- The result does not depend on how the input is ordered or partitioned.
+- Rounding aside, the result does not depend on how the input is ordered or partitioned.
 """
 
 import sys

@@ -48,7 +48,8 @@ def format_conversations(
 
     A null text or role is empty, and rows without a ``conv_id`` make one conversation. Null turn
     numbers come first, ties go by role and then text, and a repeated row is a repeated turn. Bytes
-    that are not UTF-8 become replacement characters.
+    that are not UTF-8 become replacement characters. Texts are never cut, other columns are
+    ignored, and an empty table gives no rows.
     """
     rows = turns.selectExpr(
         "bigint(conv_id) AS conv_id",

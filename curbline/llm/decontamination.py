@@ -39,7 +39,9 @@ def find_contamination(
     ``item_ids`` the items of those windows, as sorted strings.
 
     Null and empty texts have no words and match nothing. Repeated items count once, and an item
-    without an id causes hits but is not listed. Null and repeated document ids are passed on.
+    without an id causes hits but is not listed. Null and repeated document ids are passed on. Long
+    texts are searched whole and other columns are ignored. An empty benchmark causes no hits, and
+    no documents give no rows.
 
     Args:
         benchmark: Rows of ``item_id`` and ``text``.

@@ -32,7 +32,9 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
     flips: ``[2, 5]`` drops lines 2, 3 and 4, counted from 0.
 
     Rows that share an id are one document and take no lines from each other; ``text_hash`` tells
-    their bitmaps apart. Rows without an id neither lose lines nor claim any.
+    their bitmaps apart. Rows without an id neither lose lines nor claim any. Null and empty
+    texts lose nothing, and long ones are hashed whole. Other columns are ignored, and an empty
+    table gives no bitmaps.
     """
     lines = spill(_hashed_lines(docs, min_chars))
     # With the document in the range key, a very common line is spread over many partitions.

@@ -59,7 +59,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``base_score`` is the same by word frequencies alone. ``n_known`` of the ``n_tokens`` are among
     the model's ``train_tokens``, and ``mean_depth`` is the mean length of the contexts used. A null
-    or empty text is one token, its end. Null and repeated ids are passed on.
+    or empty text is one token, its end. Null and repeated ids are passed on. Long texts are scored
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     return _scores(_encoded(docs, model.tree.alphabet, F.lit(True)), model).drop("held_out")
 

@@ -48,7 +48,8 @@ def pack_documents(
 
     A null or empty text is just the end id. Null is a source like any other, null ids are passed
     on, and a repeated row is packed again. Tokens are stored once and shuffled once, in bands that
-    split a source of any size.
+    split a source of any size. A long text runs on through as many sequences as it needs. Other
+    columns are ignored, and an empty table gives no pieces.
 
     Args:
         mixture: The share of every window that a source is to have for as long as it lasts. Sources

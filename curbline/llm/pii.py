@@ -231,7 +231,8 @@ def find_personal_data(
     Spans are in the order of the recognizers, then by start. They count code points, end before
     ``end``, and may overlap if their kinds differ. By default no context can push a valid email,
     ip, card or phone below the threshold. A null or empty text has no spans; null and repeated ids
-    are passed on. Nothing is shuffled.
+    are passed on. Texts of any length are searched whole, in linear time and without a shuffle.
+    Other columns are ignored, and an empty table gives no rows.
     """
 
     def search(text: bytes) -> list[Span]:

@@ -81,7 +81,8 @@ def judge_quality(
 
     A language and source with fewer than ``min_cohort`` different texts is held against its whole
     language. If that is too small as well, the distance is null and only the fixed rules apply.
-    Null is a language or source like any other, and null and repeated ids are passed on.
+    Null is a language or source like any other, and null and repeated ids are passed on. Long texts
+    are measured whole. Other columns are ignored, and an empty table gives no rows.
     """
     too_repetitive = f"100 * n_repeat_words > {max_repeat_percent:d} * n_words"
     measured = (

@@ -11,7 +11,6 @@ from itertools import count, repeat
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from curbline.distributed.components import connected_components
@@ -53,7 +52,8 @@ def near_duplicate_groups(
 
     The last is the smallest id that can be reached in steps of at most ``max_distance`` bits. Null,
     empty and blank texts are copies of each other. Each row counts by its own text, whatever its
-    id; a group in which no row has an id has a null ``component_id``.
+    id; a group in which no row has an id has a null ``component_id``. Every shingle of a text
+    votes, however long it is. Other columns are ignored, and an empty table gives no rows.
     """
     prints = per_text(lambda text: fingerprint(text, shingle_words), "bigint", utf8())
     stored = spill(docs.select("doc_id", prints.alias("fingerprint")))

@@ -111,7 +111,8 @@ def score_toxicity(
     """Each row's ``doc_id``, ``score``, and ``predicted``: 1 from ``threshold`` up, otherwise 0.
 
     A null or empty text gets the score of a text without known terms. Null and repeated ids are
-    passed on. Nothing is shuffled.
+    passed on. Long texts are scored whole, other columns are ignored, and an empty table gives no
+    rows. Nothing is shuffled.
     """
     scored = docs.select("doc_id", model.score(utf8()).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

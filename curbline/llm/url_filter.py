@@ -169,6 +169,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], threshold: float = THRES
     Without a rule, a URL is blocked if that probability is above ``threshold``. A null URL is
     scored as an empty one. If the rules give no examples of one verdict there is no model: both
     figures are null, and URLs without a rule are allowed. Null and repeated ids are passed on.
+    Long URLs are scored whole, other columns are ignored, and an empty table gives no rows.
     """
     ruled = apply_rules(pages, rules)
     if model := fit_url_model(ruled.selectExpr("url", "verdict = 'block' AS rejected")):
