@@ -11,7 +11,7 @@ from curbline.functions.sql import as_rows, named, string
 from curbline.operators import audits, cleaning, csv_lines, duplicates, profiling
 from curbline.settings import Rules
 from curbline.sources.codes import CodeLists
-from curbline.sources.parquet import publish, stage_parquet, write_clean
+from curbline.sources.parquet import publish, replacing, scan_parquet, stage_parquet, write_clean
 
 log = logging.getLogger(__name__)
 
@@ -48,8 +48,8 @@ def run_cleaning_job(
 ) -> CleaningRun:
     """Stage one year's CSV files, clean the staged copy, and report on what was found.
 
-    A second run replaces all that the first one wrote. The reports go to ``_reports`` inside
-    ``output_dir``, which readers of the clean table skip:
+    A second run replaces the clean table and its reports together, or not at all. The reports go to
+    ``_reports`` inside ``output_dir``, which readers of the clean table skip:
 
     - ``summary``: statistics of every staged column.
     - ``stage_summaries``: the same for the numeric columns between the cleaning steps.
@@ -59,32 +59,35 @@ def run_cleaning_job(
     - ``shapes``: rows and columns before and after cleaning.
     """
     rules, spark = replace(rules, year=year), lines.sparkSession
-    # Rows are counted as they are written, which spares three passes over the tables.
-    on_staging, on_cleaning = Observation(), Observation()
-    parsed = csv_lines.parse_trips(lines, pattern)
-    tests = audits.audit_conditions(parsed, rules)
-    suspected = {audit: f"count_if({test})" for audit, test in tests.items()}
-    parsed = parsed.observe(on_staging, *named(n_rows="count(*)", **suspected))
-    staged = stage_parquet(parsed, staging_dir)
+    staged, n_staged, audit_counts = _stage_and_audit(lines, pattern, staging_dir, rules)
     trips = staged.drop("file_name")
-    cleaned = cleaning.clean_trips(trips, codes, rules)
-    clean = write_clean(cleaned.observe(on_cleaning, *named(n_rows="count(*)")), output_dir)
-
-    counts = on_staging.get
-    shapes = [
-        {"stage": "staged", "n_rows": counts["n_rows"], "n_columns": len(trips.columns)},
-        {"stage": "clean", "n_rows": on_cleaning.get["n_rows"], "n_columns": len(clean.columns)},
+    clean, schemas = cleaning.clean_trips(trips, codes, rules), {}
+
+    def report(name: str, table: DataFrame) -> DataFrame:
+        schemas[name] = table.schema
+        return publish(table, f"{draft}/_reports/{name}")
+
+    def write_clean_and_shapes() -> None:
+        seen = Observation()
+        clean.observe(seen, *named(n_rows="count(*)")).write.mode("append").parquet(draft)
+        shapes = [_shape("staged", n_staged, trips), _shape("clean", seen.get["n_rows"], clean)]
+        report("shapes", _table_of(spark, shapes))
+
+    def write_suspects_and_previews() -> None:
+        suspects = report("suspects", audits.all_suspects(staged, rules))
+        report("previews", audits.preview_suspects(suspects, preview_size))
+
+    steps = [
+        lambda: report("stage_summaries", profiling.cleaning_summaries(trips, rules)),
+        lambda: report("summary", profiling.summary_stats(trips)),
+        lambda: report("audits", audit_counts),
+        write_clean_and_shapes,
+        write_suspects_and_previews,
     ]
-    for shape in shapes:
-        log.info("The %(stage)s table has %(n_rows)d rows and %(n_columns)d columns", shape)
-    reports = {
-        "summary": profiling.summary_stats(trips, exact=False),
-        "stage_summaries": profiling.cleaning_summaries(trips, rules),
-        "audits": _table_of(spark, [{"audit": name, "n_rows": counts[name]} for name in suspected]),
-        "suspects": audits.all_suspects(staged, rules),
-        "shapes": _table_of(spark, shapes),
-    }
-    return CleaningRun(staged, clean, _write_reports(reports, output_dir, preview_size))
+    with replacing(spark, output_dir) as draft:
+        map_concurrently(spark, lambda step: step(), steps)
+    reports = {n: scan_parquet(spark, f"{output_dir}/_reports/{n}", schemas[n]) for n in schemas}
+    return CleaningRun(staged, scan_parquet(spark, output_dir, clean.schema), reports)
 
 
 def quarantine_rejected_trips(
@@ -104,23 +107,27 @@ def write_distinct_trips(raw: DataFrame, output_dir: str) -> DataFrame:
     return publish(duplicates.dedupe_trips(raw), output_dir)
 
 
+def _stage_and_audit(
+    lines: DataFrame, pattern: str, staging_dir: str, rules: Rules
+) -> tuple[DataFrame, int, DataFrame]:
+    """The staged table, its rows and the audit counts, which are taken while it is written."""
+    parsed, seen = csv_lines.parse_trips(lines, pattern), Observation()
+    tests = audits.audit_conditions(parsed, rules)
+    figures = named(n_rows="count(*)", **{audit: f"count_if({tests[audit]})" for audit in tests})
+    staged = stage_parquet(parsed.observe(seen, *figures), staging_dir)
+    counts = seen.get
+    per_audit = [{"audit": audit, "n_rows": counts[audit]} for audit in tests]
+    return staged, counts["n_rows"], _table_of(lines.sparkSession, per_audit)
+
+
+def _shape(stage: str, n_rows: int, table: DataFrame) -> dict[str, str | int]:
+    log.info("The %s table has %d rows and %d columns", stage, n_rows, len(table.columns))
+    return {"stage": stage, "n_rows": n_rows, "n_columns": len(table.columns)}
+
+
 def _table_of(spark: SparkSession, records: Sequence[Mapping[str, str | int]]) -> DataFrame:
     literals = (
         {name: string(v) if isinstance(v, str) else f"{v:d}L" for name, v in record.items()}
         for record in records
     )
     return spark.sql(f"SELECT {as_rows(literals)}")
-
-
-def _write_reports(
-    reports: Mapping[str, DataFrame], output_dir: str, preview_size: int
-) -> dict[str, DataFrame]:
-    def write(name: str) -> dict[str, DataFrame]:
-        written = {name: publish(reports[name], f"{output_dir}/_reports/{name}")}
-        if name == "suspects":
-            previews = audits.preview_suspects(written[name], preview_size)
-            written["previews"] = publish(previews, f"{output_dir}/_reports/previews")
-        return written
-
-    each = map_concurrently(reports["summary"].sparkSession, write, reports)
-    return {name: table for written in each for name, table in written.items()}

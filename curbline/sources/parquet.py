@@ -2,7 +2,8 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from datetime import datetime, timezone
 from fnmatch import fnmatchcase
 
@@ -32,30 +33,37 @@ def scan_parquet(
 
 
 def publish(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a table as Parquet in place of any earlier copy, and return the written rows.
+    """Write a table as Parquet, :func:`replacing` any earlier copy, and return the written rows."""
+    spark, writer = table.sparkSession, table.write.partitionBy(*partition_by)
+    with replacing(spark, path) if Folder(spark, path).exists() else nullcontext(path) as folder:
+        writer.parquet(folder)
+    written = scan_parquet(spark, path, table.schema)
+    return written.select(*table.columns) if partition_by else written
+
 
-    An earlier copy stays as it is until the new one is complete, so a failed write loses nothing
-    and a table may be computed from its own earlier copy. That copy is then moved to a
-    :func:`history_folder`; nothing is deleted. A path that holds anything but a table is refused.
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder to write a table to, which takes the place of ``path`` if the block succeeds.
+
+    Until then an earlier table stays as it is, so a failed write loses nothing and a table may be
+    computed from its own earlier copy. That copy is then moved to a :func:`history_folder`; nothing
+    is deleted. A path that holds anything but a table is refused.
     """
-    spark, target = table.sparkSession, Folder(table.sparkSession, path)
-    writer = table.write.partitionBy(*partition_by)
-    if not target.exists():
-        writer.parquet(path)
-    elif _holds_table(spark, target):
-        history = history_folder(target.path)
-        writer.parquet(f"{history}-draft")
-        target.move_to(history)
-        try:
-            Folder(spark, f"{history}-draft").move_to(path)
-        finally:
-            if not target.exists():
-                Folder(spark, history).move_to(path)
-        spark.catalog.refreshByPath(path)
-    else:
+    target = Folder(spark, path)
+    if target.exists() and not _holds_table(spark, target):
         raise FileExistsError(f"{path} holds something other than an earlier copy of a table")
-    written = scan_parquet(spark, path, table.schema)
-    return written.select(*table.columns) if partition_by else written
+    earlier = Folder(spark, history_folder(target.path))
+    draft = Folder(spark, f"{earlier.path}-draft")
+    yield draft.path
+
+    if target.exists():
+        target.move_to(earlier.path)
+    try:
+        draft.move_to(path)
+    finally:
+        if earlier.exists() and not target.exists():
+            earlier.move_to(path)
+    spark.catalog.refreshByPath(path)
 
 
 def history_folder(path: str) -> str:
