@@ -24,7 +24,7 @@ def k_means(points: DataFrame, vector: str, n_clusters: int, n_starts: int) -> D
         clusters = _assign(vectors, starts)
         costs = [sum(cluster.cost for cluster in own) for own in clusters]
         membership = tuple(cluster.members for own in clusters for cluster in own)
-        if membership in memberships:
+        if membership in memberships and len(membership) == sum(map(len, starts)):
             break
         memberships.add(membership)
         starts = [_moved(own, len(centres)) for own, centres in zip(clusters, starts)]

@@ -76,7 +76,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
 
 def _walk(guesses: DataFrame, moves: DataFrame) -> DataFrame:
-    """Take one step, and put what arrives and how it differs from the guess first in their lists."""
+    """Take one step. What arrives, and how it differs from the guess, go first in their lists."""
     scores = guesses.select("source", "score").hint("shuffle_hash")
     sent = moves.join(scores, "source").selectExpr("target AS source", "score * chance AS flow")
     inflow = sent.groupBy("source").agg(*named(flow="sum(flow)"))

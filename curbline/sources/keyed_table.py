@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,6 @@ from curbline.sources.storage import Folder
 
 CHANGE_SETS_PER_SNAPSHOT = 16
 _DEFINITION = "_table.json"
-_LATEST = "_latest"
 
 
 class KeyedTable:
@@ -64,12 +64,15 @@ class KeyedTable:
 
     @property
     def version(self) -> int:
-        """The number of finished writes since the table was created."""
-        hint = self._folder.read_text(_LATEST) if self._folder.has(_LATEST) else ""
-        version = int(hint or 0)
-        while self._folder.has(_manifest_name(version + 1)):
-            version += 1
-        return version
+        """The number of finished writes since the table was created, found without listing them."""
+
+        def is_missing(version: int) -> bool:
+            return not self._folder.has(_manifest_name(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
 
     @property
     def last_batch(self) -> Mapping | None:
@@ -193,4 +196,3 @@ def _write_snapshots(parted: DataFrame, table: Folder, version: int) -> dict[str
 
 def _commit(table: Folder, manifest: dict) -> None:
     table.create_text(_manifest_name(manifest["version"]), json.dumps(manifest))
-    table.write_text(_LATEST, str(manifest["version"]))

@@ -97,8 +97,9 @@ def test_page_rank_stops_as_soon_as_nothing_changes(spark, monkeypatch):
     assert stored.call_count == 3
 
 
-def test_k_means_refills_a_cluster_that_has_run_empty(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "_seeds", lambda *_: [[[0.0], [-50.0], [-90.0]]])
+@pytest.mark.parametrize("second_seed", [-50.0, 180.0])
+def test_k_means_refills_a_cluster_that_has_run_empty(spark, monkeypatch, second_seed):
+    monkeypatch.setattr(clustering, "_seeds", lambda *_: [[[0.0], [second_seed], [-90.0]]])
     points = frame(spark, id=range(5), x=[[0.0], [2.0], [40.0], [42.0], [100.0]])
     found = clustering.k_means(points, "x", n_clusters=3, n_starts=1)
     assert mapping(found, "id", "centre_distance") == {0: 1, 1: 1, 2: 1, 3: 1, 4: 0}

@@ -72,6 +72,15 @@ def test_cleaning_job_reports_and_replaces_its_earlier_output(spark, tables, awk
     assert run.reports["previews"].exceptAll(run.reports["suspects"]).isEmpty()
 
 
+def test_a_failed_report_leaves_the_earlier_clean_table(spark, tables, tmp_path, monkeypatch):
+    lines, folders = tables.read("trip_csv_lines"), (f"{tmp_path}/staged", f"{tmp_path}/clean")
+    publish(spark.range(1), folders[1])
+    monkeypatch.setattr(audits, "preview_suspects", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        run_cleaning_job(lines, tables.codes, "*2019*.csv", 2019, *folders)
+    assert spark.read.parquet(folders[1]).collect() == [(0,)]
+
+
 def test_feature_job_reports_the_schema_it_read(tables, caplog):
     with caplog.at_level("INFO", logger="curbline"):
         run_feature_job(tables.read("trip_csv_lines"), "*2020*.csv", 2020)
@@ -245,7 +254,6 @@ def test_keyed_table_shows_only_finished_versions(spark, tmp_path):
     reopened.upsert(frame(spark, k=[4], v=[50]))
     assert mapping(reopened.read(), "k", "v") == {1: 10, 2: 21, None: 31, 4: 50}
     assert mapping(reopened.read(version=1), "k", "v") == {1: 10, 3: 40, None: 31}
-    Folder(spark, str(tmp_path)).write_text("_latest", "")
     assert reopened.version == 4
 
 
