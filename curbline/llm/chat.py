@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from curbline.distributed.scratch import spill
 from curbline.llm.chat_template import INSTRUCT, ChatTemplate, Turn
 from curbline.llm.texts import CHUNK_BYTES, chunks
 
@@ -20,14 +21,19 @@ TURNS_PER_BLOCK = 1024
 CHARS_PER_PART = 4 * 1024**2
 
 _ROW_OVERHEAD = 100
+_SPANS_TYPE = "array<struct<start: int, end: int>>"
 _FORMATTED_COLUMNS = (
     "conv_id bigint, block bigint, part int, is_whole boolean, text string,"
-    " loss_spans array<struct<start: int, end: int>>, n_escaped int"
+    f" loss_spans {_SPANS_TYPE}, n_escaped int"
 )
 _DIGEST_COLUMNS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,"
     " formatted_chars bigint"
 )
+_DIGEST_OR_PART_COLUMNS = (
+    f"digest struct<{_DIGEST_COLUMNS}>,"
+    f" conv_id bigint, block bigint, part int, text string, loss_spans {_SPANS_TYPE}"
+)
 
 
 def format_conversations(
@@ -84,12 +90,16 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFr
     """Parse formatted conversations again, and digest each for comparison with its source.
 
     ``turns_sha256`` covers role, line feed, text and line feed of all ``n_turns``. ``loss_chars``
-    and ``loss_sha256`` cover the unescaped text under the loss mask. Only conversations in several
-    rows are shuffled; those stream through their hashes row by row.
+    and ``loss_sha256`` cover the unescaped text under the loss mask. The input is computed once.
+    Only conversations in several rows are shuffled; those stream through their hashes row by row.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_DIGEST_COLUMNS))
+    schema, either = (
+        to_arrow_schema(StructType.fromDDL(columns))
+        for columns in (_DIGEST_COLUMNS, _DIGEST_OR_PART_COLUMNS)
+    )
+    part_columns = either.names[1:]
 
-    def digest(conv_id: int | None, rows: Iterator[dict]) -> tuple:
+    def digest(conv_id: int | None, rows: Iterable[dict]) -> tuple:
         turns, loss = hashlib.sha256(), hashlib.sha256()
         n_turns = loss_chars = formatted_chars = 0
         for row in rows:
@@ -103,13 +113,27 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFr
                 loss_chars += len(learned)
         return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest_or_part(row: dict) -> tuple:
+        if row["is_whole"]:
+            return digest(row["conv_id"], [row]), *(None for _ in part_columns)
+        return None, *(row[name] for name in part_columns)
+
+    def digest_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches(map(digest_or_part, _records(batches)), either)
+
+    def digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conversations = groupby(_records(batches), itemgetter("conv_id"))
         return _batches((digest(*conversation) for conversation in conversations), schema)
 
-    in_parts = formatted.where("NOT is_whole").repartition("conv_id")
-    in_order = in_parts.sortWithinPartitions("conv_id", "block", "part")
-    return formatted.where("is_whole").union(in_order).mapInArrow(digests, _DIGEST_COLUMNS)
+    stored = spill(formatted.mapInArrow(digest_whole, _DIGEST_OR_PART_COLUMNS))
+    of_parts = (
+        stored.where("digest IS NULL")
+        .select(part_columns)
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "block", "part")
+        .mapInArrow(digest_parts, _DIGEST_COLUMNS)
+    )
+    return stored.where("digest IS NOT NULL").select("digest.*").union(of_parts)
 
 
 def _parts(rows: Iterator[dict], max_chars: int) -> Iterator[tuple[list[Turn], bool]]:

@@ -76,5 +76,20 @@ def test_a_long_conversation_is_split_without_changing_its_text(scattered):
     assert rows(read_back(split)) == rows(read_back(whole))
 
 
+def test_reading_back_computes_each_formatted_row_once(spark):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    turns = [(1, 0, "user", "whole"), (2, 0, "user", "in"), (2, 5000, "assistant", "parts")]
+    formatted = format_conversations(turn_table(spark, turns))
+    found = read_back(formatted.mapInArrow(counting, formatted.schema))
+    assert rows(found, "conv_id", "n_turns") == [(1, 1), (2, 2)]
+    assert n_computed.value == 3
+
+
 def test_no_turns(spark):
     assert read_back(format_conversations(turn_table(spark, []))).collect() == []
