@@ -7,6 +7,7 @@ import pytest
 from curbline.distributed import lookups
 from curbline.llm import queries
 from curbline.llm.simhash import drop_near_duplicates
+from tests.executor_loss import assert_survives_losses
 from tests.support import assert_same_rows, final_plan
 
 
@@ -33,3 +34,10 @@ def test_a_search_sees_each_text_once_and_shuffles_nothing(spark, data_dir, quer
     plan = final_plan(query(spark, data_dir))
     assert plan.count("ArrowEvalPython") == plan.count("over_chunks") == 1
     assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize(
+    "query", [queries.deduplicated_lines, queries.simhash_groups, queries.packed_pieces]
+)
+def test_lost_shuffle_output_changes_no_row(spark, data_dir, query):
+    assert_survives_losses(spark, query, data_dir)
