@@ -51,11 +51,17 @@ class ToxicityModel:
 
 
 def hashed_terms(text: bytes) -> np.ndarray:
-    """The sorted, distinct 32-bit hashes of a text's words and stems, whatever their case."""
+    """The sorted, distinct 32-bit hashes of a text's words and stems, whatever their case.
+
+    A stem that several different words share is a further term. One harmless word may begin like
+    an insult by chance; two seldom do.
+    """
     words = list(set(alphanumeric_words(text.decode(errors="replace").casefold().encode())))
     heads = np.array(words, "S8").view("<i8")
     stems = [(heads & (1 << 8 * n) - 1)[heads >> 8 * (n - 1) != 0] for n in _STEM_BYTES]
-    hashes = np.sort(scrambled(np.concatenate([word_hashes(words), *stems])).astype(np.int32))
+    hashes = np.sort(scrambled(np.concatenate([word_hashes(words), *stems])))
+    shared = scrambled(hashes[1:][hashes[1:] == hashes[:-1]])
+    hashes = np.sort(np.concatenate([hashes, shared]).astype(np.int32))
     return np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from curbline.llm import queries
 from curbline.llm.factorization import Training
-from curbline.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from curbline.llm.toxicity import drop_toxic, fit_toxicity, hashed_terms, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows
 from tests.support import frame
 
@@ -54,7 +54,7 @@ def test_held_out_accuracy_on_the_sample_corpus(spark):
     labels = queries.read_table(spark, folder, "labels")
     pairs = rows(scored.join(labels, "doc_id"), "toxic", "predicted")
     caught, missed, false_alarms = (pairs.count(pair) for pair in [(1, 1), (1, 0), (0, 1)])
-    assert caught > 3 * missed and caught > 15 * false_alarms
+    assert caught > 6 * missed and caught > 25 * false_alarms
 
 
 def test_an_insult_counts_in_any_case_and_at_the_end_of_a_long_text(spark, model):
@@ -64,6 +64,16 @@ def test_an_insult_counts_in_any_case_and_at_the_end_of_a_long_text(spark, model
     assert all(0 <= score <= 1 for _, score, _ in scored)
 
 
+def test_only_different_words_with_one_stem_make_a_further_term():
+    def further_terms(*words):
+        alone = {term for word in words for term in hashed_terms(word)}
+        return set(hashed_terms(b" ".join(words))) - alone
+
+    assert len(further_terms(b"grumble", b"grumby")) == 1
+    assert further_terms(b"grumble", b"grumby") == further_terms(b"grumbo", b"grumbs", b"grumba")
+    assert further_terms(b"grumble", b"GRUMBLE") == further_terms(b"grumble", b"gruff") == set()
+
+
 def test_clean_rows_stay_as_they_are(spark, model):
     docs = documents(spark, ["grumbleworm", "fine", "fine", None], ids=[0, 1, 1, None])
     assert rows(drop_toxic(docs, model)) == rows(docs)[1:]
