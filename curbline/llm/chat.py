@@ -61,7 +61,7 @@ def format_conversations(
         "bigint(conv_id) AS conv_id",
         f"greatest(bigint(turn) DIV {turns_per_block:d}, 0) AS block",
         "bigint(turn) AS turn",
-        "coalesce(string(role), '') AS role",
+        "make_valid_utf8(coalesce(string(role), '')) AS role",
         "make_valid_utf8(coalesce(string(text), '')) AS text",
     )
     # A row without a role sorts first, and tells a first block that it is not the only one.

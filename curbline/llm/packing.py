@@ -48,7 +48,8 @@ def pack_documents(
 
     A null or empty text is just the end id. Null is a source like any other, null ids are passed
     on, and a repeated row is packed again. Tokens are stored once and shuffled once, in bands that
-    split a source of any size. A long text runs on through as many sequences as it needs. Other
+    split a source of any size. A long text runs on through as many sequences as it needs. Bytes
+    that are not UTF-8 become replacement characters, in texts and in the names of sources. Other
     columns are ignored, and an empty table gives no pieces.
 
     Args:
@@ -66,7 +67,7 @@ def pack_documents(
         raise ValueError("the shares of a mixture must be positive and add up to 1 at most")
 
     encoded = docs.select(
-        *named(doc_id="bigint(doc_id)", source="string(source)"),
+        *named(doc_id="bigint(doc_id)", source="make_valid_utf8(string(source))"),
         encoder.encoded(docs.sparkSession, utf8()).alias("ids"),
     )
     sizes = computed(

@@ -15,7 +15,7 @@ from curbline.distributed.lookups import join_lookup
 from curbline.distributed.scratch import spill
 from curbline.functions.sql import computed, double, named
 from curbline.llm.robust_covariance import chi_square_quantile, mcd_estimates, squared_distance
-from curbline.llm.texts import n_code_points, per_text, utf8
+from curbline.llm.texts import per_text, utf8
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -58,7 +58,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     Words end at ASCII white space, and ``word_chars`` counts their code points. ``n_lines`` are
     those with a word, and ``n_dup_lines`` those of them that equal an earlier one.
     ``n_repeat_words`` lie in a run of five words that occurs more than once. A null or empty text
-    has zero of everything.
+    has zero of everything. Bytes that are not UTF-8 count as replacement characters.
     """
     counts = per_text(_count, ", ".join(f"{name} bigint" for name in _COUNTS), utf8())
     origin = named(lang="string(lang)", source="string(source)")
@@ -123,15 +123,19 @@ def _count(text: bytes) -> tuple[int, ...]:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return (
         len(words),
-        n_code_points(text.translate(None, whitespace.encode())),
+        len(text.decode(errors="replace")) - _n_among(text, whitespace.encode()),
         len(first_seen),
         _n_repeat_words(words),
         len(lines),
         len(lines) - len(set(lines)),
-        *(len(text) - len(text.translate(None, chars)) for chars in _CHARACTER_CLASSES.values()),
+        *(_n_among(text, chars) for chars in _CHARACTER_CLASSES.values()),
     )
 
 
+def _n_among(text: bytes, chars: bytes) -> int:
+    return len(text) - len(text.translate(None, chars))
+
+
 def _n_repeat_words(words: np.ndarray) -> int:
     """Runs are lengthened a word at a time and renumbered; one that has become unique drops out."""
     starts = np.arange(len(words) - _REPEAT_WORDS + 1)

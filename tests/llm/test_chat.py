@@ -91,5 +91,11 @@ def test_reading_back_computes_each_formatted_row_once(spark):
     assert n_computed.value == 3
 
 
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
+    turns = spark.sql("SELECT 1 conv_id, 0 turn, string(X'FF') role, string(X'61FE') text")
+    found = read_back(format_conversations(turns)).drop("formatted_chars")
+    assert rows(found) == [digests(1, [("\ufffd", "a\ufffd")])]
+
+
 def test_no_turns(spark):
     assert read_back(format_conversations(turn_table(spark, []))).collect() == []

@@ -141,3 +141,10 @@ def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(spark):
 
 def test_no_documents(spark, encoder):
     assert pack_documents(documents(spark, []), encoder).collect() == []
+
+
+def test_sources_whose_names_are_not_utf8_are_packed(spark):
+    # Made up to be corrupt: both names are single bytes that UTF-8 never uses.
+    docs = spark.range(2).selectExpr("id doc_id", "'' text", "string(unhex(hex(254 + id))) source")
+    pieces = pack_documents(docs, queries.word_encoder())
+    assert rows(pieces, "doc_id", "source", "length") == [(0, "\ufffd", 1), (1, "\ufffd", 1)]

@@ -84,3 +84,10 @@ def test_null_and_repeated_ids_and_no_documents(spark):
     docs = documents(spark, [prose(1)] * 3, ids=[1, 1, None])
     assert rows(judge_quality(docs), "doc_id", "kept") == [(1, True), (1, True), (None, True)]
     assert judge_quality(docs.limit(0)).collect() == []
+
+
+def test_words_of_stray_bytes_count_as_one_character_each(spark):
+    # Made up to be corrupt: twelve words, each a byte that can only continue a character.
+    stray = b" ".join(bytes([0x80 + n]) for n in range(12)).hex()
+    docs = documents(spark, [""]).drop("text").selectExpr("*", f"string(X'{stray}') AS text")
+    assert rows(judge_quality(docs), "n_words", "word_chars", "base_failed") == [(12, 12, False)]
