@@ -47,3 +47,25 @@ def spill(table: DataFrame) -> DataFrame:
     folder = new_folder(table.sparkSession, "spill")
     table.write.parquet(folder, compression="zstd")
     return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
+class Relay:
+    """Spills a series of large tables, each made from the one before, and keeps only the latest."""
+
+    def __init__(self) -> None:
+        self._written = None
+
+    def spill(self, table: DataFrame) -> DataFrame:
+        """Like :func:`spill`. The table that the last call returned can no longer be read."""
+        spark = table.sparkSession
+        # Spark drops the files of finished shuffles only once the JVM has collected their plans.
+        spark._jvm.System.gc()
+        folder = new_folder(spark, "relay")
+        table.write.parquet(folder, compression="zstd")
+        outdated, self._written = self._written, spark._jvm.org.apache.hadoop.fs.Path(folder)
+        if outdated is not None:
+            outdated.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(
+                outdated, True
+            )
+        spark._jvm.System.gc()
+        return spark.read.schema(table.schema).parquet(folder)

@@ -37,8 +37,7 @@ def frequent_keys(rows: DataFrame, keys_of: KeyFinder, n_keys: int, min_count: i
         n_keys: At most how many keys are drawn, repeats included. It sets the number of buckets,
             so that a bucket's size does not grow with the data.
     """
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(math.ceil(n_keys / _KEYS_PER_BUCKET), 2 * n_partitions)
+    n_buckets = bucket_count(rows, n_keys)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, counts in _tallies(batches, keys_of):
@@ -67,6 +66,12 @@ def frequent_keys(rows: DataFrame, keys_of: KeyFinder, n_keys: int, min_count: i
     return dealt.groupBy("bucket").applyInArrow(add_up, "key bigint, n bigint")
 
 
+def bucket_count(rows: DataFrame, n_keys: int) -> int:
+    """Enough buckets for each to hold a bounded share of the keys, and for all partitions."""
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(math.ceil(n_keys / _KEYS_PER_BUCKET), 2 * n_partitions)
+
+
 def find_sorted(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The place of each key in a sorted table, or -1 if it is not there."""
     if not len(table):

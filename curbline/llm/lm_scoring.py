@@ -1,39 +1,33 @@
 """Scoring texts by their likelihood under a suffix tree that is learned from the corpus.
 
-Fluent text scores high per token and garbled text low. The tree predicts frequent words and "any
-other word"; which other word it is follows the smoothed frequencies of all words.
+Fluent text scores high per token and garbled text low. The tree predicts the words seen three times
+or more and "any other word"; which other word it is follows the smoothed frequencies of all words.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from curbline.distributed.scratch import spill
-from curbline.functions.sql import double, named
+from curbline.distributed.scratch import Relay
+from curbline.llm.blocks import unpacked
 from curbline.llm.suffix_tree import SuffixTree, grow_tree
-from curbline.llm.texts import per_chunk, utf8
-from curbline.llm.vocabulary import PSEUDO_COUNT, SYMBOL, Alphabet, count_words, frequent_words
+from curbline.llm.vocabulary import learn_alphabet, text_sums, token_blocks
 
 MAX_DEPTH = 3
-MIN_SHARE = 1e-6
 
-
-@dataclass(frozen=True)
-class LanguageModel:
-    """A tree of bounded size, and the stored table of all word counts that goes with it."""
-
-    tree: SuffixTree
-    word_counts: DataFrame
+_SCORE_COLUMNS = (
+    "held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint,"
+    " base_score double, score double, mean_depth double"
+)
 
 
 def learn_and_score(
-    docs: DataFrame,
-    held_out: Column | None = None,
-    max_depth: int = MAX_DEPTH,
-    min_share: float = MIN_SHARE,
-) -> tuple[LanguageModel, DataFrame]:
+    docs: DataFrame, held_out: Column | None = None, max_depth: int = MAX_DEPTH
+) -> tuple[SuffixTree, DataFrame]:
     """Learn from all documents that are not held out; return the model and everyone's scores.
 
     The scores are those of :func:`score_documents`, with ``held_out`` beside them. Repeated rows
@@ -42,19 +36,14 @@ def learn_and_score(
     Args:
         held_out: A condition on the documents. Where it is null, they are learned from.
         max_depth: The most words in a context.
-        min_share: The share of all tokens that a sequence needs to be considered for the tree. A
-            level of the tree therefore has at most ``1 / min_share`` entries.
     """
-    held_out = F.coalesce(F.lit(held_out), F.lit(False))
-    word_counts = count_words(docs.where(~held_out))
-    alphabet = frequent_words(word_counts, min_share)
-    encoded = _encoded(docs, alphabet, held_out)
-    tree = grow_tree(encoded.where("NOT held_out"), alphabet, max_depth)
-    model = LanguageModel(tree, word_counts)
-    return model, _scores(encoded, model)
+    relay = Relay()
+    blocks = token_blocks(docs, F.coalesce(F.lit(held_out), F.lit(False)), relay)
+    model, walked = grow_tree(blocks, learn_alphabet(blocks), max_depth, relay)
+    return model, _scores(walked, model.alphabet.n_tokens)
 
 
-def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_documents(docs: DataFrame, model: SuffixTree) -> DataFrame:
     """Each row's ``doc_id`` and ``score``, the log10 probability of its words and its end.
 
     ``base_score`` is the same by word frequencies alone. ``n_known`` of the ``n_tokens`` are among
@@ -62,49 +51,25 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     or empty text is one token, its end. Null and repeated ids are passed on. Long texts are scored
     whole, other columns are ignored, and an empty table gives no rows.
     """
-    return _scores(_encoded(docs, model.tree.alphabet, F.lit(True)), model).drop("held_out")
-
-
-def _encoded(docs: DataFrame, alphabet: Alphabet, held_out: Column) -> DataFrame:
-    """The texts as symbols. Once they are stored, their row numbers stay what they are."""
-    rows = docs.select("doc_id", held_out.alias("held_out"), alphabet.encoded(utf8()).alias("text"))
-    numbered = F.monotonically_increasing_id().alias("row")
-    return spill(rows.select(numbered, "doc_id", "held_out", "text.*"))
-
-
-def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
-    tree, alphabet = model.tree, model.tree.alphabet
-
-    def walk(chunk: list[bytes]) -> list[tuple]:
-        symbols = np.frombuffer(b"".join(chunk), SYMBOL)
-        lengths = np.array([len(text) // SYMBOL.itemsize for text in chunk], np.int64)
-        probability, depth = tree.predict(symbols)
-        alone = np.log10(tree.levels[0].probability)[symbols]
-        is_frequent = np.append(alphabet.counts > 0, False)[symbols].astype(np.int64)
-        per_token = (is_frequent, depth, alone * is_frequent, np.log10(probability) - alone)
-        sums = (np.add.reduceat(each, lengths.cumsum() - lengths).tolist() for each in per_token)
-        return list(zip(lengths.tolist(), *sums))
-
-    sums = "n_tokens bigint, n_frequent bigint, depths bigint, frequent_score double, gain double"
-    walked = encoded.withColumn("sums", per_chunk(walk, sums, F.col("symbols")))
-    word_score = f"log10((nvl(n, 0) + {double(PSEUDO_COUNT)}) / {double(alphabet.total_mass)})"
-    rare = (
-        encoded.selectExpr("row", "explode(rare) AS key")
-        .join(model.word_counts, "key", "left")
-        .groupBy("row")
-        .agg(*named(n_rare_known="count(n)", rare_score=f"sum({word_score})"))
-    )
-    return (
-        walked.select("row", "doc_id", "held_out", "sums.*")
-        .join(rare, "row", "left")
-        .selectExpr(
-            "doc_id",
-            "held_out",
-            "n_tokens",
-            "n_frequent + nvl(n_rare_known, 0) AS n_known",
-            f"{alphabet.n_tokens}L AS train_tokens",
-            "frequent_score + nvl(rare_score, 0) AS base_score",
-            "frequent_score + nvl(rare_score, 0) + gain AS score",
-            "depths / n_tokens AS mean_depth",
-        )
-    )
+    relay = Relay()
+    walked = model.walk(token_blocks(docs, F.lit(True), relay), relay)
+    return _scores(walked, model.alphabet.n_tokens).drop("held_out")
+
+
+def _scores(walked: DataFrame, train_tokens: int) -> DataFrame:
+    def per_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, block in zip(batch["doc_id"], unpacked(batch)):
+                yield pa.record_batch(
+                    {
+                        "doc_id": ids.values,
+                        **{name: block[name] for name in ("held_out", "n_tokens", "n_known")},
+                        "train_tokens": np.full(len(ids), train_tokens),
+                        "base_score": block["base_score"],
+                        "score": block["base_score"] + block["gain"],
+                        "mean_depth": text_sums(block, block["depth"]) / block["n_tokens"],
+                    }
+                )
+
+    doc_id = StructField("doc_id", walked.schema["doc_id"].dataType.elementType)
+    return walked.mapInArrow(per_text, StructType([doc_id, *StructType.fromDDL(_SCORE_COLUMNS)]))

@@ -3,6 +3,9 @@
 The tree grows one level at a time. Spark counts what follows every frequent context, and a context
 becomes a state only if that diverges enough from what its longest retained suffix predicts. A
 context can qualify even where a shorter one did not.
+
+Frequent means seen ``MIN_COUNT`` times, whatever the size of the corpus. So the levels grow with
+it: they are stored tables, of which only the commonest entries are sent to the tasks.
 """
 
 import math
@@ -13,153 +16,172 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from curbline.llm.counting import find_sorted, frequent_keys
-from curbline.llm.texts import chunks
-from curbline.llm.vocabulary import SYMBOL, Alphabet
+from curbline.distributed.lookups import broadcast_if_few
+from curbline.distributed.scratch import Relay, spill
+from curbline.functions.sql import computed, double, named
+from curbline.llm.blocks import Arrays, look_up, unpacked
+from curbline.llm.counting import frequent_keys
+from curbline.llm.vocabulary import (
+    END,
+    MIN_COUNT,
+    Alphabet,
+    count_tokens,
+    is_training,
+    numbered,
+    text_starts,
+    text_sums,
+)
 
 # A state's counts are smoothed with so many imagined draws from its suffix's distribution.
 _PRIOR_DRAWS = 20
+# So many of a level's entries go to every task. That saves lookups, and changes no score.
+_COMMON_ENTRIES = 500_000
 
 
 @dataclass(frozen=True)
 class Level:
-    """The frequent sequences of one length. Each is a context, from the level above, and a symbol.
+    """The frequent sequences whose contexts have ``depth`` symbols, and the states among those.
+
+    A sequence's key is the id of its context, times ``width``, plus the id of its suffix, which is
+    the sequence without its first symbol. Both are of the level above. A state's key has suffix 0.
 
     Attributes:
-        keys: Sorted. The context's place in its level, times the alphabet's size, plus the symbol.
-        counts: How often each sequence was seen.
-        suffix: The place, in the level above, of each sequence without its first symbol.
-        frequency: Of the symbol after the longest state that fits the context, as observed.
-        probability: The same, smoothed.
-        is_state: Per context, whether it passed the divergence test.
-        escape: Per context, the factor on its suffix's probabilities for all symbols not listed.
+        entries: Rows of ``key``, ``id``, ``gain`` and a count ``n``. A state has the id 1, and its
+            gain is added to the log10 probability of what follows it. A sequence's comes on top.
+        size: The number of sequences.
     """
 
-    keys: np.ndarray
-    counts: np.ndarray
-    suffix: np.ndarray
-    frequency: np.ndarray
-    probability: np.ndarray
-    is_state: np.ndarray
-    escape: np.ndarray
+    depth: int
+    width: int
+    entries: DataFrame
+    size: int
+
+    def applied(self, blocks: DataFrame) -> DataFrame:
+        """Move stored blocks on from the level above, adding what this one knows of each token.
+
+        ``sequence`` is the id of the sequence that ends at a token, or 0 if it is not frequent.
+        """
+        depth, width = self.depth, self.width
+
+        def keys_of(block: Arrays) -> np.ndarray:
+            context, suffix = _contexts(block, depth) * width, block["sequence"]
+            return np.append(context[context > 0], (context + suffix)[(context > 0) & (suffix > 0)])
+
+        def descend(block: Arrays, found: Arrays) -> Arrays:
+            after = np.flatnonzero(_contexts(block, depth))
+            within, cut = after[block["sequence"][after] > 0], len(after)
+            sequence, gain = np.zeros_like(block["sequence"]), np.zeros(len(block["sequence"]))
+            sequence[within] = found["id"][cut:]
+            gain[after] = found["gain"][:cut]
+            gain[within] += found["gain"][cut:]
+            block["depth"][after[found["id"][:cut] > 0]] = depth
+            gain = block["gain"] + text_sums(block, gain)
+            return {"sequence": sequence, "depth": block["depth"], "gain": gain}
+
+        n_keys = count_tokens(blocks) + 2 * self.size
+        return look_up(blocks, self.entries.drop("n"), keys_of, descend, n_keys, self._common())
+
+    def _common(self) -> Arrays:
+        histogram = self.entries.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+        counts, n_entries = (column.to_numpy() for column in histogram.columns)
+        left_out = counts[n_entries.cumsum() > _COMMON_ENTRIES].max(initial=0)
+        common = self.entries.where(f"n > {left_out}").drop("n").toArrow().sort_by("key")
+        return {name: common[name].to_numpy() for name in common.column_names}
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The levels of a tree, from the root, whose only context is the empty one."""
+    """The root of a tree, which is its alphabet, and the levels below."""
 
     alphabet: Alphabet
     levels: tuple[Level, ...]
 
-    def predict(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For whole texts in a row, each symbol's probability and the depth of the state it had."""
-        probability = self.levels[0].probability[symbols]
-        depth, sequence = np.zeros(len(symbols), np.int64), symbols
-        for length, level in enumerate(self.levels[1:], 1):
-            at, context, keys = self._extended(symbols, sequence, length)
-            sequence = self._located(level, len(symbols), at, keys)
-            at, context = at[level.is_state[context]], context[level.is_state[context]]
-            backed_off = probability[at] * level.escape[context]
-            listed = level.probability[sequence[at]]
-            probability[at], depth[at] = np.where(sequence[at] >= 0, listed, backed_off), length
-        return probability, depth
-
-    def next_keys(self, symbols: np.ndarray) -> np.ndarray:
-        """The key, for one more level, of every symbol that follows a frequent context."""
-        sequence = symbols
-        for length, level in enumerate(self.levels[1:], 1):
-            at, _, keys = self._extended(symbols, sequence, length)
-            sequence = self._located(level, len(symbols), at, keys)
-        at, _, keys = self._extended(symbols, sequence, len(self.levels))
-        # A sequence cannot be frequent unless its suffix is.
-        return keys[sequence[at] >= 0]
-
-    def deepened(self, keys: np.ndarray, counts: np.ndarray) -> "SuffixTree":
-        """The tree with one more level, given the sorted keys of its sequences and their counts.
-
-        A context is retained if its count times the Kullback-Leibler divergence from its suffix
-        exceeds what its parameters cost by the Bayesian information criterion. The test uses
-        observed frequencies, or a context could pass merely by undoing its suffix's smoothing.
-        """
-        above = self.levels[-1]
-        context, symbol = np.divmod(keys, len(self.alphabet))
-        suffix = find_sorted(above.keys, above.suffix[context] * len(self.alphabet) + symbol)
-        expected, prior, seen = above.frequency[suffix], above.probability[suffix], above.counts
-
-        def per_context(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(context, values, len(seen))
-
-        n_rest = seen - per_context(counts)
-        expected_rest = np.maximum(1 - per_context(expected), 1e-15)
-        divergence = per_context(counts * np.log(counts / (seen[context] * expected)))
-        divergence += n_rest * np.log(np.maximum(n_rest, 1) / (np.maximum(seen, 1) * expected_rest))
-        cost = per_context(None) * math.log(self.alphabet.n_tokens) / 2
-        is_state = (cost > 0) & (divergence > cost)
-
-        smoothed = (counts + _PRIOR_DRAWS * prior) / (seen[context] + _PRIOR_DRAWS)
-        prior_rest = np.maximum(1 - per_context(prior), 1e-15)
-        escape = (n_rest / prior_rest + _PRIOR_DRAWS) / (seen + _PRIOR_DRAWS)
-        level = Level(
-            keys,
-            counts,
-            suffix,
-            frequency=np.where(is_state[context], counts / seen[context], expected),
-            probability=np.where(is_state[context], smoothed, prior),
-            is_state=is_state,
-            escape=np.where(is_state, escape, 1),
-        )
-        return SuffixTree(self.alphabet, (*self.levels, level))
-
-    def _extended(
-        self, symbols: np.ndarray, sequence: np.ndarray, length: int
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The positions that follow a frequent sequence of that length, with context and key.
-
-        The end symbol is also the context of a text's first word, and no context reaches past it.
-        """
-        is_first = np.roll(symbols == self.alphabet.end, 1)
-        before = np.where(is_first, self.alphabet.end if length == 1 else -1, np.roll(sequence, 1))
-        at = np.flatnonzero(before >= 0)
-        context = before[at].astype(np.int64)
-        return at, context, context * len(self.alphabet) + symbols[at]
-
-    @staticmethod
-    def _located(level: Level, n_symbols: int, at: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        sequence = np.full(n_symbols, -1)
-        sequence[at] = find_sorted(level.keys, keys)
-        return sequence
+    def walk(self, blocks: DataFrame, relay: Relay) -> DataFrame:
+        """Token blocks with each text's ``gain`` over its base score and each token's ``depth``."""
+        blocks = relay.spill(self.alphabet.encoded(blocks))
+        for level in self.levels:
+            blocks = relay.spill(level.applied(blocks))
+        return blocks
+
+
+def grow_tree(
+    blocks: DataFrame, alphabet: Alphabet, max_depth: int, relay: Relay
+) -> tuple[SuffixTree, DataFrame]:
+    """Learn from the token blocks that the alphabet was counted on, and walk them on the way."""
+    blocks, levels = relay.spill(alphabet.encoded(blocks)), []
+    above, size = spill(alphabet.symbols()), alphabet.size
+    for depth in range(1, max_depth + 1):
+        width = size + 1
+        counts, size = numbered(_next_sequences(blocks, depth, width, alphabet.n_tokens))
+        if not size:
+            break
+        above, entries = _deepened(above, counts, width, alphabet.n_tokens)
+        levels.append(Level(depth, width, entries, size))
+        blocks = relay.spill(levels[-1].applied(blocks))
+    return SuffixTree(alphabet, tuple(levels)), blocks
 
 
-def grow_tree(texts: DataFrame, alphabet: Alphabet, max_depth: int) -> SuffixTree:
-    """Learn from a stored column of ``symbols``: the texts that the alphabet was counted on.
+def _contexts(block: Arrays, depth: int) -> np.ndarray:
+    """The id of the frequent sequence of that many symbols before each token, or 0.
 
-    Only sequences as frequent as the alphabet's symbols are listed, so a level has the same bound.
+    The end symbol is also the context of a text's first word, and no context reaches past it.
     """
-    root = Level(
-        keys=np.arange(len(alphabet)),
-        counts=alphabet.symbol_counts(),
-        suffix=np.zeros(len(alphabet), np.int64),
-        frequency=alphabet.symbol_counts() / max(alphabet.n_tokens, 1),
-        probability=alphabet.probabilities(),
-        is_state=np.array([True]),
-        escape=np.ones(1),
-    )
-    tree = SuffixTree(alphabet, (root,))
-    for _ in range(max_depth):
-        keys, counts = _next_sequences(texts.select("symbols"), tree)
-        if not len(keys):
-            break
-        tree = tree.deepened(keys, counts)
-    return tree
+    before = np.roll(block["sequence"], 1)
+    before[text_starts(block)] = END if depth == 1 else 0
+    return before
+
 
+def _next_sequences(blocks: DataFrame, depth: int, width: int, n_tokens: int) -> DataFrame:
+    if width**2 > np.iinfo(np.int64).max:
+        raise OverflowError(f"pairs of {width - 1} sequences do not fit a 64-bit key")
 
-def _next_sequences(texts: DataFrame, tree: SuffixTree) -> tuple[np.ndarray, np.ndarray]:
     def keys_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for rows in chunks(batch["symbols"]):
-            packed = b"".join(batch["symbols"][rows].to_pylist())
-            yield tree.next_keys(np.frombuffer(packed, SYMBOL))
-
-    n_keys = int(tree.levels[-1].counts.sum())
-    frequent = frequent_keys(texts, keys_of, n_keys, tree.alphabet.min_count)
-    keys, counts = frequent.toArrow().sort_by("key").columns
-    return keys.to_numpy(), counts.to_numpy()
+        for block in unpacked(batch):
+            context, suffix = _contexts(block, depth), block["sequence"]
+            # A sequence cannot be frequent unless its context and its suffix are.
+            yield (context * width + suffix)[(context > 0) & (suffix > 0) & is_training(block)]
+
+    texts = blocks.select("held_out", "n_tokens", "sequence")
+    return frequent_keys(texts, keys_of, n_tokens, MIN_COUNT)
+
+
+def _deepened(
+    above: DataFrame, counts: DataFrame, width: int, n_tokens: int
+) -> tuple[DataFrame, DataFrame]:
+    """A level's sequences, with the columns of those above, and its entries.
+
+    A context is retained if its count times the Kullback-Leibler divergence from its suffix
+    exceeds what its parameters cost by the Bayesian information criterion. The test uses
+    observed frequencies, or a context could pass merely by undoing its suffix's smoothing.
+    """
+    suffixes = above.selectExpr("id AS suffix", "frequency AS expected", "probability AS prior")
+    sequences = counts.selectExpr("id", "n", f"key DIV {width} context", f"key % {width} suffix")
+    sequences = spill(sequences.join(suffixes.hint("merge"), "suffix"))
+    sums = named(
+        n_listed="sum(n)",
+        surprise="sum(n * ln(n / expected))",
+        expected_rest="greatest(1 - sum(expected), 1e-15)",
+        prior_rest="greatest(1 - sum(prior), 1e-15)",
+        cost=f"count(*) * {double(math.log(n_tokens) / 2)}",
+    )
+    divergence = "surprise + n_rest * ln(greatest(n_rest, 1) / expected_rest) - seen * ln(seen)"
+    draws = f"(seen + {_PRIOR_DRAWS})"
+    states = spill(
+        sequences.groupBy("context")
+        .agg(*sums)
+        .join(above.selectExpr("id AS context", "n AS seen").hint("merge"), "context")
+        .withColumns(computed(n_rest="seen - n_listed"))
+        .where(f"{divergence} > cost")
+        .selectExpr("context", "seen", f"(n_rest / prior_rest + {_PRIOR_DRAWS}) / {draws} escape")
+    )
+    smoothed = f"(n + {_PRIOR_DRAWS} * prior) / {draws}"
+    level = sequences.join(broadcast_if_few(states, states.count()), "context", "left").selectExpr(
+        f"context * {width} + suffix AS key",
+        "id",
+        "n",
+        "nvl(n / seen, expected) AS frequency",
+        f"nvl({smoothed}, prior) AS probability",
+        f"nvl(log10({smoothed} / (prior * escape)), 0) AS gain",
+    )
+    escapes = states.selectExpr(f"context * {width}", "1L", "log10(escape)", "seen")
+    return level.drop("key", "gain"), level.select("key", "id", "gain", "n").union(escapes)

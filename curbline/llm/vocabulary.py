@@ -1,106 +1,172 @@
 """The words of a training corpus, and texts rewritten as the numbers of their words.
 
 Words end at ASCII white space, have A-Z in lower case and are told apart by a 64-bit hash. A text's
-tokens are its words and then one end. Every word is counted, but only the frequent ones, whose
-number is bounded, are sent to the tasks. The others meet their counts in a join, and being rare,
-they make no hot keys there.
+tokens are its words and then one end. Every word is counted, and the counts stay in a stored table
+that grows with the corpus.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import ArrayType, StructType
 
-from curbline.distributed.scratch import spill
-from curbline.llm.counting import count_keys, find_sorted
-from curbline.llm.texts import chunks, per_chunk, utf8, word_hashes
+from curbline.distributed.scratch import Relay, spill
+from curbline.functions.sql import computed, double
+from curbline.llm.blocks import Arrays, look_up, pack, store_blocks, unpacked
+from curbline.llm.counting import count_keys
+from curbline.llm.texts import chunks, utf8, word_hashes
 
 PSEUDO_COUNT = 0.1
-SYMBOL = np.dtype("<i4")
+MIN_COUNT = 3
+# Ids start at 1, which leaves 0 for what a table lacks.
+END, OTHER = 1, 2
 
 # No word is empty, so the empty one can stand for the end of a text.
-_END = b""
-_MIN_COUNT = 3
+_END_WORD = b""
+_TOKENS_PER_BLOCK = 600_000
+_RESULTS = ("n_known", "base_score", "gain", "depth")
 
 
 @dataclass(frozen=True)
 class Alphabet:
-    """The tokens seen ``min_count`` times or more, as symbols from 0; the next is any other token.
+    """The symbols: ``END``, each word seen ``MIN_COUNT`` times or more, and ``OTHER`` for the rest.
 
     Attributes:
-        hashes, counts: Of those tokens, sorted by hash. The end of a text is always among them.
-        n_tokens, n_distinct: Of all training tokens, frequent or not.
+        words: Stored. Every training token's hash, as ``key``, its count ``n`` and symbol ``id``.
+        size: The number of symbols, which is also the highest id.
+        n_tokens, n_distinct: Of all training tokens.
     """
 
-    hashes: np.ndarray
-    counts: np.ndarray
+    words: DataFrame
+    size: int
     n_tokens: int
     n_distinct: int
-    min_count: int
-
-    def __len__(self) -> int:
-        return len(self.hashes) + 1
-
-    @property
-    def end(self) -> int:
-        """The symbol that ends a text."""
-        return int(find_sorted(self.hashes, word_hashes([_END]))[0])
 
     @property
     def total_mass(self) -> float:
         """The sum of all smoothed counts, with one entry for all the words never seen."""
         return self.n_tokens + PSEUDO_COUNT * (self.n_distinct + 1)
 
-    def symbol_counts(self) -> np.ndarray:
-        """How often each symbol was seen."""
-        return np.append(self.counts, self.n_tokens - self.counts.sum())
+    def symbols(self) -> DataFrame:
+        """Each ``id`` with its count ``n``, observed ``frequency`` and smoothed ``probability``."""
+        own = self.words.where(f"id != {OTHER}").selectExpr("id", "n", "1L AS entries")
+        other = self.words.where(f"id = {OTHER}")
+        other = other.selectExpr(f"{OTHER}L", "nvl(sum(n), 0)", "count(*) + 1")
+        return own.union(other).selectExpr(
+            "id",
+            "n",
+            f"n / {max(self.n_tokens, 1)} AS frequency",
+            f"(n + {double(PSEUDO_COUNT)} * entries) / {double(self.total_mass)} AS probability",
+        )
+
+    def encoded(self, blocks: DataFrame) -> DataFrame:
+        """The blocks with symbols as ``sequence``, and each text's score by word frequencies."""
+        total_mass = self.total_mass
+
+        def encode(block: Arrays, found: Arrays) -> Arrays:
+            word, scores = block["sequence"], np.log10((found["n"] + PSEUDO_COUNT) / total_mass)
+            return {
+                "words": np.empty(0),
+                "sequence": np.where(found["id"], found["id"], OTHER)[word],
+                "n_known": text_sums(block, (found["n"] > 0)[word]),
+                "base_score": text_sums(block, scores[word]),
+                "gain": np.zeros(len(block["n_tokens"])),
+                "depth": np.zeros(len(word), np.int16),
+            }
+
+        n_keys = count_tokens(blocks) + self.n_distinct
+        return look_up(blocks, self.words, lambda block: block["words"], encode, n_keys)
+
+
+def token_blocks(docs: DataFrame, held_out: Column, relay: Relay) -> DataFrame:
+    """Stored blocks of whole texts, with the ``doc_id``, ``held_out`` and ``n_tokens`` of each.
+
+    ``words`` are a block's distinct hashes, and ``sequence`` is each token's place among them.
+    """
 
-    def probabilities(self) -> np.ndarray:
-        """The smoothed probability of each symbol, whatever comes before it."""
-        n_other = self.n_distinct + 1 - np.count_nonzero(self.counts)
-        n_entries = np.append(np.ones(len(self.counts)), n_other)
-        return (self.symbol_counts() + PSEUDO_COUNT * n_entries) / self.total_mass
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, n_pending = [], 0
+        for part in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+            hashes, lengths = _token_hashes(part["text"].to_pylist())
+            pending.append((part["doc_id"], part["held_out"].to_numpy(False), hashes, lengths))
+            n_pending += len(hashes)
+            if n_pending >= _TOKENS_PER_BLOCK:
+                yield _block(pending)
+                pending, n_pending = [], 0
+        if n_pending:
+            yield _block(pending)
 
-    def encoded(self, texts: Column) -> Column:
-        """A UTF-8 text's packed ``symbols``, and the hashes of its ``rare`` words."""
+    texts = docs.select("doc_id", held_out.alias("held_out"), utf8().alias("text"))
+    schema = StructType().add("doc_id", ArrayType(texts.schema[0].dataType)).add("size", "long")
+    for name in ("held_out", "n_tokens", "words", "sequence", *_RESULTS):
+        schema.add(name, "binary")
+    return store_blocks(texts.mapInArrow(gather, schema), relay)
 
-        def encode(chunk: list[bytes]) -> list[tuple[bytes, np.ndarray]]:
-            hashes, ends = _token_hashes(chunk)
-            symbols = (find_sorted(self.hashes, hashes) % len(self)).astype(SYMBOL)
-            return [
-                (own.tobytes(), own_hashes[own == len(self.hashes)])
-                for own, own_hashes in zip(np.split(symbols, ends)[:-1], np.split(hashes, ends))
-            ]
 
-        return per_chunk(encode, "symbols binary, rare array<bigint>", texts)
+def learn_alphabet(blocks: DataFrame) -> Alphabet:
+    """Count the words of the texts in :func:`token_blocks` that are not held out."""
 
+    def tokens(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        return (block["words"][block["sequence"][is_training(block)]] for block in unpacked(batch))
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """A stored table of every token's hash, as ``key``, and its count ``n``."""
+    counts, end = spill(count_keys(blocks, tokens)), f"key = {word_hashes([_END_WORD])[0]}L"
+    n_tokens, n_distinct = counts.selectExpr("nvl(sum(n), 0)", "count(*)").first()
+    frequent, size = numbered(counts.where(f"n >= {MIN_COUNT} AND NOT {end}"), after=OTHER)
+    rest = counts.where(f"n < {MIN_COUNT} OR {end}").selectExpr("*", f"if({end}, {END}L, {OTHER}L)")
+    return Alphabet(frequent.union(rest), size, n_tokens, n_distinct)
+
+
+def numbered(rows: DataFrame, after: int = 0) -> tuple[DataFrame, int]:
+    """The rows, stored, with an ``id`` that counts on from ``after``; and the last such number."""
+    stored = spill(rows.withColumns(computed(id="monotonically_increasing_id()")))
+    stored = stored.withColumns(computed(task="int(shiftright(id, 33))"))
+    sizes = dict(stored.groupBy("task").count().collect())
+    bounds = [*accumulate([after, *(sizes.get(t, 0) for t in range(max(sizes, default=0) + 1))])]
+    dense = f"array({', '.join(f'{bound}L' for bound in bounds)})[task] + id % {2**33} + 1"
+    return stored.withColumns(computed(id=dense)).drop("task"), bounds[-1]
+
+
+def count_tokens(blocks: DataFrame) -> int:
+    """How many tokens the blocks have, held out or not."""
+    return blocks.selectExpr("nvl(sum(size), 0)").first()[0]
+
+
+def is_training(block: Arrays) -> np.ndarray:
+    """Per token, whether its text is learned from."""
+    return np.repeat(~block["held_out"], block["n_tokens"])
+
+
+def text_starts(block: Arrays) -> np.ndarray:
+    """The place of each text's first token."""
+    return block["n_tokens"].cumsum() - block["n_tokens"]
 
-    def tokens(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        return (_token_hashes(batch["text"][rows].to_pylist())[0] for rows in chunks(batch["text"]))
 
-    return spill(count_keys(docs.select(utf8().alias("text")), tokens))
+def text_sums(block: Arrays, per_token: np.ndarray) -> np.ndarray:
+    """Per text, the sum of its tokens' values."""
+    return np.add.reduceat(per_token, text_starts(block), dtype=np.result_type(per_token, np.int64))
 
 
-def frequent_words(word_counts: DataFrame, min_share: float) -> Alphabet:
-    """The tokens that make up ``min_share`` of all; at most ``1 / min_share`` can."""
-    n_tokens, n_distinct = word_counts.selectExpr("nvl(sum(n), 0)", "count(*)").first()
-    min_count = max(math.ceil(min_share * n_tokens), _MIN_COUNT)
-    end = word_hashes([_END])
-    frequent = word_counts.where(f"n >= {min_count} OR key = {end[0]}L").toArrow().sort_by("key")
-    hashes, counts = (column.to_numpy() for column in frequent.columns)
-    if not n_tokens:
-        hashes, counts = end, np.zeros(1, np.int64)
-    return Alphabet(hashes, counts, n_tokens, n_distinct, min_count)
+def _block(parts: list[tuple]) -> pa.RecordBatch:
+    ids, *columns = zip(*parts)
+    held_out, hashes, lengths = map(np.concatenate, columns)
+    coded = pa.array(hashes).dictionary_encode()
+    arrays = {
+        "held_out": held_out,
+        "n_tokens": lengths,
+        "words": coded.dictionary.to_numpy(),
+        "sequence": coded.indices.to_numpy(),
+        **dict.fromkeys(_RESULTS, np.empty(0)),
+    }
+    packed = {name: [pack(values)] for name, values in arrays.items()}
+    ids = pa.ListArray.from_arrays([0, len(lengths)], pa.concat_arrays(ids))
+    return pa.record_batch({"doc_id": ids, "size": [len(hashes)], **packed})
 
 
 def _token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all tokens in a row, and where each text's end."""
-    tokens = [[*text.lower().split(), _END] for text in texts]
-    return word_hashes(chain.from_iterable(tokens)), np.cumsum([*map(len, tokens)], dtype=np.int64)
+    """The hashes of all tokens in a row, and how many each text has."""
+    tokens = [[*text.lower().split(), _END_WORD] for text in texts]
+    return word_hashes(chain.from_iterable(tokens)), np.array([*map(len, tokens)], np.int64)

@@ -4,15 +4,17 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from curbline.llm import queries
-from curbline.llm.counting import count_keys, find_sorted, frequent_keys
+from curbline.llm import queries, suffix_tree
+from curbline.llm.counting import count_keys, frequent_keys
 from curbline.llm.lm_scoring import learn_and_score, score_documents
 from curbline.llm.texts import word_hashes
+from curbline.llm.vocabulary import END, OTHER
 from tests.llm.corpus import ODD_TEXTS, data_folder, document_table, documents, prose, rows
 
 
@@ -28,12 +30,30 @@ def learned(spark):
     return learn_and_score(docs, F.col("doc_id") >= 270)
 
 
-def last_symbol(model, words, symbol):
+@pytest.fixture(scope="module")
+def tree(learned):
+    """The learned tables as dictionaries: of the symbols, and of each level's entries."""
+    model, _ = learned
+    levels = [(level, {r.key: r for r in level.entries.collect()}) for level in model.levels]
+    root = dict(rows(model.alphabet.symbols(), "id", "probability"))
+    return dict(rows(model.alphabet.words, "key", "id")), root, levels
+
+
+def symbols(tree, words):
+    return [tree[0].get(key, OTHER) for key in word_hashes(words.encode().split())]
+
+
+def last_symbol(tree, words, symbol):
     """The probability and the state's depth for a symbol that follows the given words."""
-    alphabet = model.tree.alphabet
-    context = find_sorted(alphabet.hashes, word_hashes(words.encode().split())) % len(alphabet)
-    probability, depth = model.tree.predict(np.array([*context, symbol, alphabet.end]))
-    return probability[-2], depth[-2]
+    _, root, levels = tree
+    ids, probability, depth = [END, *symbols(tree, words), symbol], root[symbol], 0
+    for level, entries in levels[: len(ids) - 1]:
+        found = [entries.get(a * level.width + b) if b else None for a, b in pairwise(ids)]
+        if state := entries.get(ids[-2] * level.width):
+            probability, depth = probability * 10**state.gain, level.depth
+        probability *= 10 ** found[-1].gain if found[-1] else 1
+        ids = [entry.id if entry else 0 for entry in found]
+    return probability, depth
 
 
 def test_both_ways_of_counting_are_exact(scattered):
@@ -62,26 +82,47 @@ def test_base_scores_match_plain_counting(scattered, tmp_path):
 
 
 @pytest.mark.parametrize("words", ["", "red", "north", "red north of the", "the of", "unseen the"])
-def test_probabilities_add_up_to_one_after_any_context(learned, words):
+def test_probabilities_add_up_to_one_after_any_context(learned, tree, words):
     model, _ = learned
-    total = sum(last_symbol(model, words, symbol)[0] for symbol in range(len(model.tree.alphabet)))
+    total = sum(last_symbol(tree, words, symbol + 1)[0] for symbol in range(model.alphabet.size))
     assert total == pytest.approx(1)
 
 
-def test_contexts_are_as_long_as_they_need_to_be(learned):
-    model, _ = learned
-    wall, the = find_sorted(model.tree.alphabet.hashes, word_hashes([b"wall", b"the"]))
-    assert last_symbol(model, "north of the", wall) == pytest.approx((1, 3), abs=0.02)
-    assert last_symbol(model, "south of the", wall) == pytest.approx((0, 3), abs=0.02)
-    assert last_symbol(model, "red of the", wall) == pytest.approx((0.5, 1), abs=0.05)
-    assert last_symbol(model, "red north of", the) == pytest.approx((1, 1), abs=0.02)
+def test_contexts_are_as_long_as_they_need_to_be(tree):
+    wall, the = symbols(tree, "wall the")
+    assert last_symbol(tree, "north of the", wall) == pytest.approx((1, 3), abs=0.02)
+    assert last_symbol(tree, "south of the", wall) == pytest.approx((0, 3), abs=0.02)
+    assert last_symbol(tree, "red of the", wall) == pytest.approx((0.5, 1), abs=0.05)
+    assert last_symbol(tree, "red north of", the) == pytest.approx((1, 1), abs=0.02)
+
+
+def test_scores_match_a_walk_through_the_tree_word_by_word(learned, tree):
+    for n, score, mean_depth in rows(learned[1], "doc_id", "score", "mean_depth")[::10]:
+        words, own = sentences(n).split(), [*symbols(tree, sentences(n)), END]
+        steps = [last_symbol(tree, " ".join(words[:k]), symbol) for k, symbol in enumerate(own)]
+        chances, depths = zip(*steps)
+        assert (score, mean_depth) == pytest.approx((np.log10(chances).sum(), np.mean(depths)))
+
+
+def test_scores_do_not_depend_on_what_is_sent_to_the_tasks(scattered, learned, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_COMMON_ENTRIES", 10)
+    docs = documents(scattered, [sentences(n) for n in range(300)]).repartition(3)
+    _, scores = learn_and_score(docs, F.col("doc_id") >= 270)
+    assert np.array(rows(scores)) == pytest.approx(np.array(rows(learned[1])))
+
+
+def test_a_pair_seen_three_times_is_learned_among_millions_of_tokens(spark):
+    texts = ["amber gate", "amber pond", *["amber gate", "misty pond"] * 3, *["a " * 100_000] * 32]
+    _, scores = learn_and_score(documents(spark, texts), F.col("doc_id") < 2, max_depth=1)
+    seen, unseen = rows(scores.where("held_out"), "doc_id", "base_score", "score")
+    assert seen[1] == pytest.approx(unseen[1]) and seen[2] > unseen[2] + 4
 
 
 def test_independent_words_earn_no_context(spark):
     draws = random.Random(8)
     texts = " ".join(draws.choices("abcdefg.", k=20_000)).split(".")
     model, scores = learn_and_score(documents(spark, texts))
-    assert not any(level.is_state.any() for level in model.tree.levels[1:])
+    assert all(level.entries.where(f"key % {level.width} = 0").isEmpty() for level in model.levels)
     assert scores.where("abs(score - base_score) > 1e-9").isEmpty()
 
 
