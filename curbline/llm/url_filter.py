@@ -5,19 +5,21 @@ characters. A URL's score is the difference of its log-likelihoods per character
 URLs calibrate into the probability that it should be blocked. Characters are UTF-8 bytes.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from curbline.distributed.scratch import spill
+from curbline.distributed.scratch import Relay, spill
 from curbline.functions.sql import computed, double, first_match, named, string
+from curbline.llm.blocks import Arrays, distinct, look_up, pack, store_blocks, unpacked
 from curbline.llm.counting import count_keys, find_sorted
 from curbline.llm.texts import chunks, per_chunk, utf8
 
@@ -56,11 +58,18 @@ class MarkovModel:
 
     @classmethod
     def from_counts(cls, order: int, counts: pa.Table) -> "MarkovModel":
-        """From rows of ``gram``, ``n`` and ``mass``. What pruned grams had goes to the escape."""
+        """From rows of ``gram``, ``n`` and ``mass``. What absent grams have goes to the escape."""
         grams, n, mass = (counts.sort_by("gram")[name].to_numpy() for name in ("gram", "n", "mass"))
         contexts, context_of = np.unique(grams >> 8, return_inverse=True)
         return cls(order, grams, n / mass, contexts, 1 - np.bincount(context_of, n / mass))
 
+    def completed(self, keys: np.ndarray, shares: np.ndarray) -> "MarkovModel":
+        """The model for some sorted keys of :class:`UrlModel`, given what its ``rest`` has."""
+        grams, contexts = keys[keys > 0], -keys[keys < 0][::-1]
+        share = np.append(self.share, 0)[find_sorted(self.grams, grams)] + shares[keys > 0]
+        escape = np.append(self.escape, 1)[find_sorted(self.contexts, contexts)]
+        return MarkovModel(self.order, grams, share, contexts, escape - shares[keys < 0][::-1])
+
     def log_likelihoods(self, urls: list[bytes]) -> np.ndarray:
         """The mean natural logarithm of the probabilities of each URL's bytes and its end."""
         probability = 1 / 256
@@ -74,20 +83,28 @@ class MarkovModel:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The two models, and the line that turns their difference into log-odds of rejection."""
+    """The two models, and the line that turns their difference into log-odds of rejection.
+
+    Attributes:
+        rest: The grams that the models have no room for, if any. Stored rows of a gram as ``key``
+            and its ``accepted`` and ``rejected`` shares; a negated context has the sums of those.
+    """
 
     accepted: MarkovModel
     rejected: MarkovModel
     slope: float = 1.0
     intercept: float = 0.0
+    rest: DataFrame | None = None
 
-    def log_ratio(self, urls: Column) -> Column:
-        """Per byte of a UTF-8 URL, how much likelier the model of rejected URLs finds it."""
+    def with_log_ratio(self, rows: DataFrame) -> DataFrame:
+        """Add ``log_ratio``: per byte of ``url``, how much likelier the rejected model finds it."""
+        if self.rest is not None:
+            return _joined_log_ratio(rows, self)
 
         def difference(chunk: list[bytes]) -> np.ndarray:
             return self.rejected.log_likelihoods(chunk) - self.accepted.log_likelihoods(chunk)
 
-        return per_chunk(difference, "double", urls)
+        return rows.withColumn("log_ratio", per_chunk(difference, "double", utf8("url")))
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -126,8 +143,8 @@ def fit_url_model(
 
     Args:
         max_order: The longest context, up to 6 bytes. One seen under three times is not kept.
-        max_grams: Each model drops the grams with less than one part in so many of all its counts.
-            That bounds what is sent to the tasks.
+        max_grams: At most so many of each model's grams, the commonest, are sent to the tasks. Any
+            others are looked up by a join, so this changes no score.
     """
     if not 0 <= max_order <= 6:
         raise ValueError(f"max_order must lie between 0 and 6, not {max_order}")
@@ -137,8 +154,7 @@ def fit_url_model(
         .withColumns(computed(calibrates=f"pmod(xxhash64(url), {_CALIBRATION_FOLDS}) = 0"))
     )
     counted = examples.where("NOT calibrates")
-    n_bytes = dict(counted.groupBy("rejected").agg(F.expr("sum(length(url) + 1)")).collect())
-    if len(n_bytes) < 2:
+    if counted.select("rejected").distinct().count() < 2:
         return None
 
     def labelled_grams(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -148,19 +164,15 @@ def fit_url_model(
                 for grams in _grams(urls[rows].to_pylist(), max_order):
                     yield 2 * grams + label
 
-    least = {label: math.ceil(n * (max_order + 1) / max_grams) for label, n in n_bytes.items()}
     # A context has at most 256 grams, which bounds this window.
     context = "OVER (PARTITION BY key % 2, key DIV 512)"
-    counts = (
+    counts = spill(
         count_keys(counted, labelled_grams)
         .withColumns(computed(seen=f"sum(n) {context}", mass=f"sum(n + 1) {context}"))
-        .where(f"seen >= {_MIN_CONTEXT_COUNT} AND n >= if(key % 2 = 1, {least[1]}, {least[0]})")
+        .where(f"seen >= {_MIN_CONTEXT_COUNT}")
         .selectExpr("key % 2 AS label", "key DIV 2 AS gram", "n", "mass")
-        .toArrow()
     )
-    by_label = (counts.filter(counts["label"].to_numpy() == label) for label in (0, 1))
-    model = UrlModel(*(MarkovModel.from_counts(max_order, own) for own in by_label))
-    return _calibrated(model, examples.where("calibrates"))
+    return _calibrated(_split_model(counts, max_order, max_grams), examples.where("calibrates"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], threshold: float = THRESHOLD) -> DataFrame:
@@ -174,7 +186,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], threshold: float = THRES
     ruled = apply_rules(pages, rules)
     if model := fit_url_model(ruled.selectExpr("url", "verdict = 'block' AS rejected")):
         log_odds = f"{double(model.slope)} * log_ratio + {double(model.intercept)}"
-        scored = ruled.withColumn("log_ratio", model.log_ratio(utf8("url")))
+        scored = model.with_log_ratio(ruled)
         scored = scored.withColumns(computed(block_probability=f"1 / (1 + exp(-({log_odds})))"))
     else:
         scored = ruled.selectExpr("*", "double(NULL) log_ratio", "double(NULL) block_probability")
@@ -182,6 +194,76 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], threshold: float = THRES
     return scored.withColumns(computed(verdict=f"coalesce(verdict, {by_model})"))
 
 
+def _split_model(counts: DataFrame, order: int, max_grams: int) -> UrlModel:
+    """Each model's commonest grams in memory, and any others in a stored table."""
+    histogram = counts.groupBy("label", "n").count().toArrow().sort_by([("n", "descending")])
+    labels, n, n_grams = (column.to_numpy() for column in histogram.columns)
+    models, left_out = [], []
+    for label in (0, 1):
+        own = labels == label
+        left_out.append(n[own][n_grams[own].cumsum() > max_grams].max(initial=0))
+        common = counts.where(f"label = {label} AND n > {left_out[label]}").drop("label")
+        models.append(MarkovModel.from_counts(order, common.toArrow()))
+    if not any(left_out):
+        return UrlModel(*models)
+    rest = (
+        counts.where(f"n <= if(label = 1, {left_out[1]}, {left_out[0]})")
+        .selectExpr("explode(array(gram, -(gram DIV 256))) AS key", "label", "n / mass AS share")
+        .groupBy("key")
+        .agg(*named(accepted="sum(share * (1 - label))", rejected="sum(share * label)"))
+    )
+    return UrlModel(*models, rest=spill(rest))
+
+
+def _joined_log_ratio(rows: DataFrame, model: UrlModel) -> DataFrame:
+    """Gather the rows in blocks, and score each with the part of the ``rest`` that it needs."""
+    accepted, rejected = model.accepted, model.rejected
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[own] for batch in batches for own in chunks(batch["url"])):
+            urls = part["url"].to_pylist()
+            bounds = np.cumsum([0, *map(len, urls)])
+            yield pa.record_batch(
+                {
+                    "rows": pa.ListArray.from_arrays([0, len(part)], part["row"]),
+                    "size": [int(bounds[-1]) + len(urls)],
+                    "urls": [pack(np.frombuffer(b"".join(urls), np.uint8))],
+                    "bounds": [pack(bounds)],
+                    "log_ratio": [pack(np.empty(0))],
+                }
+            )
+
+    def urls_of(block: Arrays) -> list[bytes]:
+        return [block["urls"][start:end].tobytes() for start, end in pairwise(block["bounds"])]
+
+    def keys_of(block: Arrays) -> np.ndarray:
+        grams = np.concatenate([*map(distinct, _grams(urls_of(block), accepted.order))])
+        return np.append(distinct(-(grams >> 8)), grams)
+
+    def score(block: Arrays, found: Arrays) -> Arrays:
+        keys, urls = keys_of(block), urls_of(block)
+        bad = rejected.completed(keys, found["rejected"]).log_likelihoods(urls)
+        good = accepted.completed(keys, found["accepted"]).log_likelihoods(urls)
+        return {"log_ratio": bad - good}
+
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own, block in zip(batch["rows"], unpacked(batch)):
+                yield pa.record_batch({"row": own.values, "log_ratio": block["log_ratio"]})
+
+    enclosed = rows.select(F.struct("*").alias("row"), utf8("url").alias("url"))
+    schema = StructType().add("rows", ArrayType(rows.schema)).add("size", "long")
+    for name in ("urls", "bounds", "log_ratio"):
+        schema.add(name, "binary")
+    blocks = store_blocks(enclosed.mapInArrow(gather, schema), Relay())
+    (n_bytes,) = blocks.selectExpr("nvl(sum(size), 0)").first()
+    n_keys = n_bytes * (accepted.order + 1) + model.rest.count()
+    scored = look_up(blocks, model.rest, keys_of, score, n_keys).select("rows", "log_ratio")
+    result = StructType().add("row", scored.schema["rows"].dataType.elementType)
+    result.add("log_ratio", "double")
+    return scored.mapInArrow(scatter, result).select("row.*", "log_ratio")
+
+
 def _grams(urls: list[bytes], max_order: int) -> Iterator[np.ndarray]:
     """For each context length from zero, the gram that ends at every byte and end of the URLs."""
     padded = b"".join(_BEGIN * max_order + url.replace(_BEGIN, b"?") + _END for url in urls)
@@ -196,7 +278,8 @@ def _grams(urls: list[bytes], max_order: int) -> Iterator[np.ndarray]:
 def _calibrated(model: UrlModel, held_out: DataFrame) -> UrlModel:
     """Platt scaling, on a histogram of the scores, whose range does not grow with the data."""
     histogram = (
-        held_out.groupBy(F.round(model.log_ratio(F.col("url")), 3).alias("score"))
+        model.with_log_ratio(held_out)
+        .groupBy(F.round("log_ratio", 3).alias("score"))
         .agg(*named(rejected="count_if(rejected)", accepted="count_if(NOT rejected)"))
         .toArrow()
         .sort_by("score")

@@ -99,6 +99,26 @@ def test_likelihoods_match_witten_bell_smoothing_by_hand(spark):
     assert 0 < len(fit_url_model(examples, max_grams=200).rejected.grams) <= 200
 
 
+def test_a_small_host_keeps_its_long_contexts_among_many_urls(spark):
+    many = invented_urls("library science garden history recipe", "one.test", 30_000)
+    urls = many + [f"http://quixz.test/{n}" for n in range(6)]
+    urls += invented_urls("casino poker", "two.test", 20)
+    model = fit_url_model(frame(spark, url=urls, rejected=["two.test" not in url for url in urls]))
+    assert int.from_bytes(b"\x01quixz.", "big") in model.rejected.grams
+
+
+def test_grams_beyond_what_is_sent_to_the_tasks_still_count(scattered):
+    urls = invented_urls("library science garden history recipe", "one.test", 300)
+    examples = frame(scattered, url=urls, rejected=["garden" in url for url in urls])
+    whole, split = fit_url_model(examples), fit_url_model(examples, max_grams=200)
+    assert (split.slope, split.intercept) == pytest.approx((whole.slope, whole.intercept))
+    pages = scattered.createDataFrame(page_table(urls + [case[0] for case in RULED + UNRULED]))
+    expected, found = (rows(model.with_log_ratio(pages)) for model in (whole, split))
+    assert [row[:-1] for row in found] == rows(pages)
+    assert [row[-1] for row in found] == pytest.approx([row[-1] for row in expected])
+    assert split.with_log_ratio(pages.limit(0)).collect() == []
+
+
 def test_without_examples_of_both_kinds_unruled_urls_are_allowed(spark):
     pages = spark.createDataFrame(page_table(["http://a.test/", None, None], ids=[None, 1, 1]))
     rules = [Rule("block", "a.test")]
