@@ -80,7 +80,8 @@ def judge_quality(
     further from their cohort than ``false_alarm_rate`` of a normal distribution would.
 
     A language and source with fewer than ``min_cohort`` different texts is held against its whole
-    language. If that is too small as well, the distance is null and only the fixed rules apply.
+    language, and if that is too small as well, against the whole corpus. Only where even the corpus
+    has too few to estimate from is the distance null, and the fixed rules alone apply.
     Null is a language or source like any other, and null and repeated ids are passed on. Long texts
     are measured whole. Other columns are ignored, and an empty table gives no rows.
     """
@@ -96,12 +97,11 @@ def judge_quality(
             )
         )
     )
-    points = measured.where("NOT base_failed").selectExpr(
-        "explode(array(cohort, language)) AS cohort", "x"
-    )
+    bases = "array(cohort, language, 'corpus')"
+    points = measured.where("NOT base_failed").selectExpr(f"explode({bases}) AS cohort", "x")
     estimates = mcd_estimates(points, list(_FEATURES.values()), min_cohort)
     options = measured.select("cohort", "language").distinct()
-    options = options.selectExpr("cohort", "posexplode(array(cohort, language)) AS (rank, basis)")
+    options = options.selectExpr("cohort", f"posexplode({bases}) AS (rank, basis)")
     chosen = (
         options.join(estimates.withColumnRenamed("cohort", "basis"), "basis")
         .groupBy("cohort")

@@ -72,7 +72,8 @@ def test_a_text_is_odd_or_not_by_its_language_and_source(spark):
         (prose(1, 20_000), "en", "web", True),
         *[(ordinary(1), "en", None, True)] * 2,
         (ordinary(2).upper(), "en", None, False),
-        (ordinary(3).upper(), None, None, True),
+        (ordinary(3), None, None, True),
+        (ordinary(3).upper(), None, None, False),
         (None, "en", "web", False),
     ]
     texts, langs, sources, expected = map(list, zip(*cases))
@@ -80,6 +81,15 @@ def test_a_text_is_odd_or_not_by_its_language_and_source(spark):
     assert rows(judged, "doc_id", "kept") == list(enumerate(expected))
 
 
+def test_a_small_language_is_held_against_the_whole_corpus(spark):
+    good = [prose(n, 80 + n) for n in range(120)]
+    # Made up to be junk: stray symbols after every word, in many copies.
+    junk = [prose(200, 100).replace(" ", "#$ ")] * 90
+    judged = judge_quality(documents(spark, good + junk, langs=["de", "fr", None] * 70))
+    assert rows(judged, "doc_id", "kept") == [(n, n < len(good)) for n in range(210)]
+    assert judged.where("base_failed OR distance IS NULL").isEmpty()
+
+
 def test_null_and_repeated_ids_and_no_documents(spark):
     docs = documents(spark, [prose(1)] * 3, ids=[1, 1, None])
     assert rows(judge_quality(docs), "doc_id", "kept") == [(1, True), (1, True), (None, True)]
