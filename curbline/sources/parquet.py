@@ -1,7 +1,9 @@
 """Parquet tables: the staged copy of a delivery, the clean table and published reports."""
 
 import posixpath
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from datetime import datetime, timezone
@@ -14,6 +16,12 @@ from curbline.distributed.concurrency import map_concurrently
 from curbline.schemas import CLEAN_COLUMNS
 from curbline.sources.storage import Folder
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+MAX_OPEN_FILES = 32
+
+_running_writes = Counter()
+_running_writes_lock = threading.Lock()
+
 
 def require_columns(table: DataFrame, columns: Iterable[str], description: str) -> DataFrame:
     """Return the table, or raise an error that names every column it lacks."""
@@ -32,11 +40,22 @@ def scan_parquet(
     return reader.parquet(path)
 
 
+def write_partitioned(table: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write a new Parquet folder, with each row going straight to the file of its partition.
+
+    Left to itself, Spark first sorts all of a task's rows by partition, uncompressed, which takes
+    many times their size on disk. Here a task sorts only what remains once it has opened
+    ``MAX_OPEN_FILES`` files, or as many as the session's own ``OPEN_FILES_SETTING`` allows.
+    """
+    with _several_open_files(table.sparkSession) if partition_by else nullcontext():
+        table.write.partitionBy(*partition_by).parquet(path)
+
+
 def publish(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table as Parquet, :func:`replacing` any earlier copy, and return the written rows."""
-    spark, writer = table.sparkSession, table.write.partitionBy(*partition_by)
+    spark = table.sparkSession
     with replacing(spark, path) if Folder(spark, path).exists() else nullcontext(path) as folder:
-        writer.parquet(folder)
+        write_partitioned(table, folder, partition_by)
     written = scan_parquet(spark, path, table.schema)
     return written.select(*table.columns) if partition_by else written
 
@@ -90,6 +109,26 @@ def write_clean(clean: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return publish(require_columns(clean, CLEAN_COLUMNS, "the clean table"), path, partition_by)
 
 
+@contextmanager
+def _several_open_files(spark: SparkSession) -> Iterator[None]:
+    """Lend the setting to a session that lacks it, until the last of its running writes ends."""
+    session = spark._jsparkSession
+    with _running_writes_lock:
+        is_lent = session in _running_writes or spark.conf.get(OPEN_FILES_SETTING, None) is None
+        if is_lent:
+            spark.conf.set(OPEN_FILES_SETTING, MAX_OPEN_FILES)
+            _running_writes[session] += 1
+    try:
+        yield
+    finally:
+        if is_lent:
+            with _running_writes_lock:
+                _running_writes[session] -= 1
+                if not _running_writes[session]:
+                    del _running_writes[session]
+                    spark.conf.unset(OPEN_FILES_SETTING)
+
+
 def _holds_table(spark: SparkSession, folder: Folder) -> bool:
     """Whether a folder is empty, or has only Spark's Parquet files or one column's partitions."""
     if folder.is_file():

@@ -1,12 +1,16 @@
 """Builders of small inputs, and comparisons of results."""
 
+import json
+import tempfile
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from curbline.functions.sql import computed
 from curbline.schemas import DROPOFF, PICKUP, SOURCE_TYPES, TABLE_SCHEMAS
 from curbline.session import build_session
 
@@ -155,3 +159,36 @@ def final_plan(table):
     """The physical plan with which a table was actually computed."""
     table.collect()
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def year_of_trips(spark, n_trips, n_deliveries=1):
+    """Ordinary trips in a single task, with pickup months and deliveries taking turns."""
+    ordinary = trip_frame(spark, [trip()]).drop("trip_id").hint("broadcast")
+    trips = spark.range(n_trips, numPartitions=1).toDF("trip_id").crossJoin(ordinary)
+    times = {name: f"{name} + make_ym_interval(0, trip_id % 11 - 5)" for name in (PICKUP, DROPOFF)}
+    delivery = f"add_months(file_month, trip_id % {n_deliveries})"
+    return trips.withColumns(computed(**times, file_month=delivery))
+
+
+def peak_write_memory(spark, job):
+    """The most execution memory that one of a job's writing tasks took, by Spark's event log."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        address, attempt = jvm.java.net.URI(Path(folder).as_uri()), jvm.scala.Option.empty()
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", attempt, address, settings, context.hadoopConfiguration()
+        )
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            job()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_text().splitlines())
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return max(t["Peak Execution Memory"] for t in tasks if t["Output Metrics"]["Records Written"])
