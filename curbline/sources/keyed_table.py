@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from curbline.distributed.lookups import broadcast_if_few, equal_or_both_null
 from curbline.functions.sql import computed, identifier
+from curbline.sources.parquet import write_partitioned
 from curbline.sources.storage import Folder
 
 CHANGE_SETS_PER_SNAPSHOT = 16
@@ -184,7 +185,7 @@ def _parted(rows: DataFrame, part_by: str) -> DataFrame:
 def _write(parted: DataFrame, table: Folder, label: str) -> str:
     """Write to a subfolder that no earlier attempt can have used, and return its name."""
     name = f"{label}-{uuid.uuid4().hex[:8]}"
-    parted.write.parquet(f"{table.path}/{name}", partitionBy="_part")
+    write_partitioned(parted, f"{table.path}/{name}", ["_part"])
     return name
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from curbline.distributed.concurrency import map_concurrently
 from curbline.plans.monthly_load import MonthlyLoad
+from curbline.plans.revisions import current_trips, stage_trips
 from curbline.sources import parquet
 from tests.support import assert_same_rows, peak_write_memory, year_of_trips
 
@@ -18,6 +19,16 @@ def test_a_monthly_load_takes_no_more_memory_for_more_trips(spark, codes, tmp_pa
     assert peak(30_000) == peak(100)
 
 
+def test_staging_for_revisions_takes_no_more_memory_for_more_trips(spark, tmp_path):
+    def peak(n_trips):
+        arguments = year_of_trips(spark, n_trips), f"{tmp_path}/{n_trips}", 10_000
+        memory = peak_write_memory(spark, lambda: stage_trips(*arguments))
+        assert current_trips(stage_trips(*arguments)).count() == n_trips
+        return memory
+
+    assert peak(30_000) == peak(100)
+
+
 def test_more_partitions_than_open_files_lose_no_row(spark, tmp_path):
     n_parts = parquet.MAX_OPEN_FILES + 5
     rows = spark.range(500, numPartitions=1).selectExpr("id", f"nullif(id % {n_parts}, 0) AS part")
