@@ -3,6 +3,7 @@
 import pytest
 
 from curbline.distributed.concurrency import map_concurrently
+from curbline.operators.cleaning import clean_trips
 from curbline.plans.monthly_load import MonthlyLoad
 from curbline.plans.revisions import current_trips, stage_trips
 from curbline.sources import parquet
@@ -29,6 +30,17 @@ def test_staging_for_revisions_takes_no_more_memory_for_more_trips(spark, tmp_pa
     assert peak(30_000) == peak(100)
 
 
+def test_the_clean_table_takes_no_more_memory_for_more_trips(spark, codes, tmp_path):
+    def peak(n_trips):
+        clean, path = clean_trips(year_of_trips(spark, n_trips), codes), f"{tmp_path}/{n_trips}"
+        by_month = ["pu_year", "pu_month"]
+        memory = peak_write_memory(spark, lambda: parquet.write_clean(clean, path, by_month))
+        assert spark.read.parquet(path).count() == n_trips
+        return memory
+
+    assert peak(30_000) == peak(100)
+
+
 def test_more_partitions_than_open_files_lose_no_row(spark, tmp_path):
     n_parts = parquet.MAX_OPEN_FILES + 5
     rows = spark.range(500, numPartitions=1).selectExpr("id", f"nullif(id % {n_parts}, 0) AS part")
