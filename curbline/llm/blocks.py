@@ -6,7 +6,7 @@ hash bucket, since a row for each would outweigh the text.
 """
 
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -14,20 +14,37 @@ from pyspark.sql import DataFrame
 
 from curbline.distributed.scratch import Relay
 from curbline.functions.sql import computed
-from curbline.llm.counting import bucket_count, find_sorted
+from curbline.llm.counting import bucket_count, distinct_with_places, find_sorted
 
-Arrays = dict[str, np.ndarray]
+Arrays = Mapping[str, np.ndarray]
 
 _HEADER = "<3sQQ"
 # Keys are reduced by a prime first, so that evenly spaced ones reach all buckets.
 _PRIME = 1_000_003
 
 
+class _Block(Arrays):
+    def __init__(self, packed: Mapping[str, pa.Scalar]) -> None:
+        self._packed, self._arrays = packed, {}
+
+    def __getitem__(self, name: str) -> np.ndarray:
+        if name not in self._arrays:
+            self._arrays[name] = unpack(self._packed[name].as_py())
+        return self._arrays[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._packed)
+
+    def __len__(self) -> int:
+        return len(self._packed)
+
+
 def pack(values: np.ndarray) -> bytes:
     """An array, compressed: a bit for each value, then the nonzero ones, byte rank by byte rank."""
     given = values != 0
-    planes = values[given].view(np.uint8).reshape(-1, values.itemsize).T
-    body = np.packbits(given).tobytes() + planes.tobytes()
+    planes = values.compress(given).view(np.uint8).reshape(-1, values.itemsize).T
+    # Copied into order first: ``tobytes`` would walk a transposed array one byte at a time.
+    body = np.packbits(given).tobytes() + np.ascontiguousarray(planes).tobytes()
     header = struct.pack(_HEADER, values.dtype.str.encode(), len(values), len(body))
     return header + pa.compress(body, "zstd", asbytes=True)
 
@@ -37,16 +54,22 @@ def unpack(packed: bytes) -> np.ndarray:
     kind, length, size = struct.unpack_from(_HEADER, packed)
     body = np.frombuffer(pa.decompress(packed[struct.calcsize(_HEADER) :], size, "zstd"), np.uint8)
     values, cut = np.zeros(length, kind.decode()), (length + 7) // 8
-    given = np.frombuffer(body[cut:].reshape(values.itemsize, -1).T.tobytes(), values.dtype)
-    values[np.unpackbits(body[:cut], count=length).view(bool)] = given
+    planes = body[cut:].reshape(values.itemsize, -1)
+    given = np.empty(planes.shape[::-1], np.uint8)
+    for rank, plane in enumerate(planes):
+        given[:, rank] = plane
+    given = given.reshape(-1).view(values.dtype)
+    if len(given) == length:
+        return given
+    values[np.flatnonzero(np.unpackbits(body[:cut], count=length).view(bool))] = given
     return values
 
 
 def unpacked(blocks: pa.RecordBatch | pa.Table) -> Iterator[Arrays]:
-    """The arrays of each block, by the names of their columns."""
+    """The arrays of each block, by the names of their columns. Each is unpacked when first read."""
     names = [each.name for each in blocks.schema if each.type in (pa.binary(), pa.large_binary())]
     for row in range(len(blocks)):
-        yield {name: unpack(blocks[name][row].as_py()) for name in names}
+        yield _Block({name: blocks[name][row] for name in names})
 
 
 def distinct(keys: np.ndarray) -> np.ndarray:
@@ -92,7 +115,9 @@ def look_up(
                     continue
                 order = np.argsort(bucket := bucket_of(keys), kind="stable")
                 buckets, starts = np.unique(bucket[order], return_index=True)
-                gaps = [pack(np.diff(own, prepend=0)) for own in np.split(keys[order], starts[1:])]
+                steps = np.diff(keys := keys[order], prepend=0)
+                steps[starts] = keys[starts]
+                gaps = [*map(pack, np.split(steps, starts[1:]))]
                 yield pa.record_batch(
                     {"block": [number] * len(gaps), "bucket": buckets.tolist(), "gaps": gaps}
                 )
@@ -112,7 +137,7 @@ def look_up(
 
     def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
         (arrays,) = unpacked(block)
-        keys, places = np.unique(keys_of(arrays), return_inverse=True)
+        keys, places = distinct_with_places(keys_of(arrays))
         rank = find_sorted(common["key"], keys)
         asked = np.flatnonzero(rank < 0)
         asked = asked[np.argsort(bucket_of(keys[asked]), kind="stable")]

@@ -58,7 +58,7 @@ def frequent_keys(rows: DataFrame, keys_of: KeyFinder, n_keys: int, min_count: i
 
     def add_up(bucket: pa.Table) -> pa.Table:
         keys = np.concatenate([gaps.values.to_numpy().cumsum() for gaps in bucket["gaps"]])
-        keys, places = np.unique(keys, return_inverse=True)
+        keys, places = distinct_with_places(keys)
         counts = np.bincount(places, bucket["counts"].combine_chunks().flatten()).astype(np.int64)
         return pa.table({"key": keys, "n": counts}).filter(counts >= min_count)
 
@@ -80,6 +80,31 @@ def find_sorted(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[places] == keys, places, -1)
 
 
+def distinct_with_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit keys in order, each once, and the place among them of each key as given."""
+    order = _sort_order(keys)
+    keys, is_first, places = keys[order], np.ones(len(keys), bool), np.empty_like(order)
+    is_first[1:] = keys[1:] != keys[:-1]
+    places[order] = is_first.cumsum() - 1
+    return keys.compress(is_first), places
+
+
+def _sort_order(keys: np.ndarray) -> np.ndarray:
+    """Like ``argsort``, by much faster plain sorts of numbers that hold a key above its place.
+
+    Keys too wide to leave room for a place are sorted by their low bits, and then by the rest.
+    """
+    place_bits = max(len(keys).bit_length(), 1)
+    offsets = (keys - keys.min(initial=0)).view(np.uint64)
+    order = offsets << place_bits
+    order |= np.arange(len(keys), dtype=np.uint64)
+    order.sort()
+    order &= 2**place_bits - 1
+    order = order.view(np.int64)
+    offsets >>= 64 - place_bits
+    return order[_sort_order(offsets[order])] if offsets.any() else order
+
+
 def _tallies(
     batches: Iterator[pa.RecordBatch], keys_of: KeyFinder
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
