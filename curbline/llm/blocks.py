@@ -10,17 +10,27 @@ from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from curbline.distributed.scratch import Relay
 from curbline.functions.sql import computed
-from curbline.llm.counting import bucket_count, distinct_with_places, find_sorted
+from curbline.llm.counting import (
+    bucket_count,
+    by_bucket,
+    distinct_with_places,
+    remainder,
+    starts_run,
+)
+from curbline.llm.parcels import from_gap_parcels, from_parcels, to_gap_parcels, to_parcels
 
 Arrays = Mapping[str, np.ndarray]
 
 _HEADER = "<3sQQ"
-# Keys are reduced by a prime first, so that evenly spaced ones reach all buckets.
+# A key's bucket is its remainder by the number of buckets, shifted by its quotient modulo a prime.
+# So evenly spaced keys reach all buckets, and within a bucket the quotient tells the key.
 _PRIME = 1_000_003
+_SLOTS_PER_KEY = 8
 
 
 class _Block(Arrays):
@@ -39,6 +49,34 @@ class _Block(Arrays):
         return len(self._packed)
 
 
+class _Slots:
+    """Finds most of some keys in one step: of those whose hashes share a slot, the first."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self._keys, self._bits = keys, (_SLOTS_PER_KEY * len(keys)).bit_length()
+        # Filled in the tasks, as it is larger than the keys that are sent to them.
+        self._places = None
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A place for each key, and the positions of the keys not found, whose places are void."""
+        if not len(self._keys):
+            return np.zeros(len(keys), np.int64), np.arange(len(keys))
+        if self._places is None:
+            self._places = self._filled()
+        places = self._places.take(self._slot_of(keys)).astype(np.int64)
+        return places, np.flatnonzero(self._keys.take(places) != keys)
+
+    def _filled(self) -> np.ndarray:
+        places = np.full(2**self._bits, len(self._keys) - 1, np.int32)
+        np.minimum.at(places, self._slot_of(self._keys), np.arange(len(self._keys), dtype=np.int32))
+        return places
+
+    def _slot_of(self, keys: np.ndarray) -> np.ndarray:
+        mixed = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        mixed >>= 64 - self._bits
+        return mixed.view(np.int64)
+
+
 def pack(values: np.ndarray) -> bytes:
     """An array, compressed: a bit for each value, then the nonzero ones, byte rank by byte rank."""
     given = values != 0
@@ -75,7 +113,7 @@ def unpacked(blocks: pa.RecordBatch | pa.Table) -> Iterator[Arrays]:
 def distinct(keys: np.ndarray) -> np.ndarray:
     """The keys in order, each once."""
     keys = np.sort(keys)
-    return np.append(keys[:1], keys[1:][keys[1:] != keys[:-1]])
+    return keys.compress(starts_run(keys))
 
 
 def store_blocks(rows: DataFrame, relay: Relay) -> DataFrame:
@@ -94,63 +132,82 @@ def look_up(
     """The blocks, each updated with what a table of numbers holds for its keys.
 
     Args:
-        table: Has each ``key`` once.
+        table: Has each ``key`` once. Its other columns are of type bigint or double.
         update: Gets a block and the table's other columns, with a value for each of the block's
             keys, zero where the table lacks it. Returns the arrays to replace.
         n_keys: About how many keys all blocks and the table have together.
-        common: Some of the table's rows, sorted by key. The tasks get these without asking.
+        common: Some of the table's rows, commonest first. The tasks get these without asking.
     """
     n_buckets = bucket_count(blocks, n_keys)
-    names = [name for name in table.columns if name != "key"]
+    numbers = {"bigint": np.int64, "double": np.float64}
+    kinds = {name: numbers[kind] for name, kind in table.dtypes if name != "key"}
     common = common or dict.fromkeys(table.columns, np.empty(0, np.int64))
+    slots = _Slots(common["key"])
 
     def bucket_of(keys: np.ndarray) -> np.ndarray:
-        return (keys % _PRIME % n_buckets).astype(np.min_scalar_type(n_buckets))
+        quotients = keys // n_buckets
+        return remainder(keys - quotients * n_buckets + remainder(quotients, _PRIME), n_buckets)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, block in zip(batch["block"].to_pylist(), unpacked(batch)):
-                keys = distinct(keys_of(block))
-                if not len(keys := keys[find_sorted(common["key"], keys) < 0]):
+                _, missed = slots.find(keys := keys_of(block))
+                if not len(keys := distinct(keys[missed])):
                     continue
-                order = np.argsort(bucket := bucket_of(keys), kind="stable")
-                buckets, starts = np.unique(bucket[order], return_index=True)
-                steps = np.diff(keys := keys[order], prepend=0)
-                steps[starts] = keys[starts]
-                gaps = [*map(pack, np.split(steps, starts[1:]))]
+                order, buckets, sizes = by_bucket(bucket_of(keys))
                 yield pa.record_batch(
-                    {"block": [number] * len(gaps), "bucket": buckets.tolist(), "gaps": gaps}
+                    {
+                        "block": np.full(len(buckets), number),
+                        "bucket": buckets,
+                        "size": sizes,
+                        "quotients": to_gap_parcels(keys[order] // n_buckets, sizes),
+                    }
                 )
 
     def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-        held = held.sort_by("key")
-        known = held["key"].to_numpy()
-        padded = {name: np.pad(held[name].to_numpy(), (0, 1)) for name in held.column_names}
-        answers = {name: [] for name in names}
-        for gaps in asked["gaps"].to_pylist():
-            places = np.searchsorted(known, keys := unpack(gaps).cumsum())
-            places[padded["key"][places] != keys] = -1
-            for name in names:
-                answers[name].append(pack(padded[name][places]))
-        packed = {name: pa.array(answers[name], pa.binary()) for name in names}
-        return pa.table({"asker": asked["block"], "bucket": asked["bucket"], **packed})
+        sizes = asked["size"].to_numpy()
+        known = pa.array(held["key"].to_numpy() // n_buckets)
+        rows = pc.index_in(from_gap_parcels(asked["quotients"], sizes), known)
+        hits, rows = np.flatnonzero(rows.is_valid()), rows.drop_null().to_numpy()
+        n_hits = np.diff(np.searchsorted(hits, sizes.cumsum()), prepend=0)
+        hits -= np.repeat(sizes.cumsum() - sizes, n_hits)
+        askers, n_hits = asked.select(["block", "bucket"]).filter(n_hits > 0), n_hits[n_hits > 0]
+        return pa.table(
+            {
+                "asker": askers["block"],
+                "bucket": askers["bucket"],
+                "n_hits": n_hits,
+                "hits": to_gap_parcels(hits, n_hits),
+                **{name: to_parcels(held[name].to_numpy().take(rows), n_hits) for name in kinds},
+            }
+        )
 
     def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
         (arrays,) = unpacked(block)
-        keys, places = distinct_with_places(keys_of(arrays))
-        rank = find_sorted(common["key"], keys)
-        asked = np.flatnonzero(rank < 0)
-        asked = asked[np.argsort(bucket_of(keys[asked]), kind="stable")]
-        rank[asked] = len(common["key"]) + np.arange(len(asked))
-        parts = [common, *unpacked(answers.sort_by("bucket"))]
-        found = {n: np.concatenate([part[n] for part in parts])[rank][places] for n in names}
+        rows, missed = slots.find(keys := keys_of(arrays))
+        keys, places = distinct_with_places(keys[missed])
+        order, buckets, sizes = by_bucket(bucket_of(keys))
+        starts = (sizes.cumsum() - sizes)[np.searchsorted(buckets, answers["bucket"].to_numpy())]
+        n_hits = answers["n_hits"].to_numpy()
+        hits = order[from_gap_parcels(answers["hits"], n_hits) + np.repeat(starts, n_hits)]
+        # The common rows come first, then the answers, and last a zero for what the table lacks.
+        answered = np.full(len(keys), -1)
+        answered[hits] = len(common["key"]) + np.arange(len(hits))
+        rows[missed] = answered[places]
+        found = {
+            name: np.r_[common[name], from_parcels(answers[name], n_hits, kind), 0].take(rows)
+            for name, kind in kinds.items()
+        }
         for name, values in update(arrays, found).items():
             block = block.set_column(block.column_names.index(name), name, [[pack(values)]])
         return block
 
-    asked = blocks.mapInArrow(ask, "block bigint, bucket bigint, gaps binary")
-    held = table.withColumns(computed(bucket=f"pmod(key, {_PRIME}) % {n_buckets}"))
-    columns = ", ".join(["asker bigint, bucket bigint", *(f"{name} binary" for name in names)])
+    asked = blocks.mapInArrow(ask, "block bigint, bucket bigint, size bigint, quotients binary")
+    quotient = f"key DIV {n_buckets} - int(key % {n_buckets} < 0)"
+    bucket = f"(pmod(key, {n_buckets}) + pmod({quotient}, {_PRIME})) % {n_buckets}"
+    held = table.withColumns(computed(bucket=bucket))
+    parcels = ", ".join(f"{name} binary" for name in ("hits", *kinds))
+    columns = f"asker bigint, bucket bigint, n_hits bigint, {parcels}"
     answers = asked.groupBy("bucket").cogroup(held.groupBy("bucket")).applyInArrow(answer, columns)
     answered = blocks.groupBy("block").cogroup(answers.groupBy("asker"))
     return answered.applyInArrow(receive, blocks.schema)

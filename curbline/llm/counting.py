@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from curbline.functions.sql import named
+from curbline.llm.parcels import from_gap_parcels, from_parcels, to_gap_parcels, to_parcels
 from curbline.llm.texts import scrambled
 
 KeyFinder = Callable[[pa.RecordBatch], Iterable[np.ndarray]]
@@ -31,7 +32,7 @@ def frequent_keys(rows: DataFrame, keys_of: KeyFinder, n_keys: int, min_count: i
     """Like :func:`count_keys` for the keys seen ``min_count`` times or more, when most are rare.
 
     Rare keys gain nothing from being added up early, and a row for each would outweigh the text.
-    So a task sends one row per hash bucket, with its sorted keys as gaps, which compress well.
+    So a task sends one row per hash bucket, with its keys and their counts as parcels.
 
     Args:
         n_keys: At most how many keys are drawn, repeats included. It sets the number of buckets,
@@ -41,28 +42,27 @@ def frequent_keys(rows: DataFrame, keys_of: KeyFinder, n_keys: int, min_count: i
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, counts in _tallies(batches, keys_of):
-            bucket = (scrambled(keys) % n_buckets).astype(np.min_scalar_type(n_buckets))
-            order = np.argsort(bucket, kind="stable")
-            buckets, starts = np.unique(bucket[order], return_index=True)
-            keys = keys[order]
-            gaps = np.diff(keys, prepend=0)
-            gaps[starts] = keys[starts]
-            offsets = pa.array(np.append(starts, len(keys)), pa.int32())
+            order, buckets, sizes = by_bucket(remainder(scrambled(keys), n_buckets))
             yield pa.record_batch(
                 {
-                    "bucket": buckets.astype(np.int64),
-                    "gaps": pa.ListArray.from_arrays(offsets, gaps),
-                    "counts": pa.ListArray.from_arrays(offsets, counts[order].astype(np.int32)),
+                    "bucket": buckets,
+                    "size": sizes,
+                    "keys": to_gap_parcels(keys[order], sizes),
+                    "counts": to_parcels(counts[order], sizes),
                 }
             )
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        keys = np.concatenate([gaps.values.to_numpy().cumsum() for gaps in bucket["gaps"]])
-        keys, places = distinct_with_places(keys)
-        counts = np.bincount(places, bucket["counts"].combine_chunks().flatten()).astype(np.int64)
-        return pa.table({"key": keys, "n": counts}).filter(counts >= min_count)
-
-    dealt = rows.mapInArrow(deal, "bucket bigint, gaps array<bigint>, counts array<int>")
+        sizes = bucket["size"].to_numpy()
+        keys = from_gap_parcels(bucket["keys"], sizes)
+        order = _sort_order(keys)
+        starts = np.flatnonzero(starts_run(keys := keys[order]))
+        totals = from_parcels(bucket["counts"], sizes)[order].cumsum()
+        counts = np.diff(totals[starts[1:] - 1], prepend=0, append=totals[-1])
+        frequent = np.flatnonzero(counts >= min_count)
+        return pa.table({"key": keys[starts[frequent]], "n": counts[frequent]})
+
+    dealt = rows.mapInArrow(deal, "bucket bigint, size bigint, keys binary, counts binary")
     return dealt.groupBy("bucket").applyInArrow(add_up, "key bigint, n bigint")
 
 
@@ -72,6 +72,25 @@ def bucket_count(rows: DataFrame, n_keys: int) -> int:
     return max(math.ceil(n_keys / _KEYS_PER_BUCKET), 2 * n_partitions)
 
 
+def by_bucket(bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A stable order of some items by their buckets, the buckets that have any, and their sizes."""
+    sizes = np.bincount(bucket)
+    order = np.argsort(bucket.astype(np.min_scalar_type(len(sizes))), kind="stable")
+    return order, np.flatnonzero(sizes), sizes[sizes > 0]
+
+
+def remainder(values: np.ndarray, divisor: int) -> np.ndarray:
+    """``values % divisor``, by a division, which NumPy does several times faster."""
+    multiples = values // divisor
+    multiples *= divisor
+    return np.subtract(values, multiples, out=multiples)
+
+
+def starts_run(keys: np.ndarray) -> np.ndarray:
+    """Per key, whether it is the first or differs from the one before."""
+    return np.append(np.ones(len(keys[:1]), bool), keys[1:] != keys[:-1])
+
+
 def find_sorted(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The place of each key in a sorted table, or -1 if it is not there."""
     if not len(table):
@@ -83,8 +102,7 @@ def find_sorted(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def distinct_with_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit keys in order, each once, and the place among them of each key as given."""
     order = _sort_order(keys)
-    keys, is_first, places = keys[order], np.ones(len(keys), bool), np.empty_like(order)
-    is_first[1:] = keys[1:] != keys[:-1]
+    is_first, places = starts_run(keys := keys[order]), np.empty_like(order)
     places[order] = is_first.cumsum() - 1
     return keys.compress(is_first), places
 
@@ -102,7 +120,10 @@ def _sort_order(keys: np.ndarray) -> np.ndarray:
     order &= 2**place_bits - 1
     order = order.view(np.int64)
     offsets >>= 64 - place_bits
-    return order[_sort_order(offsets[order])] if offsets.any() else order
+    if (highest := offsets.max(initial=0)) >= 2**16:
+        return order[_sort_order(offsets[order])]
+    rest = offsets.astype(np.min_scalar_type(highest))
+    return order[np.argsort(rest[order], kind="stable")] if highest else order
 
 
 def _tallies(

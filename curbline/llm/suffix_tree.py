@@ -61,20 +61,21 @@ class Level:
 
         ``sequence`` is the id of the sequence that ends at a token, or 0 if it is not frequent.
         """
-        depth, width = self.depth, self.width
+        depth, width, id_type = self.depth, self.width, np.min_scalar_type(self.size)
 
         def keys_of(block: Arrays) -> np.ndarray:
-            context, suffix = _contexts(block, depth) * width, block["sequence"]
-            return np.append(context[context > 0], (context + suffix)[(context > 0) & (suffix > 0)])
+            after, within = _candidates(block, depth)
+            states, sequences = _keys(block, depth, width)
+            return np.append(states.compress(after), sequences.compress(within))
 
         def descend(block: Arrays, found: Arrays) -> Arrays:
-            after = np.flatnonzero(_contexts(block, depth))
-            within, cut = after[block["sequence"][after] > 0], len(after)
-            sequence, gain = np.zeros_like(block["sequence"]), np.zeros(len(block["sequence"]))
+            after, within = map(np.flatnonzero, _candidates(block, depth))
+            cut, n_tokens = len(after), len(block["sequence"])
+            sequence, gain = np.zeros(n_tokens, id_type), np.zeros(n_tokens)
             sequence[within] = found["id"][cut:]
             gain[after] = found["gain"][:cut]
             gain[within] += found["gain"][cut:]
-            block["depth"][after[found["id"][:cut] > 0]] = depth
+            block["depth"][after.compress(found["id"][:cut] > 0)] = depth
             gain = block["gain"] + text_sums(block, gain)
             return {"sequence": sequence, "depth": block["depth"], "gain": gain}
 
@@ -85,8 +86,8 @@ class Level:
         histogram = self.entries.groupBy("n").count().toArrow().sort_by([("n", "descending")])
         counts, n_entries = (column.to_numpy() for column in histogram.columns)
         left_out = counts[n_entries.cumsum() > _COMMON_ENTRIES].max(initial=0)
-        common = self.entries.where(f"n > {left_out}").drop("n").toArrow().sort_by("key")
-        return {name: common[name].to_numpy() for name in common.column_names}
+        common = self.entries.where(f"n > {left_out}").toArrow().sort_by([("n", "descending")])
+        return {name: common[name].to_numpy() for name in ("key", "id", "gain")}
 
 
 @dataclass(frozen=True)
@@ -131,15 +132,30 @@ def _contexts(block: Arrays, depth: int) -> np.ndarray:
     return before
 
 
+def _candidates(block: Arrays, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per token, whether its context is frequent, and whether its sequence may be.
+
+    A sequence cannot be frequent unless its context and its suffix are.
+    """
+    after = _contexts(block, depth) > 0
+    return after, after & (block["sequence"] > 0)
+
+
+def _keys(block: Arrays, depth: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per token, the keys of its context as a state and of the sequence that ends at it."""
+    states = np.multiply(_contexts(block, depth), width, dtype=np.int64)
+    return states, np.add(states, block["sequence"], dtype=np.int64)
+
+
 def _next_sequences(blocks: DataFrame, depth: int, width: int, n_tokens: int) -> DataFrame:
     if width**2 > np.iinfo(np.int64).max:
         raise OverflowError(f"pairs of {width - 1} sequences do not fit a 64-bit key")
 
     def keys_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for block in unpacked(batch):
-            context, suffix = _contexts(block, depth), block["sequence"]
-            # A sequence cannot be frequent unless its context and its suffix are.
-            yield (context * width + suffix)[(context > 0) & (suffix > 0) & is_training(block)]
+            _, within = _candidates(block, depth)
+            _, sequences = _keys(block, depth, width)
+            yield sequences.compress(within & is_training(block))
 
     texts = blocks.select("held_out", "n_tokens", "sequence")
     return frequent_keys(texts, keys_of, n_tokens, MIN_COUNT)

@@ -7,17 +7,18 @@ that grows with the corpus.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import ArrayType, StructType
 
 from curbline.distributed.scratch import Relay, spill
 from curbline.functions.sql import computed, double
 from curbline.llm.blocks import Arrays, look_up, pack, store_blocks, unpacked
-from curbline.llm.counting import count_keys
+from curbline.llm.counting import frequent_keys
 from curbline.llm.texts import chunks, utf8, word_hashes
 
 PSEUDO_COUNT = 0.1
@@ -65,15 +66,15 @@ class Alphabet:
 
     def encoded(self, blocks: DataFrame) -> DataFrame:
         """The blocks with symbols as ``sequence``, and each text's score by word frequencies."""
-        total_mass = self.total_mass
+        total_mass, id_type = self.total_mass, np.min_scalar_type(self.size)
 
         def encode(block: Arrays, found: Arrays) -> Arrays:
             word, scores = block["sequence"], np.log10((found["n"] + PSEUDO_COUNT) / total_mass)
             return {
                 "words": np.empty(0),
-                "sequence": np.where(found["id"], found["id"], OTHER)[word],
-                "n_known": text_sums(block, (found["n"] > 0)[word]),
-                "base_score": text_sums(block, scores[word]),
+                "sequence": np.where(found["id"], found["id"], OTHER).astype(id_type).take(word),
+                "n_known": text_sums(block, (found["n"] > 0).take(word)),
+                "base_score": text_sums(block, scores.take(word)),
                 "gain": np.zeros(len(block["n_tokens"])),
                 "depth": np.zeros(len(word), np.int16),
             }
@@ -91,9 +92,9 @@ def token_blocks(docs: DataFrame, held_out: Column, relay: Relay) -> DataFrame:
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, n_pending = [], 0
         for part in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
-            hashes, lengths = _token_hashes(part["text"].to_pylist())
-            pending.append((part["doc_id"], part["held_out"].to_numpy(False), hashes, lengths))
-            n_pending += len(hashes)
+            tokens = _tokens(part["text"])
+            pending.append((part["doc_id"], part["held_out"], tokens))
+            n_pending += len(tokens.values)
             if n_pending >= _TOKENS_PER_BLOCK:
                 yield _block(pending)
                 pending, n_pending = [], 0
@@ -111,9 +112,11 @@ def learn_alphabet(blocks: DataFrame) -> Alphabet:
     """Count the words of the texts in :func:`token_blocks` that are not held out."""
 
     def tokens(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        return (block["words"][block["sequence"][is_training(block)]] for block in unpacked(batch))
+        for block in unpacked(batch):
+            yield block["words"].take(block["sequence"][is_training(block)])
 
-    counts, end = spill(count_keys(blocks, tokens)), f"key = {word_hashes([_END_WORD])[0]}L"
+    counts = spill(frequent_keys(blocks, tokens, count_tokens(blocks), min_count=1))
+    end = f"key = {word_hashes([_END_WORD])[0]}L"
     n_tokens, n_distinct = counts.selectExpr("nvl(sum(n), 0)", "count(*)").first()
     frequent, size = numbered(counts.where(f"n >= {MIN_COUNT} AND NOT {end}"), after=OTHER)
     rest = counts.where(f"n < {MIN_COUNT} OR {end}").selectExpr("*", f"if({end}, {END}L, {OTHER}L)")
@@ -151,22 +154,24 @@ def text_sums(block: Arrays, per_token: np.ndarray) -> np.ndarray:
 
 
 def _block(parts: list[tuple]) -> pa.RecordBatch:
-    ids, *columns = zip(*parts)
-    held_out, hashes, lengths = map(np.concatenate, columns)
-    coded = pa.array(hashes).dictionary_encode()
+    ids, held_out, tokens = map(pa.concat_arrays, zip(*parts))
+    coded = tokens.values.view(pa.large_binary()).dictionary_encode()
     arrays = {
-        "held_out": held_out,
-        "n_tokens": lengths,
-        "words": coded.dictionary.to_numpy(),
+        "held_out": held_out.to_numpy(False),
+        "n_tokens": tokens.value_lengths().to_numpy().astype(np.int64),
+        "words": word_hashes(coded.dictionary.to_numpy(False)),
         "sequence": coded.indices.to_numpy(),
         **dict.fromkeys(_RESULTS, np.empty(0)),
     }
     packed = {name: [pack(values)] for name, values in arrays.items()}
-    ids = pa.ListArray.from_arrays([0, len(lengths)], pa.concat_arrays(ids))
-    return pa.record_batch({"doc_id": ids, "size": [len(hashes)], **packed})
+    ids = pa.ListArray.from_arrays([0, len(ids)], ids)
+    return pa.record_batch({"doc_id": ids, "size": [len(coded)], **packed})
 
 
-def _token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all tokens in a row, and how many each text has."""
-    tokens = [[*text.lower().split(), _END_WORD] for text in texts]
-    return word_hashes(chain.from_iterable(tokens)), np.array([*map(len, tokens)], np.int64)
+def _tokens(texts: pa.Array) -> pa.ListArray:
+    """Each text's tokens. Arrow's ASCII functions leave all other bytes alone, UTF-8 or not."""
+    texts = texts.cast(pa.large_binary()).view(pa.large_string())
+    end, blank = pa.array([_END_WORD, b" "], texts.type)
+    # Splitting yields an empty word for white space at either end, and for the empty text.
+    ended = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(texts, end, blank))
+    return pc.ascii_split_whitespace(pc.ascii_lower(ended))

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from curbline.llm import blocks, counting
+from curbline.llm import blocks, counting, parcels
 
 
 @pytest.mark.parametrize("kind", [bool, np.uint8, np.int16, np.int32, np.int64, np.float64])
@@ -34,3 +34,43 @@ def test_keys_of_any_width_find_their_places(bits):
         keys = draws.choice(pool, n_keys)
         expected = np.unique(keys, return_inverse=True)
         np.testing.assert_equal(counting.distinct_with_places(keys), expected)
+
+
+def test_parcels_of_any_widths_are_read_together():
+    draws, sizes = np.random.default_rng(0), np.array([1, 7, 2])
+    sent = [np.sort(draws.integers(0, 2**bits, 10)) for bits in (0, 8, 9, 33, 63)]
+    sent.append(np.array([5, -(2**63), *range(-2, 3), 2**63 - 1, -(2**63), 2**63 - 1]))
+    for chosen in (sent, *([values] for values in sent)):
+        received = pa.chunked_array([parcels.to_gap_parcels(v, sizes)[1:] for v in chosen])
+        restored = parcels.from_gap_parcels(received, np.tile(sizes[1:], len(chosen)))
+        assert restored.tolist() == [value for values in chosen for value in values[1:]]
+
+    values = np.array([0, -0.0, np.nan, -np.inf, 5e-324, *draws.normal(size=5)])
+    received = pa.chunked_array([parcels.to_parcels(values, sizes)])
+    assert parcels.from_parcels(received, sizes, np.float64).tobytes() == values.tobytes()
+
+
+@pytest.mark.parametrize("n_common", [0, 1, 400])
+def test_a_lookup_is_exact_and_compresses_nothing_per_bucket(spark, monkeypatch, n_common):
+    n_packed, pack = spark.sparkContext.accumulator(0), blocks.pack
+    monkeypatch.setattr(blocks, "pack", lambda values: n_packed.add(1) or pack(values))
+    draws, ends = np.random.default_rng(n_common), [-(2**63), 2**63 - 1]
+    pool = np.r_[ends, draws.permutation(np.r_[-300:300, draws.integers(*ends, 600)])]
+    held = {"key": pool[:800], "n": draws.integers(-9, 10**6, 800), "x": draws.normal(size=800)}
+    asked = [draws.choice(pool, 3000), pool[:2], pool[-5:], pool[:0]]
+    packed = [*map(pack, asked)]
+    rows = pa.table({"block": range(len(asked)), "keys": packed, "n": packed, "x": packed})
+
+    found = blocks.look_up(
+        spark.createDataFrame(rows),
+        spark.createDataFrame(pa.table(held)),
+        lambda block: block["keys"],
+        lambda _, values: values,
+        n_keys=4000,
+        common={name: values[:n_common] for name, values in held.items()},
+    )
+    for keys, block in zip(asked, blocks.unpacked(found.toArrow().sort_by("block")), strict=True):
+        for name in "nx":
+            expected = dict(zip(held["key"], held[name]))
+            assert block[name].tolist() == [expected.get(key, 0) for key in keys]
+    assert n_packed.value == 2 * len(asked)

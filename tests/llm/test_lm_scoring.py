@@ -7,10 +7,11 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from curbline.llm import queries, suffix_tree
+from curbline.llm import queries, suffix_tree, vocabulary
 from curbline.llm.counting import count_keys, frequent_keys
 from curbline.llm.lm_scoring import learn_and_score, score_documents
 from curbline.llm.texts import word_hashes
@@ -66,6 +67,16 @@ def test_both_ways_of_counting_are_exact(scattered):
     assert rows(frequent_keys(keys, keys_of, 5000, 40)) == [e for e in expected if e[1] >= 40]
 
 
+@pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()])
+def test_words_end_only_at_ascii_white_space(kind):
+    # Made up for the test: every byte in every place, which for most is no valid UTF-8.
+    shapes = (b"_", b"__", b"_A", b"B_", b" _a__\xc3\x89Z_c\n ")
+    texts = [b"", *(shape.replace(b"_", bytes([n])) for shape in shapes for n in range(256))]
+    tokens = vocabulary._tokens(pa.array([b"left out", *texts], kind)[1:])
+    expected = [[*text.lower().split(), b""] for text in texts]
+    assert tokens.view(pa.list_(pa.large_binary())).to_pylist() == expected
+
+
 def test_base_scores_match_plain_counting(scattered, tmp_path):
     texts = [*(prose(n, 50) for n in range(150)), *ODD_TEXTS, prose(0, 30_000)]
     tokens = [[*(text or "").encode().lower().split(), None] for text in texts]
