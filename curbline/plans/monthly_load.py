@@ -13,7 +13,13 @@ from curbline.operators.cleaning import clean_trips
 from curbline.plans.ledger import Ledger
 from curbline.settings import Rules
 from curbline.sources.codes import CodeLists
-from curbline.sources.parquet import history_folder, publish, scan_parquet, write_partitioned
+from curbline.sources.parquet import (
+    gather_small_partitions,
+    history_folder,
+    publish,
+    scan_parquet,
+    write_partitioned,
+)
 from curbline.sources.storage import Folder
 
 log = logging.getLogger(__name__)
@@ -70,6 +76,7 @@ class MonthlyLoad:
         spark, table = delivery.sparkSession, self._folder.path
         history = history_folder(f"{table}/{month}")
         with self._ledger.working_on(month.isoformat()):
+            delivery = gather_small_partitions(delivery, PARTITIONS)
             write_partitioned(delivery, f"{history}-draft", PARTITIONS)
             for old, new in ((table, history), (f"{history}-draft", table)):
                 for part in Folder(spark, old).find(f"pu_year=*/pu_month=*/file_month={month}"):

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from curbline.distributed.lookups import broadcast_if_few, equal_or_both_null
 from curbline.functions.sql import computed, identifier
-from curbline.sources.parquet import write_partitioned
+from curbline.sources.parquet import gather_small_partitions, write_partitioned
 from curbline.sources.storage import Folder
 
 CHANGE_SETS_PER_SNAPSHOT = 16
@@ -56,7 +56,10 @@ class KeyedTable:
         if not folder.has(_manifest_name(0)):
             definition = {"schema": rows.schema.jsonValue(), "keys": list(keys), "part_by": part_by}
             folder.write_text(_DEFINITION, json.dumps(definition))
-            parts = {} if rows.isStreaming else _write_snapshots(_parted(rows, part_by), folder, 0)
+            parts = {}
+            if not rows.isStreaming:
+                parted = gather_small_partitions(_parted(rows, part_by), ["_part"])
+                parts = _write_snapshots(parted, folder, 0)
             _commit(folder, {"version": 0, "parts": parts, "last_batch": None})
         table = cls(rows.sparkSession, path)
         if (table.schema.names, table.keys, table.part_by) != (rows.columns, list(keys), part_by):

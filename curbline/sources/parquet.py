@@ -10,9 +10,11 @@ from datetime import datetime, timezone
 from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbline.distributed.concurrency import map_concurrently
+from curbline.functions.sql import fingerprint, identifier, named
 from curbline.schemas import CLEAN_COLUMNS
 from curbline.sources.storage import Folder
 
@@ -40,12 +42,36 @@ def scan_parquet(
     return reader.parquet(path)
 
 
+def gather_small_partitions(table: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The same rows, dealt so that no task of :func:`write_partitioned` sorts many of them.
+
+    A few stray rows, such as those of a wrong clock, can use up a task's open files and make it
+    sort all its other rows. If a counting pass finds such a task, only the largest partitions stay
+    where they are. The others are shuffled to tasks of Spark's advisory size.
+
+    The table is read more than once, so it must give the same rows each time.
+    """
+    if not partition_by:
+        return table
+    n_files = int(table.sparkSession.conf.get(OPEN_FILES_SETTING, None) or MAX_OPEN_FILES)
+    columns = [*map(identifier, partition_by)]
+    part = fingerprint(columns)["hash_a"]
+    places = table.select(*named(task="spark_partition_id()", part=part))
+    crowded = places.distinct().groupBy("task").count().where(f"count >= {n_files}")
+    if not n_files or crowded.isEmpty():
+        return table
+    largest = places.groupBy("part").count().orderBy(F.desc("count"), "part").take(n_files - 1)
+    stays = F.expr(part).isin([row.part for row in largest])
+    return table.where(stays).union(table.where(~stays).hint("rebalance", *map(F.col, columns)))
+
+
 def write_partitioned(table: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write a new Parquet folder, with each row going straight to the file of its partition.
 
     Left to itself, Spark first sorts all of a task's rows by partition, uncompressed, which takes
     many times their size on disk. Here a task sorts only what remains once it has opened
     ``MAX_OPEN_FILES`` files, or as many as the session's own ``OPEN_FILES_SETTING`` allows.
+    :func:`gather_small_partitions` keeps that remainder small.
     """
     with _several_open_files(table.sparkSession) if partition_by else nullcontext():
         table.write.partitionBy(*partition_by).parquet(path)
@@ -55,7 +81,7 @@ def publish(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Da
     """Write a table as Parquet, :func:`replacing` any earlier copy, and return the written rows."""
     spark = table.sparkSession
     with replacing(spark, path) if Folder(spark, path).exists() else nullcontext(path) as folder:
-        write_partitioned(table, folder, partition_by)
+        write_partitioned(gather_small_partitions(table, partition_by), folder, partition_by)
     written = scan_parquet(spark, path, table.schema)
     return written.select(*table.columns) if partition_by else written
 

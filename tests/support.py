@@ -191,4 +191,6 @@ def peak_write_memory(spark, job):
             log.stop()
         events = map(json.loads, Path(folder, "events").read_text().splitlines())
     tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
-    return max(t["Peak Execution Memory"] for t in tasks if t["Output Metrics"]["Records Written"])
+    writers = (task for task in tasks if task["Output Metrics"]["Records Written"])
+    # The first figure leaves out the sort that a task falls back on when it runs out of open files.
+    return max(t["Peak Execution Memory"] + t["Peak On Heap Execution Memory"] for t in writers)

@@ -1,11 +1,14 @@
 """A task that writes a partitioned table does not hold its rows for sorting."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from curbline.distributed.concurrency import map_concurrently
+from curbline.functions.sql import computed
 from curbline.operators.cleaning import clean_trips
 from curbline.plans.monthly_load import MonthlyLoad
 from curbline.plans.revisions import current_trips, stage_trips
+from curbline.schemas import PICKUP
 from curbline.sources import parquet
 from tests.support import assert_same_rows, peak_write_memory, year_of_trips
 
@@ -41,6 +44,42 @@ def test_the_clean_table_takes_no_more_memory_for_more_trips(spark, codes, tmp_p
     assert peak(30_000) == peak(100)
 
 
+@pytest.mark.parametrize("job", ["clean table", "monthly load", "staging"])
+def test_a_few_stray_trips_make_no_task_sort_all_the_others(spark, codes, tmp_path, job):
+    def write(raw, path):
+        if job == "staging":
+            stage_trips(raw, path)
+        elif job == "monthly load":
+            MonthlyLoad(raw, codes, path).run()
+        else:
+            parquet.write_clean(clean_trips(raw, codes), path, ["pu_year", "pu_month"])
+
+    def peak(n_trips):
+        stray, path = f"if(trip_id < {parquet.MAX_OPEN_FILES}, trip_id, 0)", f"{tmp_path}/{n_trips}"
+        wrong = {PICKUP: f"{PICKUP} - make_ym_interval({stray})"}
+        wrong["trip_id"] = f"trip_id + {stray} * {2**30}"
+        raw = year_of_trips(spark, n_trips).withColumns(computed(**wrong))
+        memory = peak_write_memory(spark, lambda: write(raw, path))
+        files = tmp_path.glob(f"{n_trips}/**/part-*.parquet")
+        assert sum(pq.read_metadata(file).num_rows for file in files) == n_trips
+        return memory
+
+    assert peak(30_000) == peak(100)
+
+
+def test_only_the_small_partitions_of_a_crowded_table_are_moved(spark):
+    n_parts = parquet.MAX_OPEN_FILES + 5
+    rows = spark.range(n_parts * 10, numPartitions=2)
+    in_order = rows.selectExpr("id", "id DIV 10 AS part")
+    assert parquet.gather_small_partitions(in_order, ["part"]) is in_order
+
+    mixed = rows.selectExpr("id", f"if(id % 2 = 0, NULL, id % {n_parts}) AS part")
+    gathered = parquet.gather_small_partitions(mixed, ["part"])
+    assert_same_rows(gathered, mixed)
+    stayed = {row.part for row in gathered.where("spark_partition_id() < 2").collect()}
+    assert None in stayed and len(stayed) == parquet.MAX_OPEN_FILES - 1
+
+
 def test_more_partitions_than_open_files_lose_no_row(spark, tmp_path):
     n_parts = parquet.MAX_OPEN_FILES + 5
     rows = spark.range(500, numPartitions=1).selectExpr("id", f"nullif(id % {n_parts}, 0) AS part")
