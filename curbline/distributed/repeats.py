settle_clean_trips: test only the trips that resemble another

Symptom: Settling 3.0 million trips read 28.7 million rows and shuffled 241 MB to remove 54,362 of them.
Evidence: The event log shows five scans of the raw trips and five of a full-size de-duplicated copy; every test, both writes and the final count went over all trips again.
Fix: Set aside once the trips that share vendor, route, distance and time slot, or an id, with another. The three tests and the removed table read only those, and the clean trips are counted while the kept ones are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 855 -> 561 s, shuffle 2.75 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 2.22 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 4322 -> 3169 s, shuffle 44.96 -> 36.68 GB, spill 0.00 -> 0.13 GB, read 31.90 -> 18.64 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 705 -> 805 MB; with hot keys, at 1 GB of input CPU 858 -> 619 s, shuffle 2.47 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 2.14 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 470 -> 537 MB.

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from curbline.distributed.lookups import join_lookup
-from curbline.functions.sql import computed
+from curbline.distributed.scratch import checkpoint
+from curbline.functions.sql import as_rows, computed
 
 
 def rows_with_company(rows: DataFrame, key: str, also_near: Sequence[str] = ()) -> DataFrame:
@@ -21,3 +22,25 @@ def rows_with_company(rows: DataFrame, key: str, also_near: Sequence[str] = ())
     shared = claims.dropna().groupBy("_key").count().where("count > 1")
     keyed = rows.withColumns(computed(_key=key))
     return join_lookup(keyed, shared, ["_key"], row_counts="count").drop("_key")
+
+
+def rows_sharing_key_or_id(
+    rows: DataFrame, row_id: str, key: str, also_near: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`rows_with_company`, plus the rows whose ``row_id`` is repeated.
+
+    None of the rows left out has the id of one let through, so what the caller decides by id
+    concerns the result alone. Keys and ids are counted in the same pass.
+    """
+    id_hash = f"xxhash64({row_id})"
+    claims = [{"_key": each, "is_id": each == id_hash} for each in (id_hash, key, *also_near)]
+    counts = rows.selectExpr(as_rows(claims)).dropna().groupBy("_key", "is_id").count()
+    shared = checkpoint(counts.where("count > 1"))
+    ids = shared.where("is_id").selectExpr("_key AS _id", "count", "true AS _shares_id")
+    keys = shared.where("NOT is_id").selectExpr("_key", "count", "true AS _shares_key")
+
+    marked = rows.withColumns(computed(_id=id_hash, _key=key))
+    marked = join_lookup(marked, ids, ["_id"], "left", row_counts="count")
+    marked = join_lookup(marked, keys, ["_key"], "left", row_counts="count")
+    found = marked.where("_shares_id OR _shares_key")
+    return found.drop("_id", "_key", "_shares_id", "_shares_key")

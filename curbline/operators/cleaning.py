@@ -45,6 +45,11 @@ def clean_trips(
     return features.project_stage(enriched_trips(raw, codes, rules), "clean", keep)
 
 
+def as_clean(passing: DataFrame, rules: Rules = Rules(), keep: Sequence[str] = ()) -> DataFrame:
+    """The rows that :func:`clean_trips` has for some of the :func:`passing_trips`."""
+    return features.project_stage(_enrich(passing, rules), "clean", keep)
+
+
 def first_broken_rule(checks: dict[str, str]) -> str:
     """The number, from 1, of the first check that a trip does not pass; null if it passes all."""
     numbered = enumerate(checks.values(), start=1)

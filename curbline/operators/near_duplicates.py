@@ -5,22 +5,26 @@ which is cut into square cells so small that all points in a cell are linked. On
 cells are compared, and the components of that graph of cells are the clusters.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from curbline.distributed.components import connected_components
 from curbline.distributed.lookups import join_lookup
-from curbline.distributed.repeats import rows_with_company
+from curbline.distributed.repeats import rows_sharing_key_or_id, rows_with_company
 from curbline.distributed.scratch import checkpoint, spill
 from curbline.functions import clock
 from curbline.functions.sql import as_rows, computed, named
 from curbline.operators.duplicates import RIDE_COLUMNS
 from curbline.schemas import DROPOFF, PICKUP, ROUTE
 
+TOLERANCE = 60
+
 _KIND = ("no_vendor", "vendorid", *ROUTE, "trip_distance")
 _CELL = ("i", "j", *_KIND)
 
 
-def near_duplicate_clusters(raw: DataFrame, tolerance: int = 60) -> DataFrame:
+def near_duplicate_clusters(raw: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
     """``cluster_id`` and ``cluster_size`` for records of one ride sent with its clock slightly off.
 
     Two records are linked if they share vendor, route and distance, and both their pickups and
@@ -42,6 +46,17 @@ def near_duplicate_clusters(raw: DataFrame, tolerance: int = 60) -> DataFrame:
     return join_lookup(points, clustered, _CELL).select("trip_id", "cluster_id", "cluster_size")
 
 
+def suspected_repeats(raw: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
+    """The records, whole, that may be of the same ride as another, or that share its ``trip_id``.
+
+    They include every record with the vendor, route and distance of another, null or not, and a
+    pickup at most ``tolerance`` seconds from it: all copies, cancelled pairs and near duplicates.
+    """
+    kind = ("vendorid", *ROUTE, "trip_distance")
+    own, beyond = _slot_keys(kind, clock.to_seconds(PICKUP), tolerance)
+    return rows_sharing_key_or_id(raw, "trip_id", own, beyond)
+
+
 def _points(raw: DataFrame) -> DataFrame:
     """The records that can be linked, with no nulls left to get in the way of equi-joins."""
     return raw.dropna(subset=list(RIDE_COLUMNS)).selectExpr(
@@ -56,17 +71,22 @@ def _points(raw: DataFrame) -> DataFrame:
 
 
 def _candidates(points: DataFrame, tolerance: int) -> DataFrame:
-    """Leave out the great majority of points, which are alone of their kind for a good while.
+    """Leave out the great majority of points, which are alone of their kind for a good while."""
+    return rows_with_company(points, *_slot_keys(_KIND, "x", tolerance))
+
+
+def _slot_keys(columns: Sequence[str], seconds: str, tolerance: int) -> tuple[str, list[str]]:
+    """A hash of a record's kind and slot of time, and those of the other slots that it counts in.
 
-    Time is cut into long slots. A point near a slot's edge also counts in the slot beyond it.
+    Time is cut into long slots. A record near a slot's edge also counts in the slot beyond it.
     """
     own, before, after = (
-        clock.time_slot(f"x + {shift:d}", 20 * (tolerance + 1))
+        clock.time_slot(f"{seconds} + {shift:d}", 20 * (tolerance + 1))
         for shift in (0, -tolerance, tolerance)
     )
-    kind = ", ".join(_KIND)
+    kind = ", ".join(columns)
     beyond = [f"if({slot} = {own}, NULL, xxhash64({kind}, {slot}))" for slot in (before, after)]
-    return rows_with_company(points, f"xxhash64({kind}, {own})", beyond)
+    return f"xxhash64({kind}, {own})", beyond
 
 
 def _summarise_cells(points: DataFrame) -> DataFrame:

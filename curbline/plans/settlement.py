@@ -1,15 +1,15 @@
 """A clean table without resent, cancelled or echoed records, and an account of what was removed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from curbline.distributed.lookups import join_lookup
 from curbline.distributed.scratch import checkpoint, spill
 from curbline.functions import money
 from curbline.functions.sql import named
-from curbline.operators.cleaning import clean_trips, passing_trips
+from curbline.operators.cleaning import as_clean, clean_trips, passing_trips
 from curbline.operators.combining import stack
 from curbline.operators.duplicates import dedupe_trips, match_reversals
-from curbline.operators.near_duplicates import near_duplicate_clusters
+from curbline.operators.near_duplicates import near_duplicate_clusters, suspected_repeats
 from curbline.settings import Rules
 from curbline.sources.codes import CodeLists
 from curbline.sources.parquet import publish_all
@@ -43,10 +43,16 @@ def settle_clean_trips(
     Returns the written trips and their income per pickup month and ``fate``, having checked that
     they add up to the clean trips.
     """
-    clean = clean_trips(raw, codes, rules, keep=["trip_id"])
-    fates = surplus_records(passing_trips(raw, codes, rules))
-    judged = join_lookup(clean, fates, ["trip_id"], "left")
-    kept, removed = judged.where("fate IS NULL").drop("fate"), judged.where("fate IS NOT NULL")
+    # Most trips resemble no other and can only be kept, so the tests read just the remaining few.
+    suspects = spill(suspected_repeats(passing_trips(raw, codes, rules)))
+    fates = checkpoint(surplus_records(suspects))
+    removed = join_lookup(as_clean(suspects, rules, keep=["trip_id"]), fates, ["trip_id"])
+
+    # With each id listed once, the join has a row per clean trip, to be counted during the write.
+    surplus = fates.selectExpr("trip_id", "true AS is_surplus").distinct()
+    clean, counted = clean_trips(raw, codes, rules, keep=["trip_id"]), Observation()
+    judged = join_lookup(clean, surplus, ["trip_id"], "left").observe(counted, *named(n="count(*)"))
+    kept = judged.where("is_surplus IS NULL").drop("is_surplus")
     written = publish_all({"kept": kept, "removed": removed}, output_dir)
 
     account = checkpoint(
@@ -54,7 +60,7 @@ def settle_clean_trips(
         .groupBy("pu_year", "pu_month", "fate")
         .agg(*named(n_trips="count(*)", income=money.sum_dollars("total_amount")))
     )
-    n_written, n_clean = account.selectExpr("nvl(sum(n_trips), 0)").first()[0], clean.count()
+    n_written, n_clean = account.selectExpr("nvl(sum(n_trips), 0)").first()[0], counted.get["n"]
     if n_written != n_clean:
         raise RuntimeError(f"{n_written} kept and removed trips do not make {n_clean} clean ones")
     return account
