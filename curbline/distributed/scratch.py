@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from curbline.functions.sql import named
+from curbline.sources.parquet import write_bucketed
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,9 +51,15 @@ def spill(table: DataFrame) -> DataFrame:
 
 
 class Relay:
-    """Spills a series of large tables, each made from the one before, and keeps only the latest."""
+    """Spills a series of large tables, each made from the one before, and keeps only the latest.
 
-    def __init__(self) -> None:
+    Args:
+        bucket_by: A column by which each table is joined to make the next. The tables are stored
+            in its buckets, so that only the other side of that join is shuffled.
+    """
+
+    def __init__(self, bucket_by: str | None = None) -> None:
+        self._bucket_by = bucket_by
         self._written = None
 
     def spill(self, table: DataFrame) -> DataFrame:
@@ -61,11 +68,15 @@ class Relay:
         # Spark drops the files of finished shuffles only once the JVM has collected their plans.
         spark._jvm.System.gc()
         folder = new_folder(spark, "relay")
-        table.write.parquet(folder, compression="zstd")
+        if self._bucket_by:
+            stored = write_bucketed(table, folder, self._bucket_by)
+        else:
+            table.write.parquet(folder, compression="zstd")
+            stored = spark.read.schema(table.schema).parquet(folder)
         outdated, self._written = self._written, spark._jvm.org.apache.hadoop.fs.Path(folder)
         if outdated is not None:
             outdated.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(
                 outdated, True
             )
         spark._jvm.System.gc()
-        return spark.read.schema(table.schema).parquet(folder)
+        return stored

@@ -37,7 +37,7 @@ def learn_and_score(
         held_out: A condition on the documents. Where it is null, they are learned from.
         max_depth: The most words in a context.
     """
-    relay = Relay()
+    relay = Relay(bucket_by="block")
     blocks = token_blocks(docs, F.coalesce(F.lit(held_out), F.lit(False)), relay)
     model, walked = grow_tree(blocks, learn_alphabet(blocks), max_depth, relay)
     return model, _scores(walked, model.alphabet.n_tokens)
@@ -51,7 +51,7 @@ def score_documents(docs: DataFrame, model: SuffixTree) -> DataFrame:
     or empty text is one token, its end. Null and repeated ids are passed on. Long texts are scored
     whole, other columns are ignored, and an empty table gives no rows.
     """
-    relay = Relay()
+    relay = Relay(bucket_by="block")
     walked = model.walk(token_blocks(docs, F.lit(True), relay), relay)
     return _scores(walked, model.alphabet.n_tokens).drop("held_out")
 

@@ -115,7 +115,8 @@ def learn_alphabet(blocks: DataFrame) -> Alphabet:
         for block in unpacked(batch):
             yield block["words"].take(block["sequence"][is_training(block)])
 
-    counts = spill(frequent_keys(blocks, tokens, count_tokens(blocks), min_count=1))
+    texts = blocks.select("held_out", "n_tokens", "words", "sequence")
+    counts = spill(frequent_keys(texts, tokens, count_tokens(blocks), min_count=1))
     end = f"key = {word_hashes([_END_WORD])[0]}L"
     n_tokens, n_distinct = counts.selectExpr("nvl(sum(n), 0)", "count(*)").first()
     frequent, size = numbered(counts.where(f"n >= {MIN_COUNT} AND NOT {end}"), after=OTHER)

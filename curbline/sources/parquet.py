@@ -77,6 +77,24 @@ def write_partitioned(table: DataFrame, path: str, partition_by: Sequence[str])
         table.write.partitionBy(*partition_by).parquet(path)
 
 
+def write_bucketed(table: DataFrame, path: str, bucket_by: str) -> DataFrame:
+    """Write a new Parquet folder whose rows can be joined by a column without being shuffled.
+
+    There is a bucket for each partition that the shuffle would have had. Spark reads buckets only
+    through its catalog, so the folder is listed there until the returned rows have been opened.
+    """
+    spark, name = table.sparkSession, f"spark_catalog.default.curbline_{uuid.uuid4().hex}"
+    writer = table.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), bucket_by)
+    with _several_open_files(spark):
+        # The catalog would look for a relative path in the warehouse.
+        writer.saveAsTable(name, "parquet", path=Folder(spark, path).address(), compression="zstd")
+    try:
+        return spark.table(name)
+    finally:
+        # The table is external, so this leaves its files alone.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def publish(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table as Parquet, :func:`replacing` any earlier copy, and return the written rows."""
     spark = table.sparkSession

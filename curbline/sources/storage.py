@@ -21,6 +21,10 @@ class Folder:
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._to_path(self.path).getFileSystem(configuration)
 
+    def address(self) -> str:
+        """The absolute path, led by its file system."""
+        return self._files.makeQualified(self._to_path(self.path)).toString()
+
     def exists(self) -> bool:
         """Whether there is anything at the path."""
         return self._files.exists(self._to_path(self.path))

@@ -11,12 +11,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from curbline.llm import queries, suffix_tree, vocabulary
+from curbline.distributed.scratch import Relay
+from curbline.llm import blocks, lm_scoring, queries, suffix_tree, vocabulary
 from curbline.llm.counting import count_keys, frequent_keys
 from curbline.llm.lm_scoring import learn_and_score, score_documents
 from curbline.llm.texts import word_hashes
 from curbline.llm.vocabulary import END, OTHER
 from tests.llm.corpus import ODD_TEXTS, data_folder, document_table, documents, prose, rows
+from tests.support import assert_same_rows
 
 
 def sentences(seed):
@@ -122,6 +124,35 @@ def test_scores_do_not_depend_on_what_is_sent_to_the_tasks(scattered, learned, m
     assert np.array(rows(scores)) == pytest.approx(np.array(rows(learned[1])))
 
 
+def test_lookups_shuffle_their_answers_but_not_the_texts(spark, monkeypatch):
+    plans = []
+
+    def look_up(*arguments):
+        updated = blocks.look_up(*arguments)
+        plans.append(updated._jdf.queryExecution().executedPlan().toString())
+        return updated
+
+    for module in (vocabulary, suffix_tree):
+        monkeypatch.setattr(module, "look_up", look_up)
+    docs, listed = documents(spark, [sentences(n) for n in range(30)]), spark.catalog.listTables()
+    model, _ = learn_and_score(docs, max_depth=1)
+    assert score_documents(docs, model).count() == 30
+
+    assert len(plans) == 4
+    for plan in plans:
+        assert "hashpartitioning(asker" in plan and "hashpartitioning(block" not in plan
+    assert spark.catalog.listTables() == listed
+
+
+def test_odd_texts_and_ids_score_the_same_in_buckets_as_when_shuffled(scattered, monkeypatch):
+    texts = [*(sentences(n) for n in range(40)), *ODD_TEXTS, None, ""] * 2
+    ids = [n % 25 or None for n in range(len(texts))]
+    docs = documents(scattered, texts, ids=ids).repartition(12)
+    _, bucketed = learn_and_score(docs, F.col("doc_id") < 4, max_depth=2)
+    monkeypatch.setattr(lm_scoring, "Relay", lambda bucket_by: Relay())
+    assert_same_rows(bucketed, learn_and_score(docs, F.col("doc_id") < 4, max_depth=2)[1])
+
+
 def test_a_pair_seen_three_times_is_learned_among_millions_of_tokens(spark):
     texts = ["amber gate", "amber pond", *["amber gate", "misty pond"] * 3, *["a " * 100_000] * 32]
     _, scores = learn_and_score(documents(spark, texts), F.col("doc_id") < 2, max_depth=1)
