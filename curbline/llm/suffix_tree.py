@@ -56,11 +56,13 @@ class Level:
     entries: DataFrame
     size: int
 
-    def applied(self, blocks: DataFrame) -> DataFrame:
+    def applied(self, blocks: DataFrame, is_last: bool = False) -> DataFrame:
         """Move stored blocks on from the level above, adding what this one knows of each token.
 
         ``sequence`` is the id of the sequence that ends at a token, or 0 if it is not frequent.
+        Only the next level reads it, so it is left at 0 by the level that ``is_last``.
         """
+        entries = self._scoring_entries() if is_last else self.entries
         depth, width, id_type = self.depth, self.width, np.min_scalar_type(self.size)
 
         def keys_of(block: Arrays) -> np.ndarray:
@@ -80,13 +82,20 @@ class Level:
             return {"sequence": sequence, "depth": block["depth"], "gain": gain}
 
         n_keys = count_tokens(blocks) + 2 * self.size
-        return look_up(blocks, self.entries.drop("n"), keys_of, descend, n_keys, self._common())
+        return look_up(blocks, entries.drop("n"), keys_of, descend, n_keys, self._common(entries))
 
-    def _common(self) -> Arrays:
-        histogram = self.entries.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    def _scoring_entries(self) -> DataFrame:
+        """The states, and without their ids those sequences that change a score."""
+        is_state = f"key % {self.width} = 0"
+        scoring = self.entries.where(f"{is_state} OR gain != 0")
+        return scoring.withColumns(computed(id=f"bigint({is_state})"))
+
+    @staticmethod
+    def _common(entries: DataFrame) -> Arrays:
+        histogram = entries.groupBy("n").count().toArrow().sort_by([("n", "descending")])
         counts, n_entries = (column.to_numpy() for column in histogram.columns)
         left_out = counts[n_entries.cumsum() > _COMMON_ENTRIES].max(initial=0)
-        common = self.entries.where(f"n > {left_out}").toArrow().sort_by([("n", "descending")])
+        common = entries.where(f"n > {left_out}").toArrow().sort_by([("n", "descending")])
         return {name: common[name].to_numpy() for name in ("key", "id", "gain")}
 
 
@@ -101,7 +110,7 @@ class SuffixTree:
         """Token blocks with each text's ``gain`` over its base score and each token's ``depth``."""
         blocks = relay.spill(self.alphabet.encoded(blocks))
         for level in self.levels:
-            blocks = relay.spill(level.applied(blocks))
+            blocks = relay.spill(level.applied(blocks, is_last=level is self.levels[-1]))
         return blocks
 
 
@@ -118,7 +127,7 @@ def grow_tree(
             break
         above, entries = _deepened(above, counts, width, alphabet.n_tokens)
         levels.append(Level(depth, width, entries, size))
-        blocks = relay.spill(levels[-1].applied(blocks))
+        blocks = relay.spill(levels[-1].applied(blocks, is_last=depth == max_depth))
     return SuffixTree(alphabet, tuple(levels)), blocks
 
 

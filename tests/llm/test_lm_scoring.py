@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -153,6 +154,18 @@ def test_odd_texts_and_ids_score_the_same_in_buckets_as_when_shuffled(scattered,
     assert_same_rows(bucketed, learn_and_score(docs, F.col("doc_id") < 4, max_depth=2)[1])
 
 
+def test_the_last_level_looks_up_only_what_changes_a_score(spark, learned, monkeypatch):
+    model, scores = learned
+    monkeypatch.setattr(suffix_tree, "_COMMON_ENTRIES", 0)
+    monkeypatch.setattr(suffix_tree, "look_up", Mock(wraps=blocks.look_up))
+    docs = documents(spark, [sentences(n) for n in range(300)])
+    assert rows(score_documents(docs, model)) == rows(scores.drop("held_out"))
+
+    last, table = model.levels[-1], suffix_tree.look_up.call_args.args[1]
+    assert 0 < table.count() < last.entries.count()
+    assert table.where(f"key % {last.width} != 0 AND (gain = 0 OR id != 0)").isEmpty()
+
+
 def test_a_pair_seen_three_times_is_learned_among_millions_of_tokens(spark):
     texts = ["amber gate", "amber pond", *["amber gate", "misty pond"] * 3, *["a " * 100_000] * 32]
     _, scores = learn_and_score(documents(spark, texts), F.col("doc_id") < 2, max_depth=1)
