doubled_trip_groups: group the rides in one shuffle

Symptom: Finding doubled rides among 3.0 million trips wrote and read 217 MB of shuffle, three times the input.
Evidence: The trips were grouped by ride and fare (101 MB) and again by ride (115 MB). Nearly every ride occurs once, so both shuffles carried 3.0 million rows.
Fix: Group once by ride and collect its distinct fares. The groups are now computed when the function is called, with sort-based aggregation, which takes less memory than Spark's default for sets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 299 -> 291 s, shuffle 2.23 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 537 -> 302 MB; at 6 GB of input CPU 1098 -> 1008 s, shuffle 13.44 -> 6.37 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.41 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 570 -> 403 MB; with hot keys, at 1 GB of input CPU 310 -> 328 s, shuffle 2.23 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 537 -> 302 MB.

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from curbline.distributed.aggregation import aggregated_by_sorting
 from curbline.distributed.lookups import join_lookup
 from curbline.distributed.running import rank_within
 from curbline.distributed.scratch import checkpoint
-from curbline.functions.sql import fingerprint, named
+from curbline.functions.sql import computed, fingerprint, named
 from curbline.schemas import DROPOFF, PICKUP, ROUTE, SOURCE_COLUMNS
 
 RIDE_COLUMNS = (PICKUP, DROPOFF, *ROUTE, "trip_distance")
@@ -30,22 +31,25 @@ def dedupe_trips(raw: DataFrame) -> DataFrame:
 
 
 def doubled_trip_groups(raw: DataFrame) -> DataFrame:
-    """Rides recorded more than once with equal times, zones and distance, and their fares."""
-    per_fare = raw.groupBy(*RIDE_COLUMNS, "fare_amount").agg(
-        *named(first="min(trip_id)", n="count(*)", n_vendorless="count_if(vendorid IS NULL)")
+    """Rides recorded more than once with equal times, zones and distance, and their fares.
+
+    Each task combines its records of a ride before the one shuffle. However often a ride is
+    repeated, only its distinct fares are held.
+    """
+    counts = {"n_rows": "count(*)", "n_null_vendor": "count_if(vendorid IS NULL)"}
+    # A set would take every NaN for a new value. Adding zero turns -0.0 into 0.0.
+    seen = named(
+        numbers="collect_set(nanvl(fare_amount, NULL) + 0)", has_nan="bool_or(isnan(fare_amount))"
     )
-    figures = {
-        "n_rows": "sum(n)",
-        "n_null_vendor": "sum(n_vendorless)",
-        "n_fares": "count(fare_amount)",
-        "min_fare": "min(fare_amount)",
-        "max_fare": "max(fare_amount)",
-    }
-    return (
-        per_fare.groupBy(*RIDE_COLUMNS)
-        .agg(*named(first_trip_id="min(first)", **figures))
+    figures = named(
+        n_fares="bigint(size(fares))", min_fare="array_min(fares)", max_fare="array_max(fares)"
+    )
+    return aggregated_by_sorting(
+        raw.groupBy(*RIDE_COLUMNS)
+        .agg(*named(first_trip_id="min(trip_id)", **counts), *seen)
         .where("n_rows > 1")
-        .select("first_trip_id", *RIDE_COLUMNS, *figures)
+        .withColumns(computed(fares="if(has_nan, array_append(numbers, double('NaN')), numbers)"))
+        .select("first_trip_id", *RIDE_COLUMNS, *counts, *figures)
     )
 
 
